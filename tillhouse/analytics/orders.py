@@ -9,7 +9,6 @@ from tillhouse.functions.amounts import money_sum, or_zero
 from tillhouse.functions.dates import explode_days, seconds_between, utc_date
 from tillhouse.operators.sequences import Sequences
 from tillhouse.schemas import MONEY
-from tillhouse.sources.storage import materialize
 
 OPEN_STATUSES = ("pending", "paid", "processing", "shipped")
 
@@ -31,9 +30,9 @@ def order_totals(orders: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def status_intervals(history: DataFrame) -> DataFrame:
     """The periods for which each order had one status, numbered in time and without gaps."""
-    changes = materialize(_usable_changes(history).distinct())
+    changes = _usable_changes(history)
     return (
-        Sequences.of(changes, ["order_id"], ["changed_at", "history_id"])
+        Sequences.of(changes.distinct(), ["order_id"], ["changed_at", "history_id"], changes)
         .previous(status_before="status")
         .where(~F.col("status").eqNullSafe(F.col("status_before")))
         .running_sum(version_number=F.lit(1))

@@ -14,7 +14,7 @@ from tillhouse.analytics import (
     search,
     stock,
 )
-from tillhouse.shop import Shop
+from tillhouse.shop import read_tables
 from tillhouse.sources.storage import new_folder, store
 
 WORD_SEARCHES = ("product", "waterproof steel", "café")
@@ -23,193 +23,178 @@ ENGLISH_SEARCHES = ("product", "the waterproof handles", "folding covers for tra
 
 def revenue_metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognized revenue, paid orders and average ticket by currency and period."""
-    return metrics.revenue_metrics(Shop.open(spark, data_dir).gold["fct_orders"])
+    return metrics.revenue_metrics(*read_tables(spark, data_dir, "fct_orders"))
 
 
 def refunded_amount_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds by currency and the period of their order."""
-    return metrics.refunded_amount(Shop.open(spark, data_dir).gold["fct_orders"])
+    return metrics.refunded_amount(*read_tables(spark, data_dir, "fct_orders"))
 
 
 def units_sold_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units in orders with a captured payment, by period."""
-    return metrics.units_sold(Shop.open(spark, data_dir).gold["fct_order_items"])
+    return metrics.units_sold(*read_tables(spark, data_dir, "fct_order_items"))
 
 
 def merchandise_revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line totals of orders with a captured payment, by currency and period."""
-    return metrics.merchandise_revenue(Shop.open(spark, data_dir).gold["fct_order_items"])
+    return metrics.merchandise_revenue(*read_tables(spark, data_dir, "fct_order_items"))
 
 
 def rolling_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily revenue per currency, with 7-day, 28-day and month-to-date sums."""
-    return metrics.rolling_daily_revenue(Shop.open(spark, data_dir).gold["fct_orders"])
+    return metrics.rolling_daily_revenue(*read_tables(spark, data_dir, "fct_orders"))
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product names with the highest line totals, over all orders and currencies."""
-    shop = Shop.open(spark, data_dir)
-    return sales.top_products(*shop.tables("order_items", "product_variants", "products"))
+    tables = read_tables(spark, data_dir, "order_items", "product_variants", "products")
+    return sales.top_products(*tables)
 
 
 def top_products_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product names with the most merchandise revenue in each currency."""
-    shop = Shop.open(spark, data_dir)
-    sold = metrics.sold_lines(shop.gold["fct_order_items"])
-    return sales.top_products(
-        sold.withColumnRenamed("product_key", "variant_id"),
-        shop.sources["product_variants"],
-        shop.sources["products"],
-        by_currency=True,
-    )
+    lines, *tables = read_tables(spark, data_dir, "fct_order_items", "product_variants", "products")
+    sold = metrics.sold_lines(lines).withColumnRenamed("product_key", "variant_id")
+    return sales.top_products(sold, *tables, by_currency=True)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products of each category and currency."""
-    shop = Shop.open(spark, data_dir)
-    return sales.top_products_per_category(
-        *shop.tables("fct_order_items", "product_variants", "products")
-    )
+    tables = read_tables(spark, data_dir, "fct_order_items", "product_variants", "products")
+    return sales.top_products_per_category(*tables)
 
 
 def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year, quarter and category, with subtotals inside each currency."""
-    shop = Shop.open(spark, data_dir)
-    return sales.sales_rollup(*shop.tables("fct_order_items", "dim_product"))
+    return sales.sales_rollup(*read_tables(spark, data_dir, "fct_order_items", "dim_product"))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants classed by their cumulative share of each currency's merchandise revenue."""
-    return sales.abc_classes(Shop.open(spark, data_dir).gold["fct_order_items"])
+    return sales.abc_classes(*read_tables(spark, data_dir, "fct_order_items"))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three orders, for cross-selling."""
-    shop = Shop.open(spark, data_dir)
-    return sales.bought_together(*shop.tables("order_items", "orders", "product_variants"))
+    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants")
+    return sales.bought_together(*tables)
 
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category tree flattened to any depth, with its loops and lost parents exposed."""
-    return catalog.category_paths(Shop.open(spark, data_dir).sources["categories"])
+    return catalog.category_paths(*read_tables(spark, data_dir, "categories"))
 
 
 def category_subtree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchandise revenue rolled up the category tree."""
-    shop = Shop.open(spark, data_dir)
-    return catalog.subtree_revenue(
-        *shop.tables("fct_order_items", "product_variants", "products", "categories")
+    tables = read_tables(
+        spark, data_dir, "fct_order_items", "product_variants", "products", "categories"
     )
+    return catalog.subtree_revenue(*tables)
 
 
 def product_attribute_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's variants and products by brand, material, color and size."""
-    shop = Shop.open(spark, data_dir)
-    return catalog.attribute_facets(*shop.tables("product_variants", "products"))
+    return catalog.attribute_facets(*read_tables(spark, data_dir, "product_variants", "products"))
 
 
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have every word of a search."""
-    return search.search_products(Shop.open(spark, data_dir).sources["products"], WORD_SEARCHES)
+    return search.search_products(*read_tables(spark, data_dir, "products"), WORD_SEARCHES)
 
 
 def product_search_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have some form of every word of an English search, bar stop words."""
-    products = Shop.open(spark, data_dir).sources["products"]
+    (products,) = read_tables(spark, data_dir, "products")
     return search.search_products(products, ENGLISH_SEARCHES, matching="english")
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime revenue per customer and currency, with recency, frequency and value scores."""
-    return customers.value_scores(Shop.open(spark, data_dir).gold["fct_orders"])
+    return customers.value_scores(*read_tables(spark, data_dir, "fct_orders"))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers pay again in later months."""
-    return customers.cohort_retention(Shop.open(spark, data_dir).gold["fct_orders"])
+    return customers.cohort_retention(*read_tables(spark, data_dir, "fct_orders"))
 
 
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts linked into one customer by shared e-mails and phones."""
-    return customers.duplicate_clusters(Shop.open(spark, data_dir).sources["users"])
+    return customers.duplicate_clusters(*read_tables(spark, data_dir, "users"))
 
 
 def cart_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cart conversion and abandonment for guests and accounts."""
-    shop = Shop.open(spark, data_dir)
-    return carts.conversion_funnel(*shop.tables("carts", "cart_items"))
+    return carts.conversion_funnel(*read_tables(spark, data_dir, "carts", "cart_items"))
 
 
 def abandoned_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each abandoned cart with the order in which its owner bought some of it within a week."""
-    shop = Shop.open(spark, data_dir)
-    return carts.recovered_carts(*shop.tables("carts", "cart_items", "orders", "order_items"))
+    tables = read_tables(spark, data_dir, "carts", "cart_items", "orders", "order_items")
+    return carts.recovered_carts(*tables)
 
 
 def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders in each status."""
-    return orders.orders_by_status(Shop.open(spark, data_dir).sources["orders"])
+    return orders.orders_by_status(*read_tables(spark, data_dir, "orders"))
 
 
 def order_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status history as validity intervals, to look up any order at any time."""
-    return orders.status_intervals(Shop.open(spark, data_dir).sources["order_status_history"])
+    return orders.status_intervals(*read_tables(spark, data_dir, "order_status_history"))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders waiting in each open status at the end of every day."""
-    return orders.open_order_backlog(Shop.open(spark, data_dir).sources["order_status_history"])
+    return orders.open_order_backlog(*read_tables(spark, data_dir, "order_status_history"))
 
 
 def order_fulfilment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's milestones from placing to delivery."""
-    shop = Shop.open(spark, data_dir)
-    return orders.fulfilment_milestones(
-        *shop.tables("orders", "payments", "shipments", "order_status_history")
-    )
+    tables = read_tables(spark, data_dir, "orders", "payments", "shipments", "order_status_history")
+    return orders.fulfilment_milestones(*tables)
 
 
 def carrier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit times and the overdue share by carrier and destination country."""
-    shop = Shop.open(spark, data_dir)
-    return partners.delivery_times(*shop.tables("shipments", "orders"))
+    return partners.delivery_times(*read_tables(spark, data_dir, "shipments", "orders"))
 
 
 def payment_provider_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's monthly failure rate, and the failures that a later capture made good."""
-    return partners.provider_outcomes(Shop.open(spark, data_dir).sources["payments"])
+    return partners.provider_outcomes(*read_tables(spark, data_dir, "payments"))
 
 
 def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock ledger with each variant's balance after every movement."""
-    return stock.running_balance(Shop.open(spark, data_dir).sources["inventory_movements"])
+    return stock.running_balance(*read_tables(spark, data_dir, "inventory_movements"))
 
 
 def stockout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a variant was out of stock."""
-    return stock.stockout_intervals(Shop.open(spark, data_dir).sources["inventory_movements"])
+    return stock.stockout_intervals(*read_tables(spark, data_dir, "inventory_movements"))
 
 
 def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock of each ordered variant at the moment of ordering, to find overselling."""
-    shop = Shop.open(spark, data_dir)
-    return stock.stock_at_order_time(*shop.tables("order_items", "orders", "inventory_movements"))
+    tables = read_tables(spark, data_dir, "order_items", "orders", "inventory_movements")
+    return stock.stock_at_order_time(*tables)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers per category and month, year and all time, from stored monthly sketches."""
-    tables = Shop.open(spark, data_dir).tables(
-        "order_items", "orders", "product_variants", "products"
-    )
+    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants", "products")
     sketches = store(estimates.buyer_sketches(*tables), new_folder(spark, "buyer_sketches"))
     return estimates.distinct_buyers(sketches)
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of the ticket, by currency and month."""
-    return estimates.ticket_quantiles(Shop.open(spark, data_dir).gold["fct_orders"])
+    return estimates.ticket_quantiles(*read_tables(spark, data_dir, "fct_orders"))
 
 
 def approx_heavy_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants that dominate the stock ledger, with estimated counts."""
-    return estimates.heavy_variants(Shop.open(spark, data_dir).sources["inventory_movements"])
+    return estimates.heavy_variants(*read_tables(spark, data_dir, "inventory_movements"))

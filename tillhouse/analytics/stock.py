@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import unit_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import Sequences
-from tillhouse.sources.storage import materialize
 
 
 def running_balance(movements: DataFrame) -> DataFrame:
@@ -20,16 +19,15 @@ def running_balance(movements: DataFrame) -> DataFrame:
 
 def stockout_intervals(movements: DataFrame) -> DataFrame:
     """The periods in which a variant's balance was 0 or less. Simultaneous movements act as one."""
-    instants = materialize(
-        movements.dropna(subset=["variant_id", "created_at"])
-        .groupBy("variant_id", "created_at")
-        .agg(unit_sum("quantity_delta").alias("delta"))
+    dated = movements.dropna(subset=["variant_id", "created_at"])
+    instants = dated.groupBy("variant_id", "created_at").agg(
+        unit_sum("quantity_delta").alias("delta")
     )
     is_out = F.col("balance") <= 0
     was_out = (F.col("place") > 1) & (F.col("balance") - F.col("delta") <= 0)
     # What is left of a stock-out is its instants and the one that ends it.
     return (
-        Sequences.of(instants, ["variant_id"], ["created_at"])
+        Sequences.of(instants, ["variant_id"], ["created_at"], drawn_from=dated)
         .running_sum(balance="delta", place=F.lit(1))
         .where(is_out | was_out)
         .running_sum(stockout=(~was_out).cast("int"))
@@ -59,12 +57,11 @@ def stock_at_order_time(lines: DataFrame, orders: DataFrame, movements: DataFram
     ledger = movements.select(
         "movement_id", "variant_id", F.col("created_at").alias("at"), "quantity_delta"
     ).dropna()
-    timeline = materialize(lookup(quantities, placed, "order_id")).unionByName(
-        ledger, allowMissingColumns=True
-    )
+    timeline = lookup(quantities, placed, "order_id").unionByName(ledger, allowMissingColumns=True)
+    mentions = lines.select("variant_id").union(ledger.select("variant_id"))
     # Orders have no movement_id and nulls sort first, so they precede movements of their instant.
     return (
-        Sequences.of(timeline, ["variant_id"], ["at", "movement_id", "order_id"])
+        Sequences.of(timeline, ["variant_id"], ["at", "movement_id", "order_id"], mentions)
         .running_sum(stock_before="quantity_delta")
         .rows()
         .where(F.isnotnull("order_id"))

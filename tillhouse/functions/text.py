@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{N}]+"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def distinct_words(text: Column) -> Column:
@@ -16,15 +20,29 @@ def distinct_words(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 
-def json_fields(text: str, names: Sequence[str]) -> Column:
-    """A struct of the named top-level fields of a JSON object, each as a variant.
+def json_object(text: str, schema: str) -> Column:
+    """A struct of the given schema, or null unless the text is one JSON object that fits it.
 
-    Any other text gives null. Spark's parser stops after the first value and ignores what follows,
-    so the text is parsed as the first of two array elements, where trailing junk is an error.
+    On its own, Spark's parser stops after the first value and ignores whatever follows. Inside an
+    envelope that must be read to its end, trailing text is an error.
     """
-    schema = "array<struct<{}>>".format(", ".join(f"`{name}` variant" for name in names))
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, _STRICT_JSON)
-    return F.when(F.array_size(elements) == 2, F.get(elements, 0))
+    envelope = F.from_json(
+        F.concat(F.lit('{"found":['), text, F.lit('],"ended":true}')),
+        f"found array<struct<{schema}>>, ended boolean, unparsed string",
+        _STRICT_JSON,
+    )
+    # As the argument of a lambda, the envelope is parsed once however often it is looked at.
+    return F.transform(F.array(envelope), _sole_object)[0]
+
+
+def _sole_object(envelope: Column) -> Column:
+    is_whole = envelope["ended"] & envelope["unparsed"].isNull()
+    return F.when(is_whole & (F.array_size(envelope["found"]) == 1), F.get(envelope["found"], 0))
+
+
+def json_fields(text: str, names: Sequence[str]) -> Column:
+    """A struct of the named top-level fields of a JSON object, each as a variant."""
+    return json_object(text, ", ".join(f"`{name}` variant" for name in names))
 
 
 def variant_string(value: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.learning import conversion, demand, recommendations, segments, transit
-from tillhouse.shop import Shop
+from tillhouse.shop import read_tables
 from tillhouse.sources.storage import new_folder
 
 
@@ -13,7 +13,7 @@ def cart_conversion_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 7, 1)
 ) -> DataFrame:
     """The probability of converting of each cart opened since the cut-off."""
-    tables = Shop.open(spark, data_dir).tables("carts", "cart_items")
+    tables = read_tables(spark, data_dir, "carts", "cart_items")
     return conversion.run(*tables, cutoff, new_folder(spark, "cart_conversion"))
 
 
@@ -21,13 +21,13 @@ def delivery_time_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 7, 1)
 ) -> DataFrame:
     """The predicted transit time of each parcel shipped since the cut-off."""
-    tables = Shop.open(spark, data_dir).tables("shipments", "orders")
+    tables = read_tables(spark, data_dir, "shipments", "orders")
     return transit.run(*tables, cutoff, new_folder(spark, "transit_time"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments of similar order frequency, volume and recency."""
-    tables = Shop.open(spark, data_dir).tables("orders", "order_items")
+    tables = read_tables(spark, data_dir, "orders", "order_items")
     return segments.run(*tables, new_folder(spark, "customer_segments"))
 
 
@@ -35,7 +35,7 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 10, 1)
 ) -> DataFrame:
     """Ten products for each customer that they had not bought before the cut-off."""
-    tables = Shop.open(spark, data_dir).tables("order_items", "orders", "product_variants")
+    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants")
     purchases = recommendations.first_purchases(*tables)
     return recommendations.run(purchases, cutoff, new_folder(spark, "recommendations"))
 
@@ -44,6 +44,5 @@ def category_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 11, 2)
 ) -> DataFrame:
     """Each category's forecast and actual units for eight weeks from the cut-off, a Monday."""
-    shop = Shop.open(spark, data_dir)
-    tables = shop.tables("order_items", "orders", "product_variants", "products")
+    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants", "products")
     return demand.run(demand.weekly_demand(*tables), cutoff, new_folder(spark, "demand_forecast"))

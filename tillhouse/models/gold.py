@@ -16,16 +16,15 @@ from tillhouse.schemas import GOLD
 from tillhouse.session import in_parallel
 from tillhouse.tables import LazyTables, Tables
 
-# The sources that feed the star schema.
-GOLD_SOURCES = (
-    "users",
-    "categories",
-    "products",
-    "product_variants",
-    "orders",
-    "order_items",
-    "payments",
-)
+# The sources that feed each table of the star schema.
+GOLD_INPUTS = {
+    "dim_customer": ("users",),
+    "dim_date": ("orders",),
+    "dim_product": ("product_variants", "products", "categories"),
+    "fct_orders": ("orders", "payments"),
+    "fct_order_items": ("order_items", "orders", "payments"),
+}
+GOLD_SOURCES = tuple(sorted({source for inputs in GOLD_INPUTS.values() for source in inputs}))
 
 ORDER_AMOUNTS = ("subtotal", "discount_total", "shipping_total", "grand_total")
 
@@ -103,21 +102,25 @@ def order_headers(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_payment_measures(headers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add each order's payment sums and counts, which are 0 without payments.
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """The payment sums and counts of each `order_id`.
 
-    Payments are aggregated before the join. That keeps the order grain, and leaves one row per
-    key on both sides however many payments an order has.
+    Aggregating before the join keeps the order grain, and leaves one row per key on both sides
+    however many payments an order has.
     """
     captured = F.col("status") == "captured"
     refunded = F.col("status") == "refunded"
-    totals = payments.groupBy("order_id").agg(
+    return payments.groupBy("order_id").agg(
         money_sum("amount", captured).alias("recognized_revenue"),
         money_sum("amount", refunded).alias("refunded_amount"),
         F.count("*").alias("payment_count"),
         F.count_if(captured).alias("captured_payment_count"),
         F.count_if(refunded).alias("refunded_payment_count"),
     )
+
+
+def with_payment_totals(headers: DataFrame, totals: DataFrame) -> DataFrame:
+    """Complete order headers to facts. An order without payments has zeros."""
     return headers.join(totals, "order_id", "left").select(
         *headers.columns, *map(or_zero, PAYMENT_MEASURES)
     )
@@ -125,7 +128,7 @@ def with_payment_measures(headers: DataFrame, payments: DataFrame) -> DataFrame:
 
 def fct_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order of any status. Revenue is what was captured; refunds stand apart."""
-    return with_payment_measures(order_headers(orders), payments)
+    return with_payment_totals(order_headers(orders), payment_totals(payments))
 
 
 def fct_order_items(order_items: DataFrame, order_facts: DataFrame) -> DataFrame:

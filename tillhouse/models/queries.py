@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.shop import Shop
+from tillhouse.shop import Shop, read_tables
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,24 +87,24 @@ def stg_inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state customer dimension, without direct personal data."""
-    return Shop.open(spark, data_dir).gold["dim_customer"]
+    return read_tables(spark, data_dir, "dim_customer")[0]
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar of UTC dates on which orders were placed."""
-    return Shop.open(spark, data_dir).gold["dim_date"]
+    return read_tables(spark, data_dir, "dim_date")[0]
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sellable variant with its product and direct category."""
-    return Shop.open(spark, data_dir).gold["dim_product"]
+    return read_tables(spark, data_dir, "dim_product")[0]
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its captured and refunded sums and its payment counts."""
-    return Shop.open(spark, data_dir).gold["fct_orders"]
+    return read_tables(spark, data_dir, "fct_orders")[0]
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its order's date, customer, status, currency and capture flag."""
-    return Shop.open(spark, data_dir).gold["fct_order_items"]
+    return read_tables(spark, data_dir, "fct_order_items")[0]

@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        # The first pass goes by id, which collapses any star around its lowest node at once.
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     return (

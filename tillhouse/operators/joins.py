@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key; `how` is inner, left, semi or anti.
 
@@ -18,16 +22,16 @@ def lookup(
     and nothing later relies on the join's partitioning. That rules out the common cases: a table
     that was just aggregated by the key, or a result that is grouped by it. A null-safe comparison
     is partitioned by expressions of its own, so the split is always allowed. Null keys still
-    match nothing, because the table's are left out.
+    match nothing, because the table's are left out, unless `nulls_match` is set.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if not nulls_match:
+        present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        table = table.where(present)
+        rows = rows.where(present) if how in ("inner", "semi") else rows
     renamed = {key: f"_lookup_{key}" for key in keys}
-    present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    if how in ("inner", "semi"):
-        rows = rows.where(present)
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    keyed = table.where(present).withColumnsRenamed(renamed)
-    return rows.join(keyed, same_key, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.models import gold
 from tillhouse.operators.changes import change_feed
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import GOLD, MONEY, record_key
+from tillhouse.schemas import GOLD, record_key
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.storage import store
@@ -18,30 +18,33 @@ from tillhouse.sources.warehouse import Warehouse
 class IncrementalOrderFact:
     """The order fact, with each order's `last_batch`, fed by numbered batches of Silver rows.
 
-    Every payment is kept, also one whose order has not come yet. A batch recomputes just the
-    orders it touches, from all their payments and with the code of the full build, so the table
-    always equals a rebuild.
+    Each batch's payment totals are kept, also those of orders that have not come yet. A batch
+    recomputes just the orders it touches, from all their totals and with the code of the full
+    build, so the table always equals a rebuild.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        payment_columns = {"order_id": "bigint", "amount": MONEY, "status": "string"}
         fact_columns = {**GOLD["fct_orders"], "last_batch": "int"}
-        self._payments = AppendTable(spark, f"{path}/payments", payment_columns)
+        total_columns = {name: fact_columns[name] for name in ("order_id", *gold.PAYMENT_MEASURES)}
+        self._totals = AppendTable(spark, f"{path}/payment_totals", total_columns)
         self._fact = UpsertTable(spark, f"{path}/fct_orders", fact_columns, ["order_id"])
 
     def merge(self, batch: int, orders: DataFrame, payments: DataFrame) -> None:
         """Merge new or changed orders and new payments. Safe to repeat after a stop, or at all."""
         if self._fact.has(batch):
             return
-        arrived = payments.where(F.col("order_id").isNotNull()).select(*self._payments.columns)
-        new_payments = self._payments.append(batch, arrived)
+        new_totals = self._totals.append(batch, gold.payment_totals(payments))
         new_headers = gold.order_headers(orders)
-        touched = new_headers.select("order_id").union(new_payments.select("order_id")).distinct()
+        touched = new_headers.select("order_id").union(new_totals.select("order_id"))
 
         stored_headers = self._fact.read(only=touched).select(*new_headers.columns)
         headers = new_headers.unionByName(stored_headers.join(new_headers, "order_id", "anti"))
-        their_payments = lookup(self._payments.read(), touched, "order_id", "semi")
-        changed = gold.with_payment_measures(headers, their_payments)
+        totals = (
+            lookup(self._totals.read(), touched, "order_id", "semi")
+            .groupBy("order_id")
+            .agg(*(F.sum(name).alias(name) for name in gold.PAYMENT_MEASURES))
+        )
+        changed = gold.with_payment_totals(headers, totals)
         self._fact.upsert(batch, changed.withColumn("last_batch", F.lit(batch)))
 
     def read(self) -> DataFrame:

@@ -3,27 +3,30 @@
 Faults are judged on the unchanged sources. Removal then follows the foreign keys downwards, so
 each table is judged once, after its parents. Only two links run another way: a category takes its
 whole subtree with it, and an order falls with any of its lines.
+
+Rows that share an identity are all faulty, so a verdict belongs to an identity. The judging
+therefore moves only keys, and each table's full rows are joined once, to its removed keys.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import is_currency_code
 from tillhouse.models.gold import ORDER_AMOUNTS
-from tillhouse.models.silver import select_list, silver_tables
+from tillhouse.models.silver import silver_tables
 from tillhouse.operators.hierarchy import paths_to_root
-from tillhouse.operators.joins import flag_known, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.quality import reconciliations
-from tillhouse.quality.checks import ForeignKeyCheck
-from tillhouse.quality.rules import SILVER_CHECKS, row_offence
-from tillhouse.schemas import SOURCES
+from tillhouse.quality.rules import row_offence, silver_checks
+from tillhouse.schemas import SOURCES, identity
 from tillhouse.session import in_parallel
 from tillhouse.sources.export import drop_secrets
 from tillhouse.sources.screened import Screened, store_screened
-from tillhouse.tables import Tables, union_all
+from tillhouse.sources.storage import materialize
+from tillhouse.tables import LazyTables, Tables, union_all
 
 # Source columns that Silver allows to be null, but that feed a column which Gold requires.
 REQUIRED_BY_GOLD = {
@@ -49,7 +52,7 @@ class Repair:
     def summary(self) -> DataFrame:
         """The faulty, dependent and kept rows of each source."""
         return union_all(
-            _with_verdicts(table).selectExpr(
+            table.rows.selectExpr(
                 f"'{name}' AS table_name",
                 "count_if(verdict = 'faulty') AS faulty_rows",
                 "count_if(verdict = 'dependent') AS dependent_rows",
@@ -64,125 +67,77 @@ def repair_sources(spark: SparkSession, sources: Tables, target: str) -> Repair:
 
     They are written to `<target>/<source>/`, which must be new.
     """
-    judge = _Judge(sources)
-    order = TopologicalSorter({table: _judged_before(table) for table in SOURCES})
-    order.prepare()
-
-    def settle(table: str) -> Screened:
-        removed = F.col("verdict").isNotNull()
-        return store_screened(judge.verdicts(table), removed, f"{target}/{table}", ["verdict"])
-
-    while order.is_active():
-        ready = order.get_ready()
-        judge.settled.update(in_parallel(spark, settle, ready))
-        order.done(*ready)
-    return Repair({table: judge.settled[table] for table in SOURCES})
-
-
-class _Judge:
-    """Marks rows as `_faulty` or `_dependent`, given the tables that are already `settled`."""
-
-    def __init__(self, sources: Tables):
-        self.sources = sources
-        self.silver = silver_tables(sources)
-        self.settled: dict[str, Screened] = {}
-
-    def verdicts(self, table: str) -> DataFrame:
-        """The source's rows, each with a `verdict` that is null if it is kept."""
-        rows = self._own_faults(table)
-        for key in _foreign_keys(table):
-            rows = self._follow(rows, key) if key.parent != table else self._descend(rows, key)
-        if table == "orders":
-            rows = self._judge_orders(rows)
-        elif table == "payments":
-            rows = self._judge_payments(rows)
-        verdict = F.when(F.col("_faulty"), "faulty").when(F.col("_dependent"), "dependent")
-        return rows.select("_source.*", verdict.alias("verdict"))
-
-    def _own_faults(self, table: str) -> DataFrame:
-        """Silver's view of each row beside the `_source` row, judged within its table."""
-        source = drop_secrets(table, self.sources[table])
-        nulls = [f"{name} IS NULL" for name in REQUIRED_BY_GOLD.get(table, ())]
-        offence = " OR ".join([row_offence(table), *nulls])
-        rows = source.selectExpr("struct(*) AS _source", *select_list(table, source)).selectExpr(
-            "*", f"{offence} AS _faulty", "false AS _dependent"
-        )
-        for check in SILVER_CHECKS:
-            if check.table == table and check.kind in ("unique", "composite_key"):
-                # Within a struct, nulls equal each other as they do in the check.
-                value = F.struct(*check.columns).alias("_value")
-                repeated = check.violations(self.silver).select(value, "occurrences")
-                rows = lookup(rows.select("*", value), repeated, "_value", "left")
-                rows = _mark(rows, _faulty=F.isnotnull("occurrences")).drop("_value", "occurrences")
-        return rows
-
-    def _follow(self, rows: DataFrame, key: ForeignKeyCheck) -> DataFrame:
-        """A row without its parent is faulty, and one whose parent was removed is dependent."""
-        parents = (
-            _with_verdicts(self.settled[key.parent])
-            .groupBy(F.col(key.parent_key).alias(key.column))
-            .agg((F.count("verdict") > 0).alias("_removed"))
-        )
-        rows = lookup(rows, parents, key.column, "left")
-        is_orphan = F.isnotnull(key.column) & F.isnull("_removed")
-        return _mark(rows, _faulty=is_orphan, _dependent=F.col("_removed")).drop("_removed")
-
-    def _descend(self, rows: DataFrame, key: ForeignKeyCheck) -> DataFrame:
-        """`_follow` within one table: with the faulty rows gone, their subtrees are orphaned."""
-        known = self.silver[key.parent].select(F.col(key.parent_key).alias(key.column))
-        rows = flag_known(rows, known, key.column, "_has_parent")
-        rows = _mark(rows, _faulty=F.isnotnull(key.column) & ~F.col("_has_parent"))
-        sound = rows.where("_faulty IS NOT TRUE").selectExpr(
-            f"{key.parent_key} AS node", f"{key.column} AS parent", "'' AS label"
-        )
-        walked = paths_to_root(sound, separator="").selectExpr(
-            f"node AS {key.parent_key}", "status = 'orphaned' AS _cut_off"
-        )
-        return _mark(lookup(rows, walked, key.parent_key, "left"), _dependent=F.col("_cut_off"))
-
-    def _judge_orders(self, orders: DataFrame) -> DataFrame:
-        unbalanced = reconciliations.line_total_mismatches(
-            self.silver["orders"], self.silver["order_items"]
-        )
-        lines = self._own_faults("order_items")
-        for key in _foreign_keys("order_items"):
-            if key.parent != "orders":
-                lines = self._follow(lines, key)
-        orders = flag_known(orders, unbalanced, "order_id", "_unbalanced")
-        orders = flag_known(orders, lines.where("_faulty OR _dependent"), "order_id", "_loses_line")
-        wrong_total = F.col("grand_total") != reconciliations.expected_grand_total()
-        return _mark(
-            orders,
-            _faulty=wrong_total | F.col("_unbalanced") | ~is_currency_code("currency"),
-            _dependent=F.col("_loses_line"),
-        )
-
-    def _judge_payments(self, payments: DataFrame) -> DataFrame:
-        currencies = self.silver["orders"].groupBy("order_id").agg(F.min("currency").alias("_due"))
-        return _mark(
-            lookup(payments, currencies, "order_id", "left"),
-            _faulty=~is_currency_code("currency") | (F.col("currency") != F.col("_due")),
-        )
-
+    removed = removed_records(silver_tables(sources))
+    verdict = F.when(F.col("is_faulty"), "faulty").when(~F.col("is_faulty"), "dependent")
 
-def _mark(rows: DataFrame, **flags: Column) -> DataFrame:
-    """Raise each flag where its condition holds. A null flag counts as not raised."""
-    return rows.withColumns({flag: F.col(flag) | raised for flag, raised in flags.items()})
+    def split(table: str) -> Screened:
+        rows = drop_secrets(table, sources[table])
+        judged = lookup(rows, removed[table], identity(table), "left", nulls_match=True)
+        marked = judged.select(*rows.columns, verdict.alias("verdict"))
+        return store_screened(marked, F.isnotnull("verdict"), f"{target}/{table}", ["verdict"])
 
+    return Repair(in_parallel(spark, split, SOURCES))
 
-def _with_verdicts(table: Screened) -> DataFrame:
-    return table.kept.unionByName(table.quarantine, allowMissingColumns=True)
 
+def removed_records(silver: Tables) -> Tables:
+    """For each source, the identity of every record that must go, and whether it `is_faulty`.
 
-def _foreign_keys(table: str) -> list[ForeignKeyCheck]:
-    return [
-        check
-        for check in SILVER_CHECKS
-        if check.table == table and isinstance(check, ForeignKeyCheck)
-    ]
-
-
-def _judged_before(table: str) -> set[str]:
-    """A table's parents; for orders also those of their lines, whose loss removes an order."""
-    keys = _foreign_keys(table) + (_foreign_keys("order_items") if table == "orders" else [])
-    return {key.parent for key in keys} - {table}
+    Opening a table first opens those of its parents, and stores it for its own children.
+    """
+    faulty = LazyTables(SOURCES, lambda table: materialize(_keys(table, _faults(table, silver))))
+
+    def judge(table: str) -> DataFrame:
+        found = faulty[table].withColumn("is_faulty", F.lit(True))
+        for dependants in _dependants(table, silver, faulty, removed):
+            keys = dependants.select(*identity(table), F.lit(False).alias("is_faulty"))
+            found = found.unionByName(keys)
+        records = found.groupBy(*identity(table)).agg(F.bool_or("is_faulty").alias("is_faulty"))
+        return materialize(records)
+
+    removed = LazyTables(SOURCES, judge)
+    return removed
+
+
+def _faults(table: str, silver: Tables) -> Iterator[DataFrame]:
+    """The rows that are wrong in themselves, one frame per reason."""
+    rows = silver[table]
+    nulls = [f"{name} IS NULL" for name in REQUIRED_BY_GOLD.get(table, ())]
+    yield rows.where(" OR ".join([row_offence(table), *nulls]))
+    for check in silver_checks(table, "relationship"):
+        yield check.violations(silver)
+    for check in silver_checks(table, "unique", "composite_key"):
+        repeated = check.violations(silver)
+        if check.columns == identity(table):
+            yield repeated
+        else:
+            yield lookup(rows, repeated, check.columns, "semi", nulls_match=True)
+
+    if table in ("orders", "payments"):
+        yield rows.where(~is_currency_code("currency"))
+    if table == "orders":
+        yield reconciliations.order_total_mismatches(rows)
+        yield reconciliations.line_total_mismatches(rows, silver["order_items"])
+    if table == "payments":
+        due = silver["orders"].select("order_id", F.col("currency").alias("order_currency"))
+        yield lookup(rows, due, "order_id").where("currency <> order_currency")
+
+
+def _dependants(table: str, silver: Tables, faulty: Tables, removed: Tables) -> Iterator[DataFrame]:
+    """The rows that lose something they rely on, one frame per link."""
+    for link in silver_checks(table, "relationship"):
+        if link.parent == table:
+            # With the faulty rows taken out of the tree, all that hung below them is orphaned.
+            sound = lookup(silver[table], faulty[table], link.parent_key, "anti")
+            tree = sound.select(link.parent_key, link.column, F.lit(""))
+            walked = paths_to_root(tree.toDF("node", "parent", "label"), separator="")
+            yield walked.where("status = 'orphaned'").withColumnRenamed("node", link.parent_key)
+        else:
+            gone = removed[link.parent].withColumnRenamed(link.parent_key, link.column)
+            yield lookup(silver[table], gone, link.column, "semi")
+    if table == "orders":
+        yield faulty["order_items"]
+        yield lookup(silver["order_items"], removed["product_variants"], "variant_id", "semi")
+
+
+def _keys(table: str, frames: Iterator[DataFrame]) -> DataFrame:
+    return union_all(frame.select(*identity(table)) for frame in frames).distinct()

@@ -13,16 +13,18 @@ from tillhouse.quality import audits, reconciliations, verification
 from tillhouse.quality.checks import Check, count_failures
 from tillhouse.quality.report import check_layer, report_frame
 from tillhouse.quality.rules import GOLD_RULES, SILVER_CHECKS
-from tillhouse.schemas import record_key
+from tillhouse.schemas import GOLD, SOURCES, identity, record_key
 from tillhouse.session import in_parallel, small_frame
-from tillhouse.shop import Shop
+from tillhouse.shop import Shop, read_tables
 from tillhouse.sources.storage import materialize, new_folder, store
 from tillhouse.tables import Tables, union_all
 
+_ORDER_SOURCES = ("orders", "order_items", "payments", "shipments")
+
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 161 checks with their number of violations. Every layer is checked, whatever fails."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data_dir, needs=SOURCES)
     layers = {
         "bronze": lambda: shop.sources,
         "silver": lambda: shop.silver,
@@ -35,7 +37,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 54 null, uniqueness and foreign-key rules of the star schema, with their violations."""
-    tables = _checkable_gold(spark, Shop.open(spark, data_dir))
+    tables = _checkable_gold(spark, Shop.open(spark, data_dir, needs=GOLD))
     counts = count_failures(spark, tables, GOLD_RULES)
     return small_frame(
         spark,
@@ -97,52 +99,44 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a rule on quantities, amounts, discounts or shipment times."""
 
     def finding(check: Check) -> list[str]:
-        # A line is identified by its variant as well as by its first column.
-        variant = "variant_id" if check.table in ("cart_items", "order_items") else "NULL"
-        record = f"{record_key(check.table)} AS record_id"
-        return [record, f"CAST({variant} AS bigint) AS variant_id"]
+        record, variant, *_ = *identity(check.table), "NULL"
+        return [f"{record} AS record_id", f"CAST({variant} AS bigint) AS variant_id"]
 
     return _silver_findings(spark, data_dir, "row_rule", finding)
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose grand total is not subtotal minus discount plus shipping."""
-    return reconciliations.order_total_mismatches(Shop.open(spark, data_dir).silver["orders"])
+    return reconciliations.order_total_mismatches(*read_tables(spark, data_dir, "orders"))
 
 
 def reconcile_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines do not add up, allowing one cent of rounding per line."""
-    silver = Shop.open(spark, data_dir).silver
-    return reconciliations.line_total_mismatches(silver["orders"], silver["order_items"])
+    tables = read_tables(spark, data_dir, "orders", "order_items")
+    return reconciliations.line_total_mismatches(*tables)
 
 
 def reconcile_captured_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies in which recognized revenue differs from the captured payments."""
-    shop = Shop.open(spark, data_dir)
-    return reconciliations.captured_revenue_mismatches(
-        shop.gold["fct_orders"], shop.silver["payments"]
-    )
+    tables = read_tables(spark, data_dir, "fct_orders", "payments")
+    return reconciliations.captured_revenue_mismatches(*tables)
 
 
 def reconcile_sales_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, doubled and unexplained sale postings in the stock ledger."""
-    silver = Shop.open(spark, data_dir).silver
-    return reconciliations.sale_posting_mismatches(
-        silver["orders"], silver["order_items"], silver["payments"], silver["inventory_movements"]
-    )
+    names = "orders", "order_items", "payments", "inventory_movements"
+    return reconciliations.sale_posting_mismatches(*read_tables(spark, data_dir, *names))
 
 
 def audit_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed currency codes, and payments in another currency than their order's."""
-    shop = Shop.open(spark, data_dir)
-    return audits.currency_violations(
-        shop.gold["fct_orders"], shop.gold["fct_order_items"], shop.silver["payments"]
-    )
+    tables = read_tables(spark, data_dir, "fct_orders", "fct_order_items", "payments")
+    return audits.currency_violations(*tables)
 
 
 def audit_pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that look like personal data: Gold must have none, Silver shows where it is kept."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data_dir, needs=SOURCES)
     views = {view_name(source): rows for source, rows in shop.silver.items()}
     return union_all(
         audits.personal_data_columns(tables).select(F.lit(layer).alias("layer"), "*")
@@ -152,44 +146,41 @@ def audit_pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the 16 sources, as a first look at a database or a load."""
-    return row_counts(Shop.open(spark, data_dir).sources)
+    return row_counts(Shop.open(spark, data_dir, needs=SOURCES).sources)
 
 
 def source_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six integrity checks of the operational tables, with the rows that break each."""
-    return verification.verify_sources(Shop.open(spark, data_dir).sources)
+    needs = *_ORDER_SOURCES, "inventory", "inventory_movements"
+    return verification.verify_sources(Shop.open(spark, data_dir, needs).sources)
 
 
 def verify_inventory_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants whose stock on hand differs from the sum of their movements."""
-    sources = Shop.open(spark, data_dir).sources
-    return reconciliations.stock_ledger_mismatches(
-        sources["inventory"], sources["inventory_movements"]
-    )
+    tables = read_tables(spark, data_dir, "inventory", "inventory_movements")
+    return reconciliations.stock_ledger_mismatches(*tables)
 
 
 def verify_order_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that lack their lines, their full payment or their shipment."""
-    return verification.incomplete_orders(Shop.open(spark, data_dir).sources)
+    return verification.incomplete_orders(Shop.open(spark, data_dir, _ORDER_SOURCES).sources)
 
 
 def verify_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose current status is not the last one in their history."""
-    sources = Shop.open(spark, data_dir).sources
-    return verification.status_history_mismatches(
-        sources["orders"], sources["order_status_history"]
-    )
+    tables = read_tables(spark, data_dir, "orders", "order_status_history")
+    return verification.status_history_mismatches(*tables)
 
 
 def _silver_findings(
     spark: SparkSession, data_dir: str, kind: str, finding: Callable[[Check], list[str]]
 ) -> DataFrame:
     """The violations of all Silver checks of one kind, each described by SQL expressions."""
-    silver = Shop.open(spark, data_dir).silver
+    checks = [check for check in SILVER_CHECKS if check.kind == kind]
+    silver = Shop.open(spark, data_dir, needs={check.table for check in checks}).silver
     return union_all(
         check.violations(silver).selectExpr(f"'{check.table}' AS table_name", *finding(check))
-        for check in SILVER_CHECKS
-        if check.kind == kind
+        for check in checks
     )
 
 

@@ -10,7 +10,6 @@ from tillhouse.models.gold import ORDER_AMOUNTS
 from tillhouse.quality import audits, reconciliations
 from tillhouse.quality.checks import (
     Check,
-    RowCheck,
     accepted_values,
     audit,
     composite_key,
@@ -160,9 +159,13 @@ def find_check(layer: str, kind: str, table: str = "", column: str = "") -> Chec
     raise LookupError(f"{layer} has no {kind} check on table {table!r} and column {column!r}")
 
 
+def silver_checks(source: str, *kinds: str) -> list[Check]:
+    """The Silver checks of the given kinds on one source."""
+    return [check for check in SILVER_CHECKS if check.table == source and check.kind in kinds]
+
+
 def row_offence(source: str) -> str:
     """SQL that is true for a row that breaks a Silver check all by itself."""
-    own = [check for check in SILVER_CHECKS if check.table == source]
-    conditions = [check.offends for check in own if isinstance(check, RowCheck)]
-    conditions += [check.among for check in own if check.kind == "accepted_values"]
+    conditions = [check.offends for check in silver_checks(source, "not_null", "row_rule")]
+    conditions += [check.among for check in silver_checks(source, "accepted_values")]
     return " OR ".join(f"({condition})" for condition in conditions)

@@ -145,3 +145,9 @@ def ddl(columns: Columns) -> str:
 def record_key(table: str) -> str:
     """The first column of a source or Gold table, by which findings name a record."""
     return next(iter(SOURCES.get(table) or GOLD[table]))
+
+
+def identity(source: str) -> tuple[str, ...]:
+    """The columns that are meant to tell a source's rows apart."""
+    is_line = source in ("cart_items", "order_items")
+    return (record_key(source), "variant_id") if is_line else (record_key(source),)

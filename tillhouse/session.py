@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 # No result depends on these settings; they only make the jobs faster.
 SETTINGS = {
@@ -47,6 +47,9 @@ def in_parallel(
     Small tables then fill the cores that the last tasks of large ones leave idle. Every job has
     ended when this returns or raises, and each inherits the caller's job group and tags.
     """
+    items = list(items)
+    if len(items) <= 1:
+        return {item: work(item) for item in items}
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         jobs = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
     return {item: job.result() for item, job in jobs.items()}

@@ -1,9 +1,12 @@
 """One shop's data in all three shapes, without building a warehouse first."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.gold import gold_tables
+from tillhouse.models.gold import GOLD_INPUTS, gold_tables
 from tillhouse.models.silver import silver_tables
+from tillhouse.session import in_parallel
 from tillhouse.sources.export import read_export
 from tillhouse.tables import Tables
 
@@ -21,10 +24,19 @@ class Shop:
         self.gold = gold_tables(self.silver)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Shop":
-        """The shop whose Parquet export lies in `data_dir`."""
-        return cls(read_export(spark, data_dir))
-
-    def tables(self, *names: str) -> list[DataFrame]:
-        """The named sources and Gold tables, in the order given."""
-        return [self.gold[name] if name in self.gold else self.sources[name] for name in names]
+    def open(cls, spark: SparkSession, data_dir: str, needs: Iterable[str] = ()) -> "Shop":
+        """The shop whose Parquet export lies in `data_dir`.
+
+        Opening a table lists its files and reads a footer. For the sources and Gold tables in
+        `needs` that is done now and side by side, and for any other on first use.
+        """
+        shop = cls(read_export(spark, data_dir))
+        sources = {source for name in needs for source in GOLD_INPUTS.get(name, [name])}
+        in_parallel(spark, shop.sources.__getitem__, sources)
+        return shop
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """The named sources and Gold tables of an export, in the order given."""
+    shop = Shop.open(spark, data_dir, needs=names)
+    return [shop.gold[name] if name in shop.gold else shop.sources[name] for name in names]

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import json_object
 from tillhouse.quality.rules import row_offence
 from tillhouse.schemas import SOURCES, ddl
 from tillhouse.sources.screened import Screened, store_screened
 
-_UNPARSED = "_unparsed"
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse the text column `value` into `outcome`, the payment's columns and `raw_line`.
@@ -16,12 +15,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     A line is malformed if it does not fit the declared schema, and then has no values. It is
     invalid if the payment breaks one of Silver's rules for a single row, and otherwise loaded.
     """
-    schema = f"{ddl(SOURCES['payments'])}, {_UNPARSED} string"
-    record = F.from_json("value", schema, {"columnNameOfCorruptRecord": _UNPARSED})
-    is_readable = F.col("record").isNotNull() & F.col(f"record.{_UNPARSED}").isNull()
-    parsed = lines.withColumn("record", record).select(
-        "value", F.when(is_readable, F.col("record")).alias("payment")
-    )
+    parsed = lines.withColumn("payment", json_object("value", ddl(SOURCES["payments"])))
     outcome = (
         F.when(F.col("payment").isNull(), "malformed")
         .when(F.expr(row_offence("payments")), "invalid")

@@ -1,28 +1,35 @@
 """Write good rows to a table and the others to its quarantine, in a single pass."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class Screened(NamedTuple):
-    """The two stored halves of a table."""
+@dataclass(frozen=True)
+class Screened:
+    """All stored `rows` with their `area`. The columns in `notes` say why a row is held."""
 
-    kept: DataFrame
-    quarantine: DataFrame
+    rows: DataFrame
+    notes: Sequence[str]
 
+    @property
+    def kept(self) -> DataFrame:
+        """The good rows, without the notes."""
+        return self.rows.where("area = 'kept'").drop("area", *self.notes)
 
-def store_screened(rows: DataFrame, held: Column, folder: str, notes: list[str]) -> Screened:
+    @property
+    def quarantine(self) -> DataFrame:
+        """The held rows, with their notes."""
+        return self.rows.where("area = 'quarantine'").drop("area")
+
+
+def store_screened(rows: DataFrame, held: Column, folder: str, notes: Sequence[str]) -> Screened:
     """Write the `held` rows to `folder/area=quarantine` and the rest to `folder/area=kept`.
 
-    `folder` must be new. One job commits both, so every row is judged once and lands in exactly
-    one. The columns in `notes` explain a quarantined row and are not part of the kept table.
+    `folder` must be new. One job commits both, so every row is judged once and lands in one.
     """
     placed = rows.withColumn("area", F.when(held, "quarantine").otherwise("kept"))
     placed.write.partitionBy("area").parquet(folder)
-    stored = rows.sparkSession.read.schema(placed.schema).parquet(folder)
-    return Screened(
-        kept=stored.where("area = 'kept'").drop("area", *notes),
-        quarantine=stored.where("area = 'quarantine'").drop("area"),
-    )
+    return Screened(rows.sparkSession.read.schema(placed.schema).parquet(folder), notes)

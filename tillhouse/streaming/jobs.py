@@ -1,7 +1,7 @@
 """What all streaming jobs share: where their input lands, and how they start and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -34,15 +34,19 @@ def read_arrivals(
     )
 
 
-def upsert_changes(aggregates: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """Write the groups of a streaming aggregation that each batch changed to a table."""
+def upsert_changes(
+    aggregates: DataFrame,
+    table: UpsertTable,
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> DataStreamWriter:
+    """Write the groups of a streaming aggregation that each batch changed, through `finish`."""
 
     def publish(changed: DataFrame, batch: int) -> None:
         if table.has(batch):
             # The table is ahead of the checkpoint. The state catches up only if the rows are read.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(batch, changed)
+            table.upsert(batch, finish(changed))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(publish)
 

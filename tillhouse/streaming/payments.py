@@ -35,11 +35,26 @@ class CapturedRevenue(StreamJob):
         self.totals = UpsertTable(spark, f"{target}/totals", columns, ["payment_date", "currency"])
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
+        # Unlike `dropDuplicates`, an aggregation folds a flood of copies before the shuffle. The
+        # current time is fixed for a batch, also on a retry, so it tells which batches saw a row.
+        counted = F.isnotnull("created_at") & F.col("status").isin("captured", "refunded")
+        distinct = (
+            payments.where(counted)
+            .withColumns({"payment_date": utc_date("created_at"), "seen_at": F.current_timestamp()})
+            .groupBy("payment_id", "payment_date", "currency", "status", "amount")
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        )
+        return upsert_changes(distinct, self.totals, self._add_to_totals)
+
+    def read(self) -> DataFrame:
+        return self.totals.read()
+
+    def _add_to_totals(self, payments: DataFrame) -> DataFrame:
         captured, refunded = F.col("status") == "captured", F.col("status") == "refunded"
-        totals = (
-            payments.where(F.isnotnull("created_at") & (captured | refunded))
-            .dropDuplicates(["payment_id"])
-            .groupBy(utc_date("created_at").alias("payment_date"), "currency")
+        keys = self.totals.keys
+        added = (
+            payments.where("is_new")
+            .groupBy(*keys, "is_new")
             .agg(
                 money_sum("amount", captured).alias("captured_amount"),
                 money_sum("amount", refunded).alias("refunded_amount"),
@@ -47,10 +62,14 @@ class CapturedRevenue(StreamJob):
                 F.count_if(refunded).alias("refunded_count"),
             )
         )
-        return upsert_changes(totals, self.totals)
-
-    def read(self) -> DataFrame:
-        return self.totals.read()
+        sums = [F.sum(name).alias(name) for name in self.totals.columns if name not in keys]
+        return (
+            added.unionByName(self.totals.read(), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(*sums, F.bool_or("is_new").alias("has_changed"))
+            .where("has_changed")
+            .drop("has_changed")
+        )
 
 
 class OrderPaymentMatch(StreamJob):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -9,28 +10,30 @@ Tables = Mapping[str, DataFrame]
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Tables that are opened on first use, so that a job touches only the ones it needs."""
+    """Tables that are opened on first use, so that a job touches only the ones it needs.
+
+    Each is opened once, also when several threads ask for it at the same time.
+    """
 
     def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
-        self._names = tuple(names)
+        self._locks = {name: Lock() for name in names}
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        if name not in self._opened:
-            self._opened[name] = self._open_table(name)
-        return self._opened[name]
+        with self._locks[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open_table(name)
+            return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._names
+        return name in self._locks
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._locks)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
