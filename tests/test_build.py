@@ -42,7 +42,7 @@ def test_every_layer_is_readable_by_name(spark, built):
     }
     assert kinds == {"bronze": ["EXTERNAL"] * 16, "silver": ["VIEW"] * 16, "gold": ["EXTERNAL"] * 5}
     assert spark.sql(f"SELECT * FROM {built.name}_gold.fct_orders").count() == 150
-    assert "password_hash" not in spark.read.parquet(f"{built.root}/bronze/users").columns
+    assert "password_hash" not in spark.read.parquet(f"{built.root}/layers/bronze/users").columns
     assert built.evidence("checks").where("run = 1 AND passed").count() == 161
 
 

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_of, settings, tuples
+from tests.support import assert_rows, plan_of, tuples
 from tillhouse.operators.changes import change_feed
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.contracts import ContractError, enforce_contract
@@ -17,7 +17,7 @@ from tillhouse.operators.hierarchy import ancestors, paths_to_root
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows_per_group
 from tillhouse.operators.sequences import HOT_KEY_ROWS, Sequences
-from tillhouse.session import small_frame
+from tillhouse.session import settings, small_frame
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -53,7 +53,7 @@ def test_merges_equal_a_rebuild_despite_a_stop_and_a_replay(spark, flawed, tmp_p
 
     merge(0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "upsert", stop)
+        patch.setattr(UpsertTable, "write", stop)
         merge(1)
     for batch in (1, 2, 1):
         merge(batch)
@@ -96,7 +96,7 @@ def test_the_change_feed_turns_the_old_day_into_the_new(spark, tmp_path):
         rows = [{"carrier_id": carrier, "name": name} for carrier, name in names.items()]
         lake.write("carriers", source_frame(spark, "carriers", *rows), day)
     names, expected = days.values()
-    for change in write_change_feed(lake, "carriers", *days).collect():
+    for change in write_change_feed(lake, "carriers", *days, f"{tmp_path}/feed").collect():
         if change.change_type == "deleted":
             del names[change.carrier_id]
         else:

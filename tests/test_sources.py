@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, instant, plan_of, source_frame, tuples
 from tillhouse.operators.contracts import ContractError
+from tillhouse.operators.joins import touched_by
 from tillhouse.session import small_frame
 from tillhouse.sources import storage
 from tillhouse.sources.batches import AppendTable, UpsertTable
@@ -128,39 +129,46 @@ def test_no_payment_line_is_lost(spark, tmp_path):
     assert stored.quarantine.where("outcome = 'malformed' AND payment_id IS NOT NULL").isEmpty()
 
 
-def test_a_batch_that_was_cut_short_is_invisible_and_can_be_repeated(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), {"id": "bigint"})
-    table.append(0, spark.range(2))
-    spark.range(50).write.parquet(f"{tmp_path}/batch=5")
-    assert table.read().count() == 2
+def test_a_batch_that_was_cut_short_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], max_folders=2)
+    table.write(0, spark.range(2))
+    with monkeypatch.context() as patch:
+        patch.setattr(storage.Journal, "add", lambda *_: None)
+        table.write(1, spark.range(50))
+    assert (table.read().count(), len(table.unused_folders())) == (2, 1)
 
-    table.append(5, spark.range(2, 3))
-    table.append(5, spark.range(90, 99))
-    assert_rows(table.read(), [(0,), (1,), (2,)])
-    with pytest.raises(ValueError, match="too late"):
-        table.append(3, spark.range(1))
+    for batch, first in [(1, 2), (1, 90), (2, 2)]:
+        table.write(batch, spark.range(first, first + 1))
+    assert_rows(table.read(), [(0,), (1,), (2,), (2,)])
+    with pytest.raises(ValueError, match="needs batch 3"):
+        table.write(4, spark.range(1))
 
 
-def test_upserts_replace_whole_keys_and_survive_being_folded(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"], max_batches=3)
+def test_upserts_replace_whole_keys_and_survive_being_merged(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"], max_folders=3)
     batches = [range(2_000), [1, 1, None], [1, 2], [None], [], [2, 2, 5_000], [3], [1]]
     expected = {}
     for batch, keys in enumerate(batches):
         rows = [(key, batch) for key in keys]
-        table.upsert(batch, small_frame(spark, rows, "k int, v int").coalesce(1))
+        table.write(batch, small_frame(spark, rows, "k int, v int").coalesce(1))
         expected |= {key: [row for row in rows if row[0] == key] for key in keys}
     assert_rows(table.read(), [row for rows in expected.values() for row in rows])
-    assert_rows(table.read(only=small_frame(spark, [(2,)], "k int")), [(2, 5), (2, 5)])
-    superseded = table.superseded_folders()
-    assert len(superseded) >= len(batches) - 3 and f"{tmp_path}/batch=0" not in superseded
+    files = table.read().inputFiles()
+    assert len(files) == 3 and set(table.read_batch(0).inputFiles()) < set(files)
 
+    few = table.read(only=touched_by(small_frame(spark, [(2,), (4,)], "k int"), "k"))
+    assert_rows(few, [(2, 5), (2, 5), (4, 0)])
+    assert "GreaterThanOrEqual(k,2), LessThanOrEqual(k,4)" in plan_of(few)
 
-def test_journal_records_cannot_be_replaced(spark, tmp_path):
+
+def test_journal_records_are_counted_and_cannot_be_replaced(spark, tmp_path):
     journal = storage.Journal(spark, str(tmp_path))
-    journal.write(10, {"é": 1})
+    for number in range(10):
+        assert len(journal) == number
+        journal.add(number, {"é": number})
     with pytest.raises(FileExistsError):
-        journal.write(10, {})
-    assert (journal.numbers(), journal.read(10)) == ([10], {"é": 1})
+        journal.add(9, {})
+    assert journal.last() == {"é": 9}
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

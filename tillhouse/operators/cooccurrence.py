@@ -17,7 +17,7 @@ from tillhouse.operators.ranking import top_rows_per_group
 from tillhouse.sources.storage import materialize
 
 LARGE_BASKET = 32
-BLOCK_ITEMS = 256
+BLOCK_ITEMS = 64
 
 
 def frequent_pairs(

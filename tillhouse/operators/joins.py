@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds much of the many side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,20 @@ def lookup(
 
     Adaptive execution splits a hot partition only when both sides come straight from a shuffle
     and nothing later relies on the join's partitioning. That rules out the common cases: a table
-    that was just aggregated by the key, or a result that is grouped by it. A null-safe comparison
-    is partitioned by expressions of its own, so the split is always allowed. Null keys still
-    match nothing, because the table's are left out, unless `nulls_match` is set.
+    that was just aggregated by the key, or a result that is grouped by it. So keys are compared as
+    `greatest(key, key)`, which has the same value and speed but a partitioning of its own. The
+    slower null-safe comparison of `nulls_match` has one anyway.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not nulls_match:
+    if nulls_match:
+        comparison = "{0} <=> {1}"
+    else:
+        comparison = "greatest({0}, {0}) = greatest({1}, {1})"
         present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
         table = table.where(present)
         rows = rows.where(present) if how in ("inner", "semi") else rows
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_key = F.expr(" AND ".join(comparison.format(*pair) for pair in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -38,3 +41,15 @@ def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFr
     """Add the boolean column `flag`: whether a row's `key` occurs in `table`. Never null."""
     keys = table.select(key).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, keys, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps a large table's rows whose numeric `key` occurs in a small batch.
+
+    Ids grow with time, so a batch covers a narrow range of them. That range is pushed into the
+    scan, which then skips the old part of the table by its Parquet statistics.
+    """
+    keys = batch.select(key)
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    in_range = F.col(key).between(lowest, highest)
+    return lambda table: lookup(table.where(in_range), keys.distinct(), key, "semi")

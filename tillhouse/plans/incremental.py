@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models import gold
 from tillhouse.operators.changes import change_feed
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import touched_by
 from tillhouse.schemas import GOLD, record_key
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.sources.lake import Lake
@@ -16,7 +16,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 class IncrementalOrderFact:
-    """The order fact, with each order's `last_batch`, fed by numbered batches of Silver rows.
+    """The order fact, with each order's `last_batch`, fed by Silver batches numbered from 0.
 
     Each batch's payment totals are kept, also those of orders that have not come yet. A batch
     recomputes just the orders it touches, from all their totals and with the code of the full
@@ -26,26 +26,27 @@ class IncrementalOrderFact:
     def __init__(self, spark: SparkSession, path: str):
         fact_columns = {**GOLD["fct_orders"], "last_batch": "int"}
         total_columns = {name: fact_columns[name] for name in ("order_id", *gold.PAYMENT_MEASURES)}
-        self._totals = AppendTable(spark, f"{path}/payment_totals", total_columns)
+        self._totals = AppendTable(spark, f"{path}/payment_totals", total_columns, ["order_id"])
         self._fact = UpsertTable(spark, f"{path}/fct_orders", fact_columns, ["order_id"])
 
     def merge(self, batch: int, orders: DataFrame, payments: DataFrame) -> None:
         """Merge new or changed orders and new payments. Safe to repeat after a stop, or at all."""
         if self._fact.has(batch):
             return
-        new_totals = self._totals.append(batch, gold.payment_totals(payments))
-        new_headers = gold.order_headers(orders)
-        touched = new_headers.select("order_id").union(new_totals.select("order_id"))
+        self._totals.write(batch, gold.payment_totals(payments))
+        newly_paid = self._totals.read_batch(batch).select("order_id")
+        touched = touched_by(orders.select("order_id").union(newly_paid), "order_id")
 
+        new_headers = gold.order_headers(orders)
         stored_headers = self._fact.read(only=touched).select(*new_headers.columns)
         headers = new_headers.unionByName(stored_headers.join(new_headers, "order_id", "anti"))
         totals = (
-            lookup(self._totals.read(), touched, "order_id", "semi")
+            self._totals.read(only=touched)
             .groupBy("order_id")
             .agg(*(F.sum(name).alias(name) for name in gold.PAYMENT_MEASURES))
         )
         changed = gold.with_payment_totals(headers, totals)
-        self._fact.upsert(batch, changed.withColumn("last_batch", F.lit(batch)))
+        self._fact.write(batch, changed.withColumn("last_batch", F.lit(batch)))
 
     def read(self) -> DataFrame:
         """The fact as of the last merged batch."""
@@ -71,11 +72,9 @@ def upsert_customers(warehouse: Warehouse, changed_users: DataFrame) -> DataFram
     )
 
 
-def write_change_feed(lake: Lake, source: str, old_day: date, new_day: date) -> DataFrame:
-    """Compare two stored days of a source whose first column is its key, and store the changes.
-
-    The feed goes to `changes/<source>/<old day>_<new day>/` in the lake, replacing an earlier one.
-    """
+def write_change_feed(
+    lake: Lake, source: str, old_day: date, new_day: date, target: str
+) -> DataFrame:
+    """Compare two stored days of a source whose first column is its key, into a new folder."""
     feed = change_feed(lake.read(source, old_day), lake.read(source, new_day), record_key(source))
-    folder = f"{lake.root}/changes/{source}/{old_day:%Y-%m-%d}_{new_day:%Y-%m-%d}"
-    return store(feed, folder, replace=True)
+    return store(feed, target)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.silver import view_name
@@ -11,6 +11,7 @@ from tillhouse.plans.build import run_build
 from tillhouse.plans.quarantine import order_dispositions, publish_sound_orders
 from tillhouse.plans.repair import repair_sources
 from tillhouse.plans.reruns import control_totals
+from tillhouse.schemas import GOLD
 from tillhouse.session import small_frame
 from tillhouse.shop import Shop
 from tillhouse.sources.export import read_export
@@ -54,10 +55,11 @@ def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and check the star schema. Gives each table's rows and main amount per currency."""
-    silver = Shop.open(spark, data_dir).silver
-    gold = run_build(Warehouse.fresh(spark), layers=["gold"], silver=silver).layers["gold"]
+    silver = Shop.open(spark, data_dir, needs=GOLD).silver
+    run = run_build(Warehouse.fresh(spark), layers=["gold"], gated=False, silver=silver)
+    gold = run.layers["gold"]
 
-    def total(*measures: str):
+    def total(*measures: str) -> Column:
         return F.max(F.when(F.col("measure").isin(*measures), F.col("value")))
 
     return (
@@ -103,6 +105,6 @@ def build_after_source_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facts from sound orders only. Says of each order where it went, and why."""
     warehouse = Warehouse.fresh(spark)
-    silver = Shop.open(spark, data_dir).silver
+    silver = Shop.open(spark, data_dir, ["users", "product_variants", "fct_order_items"]).silver
     held = publish_sound_orders(warehouse, silver, f"{warehouse.root}/quarantine")
     return order_dispositions(warehouse.published("gold"), held)

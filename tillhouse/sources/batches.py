@@ -1,127 +1,115 @@
-"""Parquet tables that change batch by batch, and take each numbered batch exactly once.
+"""Parquet tables that change by batches numbered from 0, and take each batch exactly once.
 
-A batch is written to `batch=<number>/` and then entered in a journal. Readers follow the journal,
-so a stopped write is invisible and is simply done again, and a replayed batch is ignored.
+A batch is written to a folder of its own and then entered in a journal. Readers follow the
+journal, so a stopped write is invisible and is simply done again, and a replay is ignored. So that
+readers never open more than `max_folders`, the smaller ones are merged from time to time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.contracts import enforce_contract
-from tillhouse.operators.joins import lookup
 from tillhouse.schemas import Columns, ddl
 from tillhouse.session import small_frame
-from tillhouse.sources.storage import Journal, folder_bytes
+from tillhouse.sources.storage import Journal, folder_bytes, list_names
 
+Filter = Callable[[DataFrame], DataFrame]
 
-class _BatchedTable:
-    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+
+class AppendTable:
+    """Each batch adds rows. Files are sorted by `keys`, so that reads by key can skip most."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        keys: Sequence[str],
+        max_folders: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self.keys = list(keys)
+        self.max_folders = max_folders
         self._journal = Journal(spark, f"{path}/_journal")
 
     def has(self, batch: int) -> bool:
-        """Whether a batch is in the table. One that was passed over can no longer be added."""
-        batches = self._journal.numbers()
-        if batches and batch < batches[-1] and batch not in batches:
-            raise ValueError(f"batch {batch} is too late: {self.path} is at {batches[-1]}")
-        return batch in batches
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch:d}"
-
-    def _commit(self, batch: int, rows: DataFrame, record: dict) -> None:
-        conforming = enforce_contract(self.path, rows, self.columns)
-        conforming.write.mode("overwrite").parquet(self._folder(batch))
-        self._journal.write(batch, record)
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = f"{ddl(self.columns)}, batch bigint"
-        if not batches:
+        """Whether a batch is in the table. One that would leave a gap before it is an error."""
+        expected = len(self._journal)
+        if batch > expected:
+            raise ValueError(f"{self.path} needs batch {expected} before batch {batch}")
+        return batch < expected
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Apply a batch, unless it was applied already."""
+        if self.has(batch):
+            return
+        rows = enforce_contract(self.path, rows, self.columns).withColumn("batch", F.lit(batch))
+        folders = self._folders()
+        if len(folders) >= self.max_folders:
+            start = self._first_outgrown(folders)
+            merged = self._rows(folders[start:], lambda rows: rows)
+            folders[start:] = [self._store(merged.repartitionByRange(*self._sort_order()))]
+        self._journal.add(batch, {"folders": [*folders, self._store(rows)]})
+
+    def read(self, only: Filter = lambda rows: rows) -> DataFrame:
+        """The current rows. A filter on keys that is given as `only` is applied to the files."""
+        return self._rows(self._folders(), only).drop("batch")
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._scan(self._journal[batch]["folders"][-1:]).drop("batch")
+
+    def unused_folders(self) -> list[str]:
+        """Folders that new readers no longer open, for a retention job to remove between runs."""
+        used = {"_journal", *self._folders()}
+        names = list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name not in used]
+
+    def _rows(self, folders: list[str], only: Filter) -> DataFrame:
+        return only(self._scan(folders))
+
+    def _folders(self) -> list[str]:
+        return (self._journal.last() or {"folders": []})["folders"]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{ddl(self.columns)}, batch int"
+        if not folders:
             return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-class AppendTable(_BatchedTable):
-    """Each batch adds rows."""
+    def _store(self, rows: DataFrame) -> str:
+        folder = f"rows_{uuid4().hex}"
+        rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/{folder}")
+        return folder
 
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Add a batch unless it is there already. Either way, return its stored rows."""
-        if not self.has(batch):
-            self._commit(batch, rows, {})
-        return self._scan([batch]).drop("batch")
+    def _sort_order(self) -> list[str]:
+        """The keys, and then the other columns so that a hot key can span several files."""
+        return [*self.keys, *(name for name in self.columns if name not in self.keys), "batch"]
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._scan(self._journal.numbers()).drop("batch")
+    def _first_outgrown(self, folders: list[str]) -> int:
+        """The place of the oldest folder that is no larger than all later ones together."""
+        sizes = [folder_bytes(self.spark, f"{self.path}/{name}") for name in folders]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return next(outgrown, len(folders) - 2)
 
 
-class UpsertTable(_BatchedTable):
+class UpsertTable(AppendTable):
     """The rows of a batch replace all earlier rows with the same `keys`; null is a key too.
 
-    A batch writes only what it changes, and readers pick each key's newest rows. Once they would
-    have to merge more than `max_batches`, a write takes in the smaller recent batches as well.
+    A batch writes only what it changes, and readers pick each key's newest rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        keys: Sequence[str],
-        max_batches: int = 16,
-    ):
-        super().__init__(spark, path, columns)
-        self.keys = list(keys)
-        self.max_batches = max_batches
-
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Apply a batch unless it was applied already."""
-        if self.has(batch):
-            return
-        live = self._live_batches()
-        if len(live) >= self.max_batches:
-            start = self._first_outgrown(live)
-            arriving = rows.withColumn("batch", F.lit(batch))
-            pooled = self._scan(live[start:]).unionByName(arriving)
-            rows, live = self._newest(pooled, pooled), live[:start]
-        self._commit(batch, rows, {"live": [*live, batch]})
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or `only` those whose non-null keys occur in another frame."""
-        live = self._live_batches()
-
-        def scan(batches: list[int]) -> DataFrame:
-            rows = self._scan(batches)
-            return rows if only is None else lookup(rows, only, self.keys, "semi")
-
-        if len(live) <= 1:
-            return scan(live).drop("batch")
-        # The oldest batch is the largest, and it replaces nothing.
-        return self._newest(scan(live), scan(live[1:]))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer open, for a retention job to remove."""
-        live = self._live_batches()
-        return [self._folder(batch) for batch in self._journal.numbers() if batch not in live]
-
-    def _live_batches(self) -> list[int]:
-        batches = self._journal.numbers()
-        return self._journal.read(batches[-1])["live"] if batches else []
-
-    def _first_outgrown(self, live: list[int]) -> int:
-        """The place of the oldest batch that is no larger than all later ones together."""
-        sizes = [folder_bytes(self.spark, self._folder(batch)) for batch in live]
-        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        return next(outgrown, len(live) - 1)
-
-    def _newest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        latest = latest.toDF(*(f"_latest_{name}" for name in latest.columns))
+    def _rows(self, folders: list[str], only: Filter) -> DataFrame:
+        rows = super()._rows(folders, only)
+        if len(folders) <= 1:
+            return rows
+        # The oldest folder is the largest, and it replaces nothing.
+        latest = super()._rows(folders[1:], only).groupBy(*self.keys).max("batch")
+        latest = latest.toDF(*(f"_latest_{name}" for name in (*self.keys, "batch")))
         same_key = " AND ".join(f"{key} <=> _latest_{key}" for key in self.keys)
-        is_replaced = F.expr(f"{same_key} AND batch < _latest_batch")
-        return rows.join(latest, is_replaced, "anti").drop("batch")
+        return rows.join(latest, F.expr(f"{same_key} AND batch < _latest_batch"), "anti")

@@ -1 +1 @@
-SELECT DISTINCT carrier_id, unnest(carrier) FROM shipments WHERE carrier IS NOT NULL
+SELECT DISTINCT carrier_id, carrier.* FROM shipments WHERE carrier IS NOT NULL

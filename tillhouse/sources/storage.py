@@ -3,6 +3,8 @@
 import json
 import re
 import tempfile
+from bisect import bisect_left
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +96,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 class Journal:
-    """Numbered JSON records in a folder. A record appears whole or not at all, and never changes.
+    """JSON records in a folder, numbered from 0. A record appears whole and never changes.
 
     Jobs write their data first and a record last, so readers that follow the journal never see
     the files of an attempt that was cut short.
@@ -104,29 +106,33 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
-    def numbers(self) -> list[int]:
-        """The numbers of all records, ascending."""
-        stems = (name.removesuffix(".json") for name in list_names(self.spark, self.folder))
-        return [int(stem) for stem in stems if stem.isdigit()]
+    def __len__(self) -> int:
+        """Found by bisection, which stays fast where listing a year of records would not."""
 
-    def read(self, number: int) -> dict:
-        """One record."""
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        low, high = 0, 0
+        while not is_free(high):
+            low, high = high + 1, 2 * high + 1
+        return bisect_left(range(high), True, lo=low, key=is_free)
+
+    def __getitem__(self, number: int) -> dict:
         file_system, hadoop_path = _locate(self.spark, self._path(number))
-        stream = file_system.open(hadoop_path)
-        try:
+        with closing(file_system.open(hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
-    def write(self, number: int, record: dict) -> None:
-        """Add a record. Raises `FileExistsError` if the number is taken."""
+    def last(self) -> dict | None:
+        """The newest record, if there is one."""
+        length = len(self)
+        return self[length - 1] if length else None
+
+    def add(self, number: int, record: dict) -> None:
+        """Add the next record. Raises `FileExistsError` if another writer took its number."""
         draft = f"{self.folder}/_draft_{uuid4().hex}"
         file_system, hadoop_path = _locate(self.spark, draft)
-        stream = file_system.create(hadoop_path, False)
-        try:
+        with closing(file_system.create(hadoop_path, False)) as stream:
             stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
         move(self.spark, draft, self._path(number))
 
     def _path(self, number: int) -> str:
@@ -135,5 +141,5 @@ class Journal:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object, so that any scheme Spark can write to works."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -1,10 +1,10 @@
 """The warehouse: the three layers, and the evidence of every run, under one root folder.
 
-    bronze/<source>/            a full copy, replaced by each load
-    gold/<release>/<table>/     written once; readers see only published releases
-    gold/_releases/             which folder holds each published table
-    runs/                       the log of what happened to each layer in each run
-    evidence/<kind>/...         check results and control totals
+    layers/bronze/<source>/          a full copy, replaced by each load
+    layers/gold/<release>/<table>/   written once; readers see only published releases
+    releases/                        which folder holds each published Gold table
+    runs/                            the log of what happened to each layer in each run
+    evidence/<kind>/...              check results and control totals
 
 Silver is views and holds no data. The catalog has the schemas `<name>_bronze`, `<name>_silver` and
 `<name>_gold`. One run writes to a warehouse at a time.
@@ -48,7 +48,7 @@ class Warehouse:
         self.root = qualified(spark, root)
         self.name = plain_name(name)
         self._runs = Journal(spark, f"{self.root}/runs")
-        self._releases = Journal(spark, f"{self.root}/gold/_releases")
+        self._releases = Journal(spark, f"{self.root}/releases")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -100,14 +100,14 @@ class Warehouse:
 
     def publish_gold(self, folders: dict[str, str]) -> int:
         """Switch the named tables to new folders in one step, and return the release's number."""
-        number = self.latest_release() + 1
-        self._releases.write(number, {**self._gold_folders(number - 1), **folders})
+        previous = self.latest_release()
+        self._releases.add(previous, {**self._gold_folders(previous), **folders})
         self._register_gold()
-        return number
+        return previous + 1
 
     def latest_release(self) -> int:
         """The number of the published Gold release, or 0 before the first."""
-        return max(self._releases.numbers(), default=0)
+        return len(self._releases)
 
     def gold_release(self, number: int | None = None) -> Tables:
         """The Gold tables of a release, by default the latest."""
@@ -132,14 +132,14 @@ class Warehouse:
 
     def next_run(self) -> int:
         """The number that the next run will have."""
-        entries = self._runs.numbers()
-        return self._runs.read(entries[-1])["run"] + 1 if entries else 1
+        entry = self._runs.last()
+        return entry["run"] + 1 if entry else 1
 
     def log(self, run: int, layer: str, status: str, error: str | None = None) -> None:
         """Add an entry to the run log."""
         now = datetime.now(UTC).isoformat()
         entry = {"run": run, "layer": layer, "status": status, "logged_at": now, "error": error}
-        self._runs.write(max(self._runs.numbers(), default=0) + 1, entry)
+        self._runs.add(len(self._runs), entry)
 
     def run_log(self) -> DataFrame:
         """Every entry of the run log."""
@@ -148,8 +148,7 @@ class Warehouse:
     def layer_statuses(self) -> dict[str, str]:
         """The last status of Bronze, and of each layer that was attempted on that Bronze."""
         statuses: dict[str, str] = {}
-        for number in reversed(self._runs.numbers()):
-            entry = self._runs.read(number)
+        for entry in reversed(self._runs):
             statuses.setdefault(entry["layer"], entry["status"])
             if entry["layer"] == "bronze":
                 break
@@ -173,16 +172,16 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.root}/evidence/{plain_name(kind)}")
 
     def _bronze_folder(self, name: str) -> str:
-        return f"{self.root}/bronze/{name}"
+        return f"{self.root}/layers/bronze/{name}"
 
     def _gold_folders(self, release: int) -> dict[str, str]:
-        return self._releases.read(release) if release else {}
+        return self._releases[release - 1] if release else {}
 
     def _is_registered(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(self.relation(layer, name))
 
     def _create_namespace(self, layer: str) -> None:
-        create_namespace(self.spark, f"{self.name}_{layer}", f"{self.root}/{layer}")
+        create_namespace(self.spark, f"{self.name}_{layer}", f"{self.root}/layers/{layer}")
 
     def _register_bronze(self, name: str, stored: DataFrame) -> None:
         table = self.relation("bronze", name)
@@ -200,7 +199,7 @@ class Release:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._folder = f"gold/{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid4().hex[:8]}"
+        self._folder = f"layers/gold/{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid4().hex[:8]}"
         self._staged: dict[str, str] = {}
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:

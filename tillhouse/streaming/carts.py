@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.amounts import unit_sum
 from tillhouse.functions.dates import MINUTE_MICROS, micros_between
+from tillhouse.operators.joins import touched_by
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.streaming.jobs import StreamJob
 
@@ -47,8 +48,8 @@ class CartSessions(StreamJob):
         return self.sessions.read()
 
     def _extend_sessions(self, additions: DataFrame, batch: int) -> None:
-        stored = self.sessions.read(only=additions.select("cart_id").distinct())
-        self.sessions.upsert(batch, merge_sessions(stored.unionByName(additions), self.idle_micros))
+        stored = self.sessions.read(only=touched_by(additions, "cart_id"))
+        self.sessions.write(batch, merge_sessions(stored.unionByName(additions), self.idle_micros))
 
 
 def merge_sessions(pieces: DataFrame, idle_micros: int) -> DataFrame:

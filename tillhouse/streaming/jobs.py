@@ -1,14 +1,14 @@
 """What all streaming jobs share: where their input lands, and how they start and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import SOURCES, ddl
+from tillhouse.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.storage import make_folder
 
@@ -39,14 +39,17 @@ def upsert_changes(
     table: UpsertTable,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataStreamWriter:
-    """Write the groups of a streaming aggregation that each batch changed, through `finish`."""
+    """Write the groups of a streaming aggregation that each batch changed to a table.
+
+    Reading those rows is what advances the state, so `finish` must use them exactly once.
+    """
 
     def publish(changed: DataFrame, batch: int) -> None:
         if table.has(batch):
-            # The table is ahead of the checkpoint. The state catches up only if the rows are read.
+            # After a crash the table can be a batch ahead of the state.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(batch, finish(changed))
+            table.write(batch, finish(changed))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(publish)
 
@@ -68,34 +71,29 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint; run at an interval such as "1 minute", or until caught up."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Resume from the checkpoint; run at an interval such as "1 minute", or until caught up.
+
+        The first run fixes the number of state `partitions`, by default that of the session's
+        shuffles. State never expires, so it is kept off the heap unless the session names a store.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.target}/checkpoint")
-        with _state_on_disk(self.spark):
+        own_settings = {
+            _STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB),
+            SHUFFLE_PARTITIONS: str(partitions or shuffle_partitions(self.spark)),
+        }
+        # A query copies the session's settings when it starts.
+        with settings(self.spark, own_settings):
             return writer.trigger(**trigger).start()
 
-    def run(self, landing: str, every: str | None = None) -> None:
-        """Process the files in a landing folder, and wait until the job ends."""
+    def run(self, landing: str, every: str | None = None, partitions: int | None = None) -> None:
+        """`start` on the files in a landing folder, and wait until the job ends."""
         streams = [read_arrivals(self.spark, landing, source) for source in self.sources]
-        query = self.start(*streams, every=every)
+        query = self.start(*streams, every=every, partitions=partitions)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State never expires here, so keep it off the heap unless the session has chosen a store.
-
-    A query copies the settings when it starts, after which the session gets its own back.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

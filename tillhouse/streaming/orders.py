@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.amounts import unit_sum
-from tillhouse.operators.joins import flag_known
+from tillhouse.operators.joins import flag_known, lookup, touched_by
 from tillhouse.quality.rules import LINE_OUT_OF_RANGE
-from tillhouse.schemas import SOURCES, ddl
-from tillhouse.sources.batches import UpsertTable
+from tillhouse.schemas import SOURCES
+from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.streaming.jobs import StreamJob, upsert_changes
 
 
@@ -46,11 +46,7 @@ class LatestOrderStatus(StreamJob):
 
 
 class OrderLineValidation(StreamJob):
-    """Pass sound order lines on unchanged, and quarantine the others with their `outcome`.
-
-    The accepted table and the quarantine are two areas of one file sink, so a batch reaches both
-    or neither. With a commit each, a line whose order turned up during a restart could reach both.
-    """
+    """Append sound order lines to `accepted`, and the others to `quarantine` with their outcome."""
 
     sources = ("order_items",)
 
@@ -58,29 +54,18 @@ class OrderLineValidation(StreamJob):
         super().__init__(spark, target)
         self.orders = orders
         self.variants = variants
-        self.path = f"{target}/order_items"
+        line = SOURCES["order_items"]
+        self.accepted = AppendTable(spark, f"{target}/accepted", line, ["order_id"])
+        self.quarantine = AppendTable(
+            spark, f"{target}/quarantine", {**line, "outcome": "string"}, ["order_id"]
+        )
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        area = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine")
-        return (
-            line_outcomes(lines, self.orders, self.variants)
-            .withColumn("area", area)
-            .writeStream.format("parquet")
-            .partitionBy("area", "outcome")
-            .option("path", self.path)
-        )
+        return lines.writeStream.foreachBatch(self._route)
 
     def read(self) -> DataFrame:
-        schema = ddl({**SOURCES["order_items"], "area": "string", "outcome": "string"})
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def accepted(self) -> DataFrame:
-        """The sound lines, exactly as they arrived."""
-        return self.read().where("area = 'accepted'").drop("area", "outcome")
-
-    def quarantine(self) -> DataFrame:
-        """The other lines, each with its outcome."""
-        return self.read().where("area = 'quarantine'").drop("area")
+        accepted = self.accepted.read().withColumn("outcome", F.lit("accepted"))
+        return accepted.unionByName(self.quarantine.read())
 
     def summary(self) -> DataFrame:
         """The stored lines, their orders and their units by outcome."""
@@ -94,6 +79,16 @@ class OrderLineValidation(StreamJob):
             )
         )
 
+    def _route(self, lines: DataFrame, batch: int) -> None:
+        orders = self.orders.transform(touched_by(lines, "order_id"))
+        variants = self.variants.transform(touched_by(lines, "variant_id"))
+        judged = line_outcomes(lines, orders, variants)
+        self.quarantine.write(batch, judged.where("outcome <> 'accepted'"))
+        # Going by what was stored keeps a line out of both tables if its order turns up while the
+        # job is down between the two writes.
+        held = self.quarantine.read_batch(batch).distinct()
+        self.accepted.write(batch, lookup(lines, held, lines.columns, "anti", nulls_match=True))
+
 
 def line_outcomes(lines: DataFrame, orders: DataFrame, variants: DataFrame) -> DataFrame:
     """Each line with its `outcome`: the first rule that it breaks, or accepted."""

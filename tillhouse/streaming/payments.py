@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.dates import HOUR_MICROS, micros_between, utc_date
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, touched_by
 from tillhouse.schemas import MONEY, MONEY_SUM
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.streaming.jobs import StreamJob, upsert_changes
@@ -91,7 +91,7 @@ class OrderPaymentMatch(StreamJob):
             "amount": MONEY,
             "paid_at": "timestamp",
         }
-        self.events = AppendTable(spark, f"{target}/events", columns)
+        self.events = AppendTable(spark, f"{target}/events", columns, ["order_id"])
         self.matches = UpsertTable(spark, f"{target}/matches", columns, ["order_id"])
 
     def writer(self, orders: DataFrame, payments: DataFrame) -> DataStreamWriter:
@@ -108,16 +108,14 @@ class OrderPaymentMatch(StreamJob):
         return self.matches.read()
 
     def _rematch(self, arrived: DataFrame, batch: int) -> None:
-        touched = self.events.append(batch, arrived).select("order_id").distinct()
-        events = lookup(self.events.read(), touched, "order_id", "semi").distinct().persist()
-        try:
-            orders = events.where(F.isnotnull("ordered_at")).select("order_id", "ordered_at")
-            captures = events.where(F.isnotnull("paid_at")).drop("ordered_at")
-            delay = micros_between("ordered_at", "paid_at")
-            matched = lookup(captures, orders, "order_id").where(
-                delay.between(0, self.within_hours * HOUR_MICROS)
-            )
-            waiting = orders.join(matched.select("order_id").distinct(), "order_id", "anti")
-            self.matches.upsert(batch, matched.unionByName(waiting, allowMissingColumns=True))
-        finally:
-            events.unpersist()
+        self.events.write(batch, arrived)
+        touched = touched_by(self.events.read_batch(batch), "order_id")
+        events = self.events.read(only=touched)
+        orders = events.select("order_id", "ordered_at").dropna().distinct()
+        captures = events.where(F.isnotnull("paid_at")).drop("ordered_at").distinct()
+        delay = micros_between("ordered_at", "paid_at")
+        matched = lookup(captures, orders, "order_id").where(
+            delay.between(0, self.within_hours * HOUR_MICROS)
+        )
+        waiting = orders.join(matched.select("order_id").distinct(), "order_id", "anti")
+        self.matches.write(batch, matched.unionByName(waiting, allowMissingColumns=True))

@@ -9,12 +9,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import SOURCES
-from tillhouse.session import in_parallel, shuffle_partitions
+from tillhouse.operators.profiles import total_rows
+from tillhouse.schemas import SOURCES, record_key
+from tillhouse.session import in_parallel
 from tillhouse.sources.storage import exists, move
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.tables import Tables
 
+ROWS_PER_PARTITION = 50_000_000
+
 
 def replay(
     job: StreamJob, tables: Tables, landing: str, deliveries: int = 3, order_by: str | None = None
@@ -25,10 +28,19 @@ def replay(
     """
     spark, name = job.spark, f"replay_{uuid4().hex}"
     staging = f"{landing}/_{name}"
+    # Stateful queries do not adapt their partitions, and each one costs a commit per batch.
+    history = total_rows({source: tables[source] for source in job.sources})
+    partitions = max(spark.sparkContext.defaultParallelism, history // ROWS_PER_PARTITION)
 
     def stage(source: str) -> None:
-        rows = _with_delivery(tables[source].select(*SOURCES[source]), deliveries, order_by)
-        rows.write.partitionBy("delivery").parquet(f"{staging}/{source}")
+        rows = tables[source].select(*SOURCES[source])
+        delivery = F.rand(seed=0) * deliveries
+        if order_by:
+            # The record key spreads rows that agree in `order_by` over several files.
+            rows = rows.repartitionByRange(deliveries * partitions, order_by, record_key(source))
+            delivery = F.spark_partition_id() / partitions
+        writer = rows.withColumn("delivery", F.floor(delivery)).write
+        writer.partitionBy("delivery").parquet(f"{staging}/{source}")
 
     in_parallel(spark, stage, job.sources)
     for delivery in range(deliveries):
@@ -36,14 +48,5 @@ def replay(
             staged = f"{staging}/{source}/delivery={delivery}"
             if exists(spark, staged):
                 move(spark, staged, f"{landing}/{source}/{name}_{delivery}")
-        job.run(landing)
+        job.run(landing, partitions=partitions)
     return job.read()
-
-
-def _with_delivery(rows: DataFrame, deliveries: int, order_by: str | None) -> DataFrame:
-    if order_by is None:
-        return rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    files = shuffle_partitions(rows.sparkSession)
-    # The record key spreads rows that agree in `order_by` over several files.
-    ordered = rows.repartitionByRange(deliveries * files, order_by, rows.columns[0])
-    return ordered.withColumn("delivery", F.floor(F.spark_partition_id() / files))

@@ -45,7 +45,8 @@ class StockLevels(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, inventory: DataFrame):
         super().__init__(spark, target)
-        self.reserved = inventory.select("variant_id", "quantity_reserved")
+        reservations = inventory.where(F.col("quantity_reserved") != 0)
+        self.reserved = reservations.select("variant_id", "quantity_reserved")
         columns = {
             "variant_id": "bigint",
             "stock_level": "bigint",
@@ -66,13 +67,15 @@ class StockLevels(StreamJob):
                 F.max("created_at").alias("last_moved_at"),
             )
         )
+        return upsert_changes(levels, self.levels, self._with_availability)
+
+    def read(self) -> DataFrame:
+        return self.levels.read()
+
+    def _with_availability(self, levels: DataFrame) -> DataFrame:
         available = F.col("stock_level") - F.coalesce("quantity_reserved", F.lit(0))
-        changes = (
+        return (
             lookup(levels, self.reserved, "variant_id", "left")
             .withColumns({"available_quantity": available, "is_sold_out": available <= 0})
             .drop("quantity_reserved")
         )
-        return upsert_changes(changes, self.levels)
-
-    def read(self) -> DataFrame:
-        return self.levels.read()
