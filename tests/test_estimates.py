@@ -51,8 +51,8 @@ def test_ticket_quantiles(spark, data_dir):
 
 
 def test_heavy_variants(spark, data_dir):
-    exact = dict(sql_rows(data_dir, "SELECT variant_id, count(*) FROM inventory_movements GROUP BY 1"))
-    exact.pop(None, None)
+    counted = sql_rows(data_dir, "SELECT variant_id, count(*) FROM inventory_movements GROUP BY 1")
+    exact = {variant: count for variant, count in counted if variant is not None}
     total, found = sum(exact.values()), tuples(queries.approx_heavy_variants(spark, data_dir))
     heavy = {variant for variant, count in exact.items() if count >= 0.001 * total}
     assert heavy <= {variant for variant, _, _ in found}

@@ -156,7 +156,7 @@ def test_recommendations_are_the_best_scores_over_the_whole_catalog(spark, expor
 
     shares = dict(tuples(spark.read.parquet(f"{tmp_path}/model/popularity").drop("place")))
     stored = tuples(spark.read.parquet(f"{tmp_path}/model/affinities"))
-    affinities = {(product, other): affinity for product, other, affinity in stored}
+    affinities = {(product, other): affinity for product, other, _, affinity in stored}
     for customer, owned in purchases_by_customer(exports["wrecked"])[0].items():
         weight = recommendations.TASTE_WEIGHT / (len(owned) + recommendations.PRIOR_PURCHASES)
         scores = {
@@ -169,6 +169,12 @@ def test_recommendations_are_the_best_scores_over_the_whole_catalog(spark, expor
         assert [scores.pop(product) for product, _ in found[customer]] == best
 
 
+def test_recommendations_do_not_depend_on_the_lanes(spark, exports, monkeypatch):
+    in_one_lane = tuples(queries.product_recommendations(spark, exports["wrecked"]))
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_LANE", 3)
+    assert_rows(queries.product_recommendations(spark, exports["wrecked"]), in_one_lane)
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, large, tmp_path):
     tables = read_tables(spark, large, "order_items", "orders", "product_variants", "products")
     rows = tuples(demand.run(demand.weekly_demand(*tables), NOVEMBER, str(tmp_path)))

@@ -45,9 +45,10 @@ def test_silver_times_are_utc_also_when_local_clocks_change(spark, time):
 
 def test_times_without_a_zone_are_taken_as_utc(spark):
     schema = "carrier_id bigint, name string, phone string, created_at timestamp_ntz"
-    carriers = small_frame(spark, [(1, "A", None, datetime(2018, 11, 4, 0, 30))], schema)
-    assert conform("carriers", carriers).first().created_at_utc == datetime(2018, 11, 4, 0, 30)
-    assert_rows(conform_to_lake("carriers", carriers), [(1, "A", None, instant("2018-11-04 00:30"))])
+    time = "2018-11-04 00:30"
+    carriers = small_frame(spark, [(1, "A", None, datetime.fromisoformat(time))], schema)
+    assert conform("carriers", carriers).first().created_at_utc == datetime.fromisoformat(time)
+    assert_rows(conform_to_lake("carriers", carriers), [(1, "A", None, instant(time))])
 
 
 def test_silver_restores_exact_money_from_the_lake(spark):

@@ -2,8 +2,10 @@
 
 from datetime import date, timedelta
 from decimal import Decimal as D
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, instant, source_frame
 from tillhouse.streaming.carts import CartSessions
@@ -100,17 +102,24 @@ def test_either_side_of_a_match_may_come_first(spark, deliver, target):
     assert_rows(pairs(matches), [(1, 10), (2, 20), (3, None)])
 
 
-def test_a_line_is_stored_once_even_if_its_order_turns_up_during_a_restart(spark, deliver, target):
+def test_a_line_is_stored_once_even_if_its_order_turns_up_during_a_crash(spark, deliver, target):
     def job(*known_orders):
         orders = source_frame(spark, "orders", *({"order_id": order} for order in known_orders))
         variants = source_frame(spark, "product_variants", {"variant_id": 1})
         return OrderLineValidation(spark, target, orders, variants)
 
-    deliver(job(1), order_items=[{"order_id": 1, "variant_id": 1}, {"order_id": 2, "variant_id": 1}])
-    deliver(job(1, 2), order_items=[{"order_id": 2, "variant_id": 1, "qty": 0}])
-    assert_rows(job().accepted(), [(1, 1, *[None] * 6)])
-    held = job().quarantine().select("order_id", "outcome")
-    assert_rows(held, [(2, "unknown_order"), (2, "out_of_range")])
+    def line(order, qty):
+        return {"order_id": order, "variant_id": 1, "qty": qty}
+
+    crashing = job(1)
+    crashing.accepted.write = Mock(side_effect=OSError("stopped between the two writes"))
+    with pytest.raises(StreamingQueryException, match="between the two writes"):
+        deliver(crashing, order_items=[line(1, None), line(2, 1)])
+
+    deliver(job(1, 2), order_items=[line(2, 0), line(2, 5)])
+    assert_rows(job().accepted.read().select("order_id", "qty"), [(1, None), (2, 5)])
+    held = job().quarantine.read().select("order_id", "qty", "outcome")
+    assert_rows(held, [(2, 1, "unknown_order"), (2, 0, "out_of_range")])
 
 
 def test_a_late_addition_joins_two_sessions(spark, deliver, target):

@@ -14,7 +14,7 @@ RECOVERY_HOURS = 168
 
 def conversion_funnel(carts: DataFrame, cart_items: DataFrame) -> DataFrame:
     """Carts opened, filled, converted and abandoned, by month and for guests and accounts."""
-    contents = cart_items.where(F.col("qty") > 0).groupBy("cart_id").agg(F.sum("qty").alias("units"))
+    contents = cart_items.where("qty > 0").groupBy("cart_id").agg(F.sum("qty").alias("units"))
     filled = F.col("units").isNotNull()
     converted = filled & (F.col("status") == "converted")
     abandoned = filled & (F.col("status") == "abandoned")
@@ -53,7 +53,8 @@ def recovered_carts(
     )
     wanted = lookup(cart_items.select("cart_id", "variant_id").dropna(), abandoned, "cart_id")
     placed = orders.select("order_id", "user_id", F.col("ordered_at").alias("at")).dropna()
-    bought = lookup(lines.select("order_id", "variant_id").dropna(), placed, "order_id")
+    timely = _soon_after(placed, abandoned, within_hours)
+    bought = lookup(lines.select("order_id", "variant_id").dropna(), timely, "order_id")
     timeline = materialize(wanted.unionByName(bought, allowMissingColumns=True).distinct())
 
     # Orders have no cart_id and nulls sort first, so one at the same instant is not after the cart.
@@ -85,3 +86,11 @@ def recovered_carts(
         "ordered_at",
         or_zero("shared_variants"),
     )
+
+
+def _soon_after(orders: DataFrame, carts: DataFrame, hours: int) -> DataFrame:
+    """Leave out the many orders that no cart precedes in the same stretch of time or the last."""
+    stretch = F.floor(F.unix_micros("at") / (hours * HOUR_MICROS))
+    watched = carts.select("user_id", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+    keyed = orders.withColumn("stretch", stretch)
+    return lookup(keyed, watched.distinct(), ["user_id", "stretch"], "semi").drop("stretch")

@@ -18,6 +18,7 @@ from tillhouse.shop import read_tables
 from tillhouse.sources.storage import new_folder, store
 
 WORD_SEARCHES = ("product", "waterproof steel", "café")
+PREFIX_SEARCHES = ("prod", "water ste", "caf")
 ENGLISH_SEARCHES = ("product", "the waterproof handles", "folding covers for travelling")
 
 
@@ -104,6 +105,12 @@ def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_products(*read_tables(spark, data_dir, "products"), WORD_SEARCHES)
 
 
+def product_search_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that have a word beginning with each word of a half-typed search."""
+    (products,) = read_tables(spark, data_dir, "products")
+    return search.search_products(products, PREFIX_SEARCHES, matching="prefix")
+
+
 def product_search_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have some form of every word of an English search, bar stop words."""
     (products,) = read_tables(spark, data_dir, "products")

@@ -39,8 +39,8 @@ def search_products(
     words = distinct_words(F.concat_ws(" ", "name", "description"))
     if matching == "english":
         # Stemming is the costly part, and only words that start like a searched stem can match.
-        starts = "|".join(sorted({shared_start(stem) for stems in terms.values() for stem in stems}))
-        words = _stems(F.filter(words, lambda word: word.rlike(f"^(?:{starts})")))
+        starts = sorted({shared_start(stem) for stems in terms.values() for stem in stems})
+        words = _stems(F.filter(words, lambda word: word.rlike(f"^(?:{'|'.join(starts)})")))
 
     def has(term: Column) -> Column:
         if matching == "prefix":

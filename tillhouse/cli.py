@@ -7,16 +7,22 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.learning import queries as learning
 from tillhouse.models.gold import gold_tables
+from tillhouse.models.silver import silver_tables
 from tillhouse.plans.build import run_build
+from tillhouse.plans.incremental import IncrementalOrderFact, upsert_customers, write_change_feed
+from tillhouse.plans.quarantine import publish_sound_orders
 from tillhouse.plans.repair import repair_sources
 from tillhouse.plans.reruns import release_drift
 from tillhouse.quality.report import report_frame
 from tillhouse.quality.rules import find_check
 from tillhouse.quality.verification import verify_sources
+from tillhouse.schemas import SOURCES, identity
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.export import read_export
@@ -31,6 +37,8 @@ from tillhouse.streaming.payments import CapturedRevenue, OrderPaymentMatch
 from tillhouse.streaming.stock import MovementIngest, StockLevels
 from tillhouse.tables import Tables
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 QUERY_PACKAGES = ("models", "quality", "plans", "sources", "analytics", "streaming", "learning")
 
 # Each streaming job, and the static sources that it looks rows up in.
@@ -99,10 +107,42 @@ def repair(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def publish_sound(spark: SparkSession, args: Namespace) -> bool:
+    """Publish the facts from sound orders only, and quarantine the others in --target."""
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    held = publish_sound_orders(warehouse, silver_tables(_sources(spark, args)), args.target)
+    _show(held["orders"].groupBy("reason").count())
+    return True
+
+
+def merge_orders(spark: SparkSession, args: Namespace) -> bool:
+    """Merge sources that hold only new orders and payments into the order fact in --target."""
+    silver = silver_tables(_sources(spark, args))
+    IncrementalOrderFact(spark, args.target).merge(args.batch, silver["orders"], silver["payments"])
+    return True
+
+
+def merge_customers(spark: SparkSession, args: Namespace) -> bool:
+    """Merge sources that hold only changed users into the published customer dimension."""
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    merged = upsert_customers(warehouse, silver_tables(_sources(spark, args))["users"])
+    _show(merged.groupBy("merge_action").count())
+    return True
+
+
 def snapshot(spark: SparkSession, args: Namespace) -> bool:
     """Write all sources to a lake as one day's snapshot."""
-    day = args.day or datetime.now(UTC).date()
-    Lake(spark, args.target).write_snapshot(_sources(spark, args), day)
+    lake = Lake(spark, args.target)
+    lake.write_snapshot(_sources(spark, args), args.day or datetime.now(UTC).date())
+    if args.register:
+        lake.register(args.register)
+    return True
+
+
+def changes(spark: SparkSession, args: Namespace) -> bool:
+    """Write the rows that were inserted, updated or deleted between two days of a lake."""
+    feed = write_change_feed(Lake(spark, args.lake), args.source, *args.days, args.target)
+    _show(feed.groupBy("change_type").count())
     return True
 
 
@@ -120,20 +160,31 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def learn(spark: SparkSession, args: Namespace) -> bool:
+    """Train a model, and store it with its output and its quality in --target."""
+    cutoff = {"cutoff": args.cutoff} if args.cutoff else {}
+    _show(queries_of(learning)[args.model](spark, args.export, target=args.target, **cutoff))
+    return True
+
+
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run a named query on an export folder."""
     _deliver(spark, args, args.query, named_queries()[args.query](spark, args.export))
     return True
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of each package's `queries` module."""
-    modules = [import_module(f"tillhouse.{package}.queries") for package in QUERY_PACKAGES]
+def named_queries() -> dict[str, Query]:
+    """The queries of every package, by name."""
+    modules = (import_module(f"tillhouse.{package}.queries") for package in QUERY_PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, in their order."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
 
 
@@ -216,14 +267,27 @@ def _parser() -> ArgumentParser:
 
     add(verify, reads)
     add(repair, reads, writes)
-    add(snapshot, reads, writes)
+    add(publish_sound, reads, stored, writes)
+    add(merge_orders, reads, writes).add_argument("batch", type=int, help="counts from 0")
+    add(merge_customers, reads, stored)
+    add(snapshot, reads, writes).add_argument("--register", help="catalog schema for the tables")
     add(load_payments, writes).add_argument("files")
 
+    command = add(changes, writes)
+    command.add_argument("source", choices=[name for name in SOURCES if len(identity(name)) == 1])
+    command.add_argument("days", nargs=2, type=date.fromisoformat, metavar="day")
+    command.add_argument("--lake", required=True, help="root of a lake")
+
     command = add(stream, reads, writes)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("--landing", required=True, help="folder in which files arrive")
     command.add_argument("--every", help='such as "1 minute"; by default stop when caught up')
 
+    command = add(learn, writes)
+    command.add_argument("model", choices=queries_of(learning))
+    command.add_argument("--export", required=True, help="folder with a Parquet export")
+    command.add_argument("--cutoff", type=date.fromisoformat, help="train on the days before it")
+
     command = add(query, delivers)
     command.add_argument("query", choices=named_queries(), metavar="query")
     command.add_argument("--export", required=True, help="folder with a Parquet export")

@@ -10,7 +10,7 @@ everything, and the recommendations are exactly the best scores over the whole c
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_midnight
@@ -35,9 +35,17 @@ AFFINITY_PENALTY = 0.004
 # How much a customer's taste counts against popularity.
 TASTE_WEIGHT = 12
 
+# Affinities are added up as whole points, so that no rank depends on the order of the additions.
+POINTS = 10**10
+
+# A longer history is worked on by several tasks.
+PURCHASES_PER_LANE = 1_000
+
 
 class Model(NamedTuple):
-    """Each product's `share` of purchases and `place` by it, and the `affinity` between pairs."""
+    """Two tables: each product's `share` of all purchases and its `place` by that, and each
+    product's `affinity` for an `other_id`, beside that other product's `share`.
+    """
 
     popularity: DataFrame
     affinities: DataFrame
@@ -77,51 +85,35 @@ def train(histories: DataFrame, target: str) -> Model:
         f"{target}/popularity",
     )
 
-    sightings = materialize(_sightings(histories))
+    sightings = _sightings(histories)
     contexts = sightings.groupBy("product_id").agg(F.sum("sightings").alias("context"))
     shares = popularity.select(F.col("product_id").alias("other_id"), "share")
     surplus = F.col("sightings") - F.col("context") * F.col("share") - CHANCE_SIGHTINGS
     affinity = surplus / (F.col("context") + PRIOR_CONTEXT) - AFFINITY_PENALTY
     affinities = (
         lookup(lookup(sightings, contexts, "product_id"), shares, "other_id")
-        .select("product_id", "other_id", affinity.alias("affinity"))
+        .select("product_id", "other_id", "share", affinity.alias("affinity"))
         .where(F.col("affinity") > 0)
     )
     return Model(popularity, store(affinities, f"{target}/affinities"))
 
 
 def recommend(model: Model, histories: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """Each customer's best `count` products among those they have not bought.
-
-    Without an affinity only popularity counts, and a customer with n products cannot own all of
-    the n + `count` most popular. So no other product needs to be scored.
-    """
-    taste = TASTE_WEIGHT * F.col("affinity") / (F.col("steps") + PRIOR_PURCHASES)
-    related = lookup(histories, model.affinities, "product_id").select(
-        "customer_key", F.col("other_id").alias("product_id"), taste.alias("taste")
-    )
-    last_place = F.col("step") + count
-    places = F.sequence(F.when(F.col("step") == 1, 1).otherwise(last_place), last_place)
-    popular = lookup(
-        histories.select("customer_key", F.explode(places).alias("place")),
-        model.popularity,
-        "place",
-    ).select("customer_key", "product_id", F.lit(0.0).alias("taste"))
-    owned = histories.select("customer_key", "product_id", F.lit(True).alias("is_owned"))
-
-    # Decimals add up the same in any order, so ranks do not depend on the partitioning.
-    candidates = (
-        related.unionByName(popular)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_key", "product_id")
+    """Each customer's best `count` products among those they have not bought."""
+    # A customer's candidates meet in one task, where they are also cut down to the best. Those of
+    # a long history are spread over several lanes.
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("steps") / PURCHASES_PER_LANE))
+    taste = F.sum("points") / POINTS / (F.max("steps") + PRIOR_PURCHASES)
+    scored = (
+        _candidates(model, histories, count)
+        .withColumn("lane", lane)
+        .repartition("customer_key", "lane")
+        .groupBy("customer_key", "lane", "product_id")
         .agg(
-            F.sum(F.col("taste").cast("decimal(14,12)")).alias("taste"),
-            F.count("is_owned").alias("owned"),
+            (F.max("share") + TASTE_WEIGHT * taste).alias("score"),
+            F.bool_or(F.isnull("share")).alias("is_owned"),
         )
-        .where(F.col("owned") == 0)
-    )
-    scored = lookup(candidates, model.popularity, "product_id").withColumn(
-        "score", F.col("share") + F.col("taste")
+        .where(~F.col("is_owned"))
     )
     best_first = [F.desc("score"), F.asc("product_id")]
     ranked = top_rows_per_group(scored, ["customer_key"], best_first, count, "recommendation_rank")
@@ -153,15 +145,42 @@ def run(purchases: DataFrame, cutoff: date, target: str) -> DataFrame:
 
 
 def _sightings(histories: DataFrame) -> DataFrame:
-    """How often each `other_id` is in the context of each `product_id`."""
-    steps_ahead = F.sequence(F.col("step") + 1, F.least(F.col("step") + CONTEXT, "steps"))
-    looking_ahead = histories.where(F.col("step") < F.col("steps")).select(
-        "customer_key", F.explode(steps_ahead).alias("step"), F.col("product_id").alias("other_id")
-    )
-    both_ways = "stack(2, product_id, other_id, other_id, product_id) AS (product_id, other_id)"
-    return (
-        looking_ahead.join(histories, ["customer_key", "step"])
-        .selectExpr(both_ways)
-        .groupBy("product_id", "other_id")
+    """How often each `other_id` is in the context of each `product_id`.
+
+    The window runs over one lane of consecutive purchases, and a copy of the first few of the next.
+    """
+    own_lane = F.floor(F.col("step") / PURCHASES_PER_LANE)
+    earlier_lane = F.floor(F.greatest(F.col("step") - CONTEXT, F.lit(0)) / PURCHASES_PER_LANE)
+    in_lane = Window.partitionBy("customer_key", "lane").orderBy("step")
+    ahead = F.array(*(F.lead("product_id", gap + 1).over(in_lane) for gap in range(CONTEXT)))
+    pairs = materialize(
+        histories.withColumn("lane", F.explode(F.sequence(earlier_lane, own_lane)))
+        .withColumn("ahead", ahead)
+        .where(F.col("lane") == own_lane)
+        .select("product_id", F.explode("ahead").alias("other_id"))
+        .dropna()
+        .selectExpr("least(product_id, other_id) AS a", "greatest(product_id, other_id) AS b")
+        .groupBy("a", "b")
         .agg(F.count("*").alias("sightings"))
     )
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (product_id, other_id)", "sightings")
+
+
+def _candidates(model: Model, histories: DataFrame, count: int) -> DataFrame:
+    """One row per reason to consider a product for a customer; without a `share` if it is owned.
+
+    Without an affinity only popularity counts, and a customer with n products cannot own all of
+    the n + `count` most popular. So no other product needs to be scored.
+    """
+    customer = ["customer_key", "steps"]
+    affinities = model.affinities.withColumn("points", (F.col("affinity") * POINTS).cast("bigint"))
+    related = lookup(histories, affinities, "product_id").select(
+        *customer, F.col("other_id").alias("product_id"), "share", "points"
+    )
+    last_place = F.col("step") + count
+    places = F.sequence(F.when(F.col("step") == 1, 1).otherwise(last_place), last_place)
+    popular = lookup(
+        histories.select(*customer, F.explode(places).alias("place")), model.popularity, "place"
+    ).select(*customer, "product_id", "share", F.lit(0).alias("points"))
+    owned = histories.select(*customer, "product_id")
+    return related.unionByName(popular).unionByName(owned, allowMissingColumns=True)

@@ -68,11 +68,13 @@ def repair_sources(spark: SparkSession, sources: Tables, target: str) -> Repair:
     They are written to `<target>/<source>/`, which must be new.
     """
     removed = removed_records(silver_tables(sources))
-    verdict = F.when(F.col("is_faulty"), "faulty").when(~F.col("is_faulty"), "dependent")
 
     def split(table: str) -> Screened:
         rows = drop_secrets(table, sources[table])
-        judged = lookup(rows, removed[table], identity(table), "left", nulls_match=True)
+        judged = lookup(rows, removed[table], identity(table), "left")
+        # A row without a whole identity finds no record, and is faulty for that very reason.
+        is_faulty = " OR ".join(["is_faulty", *(f"{name} IS NULL" for name in identity(table))])
+        verdict = F.when(F.expr(is_faulty), "faulty").when(~F.col("is_faulty"), "dependent")
         marked = judged.select(*rows.columns, verdict.alias("verdict"))
         return store_screened(marked, F.isnotnull("verdict"), f"{target}/{table}", ["verdict"])
 

@@ -122,6 +122,11 @@ def reconcile_captured_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliations.captured_revenue_mismatches(*tables)
 
 
+def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose captures add up to more or less than their grand total."""
+    return reconciliations.order_payment_mismatches(*read_tables(spark, data_dir, "fct_orders"))
+
+
 def reconcile_sales_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, doubled and unexplained sale postings in the stock ledger."""
     names = "orders", "order_items", "payments", "inventory_movements"

@@ -65,6 +65,23 @@ def captured_revenue_mismatches(order_facts: DataFrame, payments: DataFrame) ->
     )
 
 
+def order_payment_mismatches(order_facts: DataFrame) -> DataFrame:
+    """Orders with captures that do not add up to the grand total: overcharged or undercharged.
+
+    Unlike the source verification, this accepts a total that was captured in several parts.
+    """
+    difference = F.col("recognized_revenue") - F.col("grand_total")
+    return order_facts.where((F.col("captured_payment_count") > 0) & (difference != 0)).select(
+        "order_id",
+        "currency",
+        F.when(difference > 0, "overcharged").otherwise("undercharged").alias("problem"),
+        "grand_total",
+        "recognized_revenue",
+        "refunded_amount",
+        difference.alias("difference"),
+    )
+
+
 def stock_ledger_mismatches(inventory: DataFrame, movements: DataFrame) -> DataFrame:
     """Variants whose stock on hand is not the sum of their movements, 0 without any."""
     ledger = movements.groupBy("variant_id").agg(F.sum("quantity_delta").alias("ledger_quantity"))

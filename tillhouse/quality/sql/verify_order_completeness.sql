@@ -1,4 +1,5 @@
-SELECT order_id, 'no_lines' AS problem, status FROM shop_orders ANTI JOIN order_items USING (order_id)
+SELECT order_id, 'no_lines' AS problem, status
+FROM shop_orders ANTI JOIN order_items USING (order_id)
 UNION ALL
 SELECT order_id, 'no_full_payment', o.status
 FROM shop_orders o

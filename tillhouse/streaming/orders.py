@@ -86,8 +86,10 @@ class OrderLineValidation(StreamJob):
         self.quarantine.write(batch, judged.where("outcome <> 'accepted'"))
         # Going by what was stored keeps a line out of both tables if its order turns up while the
         # job is down between the two writes.
-        held = self.quarantine.read_batch(batch).distinct()
-        self.accepted.write(batch, lookup(lines, held, lines.columns, "anti", nulls_match=True))
+        pair = ["order_id", "variant_id"]
+        unknown = self.quarantine.read_batch(batch).where("outcome <> 'out_of_range'").select(pair)
+        in_range = lines.dropna(subset=pair).where(f"({LINE_OUT_OF_RANGE}) IS NOT TRUE")
+        self.accepted.write(batch, lookup(in_range, unknown.distinct(), pair, "anti"))
 
 
 def line_outcomes(lines: DataFrame, orders: DataFrame, variants: DataFrame) -> DataFrame:
