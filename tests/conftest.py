@@ -1,6 +1,6 @@
 import pytest
 
-from tests.made_up_shop import damaged, empty_shop, sound_shop, write_export
+from tests.made_up_shop import damaged, empty_shop, skewed, sound_shop, write_export
 from tests.support import sample_dir
 from tillhouse import build_session
 
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # On tiny tables the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -29,6 +31,7 @@ def exports(tmp_path_factory) -> dict[str, str]:
         "sound": sound_shop(),
         "flawed": damaged(sound_shop(seed=1), rate=0.015),
         "wrecked": damaged(sound_shop(seed=2), rate=0.15),
+        "skewed": damaged(skewed(sound_shop(seed=3)), rate=0.05),
         "empty": empty_shop(),
     }
     folders = {

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse import schemas
-from tillhouse.schemas import SOURCES, record_key
+from tillhouse.schemas import SOURCES, identity, record_key
 from tillhouse.sources.export import export_file
 
 Export = dict[str, list[dict]]
@@ -198,6 +198,17 @@ def damaged(shop: Export, rate: float, seed: int = 0) -> Export:
     return shop
 
 
+def skewed(shop: Export, seed: int = 0) -> Export:
+    """A copy in which a third of the rows refer to the same user, cart, order or variant."""
+    dice, shop = random.Random(seed), copy.deepcopy(shop)
+    for source, rows in shop.items():
+        for name in ("user_id", "cart_id", "order_id", "variant_id"):
+            if name in SOURCES[source] and (name,) != identity(source):
+                for row in dice.sample(rows, len(rows) // 3):
+                    row[name] = 1
+    return shop
+
+
 def empty_shop() -> Export:
     """A shop whose tables have no rows."""
     return {name: [] for name in EXPORTED}

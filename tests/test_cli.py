@@ -3,6 +3,7 @@ from uuid import uuid4
 import pytest
 
 from tillhouse.cli import main, named_queries
+from tillhouse.plans.incremental import IncrementalOrderFact
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,3 +41,19 @@ def test_a_query_is_exported(spark, exports, tmp_path):
 def test_sources_must_be_named():
     with pytest.raises(SystemExit, match="--export"):
         main(["verify"])
+
+
+def test_changes_are_merged_and_streamed(spark, exports, tmp_path, capsys):
+    export = ["--export", exports["sound"]]
+    warehouse = ["--warehouse", f"{tmp_path}/warehouse", "--name", f"shop_{uuid4().hex}"]
+    assert main(["merge-customers", *export, *warehouse]) == 0
+    assert "inserted|   30" in capsys.readouterr().out
+
+    assert main(["merge-orders", "0", *export, "--target", f"{tmp_path}/fact"]) == 0
+    assert IncrementalOrderFact(spark, f"{tmp_path}/fact").read().count() == 150
+
+    movements = spark.read.parquet(f"{exports['sound']}/inventory_movements.parquet")
+    movements.write.parquet(f"{tmp_path}/landing/inventory_movements")
+    folders = ["--landing", f"{tmp_path}/landing", "--target", f"{tmp_path}/stock"]
+    assert main(["stream", "stock-levels", *export, *folders]) == 0
+    assert spark.read.parquet(f"{tmp_path}/stock/stock_levels/rows_*").count() == 24

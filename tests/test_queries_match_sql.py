@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns exactly those rows, on clean, dirty and no data."""
+"""Every query that SQL can state returns exactly those rows, on dirty, skewed and no data."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import assert_matches_sql, plan_of
 from tillhouse.cli import named_queries
-from tillhouse.operators.sequences import HOT_KEY_ROWS
+from tillhouse.operators.sequences import HOT_KEY_ROWS, Sequences
 from tillhouse.plain_sql import statement, statement_files
+from tillhouse.session import settings
 
 STATED = [name for name in named_queries() if name in statement_files()]
 SHOPS = ("sample", "wrecked", "empty")
@@ -16,10 +17,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @pytest.fixture(scope="module")
 def sessions(spark):
-    """A session per shop. In the wrecked one, nearly every key counts as hot and is sliced."""
-    sessions = {shop: spark.newSession() for shop in SHOPS}
-    sessions["wrecked"].conf.set(HOT_KEY_ROWS, "3")
-    return sessions
+    return {shop: spark.newSession() for shop in SHOPS}
 
 
 @pytest.fixture(scope="module", params=STATED)
@@ -40,3 +38,29 @@ def comparisons(request, sessions, exports) -> dict[str, Future]:
 @pytest.mark.parametrize("shop", SHOPS)
 def test_query_matches_its_sql(comparisons, shop):
     comparisons[shop].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "abandoned_cart_recovery",
+        "carrier_delivery_times",
+        "customer_value_scores",
+        "order_status_intervals",
+        "product_abc_classes",
+        "stock_at_order_time",
+        "stock_running_balance",
+        "stockout_intervals",
+    ],
+)
+def test_query_matches_its_sql_when_hot_keys_are_sliced(spark, exports, monkeypatch, name):
+    all_rows = Sequences.rows
+
+    def rows_with_slices(sequences):
+        assert sequences.sliced is not None
+        return all_rows(sequences)
+
+    monkeypatch.setattr(Sequences, "rows", rows_with_slices)
+    with settings(spark, {HOT_KEY_ROWS: "3"}):
+        result = named_queries()[name](spark, exports["skewed"])
+    assert_matches_sql(result, exports["skewed"], statement(name))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.learning import queries as learning
 from tillhouse.models.gold import gold_tables
 from tillhouse.models.silver import silver_tables
-from tillhouse.plans.build import run_build
+from tillhouse.operators.contracts import ContractError
+from tillhouse.plans.build import RestartError, run_build
 from tillhouse.plans.incremental import IncrementalOrderFact, upsert_customers, write_change_feed
 from tillhouse.plans.quarantine import publish_sound_orders
 from tillhouse.plans.repair import repair_sources
@@ -90,7 +91,7 @@ def drift(spark: SparkSession, args: Namespace) -> bool:
     if not 1 <= earlier < later <= warehouse.latest_release():
         raise SystemExit("drift needs an earlier and a later published release")
     differences = release_drift(warehouse, earlier, later)
-    _show(differences)
+    _show(differences.orderBy("table_name", "currency", "measure"))
     return differences.isEmpty()
 
 
@@ -196,7 +197,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return 0
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    return 0 if args.action(spark, args) else 1
+    try:
+        return 0 if args.action(spark, args) else 1
+    except (ContractError, RestartError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _sources(spark: SparkSession, args: Namespace) -> Tables:

@@ -4,7 +4,7 @@ Every function takes Silver rows. Money always travels with its currency, dates
 table holds direct personal data.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from tillhouse.schemas import GOLD
 from tillhouse.session import in_parallel
 from tillhouse.tables import LazyTables, Tables
 
+DIMENSIONS = ("dim_customer", "dim_date", "dim_product")
+
 # The sources that feed each table of the star schema.
 GOLD_INPUTS = {
     "dim_customer": ("users",),
@@ -168,14 +170,17 @@ def gold_tables(silver: Tables) -> Tables:
 
 
 def store_gold(
-    spark: SparkSession, silver: Tables, write: Callable[[str, DataFrame], DataFrame]
+    spark: SparkSession,
+    silver: Tables,
+    write: Callable[[str, DataFrame], DataFrame],
+    dimensions: Sequence[str] = DIMENSIONS,
 ) -> dict[str, DataFrame]:
-    """Compute the five tables with `write`, which stores a named table and returns it as stored.
+    """Compute both facts and the `dimensions`; `write` stores a table and returns it as stored.
 
     The line fact is built from the stored order fact, so payments are aggregated only once.
     """
     declared = gold_tables(silver)
-    independent = [name for name in GOLD if name != "fct_order_items"]
+    independent = [*dimensions, "fct_orders"]
     stored = in_parallel(spark, lambda name: write(name, declared[name]), independent)
     lines = fct_order_items(silver["order_items"], stored["fct_orders"])
     return {**stored, "fct_order_items": write("fct_order_items", lines)}

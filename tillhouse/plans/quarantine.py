@@ -4,6 +4,8 @@ An order is published or held together with all of its lines and payments, so th
 part of a sale.
 """
 
+from collections import ChainMap
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -42,14 +44,14 @@ def hold_reasons(silver: Tables) -> DataFrame:
     )
     lacks_value = reduce(or_, map(F.isnull, REQUIRED_COLUMNS))
     bad_total = F.expr(NEGATIVE_ORDER_AMOUNT) | (F.col("grand_total") != expected_grand_total())
-    paid_abroad = F.expr("lowest_currency <> currency OR highest_currency <> currency")
+    other_currency = F.expr("lowest_currency <> currency OR highest_currency <> currency")
     reason = (
         F.when(lacks_value, "missing_value")
         .when(~F.col("has_customer"), "unknown_customer")
         .when(~is_currency_code("currency"), "bad_currency")
         .when(bad_total, "bad_total")
         .when(F.expr("has_sound_lines IS NOT TRUE"), "bad_lines")
-        .when(F.col("has_bad_payment") | paid_abroad, "bad_payment")
+        .when(F.col("has_bad_payment") | other_currency, "bad_payment")
     )
     return (
         flag_known(silver["orders"], silver["users"], "user_id", "has_customer")
@@ -59,8 +61,13 @@ def hold_reasons(silver: Tables) -> DataFrame:
     )
 
 
-def publish_sound_orders(warehouse: Warehouse, silver: Tables, quarantine: str) -> Tables:
-    """Publish both facts in one release, and return what was held back.
+def publish_sound_orders(
+    warehouse: Warehouse,
+    silver: Tables,
+    quarantine: str,
+    dimensions: Sequence[str] = gold.DIMENSIONS,
+) -> Tables:
+    """Publish both facts and the `dimensions` in one release, and return what was held back.
 
     Held `orders`, `order_items` and `payments` are written under the new folder `quarantine` with
     their order's `reason`, or with unknown_order if they have none.
@@ -77,8 +84,7 @@ def publish_sound_orders(warehouse: Warehouse, silver: Tables, quarantine: str)
 
     release = warehouse.new_release()
     sound = silver["orders"].join(held["orders"], "order_id", "anti")
-    order_facts = release.stage("fct_orders", gold.fct_orders(sound, silver["payments"]))
-    release.stage("fct_order_items", gold.fct_order_items(silver["order_items"], order_facts))
+    gold.store_gold(warehouse.spark, ChainMap({"orders": sound}, silver), release.stage, dimensions)
     release.publish()
     return held
 

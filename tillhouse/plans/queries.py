@@ -106,5 +106,5 @@ def order_quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facts from sound orders only. Says of each order where it went, and why."""
     warehouse = Warehouse.fresh(spark)
     silver = Shop.open(spark, data_dir, ["users", "product_variants", "fct_order_items"]).silver
-    held = publish_sound_orders(warehouse, silver, f"{warehouse.root}/quarantine")
+    held = publish_sound_orders(warehouse, silver, f"{warehouse.root}/quarantine", dimensions=())
     return order_dispositions(warehouse.published("gold"), held)

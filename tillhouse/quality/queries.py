@@ -13,7 +13,7 @@ from tillhouse.quality import audits, reconciliations, verification
 from tillhouse.quality.checks import Check, count_failures
 from tillhouse.quality.report import check_layer, report_frame
 from tillhouse.quality.rules import GOLD_RULES, SILVER_CHECKS
-from tillhouse.schemas import GOLD, SOURCES, identity, record_key
+from tillhouse.schemas import GOLD, LINE_SOURCES, SOURCES, record_key
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.shop import Shop, read_tables
 from tillhouse.sources.storage import materialize, new_folder, store
@@ -99,8 +99,9 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a rule on quantities, amounts, discounts or shipment times."""
 
     def finding(check: Check) -> list[str]:
-        record, variant, *_ = *identity(check.table), "NULL"
-        return [f"{record} AS record_id", f"CAST({variant} AS bigint) AS variant_id"]
+        variant = "variant_id" if check.table in LINE_SOURCES else "NULL"
+        record = f"{record_key(check.table)} AS record_id"
+        return [record, f"CAST({variant} AS bigint) AS variant_id"]
 
     return _silver_findings(spark, data_dir, "row_rule", finding)
 

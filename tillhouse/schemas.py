@@ -21,6 +21,9 @@ SECRET_COLUMNS = {"users": ("password_hash",)}
 # Columns that the operational database generates. The lake omits them; Silver does without.
 GENERATED_COLUMNS = {"products": ("search",)}
 
+# Sources whose first column is not a key by itself, but only together with the variant.
+LINE_SOURCES = ("cart_items", "order_items")
+
 
 def _columns(declaration: str) -> dict[str, str]:
     words = declaration.split()
@@ -149,5 +152,4 @@ def record_key(table: str) -> str:
 
 def identity(source: str) -> tuple[str, ...]:
     """The columns that are meant to tell a source's rows apart."""
-    is_line = source in ("cart_items", "order_items")
-    return (record_key(source), "variant_id") if is_line else (record_key(source),)
+    return (record_key(source), "variant_id") if source in LINE_SOURCES else (record_key(source),)
