@@ -22,10 +22,14 @@ def test_a_failed_build_exits_with_1_and_its_violations_can_be_listed(exports, t
     assert main(["violations", "gold", "audit_pii_columns", *warehouse]) == 0
 
 
-def test_a_lake_snapshot_builds_and_rebuilds_without_drift(exports, tmp_path):
+def test_a_lake_snapshot_builds_and_rebuilds_without_drift(exports, tmp_path, capsys):
     lake = f"{tmp_path}/lake"
     warehouse = ["--warehouse", f"{tmp_path}/my warehouse", "--name", f"shop_{uuid4().hex}"]
-    assert main(["snapshot", "--export", exports["sound"], "--target", lake]) == 0
+    days = {"2026-01-01": "empty", "2026-01-02": "sound"}
+    for day, shop in days.items():
+        assert main(["snapshot", "--export", exports[shop], "--target", lake, "--day", day]) == 0
+    assert main(["changes", "orders", *days, "--lake", lake, "--target", f"{tmp_path}/feed"]) == 0
+    assert "inserted|  150" in capsys.readouterr().out
     assert main(["verify", "--lake", lake]) == 0
     assert main(["build", "--lake", lake, *warehouse]) == 0
     assert main(["build", "--layers", "gold", *warehouse]) == 0
@@ -57,3 +61,18 @@ def test_changes_are_merged_and_streamed(spark, exports, tmp_path, capsys):
     folders = ["--landing", f"{tmp_path}/landing", "--target", f"{tmp_path}/stock"]
     assert main(["stream", "stock-levels", *export, *folders]) == 0
     assert spark.read.parquet(f"{tmp_path}/stock/stock_levels/rows_*").count() == 24
+
+
+def test_payment_files_are_loaded(tmp_path, capsys):
+    # Two made-up lines, the second cut short on purpose.
+    (tmp_path / "in.json").write_text('{"payment_id":1,"order_id":1,"currency":"USD"}\n{"pay')
+    assert main(["load-payments", f"{tmp_path}/in.json", "--target", f"{tmp_path}/out"]) == 0
+    shown = capsys.readouterr().out
+    assert "loaded|    1" in shown and "malformed|    1" in shown
+
+
+def test_a_model_is_stored_where_it_is_asked_for(spark, exports, tmp_path):
+    options = ["--export", exports["sound"], "--target", str(tmp_path), "--cutoff", "2026-10-05"]
+    assert main(["learn", "category_demand_forecast", *options]) == 0
+    first_week = spark.read.parquet(f"{tmp_path}/forecasts").selectExpr("min(week_start)").first()
+    assert str(first_week[0]) == "2026-10-05"

@@ -12,7 +12,7 @@ from tillhouse.plans.quarantine import order_dispositions, publish_sound_orders
 from tillhouse.plans.repair import repair_sources
 from tillhouse.plans.reruns import control_totals
 from tillhouse.schemas import GOLD
-from tillhouse.session import small_frame
+from tillhouse.session import in_parallel, small_frame
 from tillhouse.shop import Shop
 from tillhouse.sources.export import read_export
 from tillhouse.sources.storage import new_folder
@@ -29,11 +29,14 @@ def daily_advisory_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job with checks that only warn. One row per published table or view."""
     warehouse = Warehouse.fresh(spark)
     run = run_build(warehouse, read_export(spark, data_dir), gated=False)
+    sizes = in_parallel(
+        spark, lambda layer: row_counts(warehouse.published(layer)).collect(), run.layers
+    )
     relations = []
     for layer, result in run.layers.items():
         ran = Counter(check.table_name for check in result.checks)
         failed = Counter(check.table_name for check in result.failed_checks)
-        for table, rows in row_counts(warehouse.published(layer)).collect():
+        for table, rows in sizes[layer]:
             name = view_name(table) if layer == "silver" else table
             relations.append((layer, name, rows, ran[table], failed[table]))
     return small_frame(

@@ -108,7 +108,7 @@ class OrderPaymentMatch(StreamJob):
         return self.matches.read()
 
     def _rematch(self, arrived: DataFrame, batch: int) -> None:
-        self.events.write(batch, arrived)
+        self.events.write(batch, arrived.distinct())
         touched = touched_by(self.events.read_batch(batch), "order_id")
         events = self.events.read(only=touched)
         orders = events.select("order_id", "ordered_at").dropna().distinct()
