@@ -154,8 +154,8 @@ def test_recommendations_are_the_best_scores_over_the_whole_catalog(spark, expor
     for customer, _, product, score in sorted(tuples(result)):
         found[customer].append((product, score))
 
-    shares = dict(tuples(spark.read.parquet(f"{tmp_path}/model/popularity").drop("place")))
-    stored = tuples(spark.read.parquet(f"{tmp_path}/model/affinities"))
+    model = recommendations.Model.load(spark, f"{tmp_path}/model")
+    shares, stored = dict(tuples(model.popularity.drop("place"))), tuples(model.affinities)
     affinities = {(product, other): affinity for product, other, _, affinity in stored}
     for customer, owned in purchases_by_customer(exports["wrecked"])[0].items():
         weight = recommendations.TASTE_WEIGHT / (len(owned) + recommendations.PRIOR_PURCHASES)

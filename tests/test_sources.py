@@ -43,6 +43,16 @@ def test_database_read_is_whole_even_and_without_secrets(spark, database):
     assert len(sizes) == 4 and max(sizes) <= 125
 
 
+def test_database_divides_one_huge_order_by_its_variants(spark, database):
+    lines = [(order, 1) for order in range(100)] + [(50, variant) for variant in range(500)]
+    lines += [(50, None)] * 3
+    frame = small_frame(spark, lines, "order_id bigint, variant_id bigint")
+    frame.write.jdbc(database[0].url, "shop.order_items")
+    rows = database[0].read_table(spark, "order_items")
+    assert_rows(rows, lines)
+    assert max(size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())) <= 150
+
+
 def test_database_offers_only_allowed_tables(spark, database):
     tables = database[0].read_tables(spark, allowed=["carts"])
     assert tables["carts"].isEmpty()

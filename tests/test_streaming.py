@@ -133,3 +133,10 @@ def test_a_late_addition_joins_two_sessions(spark, deliver, target):
         deliver(job, cart_items=[addition(later(minutes=30))]),
         [(1, NOON, later(minutes=60), 3, 6), (1, apart, apart, 1, 2)],
     )
+
+
+def test_tables_without_their_checkpoint_are_not_resumed(spark, deliver, target):
+    job = CartSessions(spark, target)
+    job.sessions.write(0, job.read())
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        deliver(job)

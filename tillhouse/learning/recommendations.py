@@ -10,7 +10,7 @@ everything, and the recommendations are exactly the best scores over the whole c
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_midnight
@@ -50,6 +50,11 @@ class Model(NamedTuple):
     popularity: DataFrame
     affinities: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Model":
+        """The model that `train` stored in a folder."""
+        return cls(*(spark.read.parquet(f"{folder}/{table}") for table in cls._fields))
+
 
 def first_purchases(lines: DataFrame, orders: DataFrame, variants: DataFrame) -> DataFrame:
     """When each `customer_key` first ordered each `product_id`, as `bought_at`."""
@@ -121,7 +126,7 @@ def recommend(model: Model, histories: DataFrame, count: int = RECOMMENDATIONS)
 
 
 def hit_rate(recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
-    """One row: the advised `customers` who bought something new, and the share advised to."""
+    """One row: the advised `customers` who bought anything new, and the share with a hit."""
     pair = ["customer_key", "product_id"]
     buyers = later_purchases.select("customer_key").distinct()
     return (

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.schemas import SOURCES, ddl
 from tillhouse.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from tillhouse.sources.batches import UpsertTable
-from tillhouse.sources.storage import make_folder
+from tillhouse.sources.storage import list_names, make_folder
 
 # Bounds the work of one batch, also when a job catches up after a long stop.
 MAX_BATCH_BYTES = 32 * 2**30
@@ -79,6 +79,9 @@ class StreamJob(ABC):
         The first run fixes the number of state `partitions`, by default that of the session's
         shuffles. State never expires, so it is kept off the heap unless the session names a store.
         """
+        if (names := list_names(self.spark, self.target)) and "checkpoint" not in names:
+            # Batches would be numbered from 0 again, and the tables would ignore them as replays.
+            raise FileNotFoundError(f"{self.target} is not empty, but has no checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.target}/checkpoint")
         own_settings = {

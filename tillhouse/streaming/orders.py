@@ -46,7 +46,10 @@ class LatestOrderStatus(StreamJob):
 
 
 class OrderLineValidation(StreamJob):
-    """Append sound order lines to `accepted`, and the others to `quarantine` with their outcome."""
+    """Append sound order lines to `accepted`, and the others to `quarantine` with their outcome.
+
+    `orders` and `variants` are static: a run knows those that existed when they were opened.
+    """
 
     sources = ("order_items",)
 
