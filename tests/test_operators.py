@@ -16,7 +16,8 @@ from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.hierarchy import ancestors, paths_to_root
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows_per_group
-from tillhouse.operators.sequences import HOT_KEY_ROWS, Sequences
+from tillhouse.operators.sequences import Sequences
+from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.session import settings, small_frame
 
 

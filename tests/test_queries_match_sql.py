@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import assert_matches_sql, plan_of
 from tillhouse.cli import named_queries
-from tillhouse.operators.sequences import HOT_KEY_ROWS, Sequences
+from tillhouse.operators.sequences import Sequences
+from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.plain_sql import statement, statement_files
 from tillhouse.session import settings
 

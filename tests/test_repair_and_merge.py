@@ -4,13 +4,16 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up_shop import damaged, sound_shop, write_export
 from tests.support import assert_matches_sql, assert_rows, instant, source_frame, tuples
 from tillhouse import Shop
 from tillhouse.models.silver import conform
+from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.plain_sql import statement
 from tillhouse.plans.incremental import IncrementalOrderFact, upsert_customers, write_change_feed
 from tillhouse.plans.quarantine import publish_sound_orders
 from tillhouse.plans.repair import repair_sources
+from tillhouse.session import settings
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.warehouse import Warehouse
@@ -30,6 +33,16 @@ def test_repair_stores_every_row_unchanged_and_no_secret(spark, exports, flawed,
     assert "password_hash" not in spark.read.parquet(f"{tmp_path}/users").columns
 
 
+def test_floods_of_copies_bypass_the_joins_and_change_no_verdict(spark, tmp_path):
+    shop = damaged(sound_shop(seed=4), rate=0.01)
+    for source in ("order_items", "order_status_history", "payments"):
+        shop[source] += [shop[source][40]] * 200
+    export = write_export(shop, tmp_path / "export")
+    with settings(spark, {HOT_KEY_ROWS: "50"}):
+        repair = repair_sources(spark, Shop.open(spark, export).sources, f"{tmp_path}/repair")
+    assert_matches_sql(repair.summary(), export, statement("source_repair_cascade"))
+
+
 def test_quarantine_takes_whole_orders_and_strays(spark, flawed, tmp_path):
     warehouse = Warehouse.fresh(spark)
     held = publish_sound_orders(warehouse, flawed.silver, str(tmp_path))

@@ -5,7 +5,8 @@ each table is judged once, after its parents. Only two links run another way: a
 whole subtree with it, and an order falls with any of its lines.
 
 Rows that share an identity are all faulty, so a verdict belongs to an identity. The judging
-therefore moves only keys, and each table's full rows are joined once, to its removed keys.
+therefore moves only keys, and each table's full rows are joined once, to its removed keys. A
+flood of copies is faulty on sight and takes part in no join, where it would all go to one task.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from tillhouse.models.gold import ORDER_AMOUNTS
 from tillhouse.models.silver import silver_tables
 from tillhouse.operators.hierarchy import paths_to_root
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.quality import reconciliations
 from tillhouse.quality.rules import row_offence, silver_checks
 from tillhouse.schemas import SOURCES, identity
@@ -67,11 +69,14 @@ def repair_sources(spark: SparkSession, sources: Tables, target: str) -> Repair:
 
     They are written to `<target>/<source>/`, which must be new.
     """
-    removed = removed_records(silver_tables(sources))
+    silver = silver_tables(sources)
+    floods = in_parallel(spark, lambda name: find_hot_keys(silver[name], identity(name)), SOURCES)
+    judge = _Judge(silver, {name: floods[name].cold(silver[name]) for name in SOURCES})
 
     def split(table: str) -> Screened:
         rows = drop_secrets(table, sources[table])
-        judged = lookup(rows, removed[table], identity(table), "left")
+        judged = lookup(floods[table].cold(rows), judge.removed[table], identity(table), "left")
+        judged = judged.unionByName(floods[table].hot(rows).withColumn("is_faulty", F.lit(True)))
         # A row without a whole identity finds no record, and is faulty for that very reason.
         is_faulty = " OR ".join(["is_faulty", *(f"{name} IS NULL" for name in identity(table))])
         verdict = F.when(F.expr(is_faulty), "faulty").when(~F.col("is_faulty"), "dependent")
@@ -81,65 +86,67 @@ def repair_sources(spark: SparkSession, sources: Tables, target: str) -> Repair:
     return Repair(in_parallel(spark, split, SOURCES))
 
 
-def removed_records(silver: Tables) -> Tables:
-    """For each source, the identity of every record that must go, and whether it `is_faulty`.
+class _Judge:
+    """Decides on the `undecided` rows of each source, in the light of all `silver` rows.
 
-    Opening a table first opens those of its parents, and stores it for its own children.
+    `removed` has the identity of every record that must go, and whether it `is_faulty`. Opening
+    one of its tables first opens those of the parents, and stores it for its own children.
     """
-    faulty = LazyTables(SOURCES, lambda table: materialize(_keys(table, _faults(table, silver))))
 
-    def judge(table: str) -> DataFrame:
-        found = faulty[table].withColumn("is_faulty", F.lit(True))
-        for dependants in _dependants(table, silver, faulty, removed):
-            keys = dependants.select(*identity(table), F.lit(False).alias("is_faulty"))
-            found = found.unionByName(keys)
+    def __init__(self, silver: Tables, undecided: Tables):
+        self.silver = silver
+        self.undecided = undecided
+        self.faulty = LazyTables(SOURCES, self._find_faulty)
+        self.removed = LazyTables(SOURCES, self._find_removed)
+
+    def _find_faulty(self, table: str) -> DataFrame:
+        keys = union_all(rows.select(*identity(table)) for rows in self._faults(table))
+        return materialize(keys.distinct())
+
+    def _find_removed(self, table: str) -> DataFrame:
+        found = self.faulty[table].withColumn("is_faulty", F.lit(True))
+        for rows in self._dependants(table):
+            found = found.unionByName(rows.selectExpr(*identity(table), "false AS is_faulty"))
         records = found.groupBy(*identity(table)).agg(F.bool_or("is_faulty").alias("is_faulty"))
         return materialize(records)
 
-    removed = LazyTables(SOURCES, judge)
-    return removed
-
-
-def _faults(table: str, silver: Tables) -> Iterator[DataFrame]:
-    """The rows that are wrong in themselves, one frame per reason."""
-    rows = silver[table]
-    nulls = [f"{name} IS NULL" for name in REQUIRED_BY_GOLD.get(table, ())]
-    yield rows.where(" OR ".join([row_offence(table), *nulls]))
-    for check in silver_checks(table, "relationship"):
-        yield check.violations(silver)
-    for check in silver_checks(table, "unique", "composite_key"):
-        repeated = check.violations(silver)
-        if check.columns == identity(table):
-            yield repeated
-        else:
-            yield lookup(rows, repeated, check.columns, "semi", nulls_match=True)
-
-    if table in ("orders", "payments"):
-        yield rows.where(~is_currency_code("currency"))
-    if table == "orders":
-        yield reconciliations.order_total_mismatches(rows)
-        yield reconciliations.line_total_mismatches(rows, silver["order_items"])
-    if table == "payments":
-        due = silver["orders"].select("order_id", F.col("currency").alias("order_currency"))
-        yield lookup(rows, due, "order_id").where("currency <> order_currency")
-
-
-def _dependants(table: str, silver: Tables, faulty: Tables, removed: Tables) -> Iterator[DataFrame]:
-    """The rows that lose something they rely on, one frame per link."""
-    for link in silver_checks(table, "relationship"):
-        if link.parent == table:
-            # With the faulty rows taken out of the tree, all that hung below them is orphaned.
-            sound = lookup(silver[table], faulty[table], link.parent_key, "anti")
-            tree = sound.select(link.parent_key, link.column, F.lit(""))
-            walked = paths_to_root(tree.toDF("node", "parent", "label"), separator="")
-            yield walked.where("status = 'orphaned'").withColumnRenamed("node", link.parent_key)
-        else:
-            gone = removed[link.parent].withColumnRenamed(link.parent_key, link.column)
-            yield lookup(silver[table], gone, link.column, "semi")
-    if table == "orders":
-        yield faulty["order_items"]
-        yield lookup(silver["order_items"], removed["product_variants"], "variant_id", "semi")
-
-
-def _keys(table: str, frames: Iterator[DataFrame]) -> DataFrame:
-    return union_all(frame.select(*identity(table)) for frame in frames).distinct()
+    def _faults(self, table: str) -> Iterator[DataFrame]:
+        """The rows that are wrong in themselves, one frame per reason."""
+        rows, silver = self.undecided[table], self.silver
+        nulls = [f"{name} IS NULL" for name in REQUIRED_BY_GOLD.get(table, ())]
+        yield rows.where(" OR ".join([row_offence(table), *nulls]))
+        for link in silver_checks(table, "relationship"):
+            yield link.orphans(rows, silver[link.parent])
+        for check in silver_checks(table, "unique", "composite_key"):
+            repeated = check.violations(silver)
+            if check.columns == identity(table):
+                yield repeated
+            else:
+                yield lookup(rows, repeated, check.columns, "semi", nulls_match=True)
+
+        if table in ("orders", "payments"):
+            yield rows.where(~is_currency_code("currency"))
+        if table == "orders":
+            yield reconciliations.order_total_mismatches(rows)
+            yield reconciliations.line_total_mismatches(rows, silver["order_items"])
+        if table == "payments":
+            due = silver["orders"].select("order_id", F.col("currency").alias("order_currency"))
+            yield lookup(rows, due, "order_id").where("currency <> order_currency")
+
+    def _dependants(self, table: str) -> Iterator[DataFrame]:
+        """The rows that lose something they rely on, one frame per link."""
+        rows = self.undecided[table]
+        for link in silver_checks(table, "relationship"):
+            if link.parent == table:
+                # With the faulty rows taken out of the tree, all that hung below them is orphaned.
+                sound = lookup(rows, self.faulty[table], link.parent_key, "anti")
+                tree = sound.select(link.parent_key, link.column, F.lit(""))
+                walked = paths_to_root(tree.toDF("node", "parent", "label"), separator="")
+                yield walked.where("status = 'orphaned'").withColumnRenamed("node", link.parent_key)
+            else:
+                gone = self.removed[link.parent].withColumnRenamed(link.parent_key, link.column)
+                yield lookup(rows, gone, link.column, "semi")
+        if table == "orders":
+            yield self.faulty["order_items"]
+            lines, variants = self.undecided["order_items"], self.removed["product_variants"]
+            yield lookup(lines, variants, "variant_id", "semi")

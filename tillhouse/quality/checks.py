@@ -112,9 +112,12 @@ class ForeignKeyCheck(Check):
     parent_key: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        keys = tables[self.parent].selectExpr(f"{self.parent_key} AS {self.column}")
-        referring = tables[self.table].where(f"{self.column} IS NOT NULL")
-        return lookup(referring, keys, self.column, "anti")
+        return self.orphans(tables[self.table], tables[self.parent])
+
+    def orphans(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
+        """The violations among some of the table's rows."""
+        keys = parents.selectExpr(f"{self.parent_key} AS {self.column}")
+        return lookup(rows.where(f"{self.column} IS NOT NULL"), keys, self.column, "anti")
 
     def family(self, tables: Tables) -> Hashable:
         return tables[self.parent].schema[self.parent_key].dataType
