@@ -17,7 +17,7 @@ from tillhouse.operators.hierarchy import ancestors, paths_to_root
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows_per_group
 from tillhouse.operators.sequences import Sequences
-from tillhouse.operators.skew import HOT_KEY_ROWS
+from tillhouse.operators.skew import HOT_KEY_ROWS, repeat_rows
 from tillhouse.session import settings, small_frame
 
 
@@ -88,6 +88,13 @@ def test_a_hot_key_is_sliced_evenly_even_within_one_instant(spark):
     assert sum(sizes) == 300_000 and max(sizes) < 60_000
 
 
+def test_counted_rows_are_repeated_across_chunks(spark):
+    counts = {None: 1, "a": 3, "b": 4, "c": 10}
+    counted = small_frame(spark, counts.items(), "value string, n bigint")
+    expected = [(value,) for value, times in counts.items() for _ in range(times)]
+    assert_rows(repeat_rows(counted, "n", rows_per_chunk=3), expected)
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark):
     rows = spark.range(0, 100, 1, 4).selectExpr("id", "id < 90 AS is_hot")
     best = top_rows_per_group(rows, ["is_hot"], [F.desc("id")], 2, "rank")

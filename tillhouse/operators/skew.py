@@ -1,4 +1,4 @@
-"""Find the few keys that hold too many rows for one task, so that jobs can treat them apart."""
+"""Tools for the few keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -64,3 +64,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     hot_sizes = [size for size in sizes if size >= sampled / (2 * tasks)]
     values = spark.createDataFrame(found.slice(1, len(hot_sizes)), counted.schema).select(*keys)
     return HotKeys(values, min(ceil(sum(hot_sizes) / hot_samples), tasks))
+
+
+def repeat_rows(rows: DataFrame, times: str, rows_per_chunk: int = 10_000) -> DataFrame:
+    """Undo a count: each row as often as its column `times` says, spread over tasks in chunks."""
+    chunk_starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(rows_per_chunk))
+    chunks = rows.withColumn("_start", F.explode(chunk_starts)).repartition(*rows.columns, "_start")
+    size = F.least(F.col(times) - F.col("_start"), F.lit(rows_per_chunk))
+    repeated = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
+    return repeated.drop(times, "_start", "_copy")

@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import is_currency_code
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import repeat_rows
 from tillhouse.session import small_frame
 from tillhouse.tables import Tables, union_all
 
@@ -31,27 +32,31 @@ def currency_violations(
     A record can break both rules, and repeated records are reported each time.
     """
     order_currencies = order_facts.select("order_id", F.col("currency").alias("order_currency"))
-    malformed = F.when(~is_currency_code("currency"), "invalid_currency_code")
-    differs = F.col("currency") != F.col("order_currency")
 
-    def findings(rows: DataFrame, relation: str, key: str, *rules: Column) -> DataFrame:
-        return rows.where(F.coalesce(*rules).isNotNull()).select(
-            F.explode(F.array_compact(F.array(*rules))).alias("violation"),
-            F.lit(relation).alias("source_relation"),
-            F.col(key).cast("string").alias("record_id"),
-            "currency",
-        )
+    def malformed(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_currency_code("currency"))
+
+    def foreign(rows: DataFrame, *own_key: str) -> DataFrame:
+        # Records that would be reported alike go through the join as one.
+        counted = rows.groupBy(*own_key, "order_id", "currency").count()
+        joined = lookup(counted, order_currencies, "order_id")
+        return repeat_rows(joined.where("currency <> order_currency"), "count")
 
-    lines = lookup(line_facts, order_currencies, "order_id", "left")
-    payments = lookup(payments, order_currencies, "order_id", "left")
-    foreign_line = F.when(differs, "item_order_currency_mismatch")
-    foreign_payment = F.when(differs, "payment_order_currency_mismatch")
+    findings = [
+        ("invalid_currency_code", "fct_orders", malformed(order_facts)),
+        ("invalid_currency_code", "fct_order_items", malformed(line_facts)),
+        ("invalid_currency_code", "stg_payments", malformed(payments)),
+        ("item_order_currency_mismatch", "fct_order_items", foreign(line_facts)),
+        ("payment_order_currency_mismatch", "stg_payments", foreign(payments, "payment_id")),
+    ]
     return union_all(
-        [
-            findings(order_facts, "fct_orders", "order_id", malformed),
-            findings(lines, "fct_order_items", "order_id", malformed, foreign_line),
-            findings(payments, "stg_payments", "payment_id", malformed, foreign_payment),
-        ]
+        rows.select(
+            F.lit(violation),
+            F.lit(relation),
+            F.col("payment_id" if relation == "stg_payments" else "order_id").cast("string"),
+            "currency",
+        ).toDF("violation", "source_relation", "record_id", "currency")
+        for violation, relation, rows in findings
     )
 
 
