@@ -5,6 +5,7 @@ import re
 import tempfile
 from bisect import bisect_left
 from contextlib import closing
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,29 +28,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not _LOCAL_MASTER.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_folder()
     return f"{root.rstrip('/')}/{plain_name(label)}_{uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    """Stands in for the shared folder where the session names none and has no other machine."""
+    return f"file:{tempfile.mkdtemp(prefix='tillhouse-')}"
+
+
 def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write rows as a Parquet table and return it as stored. Without `replace`, it must be new."""
     rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = new_folder(spark, "intermediate")
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute an intermediate result once and cut its lineage.
 
     The rows go to a Parquet table in the shared folder, which outlives any executor, can be read
     by column and tells the optimizer its true size. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    stored = store(rows, path)
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.deleteOnExit(hadoop_path)
-    return stored
+    return store(rows, f"{intermediate_folder(rows.sparkSession)}/rows")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -84,6 +94,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Nothing that exists is ever replaced."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Nothing that exists is ever replaced."""
     file_system, source_path = _locate(spark, source)
@@ -130,9 +147,7 @@ class Journal:
     def add(self, number: int, record: dict) -> None:
         """Add the next record. Raises `FileExistsError` if another writer took its number."""
         draft = f"{self.folder}/_draft_{uuid4().hex}"
-        file_system, hadoop_path = _locate(self.spark, draft)
-        with closing(file_system.create(hadoop_path, False)) as stream:
-            stream.write(json.dumps(record).encode())
+        write_file(self.spark, draft, json.dumps(record).encode())
         move(self.spark, draft, self._path(number))
 
     def _path(self, number: int) -> str:
