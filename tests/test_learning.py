@@ -149,19 +149,20 @@ def test_recommendations_beat_the_best_sellers(spark, large, tmp_path):
 
 def test_recommendations_are_the_best_scores_over_the_whole_catalog(spark, exports, tmp_path):
     tables = read_tables(spark, exports["wrecked"], "order_items", "orders", "product_variants")
-    result = recommendations.run(recommendations.first_purchases(*tables), OCTOBER, str(tmp_path))
+    purchases = recommendations.first_purchases(*tables)
+    result = recommendations.run(purchases, OCTOBER, str(tmp_path), shelves=3)
     found = defaultdict(list)
     for customer, _, product, score in sorted(tuples(result)):
         found[customer].append((product, score))
 
     model = recommendations.Model.load(spark, f"{tmp_path}/model")
-    shares, stored = dict(tuples(model.popularity.drop("place"))), tuples(model.affinities)
-    affinities = {(product, other): affinity for product, other, _, affinity in stored}
+    products = {row.product_id: row for row in model.products.collect()}
+    prior = recommendations.PRIOR_PURCHASES
     for customer, owned in purchases_by_customer(exports["wrecked"])[0].items():
-        weight = recommendations.TASTE_WEIGHT / (len(owned) + recommendations.PRIOR_PURCHASES)
+        bought = Counter(products[product].shelf for product in owned)
         scores = {
-            other: share + weight * sum(affinities.get((product, other), 0) for product in owned)
-            for other, share in shares.items()
+            other: row.share * (prior + bought[row.shelf] / row.shelf_share) / (prior + len(owned))
+            for other, row in products.items()
             if other not in owned
         }
         best = pytest.approx(sorted(scores.values(), reverse=True)[:10])
@@ -169,6 +170,16 @@ def test_recommendations_are_the_best_scores_over_the_whole_catalog(spark, expor
         assert [scores.pop(product) for product, _ in found[customer]] == best
 
 
+def test_every_product_of_a_long_history_finds_the_shelf_that_it_was_bought_with(spark, tmp_path):
+    rows = [(customer, customer % 2) for customer in range(20)]
+    rows += [(product % 2, product) for product in range(2, 1200)]
+    purchases = small_frame(spark, rows, "customer_key long, product_id long")
+    model = recommendations.train(purchases, str(tmp_path), shelves=2)
+    assert_rows(model.products.select("product_id", "shelf"), [(at, 1 + at % 2) for at in range(1200)])
+    advised = recommendations.recommend(model, purchases.where("customer_key = 7"), count=600)
+    assert_rows(advised.select("product_id"), zip([0, *range(3, 1200, 2)]))
+
+
 def test_recommendations_do_not_depend_on_the_lanes(spark, exports, monkeypatch):
     in_one_lane = tuples(queries.product_recommendations(spark, exports["wrecked"]))
     monkeypatch.setattr(recommendations, "PURCHASES_PER_LANE", 3)
@@ -210,6 +221,29 @@ def test_the_forecast_repeats_a_yearly_peak_and_ignores_the_future(spark):
         demand.forecast(history, OCTOBER)
 
 
+def forecast_of(spark, units):
+    """The first forecast week of one category whose last weeks had these units."""
+    rows = [(1, NOVEMBER + timedelta(weeks=week), sold) for week, sold in enumerate(units, -len(units))]
+    history = small_frame(spark, rows, "category_id bigint, week_start date, units bigint")
+    return min(tuples(demand.forecast(history, NOVEMBER)))[2]
+
+
+def test_a_week_five_years_ago_still_moves_the_forecast(spark):
+    steady = [100] * (6 * 52)
+    assert forecast_of(spark, steady) == pytest.approx(100)
+    steady[-5 * 52] = 9_000
+    assert forecast_of(spark, steady) > 150
+
+
+def test_the_slope_comes_in_gradually_as_history_grows(spark):
+    def share_of_slope(weeks):
+        level, next_week = 100 * (weeks + 1) / 2, 100 * (weeks + 1)
+        return (forecast_of(spark, range(100, next_week, 100)) - level) / (next_week - level)
+
+    steps = np.diff([share_of_slope(weeks) for weeks in range(11, 15)])
+    assert 0 < steps.min() and steps.max() < 0.08
+
+
 @pytest.mark.parametrize(
     "query",
     [

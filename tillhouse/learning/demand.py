@@ -21,9 +21,11 @@ HORIZON_WEEKS = 8
 YEAR_WEEKS = 52
 SHARE_HALF_LIFE_WEEKS = 26
 
-# The line is fitted to the last three years, and is flat while there is less than a quarter.
-TREND_WEEKS = 3 * YEAR_WEEKS
-MIN_TREND_WEEKS = 13
+# Every week counts towards the line and the season; an older one counts less.
+TREND_HALF_LIFE_WEEKS = 2 * YEAR_WEEKS
+
+# The slope is pulled towards 0 as if this many more consecutive weeks had shown no trend.
+SLOPE_PRIOR_WEEKS = 13
 
 # A seasonal index is pulled towards 1 as if this many more years had shown no season.
 SEASON_PRIOR_YEARS = 0.25
@@ -111,16 +113,21 @@ def _recency(week: int | Column) -> float | Column:
 
 def _project(totals: dict[int, int], weeks: int) -> list[float]:
     """The shop's units in weeks 0 and up, from its totals in the weeks with negative numbers."""
-    first = min((week for week in totals if week >= -TREND_WEEKS), default=-1)
-    past = np.arange(first, 0)
+    past = np.arange(min(totals, default=-1), 0)
     units = np.array([totals.get(week, 0) for week in past], dtype=float)
-    trend = np.poly1d(np.polyfit(past, units, deg=1 if len(past) >= MIN_TREND_WEEKS else 0))
+    weights = 2.0 ** (past / TREND_HALF_LIFE_WEEKS)
+    middle, level = np.average(past, weights=weights), np.average(units, weights=weights)
+    spread = weights @ (past - middle) ** 2 + SLOPE_PRIOR_WEEKS**3 / 12
+    slope = weights @ ((past - middle) * (units - level)) / spread
+
+    def trend(week: np.ndarray | int) -> np.ndarray:
+        return np.maximum(level + slope * (week - middle), 0)
 
+    prior = SEASON_PRIOR_YEARS * level
     projected = []
     for week in range(weeks):
         # The shop's first week may be a partial one, and says nothing about its season.
-        alike = ((week - past) % YEAR_WEEKS == 0) & (past > first) & (trend(past) >= 1)
-        ratios = units[alike] / trend(past[alike])
-        season = (ratios.sum() + SEASON_PRIOR_YEARS) / (len(ratios) + SEASON_PRIOR_YEARS)
-        projected.append(float(max(trend(week), 0) * season))
+        alike = weights * (((week - past) % YEAR_WEEKS == 0) & (past > past[0]))
+        season = (alike @ units + prior) / (alike @ trend(past) + prior) if level else 0
+        projected.append(float(trend(week) * season))
     return projected

@@ -1,16 +1,17 @@
 """Products that each customer is likely to buy for the first time.
 
-A customer's first purchases form a sequence, and a product's context is the purchases next to it,
-as with words in a text. One product has an affinity for another that fills more of its context
-than popularity explains. A score is a product's popularity plus the affinities that the customer's
-own products have for it. Work grows in line with purchases, also for an account that buys
-everything, and the recommendations are exactly the best scores over the whole catalog.
+Products that the same customers buy are clustered onto shelves. A customer's taste is how their
+purchases spread over the shelves, and a product's score is the chance that they turn to its shelf
+and pick it there. Every purchase counts and every product is placed; like the rank of a
+factorisation, the number of shelves only sets how fine the model is. Work grows in line with
+purchases, also for an account that buys everything, and the recommendations are exactly the best
+scores over the whole catalog.
 """
 
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_midnight
@@ -21,39 +22,36 @@ from tillhouse.sources.storage import materialize, store
 
 RECOMMENDATIONS = 10
 
-# Purchases on either side that make up a product's context.
-CONTEXT = 8
+# Each of the best sellers starts a shelf, and every pass moves each other product to its best one.
+SHELVES = 512
+PASSES = 3
 
-# Thin evidence is discounted: a pair loses some sightings, and a context or history gains some.
-CHANCE_SIGHTINGS = 0.7
-PRIOR_CONTEXT = 40
-PRIOR_PURCHASES = 3
+# Thin evidence is discounted: an expectation gains a little, and a history gains some purchases
+# that follow plain popularity.
+PRIOR_EXPECTATION = 0.02
+PRIOR_PURCHASES = 15
 
-# Taken off every affinity. A product's affinities add up to less than 1, so few stay above 0.
-AFFINITY_PENALTY = 0.004
+# A customer's evidence is divided by their purchases plus this many, so no account dominates.
+DAMPING_PURCHASES = 3
 
-# How much a customer's taste counts against popularity.
-TASTE_WEIGHT = 12
-
-# Affinities are added up as whole points, so that no rank depends on the order of the additions.
-POINTS = 10**10
+# Evidence is added up as whole points, so that no result depends on the order of the additions.
+POINTS = 10**6
 
 # A longer history is worked on by several tasks.
 PURCHASES_PER_LANE = 1_000
 
 
 class Model(NamedTuple):
-    """Two tables: each product's `share` of all purchases and its `place` by that, and each
-    product's `affinity` for an `other_id`, beside that other product's `share`.
+    """Each product's `share` of all purchases, its `shelf` and that shelf's `shelf_share`, and its
+    `place` by popularity in the catalog and its `shelf_place` on the shelf.
     """
 
-    popularity: DataFrame
-    affinities: DataFrame
+    products: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         """The model that `train` stored in a folder."""
-        return cls(*(spark.read.parquet(f"{folder}/{table}") for table in cls._fields))
+        return cls(spark.read.parquet(f"{folder}/products"))
 
 
 def first_purchases(lines: DataFrame, orders: DataFrame, variants: DataFrame) -> DataFrame:
@@ -68,56 +66,54 @@ def first_purchases(lines: DataFrame, orders: DataFrame, variants: DataFrame) ->
     )
 
 
-def purchase_histories(purchases: DataFrame) -> DataFrame:
-    """First purchases with their `step` in the customer's history, counted from 1."""
-    # Products of one order take a random but fixed order, so that their ids play no part.
-    shuffled = purchases.withColumn("draw", F.xxhash64("customer_key", "product_id"))
-    in_order = Sequences.of(shuffled, ["customer_key"], ["bought_at", "draw", "product_id"])
-    numbered = in_order.total(steps=F.lit(1)).running_sum(step=F.lit(1)).rows()
-    return materialize(numbered.select("customer_key", "product_id", "step", "steps"))
-
-
-def train(histories: DataFrame, target: str) -> Model:
-    """Learn popularity and affinities, and store both as tables in the new folder `target`."""
-    buyers = materialize(histories.groupBy("product_id").agg(F.count("*").alias("buyers")))
+def train(purchases: DataFrame, target: str, shelves: int = SHELVES) -> Model:
+    """Learn popularity and shelves from stored first purchases, into the new folder `target`."""
+    buyers = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
     catalog = buyers.withColumns({"catalog": F.lit(0), "negated": -F.col("buyers")})
-    popularity = store(
+    popularity = materialize(
         Sequences.of(catalog, ["catalog"], ["negated", "product_id"])
         .total(purchases="buyers")
         .running_sum(place=F.lit(1))
         .rows()
-        .select("product_id", "place", (F.col("buyers") / F.col("purchases")).alias("share")),
-        f"{target}/popularity",
     )
 
-    sightings = _sightings(histories)
-    contexts = sightings.groupBy("product_id").agg(F.sum("sightings").alias("context"))
-    shares = popularity.select(F.col("product_id").alias("other_id"), "share")
-    surplus = F.col("sightings") - F.col("context") * F.col("share") - CHANCE_SIGHTINGS
-    affinity = surplus / (F.col("context") + PRIOR_CONTEXT) - AFFINITY_PENALTY
-    affinities = (
-        lookup(lookup(sightings, contexts, "product_id"), shares, "other_id")
-        .select("product_id", "other_id", "share", affinity.alias("affinity"))
-        .where(F.col("affinity") > 0)
+    seeds = popularity.where(F.col("place") <= shelves).selectExpr("product_id", "place AS shelf")
+    movers = lookup(purchases, seeds, "product_id", "anti")
+    placed = seeds
+    for _ in range(PASSES):
+        placed = materialize(seeds.unionByName(_best_shelves(purchases, movers, placed)))
+
+    # Products that nobody bought with any other share shelf 0.
+    shelved = materialize(popularity.join(placed, "product_id", "left").fillna(0, "shelf"))
+    products = (
+        Sequences.of(shelved, ["shelf"], ["place"])
+        .total(shelf_buyers="buyers")
+        .running_sum(shelf_place=F.lit(1))
+        .rows()
+        .selectExpr(
+            "product_id",
+            "buyers / purchases AS share",
+            "shelf",
+            "shelf_buyers / purchases AS shelf_share",
+            "place",
+            "shelf_place",
+        )
     )
-    return Model(popularity, store(affinities, f"{target}/affinities"))
+    return Model(store(products, f"{target}/products"))
 
 
-def recommend(model: Model, histories: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """Each customer's best `count` products among those they have not bought."""
+def recommend(model: Model, purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """Each customer's best `count` products among those that are not in their `purchases`."""
     # A customer's candidates meet in one task, where they are also cut down to the best. Those of
     # a long history are spread over several lanes.
-    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("steps") / PURCHASES_PER_LANE))
-    taste = F.sum("points") / POINTS / (F.max("steps") + PRIOR_PURCHASES)
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("history") / PURCHASES_PER_LANE))
+    odds = (PRIOR_PURCHASES + F.max("liking")) / (PRIOR_PURCHASES + F.max("history"))
     scored = (
-        _candidates(model, histories, count)
+        _candidates(model, purchases, count)
         .withColumn("lane", lane)
         .repartition("customer_key", "lane")
         .groupBy("customer_key", "lane", "product_id")
-        .agg(
-            (F.max("share") + TASTE_WEIGHT * taste).alias("score"),
-            F.bool_or(F.isnull("share")).alias("is_owned"),
-        )
+        .agg((F.max("share") * odds).alias("score"), F.bool_or(F.isnull("share")).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
     best_first = [F.desc("score"), F.asc("product_id")]
@@ -138,54 +134,80 @@ def hit_rate(recommendations: DataFrame, later_purchases: DataFrame) -> DataFram
     )
 
 
-def run(purchases: DataFrame, cutoff: date, target: str) -> DataFrame:
+def run(purchases: DataFrame, cutoff: date, target: str, shelves: int = SHELVES) -> DataFrame:
     """Train on the `first_purchases` before `cutoff`, and advise everyone who made one."""
     purchases = materialize(purchases)
     is_past = F.col("bought_at") < utc_midnight(cutoff)
-    histories = purchase_histories(purchases.where(is_past))
-    model = train(histories, f"{target}/model")
-    recommendations = store(recommend(model, histories), f"{target}/recommendations")
+    past = purchases.where(is_past).select("customer_key", "product_id")
+    model = train(past, f"{target}/model", shelves)
+    recommendations = store(recommend(model, past), f"{target}/recommendations")
     store(hit_rate(recommendations, purchases.where(~is_past)), f"{target}/quality")
     return recommendations
 
 
-def _sightings(histories: DataFrame) -> DataFrame:
-    """How often each `other_id` is in the context of each `product_id`.
+def _tastes(purchases: DataFrame, placed: DataFrame) -> DataFrame:
+    """How many products each customer `bought` from each `shelf`, out of their whole `history`.
 
-    The window runs over one lane of consecutive purchases, and a copy of the first few of the next.
+    Products without a shelf count under a null one. The window holds a row per shelf at most.
     """
-    own_lane = F.floor(F.col("step") / PURCHASES_PER_LANE)
-    earlier_lane = F.floor(F.greatest(F.col("step") - CONTEXT, F.lit(0)) / PURCHASES_PER_LANE)
-    in_lane = Window.partitionBy("customer_key", "lane").orderBy("step")
-    ahead = F.array(*(F.lead("product_id", gap + 1).over(in_lane) for gap in range(CONTEXT)))
-    pairs = materialize(
-        histories.withColumn("lane", F.explode(F.sequence(earlier_lane, own_lane)))
-        .withColumn("ahead", ahead)
-        .where(F.col("lane") == own_lane)
-        .select("product_id", F.explode("ahead").alias("other_id"))
-        .dropna()
-        .selectExpr("least(product_id, other_id) AS a", "greatest(product_id, other_id) AS b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("sightings"))
+    return (
+        lookup(purchases, placed.select("product_id", "shelf"), "product_id", "left")
+        .groupBy("customer_key", "shelf")
+        .agg(F.count("*").alias("bought"))
+        .withColumn("history", F.sum("bought").over(Window.partitionBy("customer_key")))
     )
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (product_id, other_id)", "sightings")
 
 
-def _candidates(model: Model, histories: DataFrame, count: int) -> DataFrame:
-    """One row per reason to consider a product for a customer; without a `share` if it is owned.
+def _best_shelves(purchases: DataFrame, movers: DataFrame, placed: DataFrame) -> DataFrame:
+    """For each product of the purchases `movers`, the shelf that its buyers favour most clearly.
 
-    Without an affinity only popularity counts, and a customer with n products cannot own all of
-    the n + `count` most popular. So no other product needs to be scored.
+    That is the one whose evidence exceeds by the most standard deviations what popularity explains.
     """
-    customer = ["customer_key", "steps"]
-    affinities = model.affinities.withColumn("points", (F.col("affinity") * POINTS).cast("bigint"))
-    related = lookup(histories, affinities, "product_id").select(
-        *customer, F.col("other_id").alias("product_id"), "share", "points"
+    tastes = _tastes(purchases, placed).where(F.isnotnull("shelf"))
+    movers = lookup(movers, placed.withColumnRenamed("shelf", "own_shelf"), "product_id", "left")
+    others = F.col("bought") - F.expr("shelf <=> own_shelf").cast("int")
+    points = F.ceil(others * POINTS / (F.col("history") + DAMPING_PURCHASES))
+    evidence = materialize(
+        lookup(movers, tastes, "customer_key")
+        .where(others > 0)
+        .groupBy("product_id", "shelf")
+        .agg(F.sum(points).alias("points"))
     )
-    last_place = F.col("step") + count
-    places = F.sequence(F.when(F.col("step") == 1, 1).otherwise(last_place), last_place)
+
+    # One row per shelf.
+    usual = evidence.groupBy("shelf").agg(F.sum("points").alias("usual"))
+    usual = usual.withColumn("usual", F.col("usual") / evidence.select(F.sum("points")).scalar())
+    expected = F.sum("points").over(Window.partitionBy("product_id")) * F.col("usual")
+    surplus = (F.col("points") - expected) / F.sqrt(expected + PRIOR_EXPECTATION * POINTS)
+    return (
+        evidence.join(F.broadcast(usual), "shelf")
+        .withColumn("surplus", surplus)
+        .groupBy("product_id")
+        .agg(F.max(F.struct("surplus", "shelf"))["shelf"].alias("shelf"))
+    )
+
+
+def _candidates(model: Model, purchases: DataFrame, count: int) -> DataFrame:
+    """One row per reason to consider a product for a customer; without a `share` if it is owned.
+
+    On one shelf only popularity tells products apart, and a customer who has n of them cannot own
+    all of the n + `count` most popular. The same holds for the catalog, so no other product needs
+    to be scored.
+    """
+    customer = ["customer_key", "history"]
+    tastes = materialize(_tastes(purchases, model.products))
+    histories = tastes.select(*customer).distinct()
+
+    def first_places(owned: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.col(owned) + count))
+
+    liked = lookup(
+        tastes.withColumn("shelf_place", first_places("bought")),
+        model.products,
+        ["shelf", "shelf_place"],
+    ).selectExpr(*customer, "product_id", "share", "bought / shelf_share AS liking")
     popular = lookup(
-        histories.select(*customer, F.explode(places).alias("place")), model.popularity, "place"
-    ).select(*customer, "product_id", "share", F.lit(0).alias("points"))
-    owned = histories.select(*customer, "product_id")
-    return related.unionByName(popular).unionByName(owned, allowMissingColumns=True)
+        histories.withColumn("place", first_places("history")), model.products, "place"
+    ).selectExpr(*customer, "product_id", "share", "0D AS liking")
+    owned = lookup(purchases.select("customer_key", "product_id"), histories, "customer_key")
+    return liked.unionByName(popular).unionByName(owned, allowMissingColumns=True)
