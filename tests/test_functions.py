@@ -87,6 +87,17 @@ def test_only_top_level_strings_of_valid_json_objects_are_fields(spark):
     check(spark, "json string", field, cases + [(json, None) for json in nothing + invalid])
 
 
+def test_a_text_cannot_close_the_envelope_that_it_is_read_in(spark):
+    endings = ['],"x":[1', '],"ended":true}', "]}", ",{}]}", ',{"a":[', '],"found":[{"a":"y"}']
+    field = text.variant_string(text.json_fields("json", ["a"])["a"])
+    check(spark, "json string", field, [('{"a":"x"}' + ending, None) for ending in endings])
+
+
+def test_an_unreadable_field_does_not_cost_the_others(spark):
+    field = text.variant_string(text.json_fields("json", ["brand", "material"])["material"])
+    check(spark, "json string", field, [('{"brand":{"k":1,"k":2},"material":"oak"}', "oak")])
+
+
 def test_english_stems(spark):
     check(spark, "word string", english_stem(F.col("word")), list(STEMS.items()))
 

@@ -1,6 +1,7 @@
 """Words of free text, and string fields of JSON text."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+# A key that no text can know, and so cannot forge.
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def distinct_words(text: Column) -> Column:
@@ -23,12 +26,13 @@ def distinct_words(text: Column) -> Column:
 def json_object(text: str, schema: str) -> Column:
     """A struct of the given schema, or null unless the text is one JSON object that fits it.
 
-    On its own, Spark's parser stops after the first value and ignores whatever follows. Inside an
-    envelope that must be read to its end, trailing text is an error.
+    On its own, Spark's parser stops after the first value and ignores whatever follows. So the text
+    is read as the first element of a list whose second must be a sealed object. A text that holds
+    more or less than one value, or that closes the list itself, puts the seal out of its place.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"ended":true}')),
-        f"found array<struct<{schema}>>, ended boolean, unparsed string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, unparsed string",
         _STRICT_JSON,
     )
     # As the argument of a lambda, the envelope is parsed once however often it is looked at.
@@ -36,13 +40,17 @@ def json_object(text: str, schema: str) -> Column:
 
 
 def _sole_object(envelope: Column) -> Column:
-    is_whole = envelope["ended"] & envelope["unparsed"].isNull()
-    return F.when(is_whole & (F.array_size(envelope["found"]) == 1), F.get(envelope["found"], 0))
+    found = envelope[_SEAL]
+    is_sealed = (F.array_size(found) == 2) & F.get(found, 1)[_SEAL]
+    return F.when(is_sealed & envelope["unparsed"].isNull(), F.get(found, 0).dropFields(_SEAL))
 
 
 def json_fields(text: str, names: Sequence[str]) -> Column:
-    """A struct of the named top-level fields of a JSON object, each as a variant."""
-    return json_object(text, ", ".join(f"`{name}` variant" for name in names))
+    """A struct of the named top-level fields of a JSON object, each as a variant.
+
+    Each is read on its own, so that one which no variant can hold does not cost the others.
+    """
+    return F.struct(*(json_object(text, f"`{name}` variant")[name].alias(name) for name in names))
 
 
 def variant_string(value: Column) -> Column:

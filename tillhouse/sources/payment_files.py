@@ -1,21 +1,25 @@
 """Load JSON-lines extracts of payments without losing a line or stopping at a bad one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import json_object
 from tillhouse.quality.rules import row_offence
-from tillhouse.schemas import SOURCES, ddl
+from tillhouse.schemas import MONEY, SOURCES, ddl
 from tillhouse.sources.screened import Screened, store_screened
 
+_PLAIN_AMOUNT = r"\A-?[0-9]{1,10}(\.[0-9]{1,2}0*)?\z"
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse the text column `value` into `outcome`, the payment's columns and `raw_line`.
 
     A line is malformed if it does not fit the declared schema, and then has no values. It is
     invalid if the payment breaks one of Silver's rules for a single row, and otherwise loaded.
+    An amount fits only as plain digits, quoted or not, that make whole cents. None is rounded.
     """
-    parsed = lines.withColumn("payment", json_object("value", ddl(SOURCES["payments"])))
+    as_written = json_object("value", ddl({**SOURCES["payments"], "amount": "variant"}))
+    parsed = lines.withColumn("payment", F.transform(F.array(as_written), _with_exact_amount)[0])
     outcome = (
         F.when(F.col("payment").isNull(), "malformed")
         .when(F.expr(row_offence("payments")), "invalid")
@@ -28,6 +32,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_exact_amount(payment: Column) -> Column:
+    """The payment with its amount as money, or null if that would change the amount."""
+    text = payment["amount"].cast("string")
+    # A variant keeps plain numbers exactly, and all others as doubles.
+    is_exact = text.rlike(_PLAIN_AMOUNT) & (F.schema_of_variant(payment["amount"]) != "DOUBLE")
+    return F.when(text.isNull() | is_exact, payment.withField("amount", text.try_cast(MONEY)))
+
+
 def load_payment_files(spark: SparkSession, files: str, target: str) -> Screened:
     """Load the lines under `files` into the new folder `target`.
 
