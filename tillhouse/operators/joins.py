@@ -1,10 +1,15 @@
 """Many-to-one joins that stay balanced when one key holds much of the many side."""
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A filter has few ranges, so that a scan can afford to test them.
+MAX_RANGES = 32
+_MAX_BLOCKS = 10_000
+
 
 def lookup(
     rows: DataFrame,
@@ -44,12 +49,35 @@ def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFr
 
 
 def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps a large table's rows whose numeric `key` occurs in a small batch.
+    """A filter that keeps a large table's rows whose integer `key` occurs in a small batch.
 
-    Ids grow with time, so a batch covers a narrow range of them. That range is pushed into the
-    scan, which then skips the old part of the table by its Parquet statistics.
+    Ids grow with time, so a batch covers a narrow range of them, and some stragglers. The ranges
+    that it really touches are pushed into the scan, which skips the rest of the table by its
+    Parquet statistics.
     """
     keys = batch.select(key)
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    in_range = F.col(key).between(lowest, highest)
+    ranges = [f"{key} BETWEEN {low} AND {high}" for low, high in covering_ranges(keys, key)]
+    in_range = " OR ".join(ranges) or "false"
     return lambda table: lookup(table.where(in_range), keys.distinct(), key, "semi")
+
+
+def covering_ranges(rows: DataFrame, key: str, most: int = MAX_RANGES) -> list[tuple[int, int]]:
+    """At most `most` ranges that hold every value of an integer `key`, without the widest gaps.
+
+    Values are summarised by blocks of ids, which are made coarser until few enough are in use.
+    """
+    for bits in range(6, 64, 5):
+        in_use = (
+            rows.where(F.isnotnull(key))
+            .groupBy(F.shiftright(F.col(key).cast("bigint"), bits).alias("block"))
+            .agg(F.min(key), F.max(key))
+            .drop("block")
+        )
+        blocks = sorted(in_use.limit(_MAX_BLOCKS + 1).collect())
+        if len(blocks) <= _MAX_BLOCKS:
+            break
+    if not blocks:
+        return []
+    widest = nlargest(most - 1, range(1, len(blocks)), lambda at: blocks[at][0] - blocks[at - 1][1])
+    cuts = [0, *sorted(widest), len(blocks)]
+    return [(blocks[first][0], blocks[end - 1][1]) for first, end in zip(cuts, cuts[1:])]

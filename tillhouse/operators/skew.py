@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.storage import materialize
 
 # The session setting for the number of rows below which a key is never hot.
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# So many keys are few enough to be sent to every task.
+BROADCAST_KEYS = 500_000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -35,6 +39,18 @@ class HotKeys:
         """All other rows."""
         return self._join(rows, "anti") if self.tasks else rows
 
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """`joins.lookup`, in which the rows of hot keys stay where they are and are not shuffled.
+
+        Adaptive execution splits a hot key by compressed bytes, and so misses rows that are much
+        alike. Here the few rows that `table` has for the hot keys are broadcast instead.
+        """
+        keys = self.values.columns
+        joined = lookup(self.cold(rows), table, keys, how)
+        if not self.tasks:
+            return joined
+        return joined.unionByName(lookup(self.hot(rows), F.broadcast(self.hot(table)), keys, how))
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows, F.broadcast(self.values), self.values.columns, how, nulls_match=True)
 
@@ -66,6 +82,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(values, min(ceil(sum(hot_sizes) / hot_samples), tasks))
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of some distinct `keys`. While those are few, no row is shuffled."""
+    keys = materialize(keys)
+    if keys.count() <= BROADCAST_KEYS:
+        return lookup(rows, F.broadcast(keys), keys.columns, "semi")
+    return find_hot_keys(rows, keys.columns).lookup(rows, keys, "semi")
+
+
 def repeat_rows(rows: DataFrame, times: str, rows_per_chunk: int = 10_000) -> DataFrame:
     """Undo a count: each row as often as its column `times` says, spread over tasks in chunks."""
     chunk_starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(rows_per_chunk))

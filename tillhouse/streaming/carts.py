@@ -8,7 +8,7 @@ from tillhouse.functions.amounts import unit_sum
 from tillhouse.functions.dates import MINUTE_MICROS, micros_between
 from tillhouse.operators.joins import touched_by
 from tillhouse.sources.batches import UpsertTable
-from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.jobs import StreamJob, for_each_kept_batch
 
 IDLE_MINUTES = 30
 
@@ -42,7 +42,7 @@ class CartSessions(StreamJob):
             F.lit(1).alias("line_count"),
             F.col("qty").alias("units"),
         )
-        return additions.writeStream.foreachBatch(self._extend_sessions)
+        return for_each_kept_batch(additions, self._extend_sessions)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -54,6 +54,21 @@ def upsert_changes(
     return aggregates.writeStream.outputMode("update").foreachBatch(publish)
 
 
+def for_each_kept_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """`foreachBatch` for a function that reads its rows several times; their files are read once."""
+
+    def handle_kept(rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            handle(rows, batch)
+        finally:
+            rows.unpersist()
+
+    return stream.writeStream.foreachBatch(handle_kept)
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in the folder `target`."""
 

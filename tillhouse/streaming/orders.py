@@ -9,7 +9,7 @@ from tillhouse.operators.joins import flag_known, lookup, touched_by
 from tillhouse.quality.rules import LINE_OUT_OF_RANGE
 from tillhouse.schemas import SOURCES
 from tillhouse.sources.batches import AppendTable, UpsertTable
-from tillhouse.streaming.jobs import StreamJob, upsert_changes
+from tillhouse.streaming.jobs import StreamJob, for_each_kept_batch, upsert_changes
 
 
 class LatestOrderStatus(StreamJob):
@@ -64,7 +64,7 @@ class OrderLineValidation(StreamJob):
         )
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self._route)
+        return for_each_kept_batch(lines, self._route)
 
     def read(self) -> DataFrame:
         accepted = self.accepted.read().withColumn("outcome", F.lit("accepted"))
