@@ -42,7 +42,7 @@ def test_every_layer_is_readable_by_name(spark, built):
     }
     assert kinds == {"bronze": ["EXTERNAL"] * 16, "silver": ["VIEW"] * 16, "gold": ["EXTERNAL"] * 5}
     assert spark.sql(f"SELECT * FROM {built.name}_gold.fct_orders").count() == 150
-    assert "password_hash" not in spark.read.parquet(f"{built.root}/layers/bronze/users").columns
+    assert "password_hash" not in spark.read.parquet(f"{built.root}/layers/bronze/*/users").columns
     assert built.evidence("checks").where("run = 1 AND passed").count() == 161
 
 
@@ -112,6 +112,19 @@ def test_a_broken_load_is_logged_and_refuses_a_restart(spark, sound):
         run_build(warehouse, layers=["silver", "gold"], gated=False)
 
 
+def test_a_failed_reload_leaves_every_table_of_the_last_load_readable(spark, sound):
+    warehouse = Warehouse.fresh(spark)
+    run_build(warehouse, sound, layers=["bronze", "silver"])
+    broken = sound["orders"].withColumn("status", F.raise_error("connection lost").cast("string"))
+    with pytest.raises(Exception, match="connection lost"):
+        run_build(warehouse, {**sound, "orders": broken, "users": sound["users"].limit(1)})
+
+    reopened = Warehouse(spark, warehouse.root, f"reopened_{uuid4().hex}")
+    reopened.attach()
+    for silver in (warehouse.published("silver"), reopened.published("silver")):
+        assert (silver["orders"].count(), silver["users"].count()) == (150, 30)
+
+
 @pytest.mark.parametrize("layers", [[], ["gold", "silver"], ["bronze", "gold"], ["tin"]])
 def test_layers_must_be_consecutive(spark, sound, layers):
     with pytest.raises(ValueError, match="consecutive"):

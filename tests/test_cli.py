@@ -2,6 +2,7 @@ from uuid import uuid4
 
 import pytest
 
+from tests.made_up_shop import empty_shop, sound_shop, write_export
 from tillhouse.cli import main, named_queries
 from tillhouse.plans.incremental import IncrementalOrderFact
 
@@ -15,8 +16,10 @@ def test_list_describes_every_query(capsys):
 
 def test_a_failed_build_exits_with_1_and_its_violations_can_be_listed(exports, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path), "--name", f"shop_{uuid4().hex}"]
-    assert main(["build", "--export", exports["flawed"], *warehouse]) == 1
+    assert main(["build", "--export", exports["flawed"], "--keep-failures", *warehouse]) == 1
     assert "skipped" in capsys.readouterr().out
+    assert main(["trend", *warehouse]) == 1
+    assert "new_failures" in capsys.readouterr().out
     assert main(["violations", "silver", "unique", "payments", "payment_id", *warehouse]) == 1
     assert "occurrences" in capsys.readouterr().out
     assert main(["violations", "gold", "audit_pii_columns", *warehouse]) == 0
@@ -34,6 +37,32 @@ def test_a_lake_snapshot_builds_and_rebuilds_without_drift(exports, tmp_path, ca
     assert main(["build", "--lake", lake, *warehouse]) == 0
     assert main(["build", "--layers", "gold", *warehouse]) == 0
     assert main(["drift", *warehouse]) == 0
+    assert main(["query", "orders_by_status", "--lake", lake]) == 0
+    assert "delivered" in capsys.readouterr().out
+
+
+def test_revenue_is_read_from_published_gold_before_and_after_a_merge(spark, exports, tmp_path):
+    root = ["--warehouse", f"{tmp_path}/warehouse"]
+    warehouse, results = [*root, "--name", f"shop_{uuid4().hex}"], ["--results", f"{tmp_path}/out"]
+
+    def revenue():
+        assert main(["query", "sales_metrics_by_month", *root, *results]) == 0
+        report = spark.read.parquet(f"{tmp_path}/out/sales_metrics_by_month/parquet")
+        return report.selectExpr("sum(recognized_revenue)").first()[0]
+
+    captures = [row for row in sound_shop()["payments"] if row["status"] == "captured"]
+    assert main(["build", "--export", exports["sound"], *warehouse]) == 0
+    before = revenue()
+    assert before == sum(row["amount"] for row in captures)
+
+    late = empty_shop() | {"payments": [captures[0] | {"payment_id": 10**6}]}
+    assert main(["merge-orders", "--export", write_export(late, tmp_path / "late"), *warehouse]) == 0
+    assert revenue() == before + captures[0]["amount"]
+    assert main(["drift", *warehouse, *results]) == 1
+    assert spark.read.parquet(f"{tmp_path}/out/drift/parquet").first().measure == "recognized_revenue"
+
+    assert main(["roll-back", "1", *warehouse]) == 0
+    assert revenue() == before
 
 
 def test_a_query_is_exported(spark, exports, tmp_path):
@@ -53,7 +82,7 @@ def test_changes_are_merged_and_streamed(spark, exports, tmp_path, capsys):
     assert main(["merge-customers", *export, *warehouse]) == 0
     assert "inserted|   30" in capsys.readouterr().out
 
-    assert main(["merge-orders", "0", *export, "--target", f"{tmp_path}/fact"]) == 0
+    assert main(["track-orders", "0", *export, "--target", f"{tmp_path}/fact"]) == 0
     assert IncrementalOrderFact(spark, f"{tmp_path}/fact").read().count() == 150
 
     movements = spark.read.parquet(f"{exports['sound']}/inventory_movements.parquet")

@@ -3,17 +3,21 @@ from decimal import Decimal as D
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up_shop
 from tests.support import assert_rows, instant, plan_of, source_frame, tuples
+from tillhouse.analytics.queries import cart_conversion_funnel, stockout_intervals
 from tillhouse.operators.contracts import ContractError
 from tillhouse.operators.joins import touched_by
 from tillhouse.session import small_frame
+from tillhouse.sources import lake as lake_module
 from tillhouse.sources import storage
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.sources.database import Database
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, UnfinishedDayError
 from tillhouse.sources.payment_files import load_payment_files
 from tillhouse.sources.results import FORMATS, ResultStore
 
@@ -101,6 +105,40 @@ def test_the_latest_lake_day_is_finished_for_every_source(spark, tmp_path):
         lake.latest_day(["users"])
 
 
+def test_a_failed_rewrite_leaves_the_whole_lake_day_as_it_was(spark, tmp_path):
+    lake, day = Lake(spark, str(tmp_path)), date(2026, 1, 1)
+    carts = source_frame(spark, "carts", {"cart_id": 5})
+    lake.write_snapshot({"carriers": carriers(spark, 1), "carts": carts}, day)
+    broken = lake.read("carts", day).withColumn("status", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        lake.write_snapshot({"carriers": carriers(spark, 2), "carts": broken}, day)
+    assert_rows(lake.read_range("carts", day, day).select("cart_id"), [(5,)])
+    assert_rows(lake.read_range("carriers", day, day).select("carrier_id"), [(1,)])
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_a_day_whose_switch_was_cut_short_raises_until_it_is_written_again(
+    spark, tmp_path, monkeypatch, moves
+):
+    lake, day, allowed = Lake(spark, str(tmp_path)), date(2026, 1, 1), [storage.move] * moves
+    lake.write("carriers", carriers(spark, 1), day)
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(lake_module, "move", lambda *paths: allowed.pop()(*paths))
+        lake.write("carriers", carriers(spark, 2), day)
+    for read in (lambda: lake.read("carriers", day), lambda: lake.read_range("carriers", day, day)):
+        with pytest.raises(UnfinishedDayError):
+            read()
+    lake.write("carriers", carriers(spark, 3), day)
+    assert_rows(lake.read_range("carriers", day, day).select("carrier_id"), [(3,)])
+
+
+@pytest.mark.parametrize("query", [cart_conversion_funnel, stockout_intervals])
+def test_timestamps_without_a_zone_are_utc(spark, exports, tmp_path, monkeypatch, query):
+    monkeypatch.setitem(made_up_shop.ARROW_TYPES, "timestamp", pa.timestamp("us"))
+    zoneless = made_up_shop.write_export(made_up_shop.sound_shop(), tmp_path)
+    assert_rows(query(spark, zoneless), tuples(query(spark, exports["sound"])))
+
+
 def test_lake_files_that_lack_a_column_are_refused(spark, tmp_path):
     carriers(spark, 1).drop("phone").write.parquet(f"{tmp_path}/bronze/carriers/dt=2026-01-01")
     with pytest.raises(ContractError, match="missing_column phone"):
@@ -129,6 +167,8 @@ def test_no_payment_line_is_lost(spark, tmp_path):
         sound + sound: "malformed",
         sound.replace("0.10", '"ten"'): "malformed",
         f"[{sound}]": "malformed",
+        sound + '],"ended":true}': "malformed",
+        sound + '],"x":[1': "malformed",
         "null": "malformed",
         "": "malformed",
     }
@@ -139,6 +179,22 @@ def test_no_payment_line_is_lost(spark, tmp_path):
     assert stored.quarantine.where("outcome = 'malformed' AND payment_id IS NOT NULL").isEmpty()
 
 
+def test_no_loaded_amount_differs_from_its_text(spark, tmp_path):
+    # Made-up lines. The amounts that have no exact value in cents must be set aside.
+    exact = ["0", "7", "3.5", "3.500", '"12.50"', "9999999999.99", "0.01", "1000000000"]
+    inexact = ['"1,5"', "3.005", "-0.004", "10000000000", "1e-9", "3." + "0" * 50 + "1"]
+    inexact += ['"1\\n"', '""', "true", "[1]"]
+    lines = [
+        f'{{"payment_id":{at},"order_id":1,"currency":"USD","amount":{amount}}}'
+        for at, amount in enumerate([*exact, "null", *inexact])
+    ]
+    (tmp_path / "payments.json").write_text("\n".join(lines))
+    stored = load_payment_files(spark, f"{tmp_path}/payments.json", f"{tmp_path}/loaded")
+    amounts = [*(D(amount.strip('"')) for amount in exact), None]
+    assert_rows(stored.kept.select("payment_id", "amount"), enumerate(amounts))
+    assert_rows(stored.quarantine.select("raw_line"), zip(lines[len(amounts) :]))
+
+
 def test_a_batch_that_was_cut_short_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table = AppendTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], max_folders=2)
     table.write(0, spark.range(2))

@@ -1,4 +1,4 @@
-"""Metrics and reports, computed straight from an export folder."""
+"""Metrics and reports, computed straight from an export folder or from stored data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from tillhouse.analytics import (
     search,
     stock,
 )
-from tillhouse.shop import read_tables
+from tillhouse.shop import Origin, read_tables
 from tillhouse.sources.storage import new_folder, store
 
 WORD_SEARCHES = ("product", "waterproof steel", "café")
@@ -22,186 +22,193 @@ PREFIX_SEARCHES = ("prod", "water ste", "caf")
 ENGLISH_SEARCHES = ("product", "the waterproof handles", "folding covers for travelling")
 
 
-def revenue_metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_metrics_by_period(spark: SparkSession, origin: Origin) -> DataFrame:
     """Recognized revenue, paid orders and average ticket by currency and period."""
-    return metrics.revenue_metrics(*read_tables(spark, data_dir, "fct_orders"))
+    return metrics.revenue_metrics(*read_tables(spark, origin, "fct_orders"))
 
 
-def refunded_amount_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def refunded_amount_by_period(spark: SparkSession, origin: Origin) -> DataFrame:
     """Refunds by currency and the period of their order."""
-    return metrics.refunded_amount(*read_tables(spark, data_dir, "fct_orders"))
+    return metrics.refunded_amount(*read_tables(spark, origin, "fct_orders"))
 
 
-def units_sold_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_sold_by_period(spark: SparkSession, origin: Origin) -> DataFrame:
     """Units in orders with a captured payment, by period."""
-    return metrics.units_sold(*read_tables(spark, data_dir, "fct_order_items"))
+    return metrics.units_sold(*read_tables(spark, origin, "sold_amounts"))
 
 
-def merchandise_revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchandise_revenue_by_period(spark: SparkSession, origin: Origin) -> DataFrame:
     """Line totals of orders with a captured payment, by currency and period."""
-    return metrics.merchandise_revenue(*read_tables(spark, data_dir, "fct_order_items"))
+    return metrics.merchandise_revenue(*read_tables(spark, origin, "sold_amounts"))
 
 
-def rolling_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_metrics_by_month(spark: SparkSession, origin: Origin) -> DataFrame:
+    """All six sales metrics side by side, by month and currency."""
+    tables = read_tables(spark, origin, "fct_orders", "sold_amounts")
+    return metrics.sales_metrics(*tables, "month").withColumnRenamed("period_start", "month_start")
+
+
+def rolling_daily_revenue(spark: SparkSession, origin: Origin) -> DataFrame:
     """Gap-free daily revenue per currency, with 7-day, 28-day and month-to-date sums."""
-    return metrics.rolling_daily_revenue(*read_tables(spark, data_dir, "fct_orders"))
+    return metrics.rolling_daily_revenue(*read_tables(spark, origin, "fct_orders"))
 
 
-def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_revenue(spark: SparkSession, origin: Origin) -> DataFrame:
     """The ten product names with the highest line totals, over all orders and currencies."""
-    tables = read_tables(spark, data_dir, "order_items", "product_variants", "products")
+    tables = read_tables(spark, origin, "order_items", "product_variants", "products")
     return sales.top_products(*tables)
 
 
-def top_products_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_currency(spark: SparkSession, origin: Origin) -> DataFrame:
     """The ten product names with the most merchandise revenue in each currency."""
-    lines, *tables = read_tables(spark, data_dir, "fct_order_items", "product_variants", "products")
+    lines, *tables = read_tables(spark, origin, "fct_order_items", "product_variants", "products")
     sold = metrics.sold_lines(lines).withColumnRenamed("product_key", "variant_id")
     return sales.top_products(sold, *tables, by_currency=True)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, origin: Origin) -> DataFrame:
     """The three best-selling products of each category and currency."""
-    tables = read_tables(spark, data_dir, "fct_order_items", "product_variants", "products")
+    tables = read_tables(spark, origin, "fct_order_items", "product_variants", "products")
     return sales.top_products_per_category(*tables)
 
 
-def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_sales_rollup(spark: SparkSession, origin: Origin) -> DataFrame:
     """Sales by year, quarter and category, with subtotals inside each currency."""
-    return sales.sales_rollup(*read_tables(spark, data_dir, "fct_order_items", "dim_product"))
+    tables = read_tables(spark, origin, "fct_order_items", "variant_categories", "category_names")
+    return sales.sales_rollup(*tables)
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, origin: Origin) -> DataFrame:
     """Variants classed by their cumulative share of each currency's merchandise revenue."""
-    return sales.abc_classes(*read_tables(spark, data_dir, "fct_order_items"))
+    return sales.abc_classes(*read_tables(spark, origin, "fct_order_items"))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, origin: Origin) -> DataFrame:
     """Pairs of products that share at least three orders, for cross-selling."""
-    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants")
+    tables = read_tables(spark, origin, "order_items", "orders", "product_variants")
     return sales.bought_together(*tables)
 
 
-def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_paths(spark: SparkSession, origin: Origin) -> DataFrame:
     """The category tree flattened to any depth, with its loops and lost parents exposed."""
-    return catalog.category_paths(*read_tables(spark, data_dir, "categories"))
+    return catalog.category_paths(*read_tables(spark, origin, "categories"))
 
 
-def category_subtree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_subtree_revenue(spark: SparkSession, origin: Origin) -> DataFrame:
     """Merchandise revenue rolled up the category tree."""
     tables = read_tables(
-        spark, data_dir, "fct_order_items", "product_variants", "products", "categories"
+        spark, origin, "fct_order_items", "product_variants", "products", "categories"
     )
     return catalog.subtree_revenue(*tables)
 
 
-def product_attribute_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_attribute_facets(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each category's variants and products by brand, material, color and size."""
-    return catalog.attribute_facets(*read_tables(spark, data_dir, "product_variants", "products"))
+    return catalog.attribute_facets(*read_tables(spark, origin, "product_variants", "products"))
 
 
-def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_search(spark: SparkSession, origin: Origin) -> DataFrame:
     """The products that have every word of a search."""
-    return search.search_products(*read_tables(spark, data_dir, "products"), WORD_SEARCHES)
+    return search.search_products(*read_tables(spark, origin, "products"), WORD_SEARCHES)
 
 
-def product_search_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_search_prefix(spark: SparkSession, origin: Origin) -> DataFrame:
     """The products that have a word beginning with each word of a half-typed search."""
-    (products,) = read_tables(spark, data_dir, "products")
+    (products,) = read_tables(spark, origin, "products")
     return search.search_products(products, PREFIX_SEARCHES, matching="prefix")
 
 
-def product_search_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_search_stemmed(spark: SparkSession, origin: Origin) -> DataFrame:
     """The products that have some form of every word of an English search, bar stop words."""
-    (products,) = read_tables(spark, data_dir, "products")
+    (products,) = read_tables(spark, origin, "products")
     return search.search_products(products, ENGLISH_SEARCHES, matching="english")
 
 
-def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_scores(spark: SparkSession, origin: Origin) -> DataFrame:
     """Lifetime revenue per customer and currency, with recency, frequency and value scores."""
-    return customers.value_scores(*read_tables(spark, data_dir, "fct_orders"))
+    return customers.value_scores(*read_tables(spark, origin, "fct_orders"))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, origin: Origin) -> DataFrame:
     """How many of each month's first-time buyers pay again in later months."""
-    return customers.cohort_retention(*read_tables(spark, data_dir, "fct_orders"))
+    return customers.cohort_retention(*read_tables(spark, origin, "fct_orders"))
 
 
-def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_customer_clusters(spark: SparkSession, origin: Origin) -> DataFrame:
     """Accounts linked into one customer by shared e-mails and phones."""
-    return customers.duplicate_clusters(*read_tables(spark, data_dir, "users"))
+    return customers.duplicate_clusters(*read_tables(spark, origin, "users"))
 
 
-def cart_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_conversion_funnel(spark: SparkSession, origin: Origin) -> DataFrame:
     """Monthly cart conversion and abandonment for guests and accounts."""
-    return carts.conversion_funnel(*read_tables(spark, data_dir, "carts", "cart_items"))
+    return carts.conversion_funnel(*read_tables(spark, origin, "carts", "cart_items"))
 
 
-def abandoned_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_cart_recovery(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each abandoned cart with the order in which its owner bought some of it within a week."""
-    tables = read_tables(spark, data_dir, "carts", "cart_items", "orders", "order_items")
+    tables = read_tables(spark, origin, "carts", "cart_items", "orders", "order_items")
     return carts.recovered_carts(*tables)
 
 
-def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_status(spark: SparkSession, origin: Origin) -> DataFrame:
     """The number of orders in each status."""
-    return orders.orders_by_status(*read_tables(spark, data_dir, "orders"))
+    return orders.orders_by_status(*read_tables(spark, origin, "orders"))
 
 
-def order_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_intervals(spark: SparkSession, origin: Origin) -> DataFrame:
     """The status history as validity intervals, to look up any order at any time."""
-    return orders.status_intervals(*read_tables(spark, data_dir, "order_status_history"))
+    return orders.status_intervals(*read_tables(spark, origin, "order_status_history"))
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_backlog(spark: SparkSession, origin: Origin) -> DataFrame:
     """The orders waiting in each open status at the end of every day."""
-    return orders.open_order_backlog(*read_tables(spark, data_dir, "order_status_history"))
+    return orders.open_order_backlog(*read_tables(spark, origin, "order_status_history"))
 
 
-def order_fulfilment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fulfilment_fact(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each order's milestones from placing to delivery."""
-    tables = read_tables(spark, data_dir, "orders", "payments", "shipments", "order_status_history")
+    tables = read_tables(spark, origin, "orders", "payments", "shipments", "order_status_history")
     return orders.fulfilment_milestones(*tables)
 
 
-def carrier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_delivery_times(spark: SparkSession, origin: Origin) -> DataFrame:
     """Transit times and the overdue share by carrier and destination country."""
-    return partners.delivery_times(*read_tables(spark, data_dir, "shipments", "orders"))
+    return partners.delivery_times(*read_tables(spark, origin, "shipments", "orders"))
 
 
-def payment_provider_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_provider_outcomes(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each provider's monthly failure rate, and the failures that a later capture made good."""
-    return partners.provider_outcomes(*read_tables(spark, data_dir, "payments"))
+    return partners.provider_outcomes(*read_tables(spark, origin, "payments"))
 
 
-def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_running_balance(spark: SparkSession, origin: Origin) -> DataFrame:
     """The stock ledger with each variant's balance after every movement."""
-    return stock.running_balance(*read_tables(spark, data_dir, "inventory_movements"))
+    return stock.running_balance(*read_tables(spark, origin, "inventory_movements"))
 
 
-def stockout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_intervals(spark: SparkSession, origin: Origin) -> DataFrame:
     """The periods in which a variant was out of stock."""
-    return stock.stockout_intervals(*read_tables(spark, data_dir, "inventory_movements"))
+    return stock.stockout_intervals(*read_tables(spark, origin, "inventory_movements"))
 
 
-def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_at_order_time(spark: SparkSession, origin: Origin) -> DataFrame:
     """The stock of each ordered variant at the moment of ordering, to find overselling."""
-    tables = read_tables(spark, data_dir, "order_items", "orders", "inventory_movements")
+    tables = read_tables(spark, origin, "order_items", "orders", "inventory_movements")
     return stock.stock_at_order_time(*tables)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, origin: Origin) -> DataFrame:
     """Estimated buyers per category and month, year and all time, from stored monthly sketches."""
-    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants", "products")
+    tables = read_tables(spark, origin, "order_items", "orders", "product_variants", "products")
     sketches = store(estimates.buyer_sketches(*tables), new_folder(spark, "buyer_sketches"))
     return estimates.distinct_buyers(sketches)
 
 
-def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticket_quantiles(spark: SparkSession, origin: Origin) -> DataFrame:
     """The estimated median and upper percentiles of the ticket, by currency and month."""
-    return estimates.ticket_quantiles(*read_tables(spark, data_dir, "fct_orders"))
+    return estimates.ticket_quantiles(*read_tables(spark, origin, "fct_orders"))
 
 
-def approx_heavy_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_variants(spark: SparkSession, origin: Origin) -> DataFrame:
     """The variants that dominate the stock ledger, with estimated counts."""
-    return estimates.heavy_variants(*read_tables(spark, data_dir, "inventory_movements"))
+    return estimates.heavy_variants(*read_tables(spark, origin, "inventory_movements"))

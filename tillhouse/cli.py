@@ -12,33 +12,37 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.learning import queries as learning
-from tillhouse.models.gold import gold_tables
+from tillhouse.models.gold import GOLD_INPUTS, gold_tables
 from tillhouse.models.silver import silver_tables
 from tillhouse.operators.contracts import ContractError
 from tillhouse.plans.build import RestartError, run_build
 from tillhouse.plans.incremental import IncrementalOrderFact, upsert_customers, write_change_feed
 from tillhouse.plans.quarantine import publish_sound_orders
+from tillhouse.plans.refresh import refresh_gold
 from tillhouse.plans.repair import repair_sources
 from tillhouse.plans.reruns import release_drift
 from tillhouse.quality.report import report_frame
 from tillhouse.quality.rules import find_check
+from tillhouse.quality.trend import failure_trend
 from tillhouse.quality.verification import verify_sources
 from tillhouse.schemas import SOURCES, identity
 from tillhouse.session import build_session
+from tillhouse.shop import Origin, Shop
+from tillhouse.sources.changes import Change, read_changes
 from tillhouse.sources.database import Database
 from tillhouse.sources.export import read_export
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, UnfinishedDayError
 from tillhouse.sources.payment_files import load_payment_files
 from tillhouse.sources.results import FORMATS, ResultStore
 from tillhouse.sources.storage import materialize
-from tillhouse.sources.warehouse import LAYERS, Warehouse
+from tillhouse.sources.warehouse import LAYERS, ReleaseError, Warehouse
 from tillhouse.streaming.carts import CartSessions
 from tillhouse.streaming.orders import LatestOrderStatus, OrderLineValidation
 from tillhouse.streaming.payments import CapturedRevenue, OrderPaymentMatch
 from tillhouse.streaming.stock import MovementIngest, StockLevels
 from tillhouse.tables import Tables
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Origin], DataFrame]
 
 QUERY_PACKAGES = ("models", "quality", "plans", "sources", "analytics", "streaming", "learning")
 
@@ -62,7 +66,9 @@ def build(spark: SparkSession, args: Namespace) -> bool:
     if sources and args.repair_into:
         sources = repair_sources(spark, sources, args.repair_into).kept
     warehouse = Warehouse(spark, args.warehouse, args.name)
-    run = run_build(warehouse, sources, args.layers, gated=not args.advisory)
+    run = run_build(
+        warehouse, sources, args.layers, gated=not args.advisory, keep_failures=args.keep_failures
+    )
     _show(run.summary(spark))
     if failed := [check for layer in run.layers.values() for check in layer.failed_checks]:
         _show(report_frame(spark, failed))
@@ -91,10 +97,43 @@ def drift(spark: SparkSession, args: Namespace) -> bool:
     if not 1 <= earlier < later <= warehouse.latest_release():
         raise SystemExit("drift needs an earlier and a later published release")
     differences = release_drift(warehouse, earlier, later)
-    _show(differences.orderBy("table_name", "currency", "measure"))
+    _deliver(spark, args, "drift", differences.orderBy("table_name", "currency", "measure"))
     return differences.isEmpty()
 
 
+def trend(spark: SparkSession, args: Namespace) -> bool:
+    """Tell new faults from known and resolved ones, over builds that ran with --keep-failures."""
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    if not (runs := warehouse.runs_with_evidence("failures")):
+        raise SystemExit("trend needs a build that ran with --keep-failures")
+    results = warehouse.evidence("checks")
+    changed = failure_trend(results.where(results["run"].isin(runs)), warehouse.evidence("failures"))
+    changed = materialize(changed.where("failures > 0 OR resolved_failures > 0"))
+    _deliver(spark, args, "trend", changed.orderBy("run_number", "new_failures", ascending=False))
+    return changed.where(f"run_number = {runs[-1]} AND new_failures > 0").isEmpty()
+
+
+def refresh(spark: SparkSession, args: Namespace) -> bool:
+    """Apply the changes of one export to Bronze and to all of published Gold."""
+    changed = read_changes(spark, args.changes, args.export_number)
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    print(f"release {refresh_gold(warehouse, changed, args.export_number)}")
+    return True
+
+
+def roll_back(spark: SparkSession, args: Namespace) -> bool:
+    """Make an earlier Gold release the current one again."""
+    Warehouse(spark, args.warehouse, args.name).roll_back(args.release)
+    return True
+
+
+def unused(spark: SparkSession, args: Namespace) -> bool:
+    """List the folders of superseded loads and releases, for a retention job to remove."""
+    for folder in Warehouse(spark, args.warehouse, args.name).unused_folders(args.keep_releases):
+        print(folder)
+    return True
+
+
 def verify(spark: SparkSession, args: Namespace) -> bool:
     """Run the six integrity checks on the operational tables."""
     report = materialize(verify_sources(_sources(spark, args)))
@@ -117,7 +156,15 @@ def publish_sound(spark: SparkSession, args: Namespace) -> bool:
 
 
 def merge_orders(spark: SparkSession, args: Namespace) -> bool:
-    """Merge sources that hold only new orders and payments into the order fact in --target."""
+    """Merge sources that hold only new or changed orders, lines and payments into published Gold."""
+    sources = _sources(spark, args)
+    changed = {name: Change.upsert(name, sources[name]) for name in GOLD_INPUTS["fct_order_items"]}
+    print(f"release {refresh_gold(Warehouse(spark, args.warehouse, args.name), changed)}")
+    return True
+
+
+def track_orders(spark: SparkSession, args: Namespace) -> bool:
+    """Keep an order fact in --target current by batches, writing only the rows that change."""
     silver = silver_tables(_sources(spark, args))
     IncrementalOrderFact(spark, args.target).merge(args.batch, silver["orders"], silver["payments"])
     return True
@@ -126,8 +173,14 @@ def merge_orders(spark: SparkSession, args: Namespace) -> bool:
 def merge_customers(spark: SparkSession, args: Namespace) -> bool:
     """Merge sources that hold only changed users into the published customer dimension."""
     warehouse = Warehouse(spark, args.warehouse, args.name)
-    merged = upsert_customers(warehouse, silver_tables(_sources(spark, args))["users"])
-    _show(merged.groupBy("merge_action").count())
+    sources = _sources(spark, args)
+    if "sources" in warehouse.release_record():
+        # Bronze takes the change too, so that later refreshes and rebuilds keep it.
+        changed = {"users": Change.upsert("users", sources["users"])}
+        print(f"release {refresh_gold(warehouse, changed)}")
+    else:
+        merged = upsert_customers(warehouse, silver_tables(sources)["users"])
+        _show(merged.groupBy("merge_action").count())
     return True
 
 
@@ -164,13 +217,13 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
 def learn(spark: SparkSession, args: Namespace) -> bool:
     """Train a model, and store it with its output and its quality in --target."""
     cutoff = {"cutoff": args.cutoff} if args.cutoff else {}
-    _show(queries_of(learning)[args.model](spark, args.export, target=args.target, **cutoff))
+    _show(queries_of(learning)[args.model](spark, _shop(spark, args), target=args.target, **cutoff))
     return True
 
 
 def query(spark: SparkSession, args: Namespace) -> bool:
-    """Run a named query on an export folder."""
-    _deliver(spark, args, args.query, named_queries()[args.query](spark, args.export))
+    """Run a named query on an export folder, on published Gold or on a day of a lake."""
+    _deliver(spark, args, args.query, named_queries()[args.query](spark, _shop(spark, args)))
     return True
 
 
@@ -199,7 +252,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         return 0 if args.action(spark, args) else 1
-    except (ContractError, RestartError) as refusal:
+    except (ContractError, ReleaseError, RestartError, UnfinishedDayError) as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 
@@ -207,12 +260,18 @@ def _sources(spark: SparkSession, args: Namespace) -> Tables:
     if args.export:
         return read_export(spark, args.export)
     if args.lake:
-        return Lake(spark, args.lake).read_snapshot(args.day)
+        return Shop.in_lake(Lake(spark, args.lake), args.day).sources
     if args.database:
         return Database(**json.loads(args.database.read_text())).read_tables(spark)
     raise SystemExit("name the sources with --export, --lake or --database")
 
 
+def _shop(spark: SparkSession, args: Namespace) -> Shop:
+    if args.warehouse:
+        return Shop.in_warehouse(Warehouse(spark, args.warehouse))
+    return Shop(_sources(spark, args))
+
+
 def _deliver(spark: SparkSession, args: Namespace, name: str, rows: DataFrame) -> None:
     if args.results:
         print(ResultStore(spark, args.results).export(name, rows, args.format))
@@ -224,13 +283,20 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
 
-def _parser() -> ArgumentParser:
-    reads = ArgumentParser(add_help=False)
-    origin = reads.add_mutually_exclusive_group()
+def _origins(with_warehouse: bool) -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    origin = parser.add_mutually_exclusive_group(required=with_warehouse)
     origin.add_argument("--export", help="folder with a Parquet export of the shop")
     origin.add_argument("--lake", help="root of a lake")
     origin.add_argument("--database", type=Path, help="JSON file with url, schema and properties")
-    reads.add_argument("--day", type=date.fromisoformat, help="lake day, as yyyy-mm-dd")
+    if with_warehouse:
+        origin.add_argument("--warehouse", help="root of a warehouse, to read what it has published")
+    parser.add_argument("--day", type=date.fromisoformat, help="lake day, as yyyy-mm-dd")
+    return parser
+
+
+def _parser() -> ArgumentParser:
+    reads, reports = _origins(with_warehouse=False), _origins(with_warehouse=True)
 
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
@@ -258,6 +324,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     command.add_argument("--advisory", action="store_true", help="let failed checks only warn")
     command.add_argument("--repair-into", help="first repair the sources into this new folder")
+    command.add_argument("--keep-failures", action="store_true", help="store what failed, for trend")
 
     command = add(violations, stored, delivers)
     command.add_argument("layer", choices=LAYERS)
@@ -265,14 +332,22 @@ def _parser() -> ArgumentParser:
     command.add_argument("table", nargs="?", default="")
     command.add_argument("column", nargs="?", default="")
 
-    command = add(drift, stored)
+    command = add(drift, stored, delivers)
     command.add_argument("--earlier", type=int, help="by default the one before --later")
     command.add_argument("--later", type=int, help="by default the latest release")
 
+    command = add(refresh, stored)
+    command.add_argument("export_number", type=int)
+    command.add_argument("--changes", required=True, help="folder with the change logs")
+
+    add(trend, stored, delivers)
+    add(roll_back, stored).add_argument("release", type=int)
+    add(unused, stored).add_argument("--keep-releases", type=int, default=2)
     add(verify, reads)
     add(repair, reads, writes)
     add(publish_sound, reads, stored, writes)
-    add(merge_orders, reads, writes).add_argument("batch", type=int, help="counts from 0")
+    add(merge_orders, reads, stored)
+    add(track_orders, reads, writes).add_argument("batch", type=int, help="counts from 0")
     add(merge_customers, reads, stored)
     add(snapshot, reads, writes).add_argument("--register", help="catalog schema for the tables")
     add(load_payments, writes).add_argument("files")
@@ -287,12 +362,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--landing", required=True, help="folder in which files arrive")
     command.add_argument("--every", help='such as "1 minute"; by default stop when caught up')
 
-    command = add(learn, writes)
+    command = add(learn, reports, writes)
     command.add_argument("model", choices=queries_of(learning))
-    command.add_argument("--export", required=True, help="folder with a Parquet export")
     command.add_argument("--cutoff", type=date.fromisoformat, help="train on the days before it")
 
-    command = add(query, delivers)
+    command = add(query, reports, delivers)
     command.add_argument("query", choices=named_queries(), metavar="query")
-    command.add_argument("--export", required=True, help="folder with a Parquet export")
     return parser

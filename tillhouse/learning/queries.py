@@ -10,49 +10,49 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_midnight
 from tillhouse.learning import conversion, demand, recommendations, segments, transit
-from tillhouse.shop import read_tables
+from tillhouse.shop import Origin, read_tables
 from tillhouse.sources.storage import new_folder
 
 
 def cart_conversion_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 7, 1), target: str | None = None
+    spark: SparkSession, origin: Origin, cutoff: date = date(2026, 7, 1), target: str | None = None
 ) -> DataFrame:
     """The probability of converting of each cart opened since the cut-off."""
-    tables = read_tables(spark, data_dir, "carts", "cart_items")
+    tables = read_tables(spark, origin, "carts", "cart_items")
     return conversion.run(*tables, cutoff, target or new_folder(spark, "cart_conversion"))
 
 
 def delivery_time_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 7, 1), target: str | None = None
+    spark: SparkSession, origin: Origin, cutoff: date = date(2026, 7, 1), target: str | None = None
 ) -> DataFrame:
     """The predicted transit time of each parcel shipped since the cut-off."""
-    tables = read_tables(spark, data_dir, "shipments", "orders")
+    tables = read_tables(spark, origin, "shipments", "orders")
     return transit.run(*tables, cutoff, target or new_folder(spark, "transit_time"))
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, cutoff: date | None = None, target: str | None = None
+    spark: SparkSession, origin: Origin, cutoff: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Customers in five segments of similar order frequency, volume and recency."""
-    orders, lines = read_tables(spark, data_dir, "orders", "order_items")
+    orders, lines = read_tables(spark, origin, "orders", "order_items")
     if cutoff:
         orders = orders.where(F.col("ordered_at") < utc_midnight(cutoff))
     return segments.run(orders, lines, target or new_folder(spark, "customer_segments"))
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 10, 1), target: str | None = None
+    spark: SparkSession, origin: Origin, cutoff: date = date(2026, 10, 1), target: str | None = None
 ) -> DataFrame:
     """Ten products for each customer that they had not bought before the cut-off."""
-    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants")
+    tables = read_tables(spark, origin, "order_items", "orders", "product_variants")
     purchases = recommendations.first_purchases(*tables)
     return recommendations.run(purchases, cutoff, target or new_folder(spark, "recommendations"))
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 11, 2), target: str | None = None
+    spark: SparkSession, origin: Origin, cutoff: date = date(2026, 11, 2), target: str | None = None
 ) -> DataFrame:
     """Each category's forecast and actual units for eight weeks from the cut-off, a Monday."""
-    tables = read_tables(spark, data_dir, "order_items", "orders", "product_variants", "products")
+    tables = read_tables(spark, origin, "order_items", "orders", "product_variants", "products")
     weekly = demand.weekly_demand(*tables)
     return demand.run(weekly, cutoff, target or new_folder(spark, "demand_forecast"))

@@ -5,6 +5,7 @@ table holds direct personal data.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import money_sum, or_zero
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import HotKeys, find_hot_keys
 from tillhouse.schemas import GOLD
 from tillhouse.session import in_parallel
 from tillhouse.tables import LazyTables, Tables
@@ -133,7 +135,9 @@ def fct_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return with_payment_totals(order_headers(orders), payment_totals(payments))
 
 
-def fct_order_items(order_items: DataFrame, order_facts: DataFrame) -> DataFrame:
+def fct_order_items(
+    order_items: DataFrame, order_facts: DataFrame, huge_orders: HotKeys | None = None
+) -> DataFrame:
     """One row per line of a known order, with that order's keys, currency and capture flag."""
     orders = order_facts.select(
         "order_id",
@@ -151,7 +155,8 @@ def fct_order_items(order_items: DataFrame, order_facts: DataFrame) -> DataFrame
         "discount",
         "line_total",
     )
-    return lookup(lines, orders, "order_id").select(*GOLD["fct_order_items"])
+    joined = huge_orders.lookup(lines, orders) if huge_orders else lookup(lines, orders, "order_id")
+    return joined.select(*GOLD["fct_order_items"])
 
 
 def gold_tables(silver: Tables) -> Tables:
@@ -180,7 +185,12 @@ def store_gold(
     The line fact is built from the stored order fact, so payments are aggregated only once.
     """
     declared = gold_tables(silver)
-    independent = [*dimensions, "fct_orders"]
-    stored = in_parallel(spark, lambda name: write(name, declared[name]), independent)
-    lines = fct_order_items(silver["order_items"], stored["fct_orders"])
+
+    def write_declared(name: str) -> DataFrame:
+        return write(name, declared[name])
+
+    jobs = {name: partial(write_declared, name) for name in (*dimensions, "fct_orders")}
+    jobs["huge_orders"] = lambda: find_hot_keys(silver["order_items"], ["order_id"])
+    stored = in_parallel(spark, lambda job: jobs[job](), jobs)
+    lines = fct_order_items(silver["order_items"], stored["fct_orders"], stored.pop("huge_orders"))
     return {**stored, "fct_order_items": write("fct_order_items", lines)}

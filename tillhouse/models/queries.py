@@ -2,109 +2,109 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.shop import Shop, read_tables
+from tillhouse.shop import Origin, Shop, read_tables
 
 
-def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_users(spark: SparkSession, origin: Origin) -> DataFrame:
     """Accounts with their contact details and without the password hash."""
-    return Shop.open(spark, data_dir).silver["users"]
+    return Shop.open(spark, origin).silver["users"]
 
 
-def stg_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_addresses(spark: SparkSession, origin: Origin) -> DataFrame:
     """The saved addresses of each account."""
-    return Shop.open(spark, data_dir).silver["addresses"]
+    return Shop.open(spark, origin).silver["addresses"]
 
 
-def stg_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_categories(spark: SparkSession, origin: Origin) -> DataFrame:
     """The category tree as an adjacency list."""
-    return Shop.open(spark, data_dir).silver["categories"]
+    return Shop.open(spark, origin).silver["categories"]
 
 
-def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_products(spark: SparkSession, origin: Origin) -> DataFrame:
     """The catalog, with JSON attributes and search text carried along untouched."""
-    return Shop.open(spark, data_dir).silver["products"]
+    return Shop.open(spark, origin).silver["products"]
 
 
-def stg_product_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_product_variants(spark: SparkSession, origin: Origin) -> DataFrame:
     """Sellable variants with their exact list price."""
-    return Shop.open(spark, data_dir).silver["product_variants"]
+    return Shop.open(spark, origin).silver["product_variants"]
 
 
-def stg_product_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_product_images(spark: SparkSession, origin: Origin) -> DataFrame:
     """Product images and their place within the product."""
-    return Shop.open(spark, data_dir).silver["product_images"]
+    return Shop.open(spark, origin).silver["product_images"]
 
 
-def stg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_inventory(spark: SparkSession, origin: Origin) -> DataFrame:
     """Stock on hand and reserved, as the shop believes it."""
-    return Shop.open(spark, data_dir).silver["inventory"]
+    return Shop.open(spark, origin).silver["inventory"]
 
 
-def stg_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_carriers(spark: SparkSession, origin: Origin) -> DataFrame:
     """The carriers that deliver parcels."""
-    return Shop.open(spark, data_dir).silver["carriers"]
+    return Shop.open(spark, origin).silver["carriers"]
 
 
-def stg_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_carts(spark: SparkSession, origin: Origin) -> DataFrame:
     """Shopping carts; those of guests have no user."""
-    return Shop.open(spark, data_dir).silver["carts"]
+    return Shop.open(spark, origin).silver["carts"]
 
 
-def stg_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_cart_items(spark: SparkSession, origin: Origin) -> DataFrame:
     """The lines of each cart."""
-    return Shop.open(spark, data_dir).silver["cart_items"]
+    return Shop.open(spark, origin).silver["cart_items"]
 
 
-def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_orders(spark: SparkSession, origin: Origin) -> DataFrame:
     """Orders with exact money and the delivery address as ordered."""
-    return Shop.open(spark, data_dir).silver["orders"]
+    return Shop.open(spark, origin).silver["orders"]
 
 
-def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_order_items(spark: SparkSession, origin: Origin) -> DataFrame:
     """Order lines with the name, price and discount that applied at the sale."""
-    return Shop.open(spark, data_dir).silver["order_items"]
+    return Shop.open(spark, origin).silver["order_items"]
 
 
-def stg_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_order_status_history(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every change of an order's status."""
-    return Shop.open(spark, data_dir).silver["order_status_history"]
+    return Shop.open(spark, origin).silver["order_status_history"]
 
 
-def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_payments(spark: SparkSession, origin: Origin) -> DataFrame:
     """Payment attempts and refunds with exact amounts."""
-    return Shop.open(spark, data_dir).silver["payments"]
+    return Shop.open(spark, origin).silver["payments"]
 
 
-def stg_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_shipments(spark: SparkSession, origin: Origin) -> DataFrame:
     """Parcels with their shipping and delivery times."""
-    return Shop.open(spark, data_dir).silver["shipments"]
+    return Shop.open(spark, origin).silver["shipments"]
 
 
-def stg_inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_inventory_movements(spark: SparkSession, origin: Origin) -> DataFrame:
     """The stock ledger of signed movements."""
-    return Shop.open(spark, data_dir).silver["inventory_movements"]
+    return Shop.open(spark, origin).silver["inventory_movements"]
 
 
-def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer(spark: SparkSession, origin: Origin) -> DataFrame:
     """The current-state customer dimension, without direct personal data."""
-    return read_tables(spark, data_dir, "dim_customer")[0]
+    return read_tables(spark, origin, "dim_customer")[0]
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, origin: Origin) -> DataFrame:
     """The calendar of UTC dates on which orders were placed."""
-    return read_tables(spark, data_dir, "dim_date")[0]
+    return read_tables(spark, origin, "dim_date")[0]
 
 
-def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_product(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each sellable variant with its product and direct category."""
-    return read_tables(spark, data_dir, "dim_product")[0]
+    return read_tables(spark, origin, "dim_product")[0]
 
 
-def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_orders(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each order with its captured and refunded sums and its payment counts."""
-    return read_tables(spark, data_dir, "fct_orders")[0]
+    return read_tables(spark, origin, "fct_orders")[0]
 
 
-def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_order_items(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each order line with its order's date, customer, status, currency and capture flag."""
-    return read_tables(spark, data_dir, "fct_order_items")[0]
+    return read_tables(spark, origin, "fct_order_items")[0]

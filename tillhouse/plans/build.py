@@ -5,14 +5,16 @@ error. A layer behind a failed or stopped one is skipped. Nothing is retried or
 """
 
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.gold import store_gold
+from tillhouse.models.silver import silver_tables
 from tillhouse.operators.profiles import total_rows
-from tillhouse.quality.report import CheckResult, check_layer, report_frame
+from tillhouse.quality.report import CheckResult, check_layer, failures_behind, report_frame
 from tillhouse.schemas import SOURCES
 from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import COMPLETE, LAYERS, Warehouse
@@ -80,6 +82,7 @@ def run_build(
     layers: Sequence[str] = LAYERS,
     gated: bool = True,
     silver: Tables | None = None,
+    keep_failures: bool = False,
 ) -> Run:
     """Build consecutive `layers` and store the result of every check.
 
@@ -87,6 +90,7 @@ def run_build(
     was; otherwise it is only recorded. `sources` are needed for Bronze alone. A run that starts
     later builds on the stored layers, which must be complete and, if gated, have passed. Gold by
     itself can also be built from given `silver` tables. An error is logged and raised again.
+    With `keep_failures`, the identity of every failure is stored too, for `quality.trend`.
     """
     _require_inputs(warehouse, tuple(layers), gated, sources, silver)
     run = Run(warehouse.next_run(), {})
@@ -96,7 +100,8 @@ def run_build(
                 break
             run.layers[layer] = LayerResult("started")
             warehouse.log(run.number, layer, "started")
-            run.layers[layer] = _build_layer(warehouse, run.number, layer, gated, sources, silver)
+            checked = partial(_checked, warehouse, run.number, layer, keep_failures)
+            run.layers[layer] = _build_layer(warehouse, checked, layer, gated, sources, silver)
             warehouse.log(run.number, layer, run.layers[layer].status)
     except BaseException as error:
         # Only the type is kept: messages can quote rows or connection strings.
@@ -109,42 +114,57 @@ def run_build(
     return run
 
 
-def rebuild_gold(warehouse: Warehouse, silver: Tables) -> int:
-    """Publish the star schema from Silver that needs no checking, such as an archived lake day.
+def rebuild_gold(warehouse: Warehouse, silver: Tables | None = None) -> int:
+    """Publish the star schema without checks, from Bronze or from Silver such as a lake day's.
 
     The table contracts still apply. Returns the number of the new release.
     """
     release = warehouse.new_release()
-    store_gold(warehouse.spark, silver, release.stage)
-    return release.publish()
+    store_gold(warehouse.spark, silver or silver_tables(warehouse.read_bronze()), release.stage)
+    return release.publish(**_lineage(warehouse, silver))
+
+
+def _lineage(warehouse: Warehouse, given_silver: Tables | None) -> dict:
+    """A release that comes from the warehouse's own Bronze names it, and so can be refreshed."""
+    return {} if given_silver else {"sources": warehouse.bronze_folders()}
 
 
 def _build_layer(
     warehouse: Warehouse,
-    run: int,
+    checked: Callable[..., LayerResult],
     layer: str,
     gated: bool,
     sources: Tables | None,
     silver: Tables | None,
 ) -> LayerResult:
     if layer == "bronze":
-        return _checked(warehouse, run, layer, warehouse.load_bronze(sources))
+        return checked(warehouse.load_bronze(sources))
     if layer == "silver":
-        return _checked(warehouse, run, layer, warehouse.publish_silver())
+        return checked(warehouse.publish_silver())
 
+    lineage = _lineage(warehouse, silver)
     silver = silver or warehouse.published("silver")
     release = warehouse.new_release()
     gold = store_gold(warehouse.spark, silver, release.stage)
-    result = _checked(warehouse, run, layer, gold, silver)
+    result = checked(gold, silver)
     if result.status == "passed" or not gated:
-        release.publish()
+        release.publish(**lineage)
     return result
 
 
 def _checked(
-    warehouse: Warehouse, run: int, layer: str, tables: Tables, *upstream: Tables
+    warehouse: Warehouse,
+    run: int,
+    layer: str,
+    keep_failures: bool,
+    tables: Tables,
+    *upstream: Tables,
 ) -> LayerResult:
-    checks = check_layer(warehouse.spark, layer, ChainMap(tables, *upstream))
+    visible = ChainMap(tables, *upstream)
+    checks = check_layer(warehouse.spark, layer, visible)
+    if keep_failures:
+        failures = failures_behind(warehouse.spark, checks, visible)
+        warehouse.keep_evidence("failures", failures, run=run, layer=layer)
     report = report_frame(warehouse.spark, checks).drop("layer")
     warehouse.keep_evidence("checks", report, run=run, layer=layer)
     status = "passed" if all(check.passed for check in checks) else "failed"

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import touched_by
 from tillhouse.schemas import GOLD, record_key
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.storage import store
+from tillhouse.sources.storage import materialize, store
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -58,7 +58,7 @@ def upsert_customers(warehouse: Warehouse, changed_users: DataFrame) -> DataFram
 
     Returns the new dimension with each row's `merge_action`: inserted, updated or unchanged.
     """
-    changes = gold.dim_customer(changed_users)
+    changes = materialize(gold.dim_customer(changed_users))
     before = warehouse.published("gold").get("dim_customer", changes.limit(0))
     release = warehouse.new_release()
     after = release.stage(
@@ -66,8 +66,9 @@ def upsert_customers(warehouse: Warehouse, changed_users: DataFrame) -> DataFram
     )
     release.publish()
 
-    actions = change_feed(before, after, "customer_key").select("customer_key", "change_type")
-    return after.join(actions, "customer_key", "left").select(
+    replaced = before.transform(touched_by(changes, "customer_key"))
+    actions = change_feed(replaced, changes, "customer_key").select("customer_key", "change_type")
+    return after.join(materialize(actions), "customer_key", "left").select(
         *after.columns, F.coalesce("change_type", F.lit("unchanged")).alias("merge_action")
     )
 

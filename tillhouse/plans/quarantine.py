@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import is_currency_code, unit_sum
 from tillhouse.models import gold
-from tillhouse.operators.joins import flag_known, lookup
+from tillhouse.operators.joins import flag_known
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.quality.reconciliations import expected_grand_total
 from tillhouse.quality.rules import NEGATIVE_ORDER_AMOUNT
 from tillhouse.session import in_parallel
@@ -77,7 +78,8 @@ def publish_sound_orders(
 
     def write_held(table: str) -> DataFrame:
         reason = F.when(F.col("has_order"), F.col("reason")).otherwise("unknown_order")
-        rows = lookup(silver[table], judged, "order_id", "left").withColumn("reason", reason)
+        huge_orders = find_hot_keys(silver[table], ["order_id"])
+        rows = huge_orders.lookup(silver[table], judged, "left").withColumn("reason", reason)
         return store(rows.where("reason IS NOT NULL").drop("has_order"), f"{quarantine}/{table}")
 
     held = in_parallel(warehouse.spark, write_held, ("orders", "order_items", "payments"))

@@ -1,34 +1,36 @@
 """Whole jobs on an export folder. Each works in a fresh folder and reports what it stored."""
 
 from collections import Counter
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.queries import sales_metrics_by_month
 from tillhouse.models.silver import view_name
 from tillhouse.operators.profiles import column_profiles, row_counts
 from tillhouse.plans.build import run_build
 from tillhouse.plans.quarantine import order_dispositions, publish_sound_orders
 from tillhouse.plans.repair import repair_sources
-from tillhouse.plans.reruns import control_totals
+from tillhouse.plans.reruns import main_totals
 from tillhouse.schemas import GOLD
 from tillhouse.session import in_parallel, small_frame
-from tillhouse.shop import Shop
-from tillhouse.sources.export import read_export
+from tillhouse.shop import Origin, Shop
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.storage import new_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import union_all
 
 
-def daily_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_gated_build(spark: SparkSession, origin: Origin) -> DataFrame:
     """The daily job, stopping at the first layer whose checks fail. One row per layer."""
-    return run_build(Warehouse.fresh(spark), read_export(spark, data_dir)).summary(spark)
+    return run_build(Warehouse.fresh(spark), Shop.open(spark, origin).sources).summary(spark)
 
 
-def daily_advisory_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_advisory_build(spark: SparkSession, origin: Origin) -> DataFrame:
     """The daily job with checks that only warn. One row per published table or view."""
     warehouse = Warehouse.fresh(spark)
-    run = run_build(warehouse, read_export(spark, data_dir), gated=False)
+    run = run_build(warehouse, Shop.open(spark, origin).sources, gated=False)
     sizes = in_parallel(
         spark, lambda layer: row_counts(warehouse.published(layer)).collect(), run.layers
     )
@@ -47,47 +49,36 @@ def daily_advisory_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_layer_build(spark: SparkSession, origin: Origin) -> DataFrame:
     """Load Bronze, then publish and check Silver in a run of its own. Profiles every column."""
     warehouse = Warehouse.fresh(spark)
-    run_build(warehouse, read_export(spark, data_dir), layers=["bronze"])
+    run_build(warehouse, Shop.open(spark, origin).sources, layers=["bronze"])
     run_build(warehouse, layers=["silver"], gated=False)
     views = {view_name(source): rows for source, rows in warehouse.published("silver").items()}
     return column_profiles(views, with_values=True).withColumnRenamed("table_name", "view_name")
 
 
-def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_layer_build(spark: SparkSession, origin: Origin) -> DataFrame:
     """Write and check the star schema. Gives each table's rows and main amount per currency."""
-    silver = Shop.open(spark, data_dir, needs=GOLD).silver
+    silver = Shop.open(spark, origin, needs=GOLD).silver
     run = run_build(Warehouse.fresh(spark), layers=["gold"], gated=False, silver=silver)
     gold = run.layers["gold"]
+    checks_failed = F.lit(len(gold.failed_checks)).cast("bigint")
+    return main_totals(gold.tables).withColumn("checks_failed", checks_failed)
 
-    def total(*measures: str) -> Column:
-        return F.max(F.when(F.col("measure").isin(*measures), F.col("value")))
 
-    return (
-        control_totals(gold.tables)
-        .groupBy("table_name", "currency")
-        .agg(
-            total("row_count").cast("bigint").alias("row_count"),
-            total("recognized_revenue", "line_total").alias("amount"),
-        )
-        .withColumn("checks_failed", F.lit(len(gold.failed_checks)).cast("bigint"))
-    )
-
-
-def source_repair_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_repair_cascade(spark: SparkSession, origin: Origin) -> DataFrame:
     """Quarantine faulty rows and their dependants. Counts each source's rows by verdict."""
-    sources = read_export(spark, data_dir)
+    sources = Shop.open(spark, origin).sources
     return repair_sources(spark, sources, new_folder(spark, "repair")).summary()
 
 
-def build_after_source_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_after_source_repair(spark: SparkSession, origin: Origin) -> DataFrame:
     """Publish Gold from repaired sources, then offer the raw ones to the same gates.
 
     Gives the rows that a reader finds in each Gold table after each of the two runs.
     """
-    sources = read_export(spark, data_dir)
+    sources = Shop.open(spark, origin).sources
     repaired = repair_sources(spark, sources, new_folder(spark, "repair")).kept
     warehouse = Warehouse.fresh(spark)
     outcomes = []
@@ -105,9 +96,22 @@ def build_after_source_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(outcomes)
 
 
-def order_quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_metrics_report(spark: SparkSession, origin: Origin) -> DataFrame:
+    """Publish Gold from repaired sources and the raw ones to a lake; report on each store alone."""
+    sources = Shop.open(spark, origin).sources
+    warehouse, lake = Warehouse.fresh(spark), Lake(spark, new_folder(spark, "lake"))
+    run_build(warehouse, repair_sources(spark, sources, new_folder(spark, "repair")).kept)
+    lake.write_snapshot(sources, datetime.now(UTC).date())
+    stores = {"gold": Shop.in_warehouse(warehouse), "lake": Shop.in_lake(lake)}
+    return union_all(
+        sales_metrics_by_month(spark, shop).select(F.lit(name).alias("store_name"), "*")
+        for name, shop in stores.items()
+    )
+
+
+def order_quarantine_build(spark: SparkSession, origin: Origin) -> DataFrame:
     """Publish the facts from sound orders only. Says of each order where it went, and why."""
     warehouse = Warehouse.fresh(spark)
-    silver = Shop.open(spark, data_dir, ["users", "product_variants", "fct_order_items"]).silver
+    silver = Shop.open(spark, origin, ["users", "product_variants", "fct_order_items"]).silver
     held = publish_sound_orders(warehouse, silver, f"{warehouse.root}/quarantine", dimensions=())
     return order_dispositions(warehouse.published("gold"), held)

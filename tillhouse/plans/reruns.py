@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import money_sum
+from tillhouse.functions.amounts import money_sum, unit_sum
 from tillhouse.schemas import MONEY_SUM
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Tables, union_all
@@ -36,6 +36,54 @@ def control_totals(gold: Tables) -> DataFrame:
     return union_all(totals(table, rows) for table, rows in gold.items())
 
 
+def main_totals(gold: Tables) -> DataFrame:
+    """Each table's `row_count` and, for a fact, its main `amount`, per `currency`."""
+
+    def total(*measures: str) -> Column:
+        return F.max(F.when(F.col("measure").isin(*measures), F.col("value")))
+
+    return (
+        control_totals(gold)
+        .groupBy("table_name", "currency")
+        .agg(
+            total("row_count").cast("bigint").alias("row_count"),
+            total("recognized_revenue", "line_total").alias("amount"),
+        )
+    )
+
+
+def row_changes(earlier: Tables, later: Tables) -> DataFrame:
+    """The `main_totals` of the later Gold, with the `added_rows` and `removed_rows` that led to it.
+
+    Rows are compared in all columns and repeats count, so an altered row is one of each. A currency
+    that has vanished is listed with zeros.
+    """
+
+    def changes(table: str) -> DataFrame:
+        signed = later[table].withColumn("sign", F.lit(1))
+        signed = signed.unionByName(earlier[table].withColumn("sign", F.lit(-1)))
+        currency = F.col("currency") if table in SUMMED_COLUMNS else F.lit(None).cast("string")
+        return (
+            signed.groupBy(later[table].columns)
+            .agg(F.sum("sign").alias("growth"))
+            .where("growth <> 0")
+            .select(F.lit(table).alias("table_name"), currency.alias("currency"), "growth")
+        )
+
+    is_fact = F.col("table_name").isin(*SUMMED_COLUMNS)
+    return (
+        main_totals(later)
+        .unionByName(union_all(map(changes, later)), allowMissingColumns=True)
+        .groupBy("table_name", "currency")
+        .agg(
+            unit_sum("row_count").alias("row_count"),
+            F.when(is_fact, money_sum("amount")).alias("amount"),
+            unit_sum("growth", F.col("growth") > 0).alias("added_rows"),
+            (-unit_sum("growth", F.col("growth") < 0)).alias("removed_rows"),
+        )
+    )
+
+
 def record_control_totals(warehouse: Warehouse, release: int) -> DataFrame:
     """The totals of a published release; taken from its stored tables once, and kept."""
     totals = control_totals(warehouse.gold_release(release))

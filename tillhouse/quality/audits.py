@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import is_currency_code
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.skew import repeat_rows
+from tillhouse.operators.skew import find_hot_keys, repeat_rows
 from tillhouse.session import small_frame
-from tillhouse.tables import Tables, union_all
+from tillhouse.tables import Tables
 
 # Words in a column name that point to direct personal data, by class. The first class wins.
 PERSONAL_DATA_WORDS = {
@@ -24,39 +23,66 @@ PERSONAL_COLUMNS = {"username": "name"}
 IMPERSONAL_COLUMNS = ("product_name", "variant_name", "category_name", "month_name")
 
 
-def currency_violations(
-    order_facts: DataFrame, line_facts: DataFrame, payments: DataFrame
-) -> DataFrame:
+def currency_violations(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Records with a malformed currency code, or with another currency than their order's.
 
-    A record can break both rules, and repeated records are reported each time.
+    A record can break both rules, and repeated records are reported each time. Orders and lines
+    may be facts or sources; a source line counts if its order is known, and bears its currency.
     """
-    order_currencies = order_facts.select("order_id", F.col("currency").alias("order_currency"))
-
-    def malformed(rows: DataFrame) -> DataFrame:
-        return rows.where(~is_currency_code("currency"))
-
-    def foreign(rows: DataFrame, *own_key: str) -> DataFrame:
-        # Records that would be reported alike go through the join as one.
-        counted = rows.groupBy(*own_key, "order_id", "currency").count()
-        joined = lookup(counted, order_currencies, "order_id")
-        return repeat_rows(joined.where("currency <> order_currency"), "count")
-
-    findings = [
-        ("invalid_currency_code", "fct_orders", malformed(order_facts)),
-        ("invalid_currency_code", "fct_order_items", malformed(line_facts)),
-        ("invalid_currency_code", "stg_payments", malformed(payments)),
-        ("item_order_currency_mismatch", "fct_order_items", foreign(line_facts)),
-        ("payment_order_currency_mismatch", "stg_payments", foreign(payments, "payment_id")),
-    ]
-    return union_all(
-        rows.select(
-            F.lit(violation),
-            F.lit(relation),
-            F.col("payment_id" if relation == "stg_payments" else "order_id").cast("string"),
-            "currency",
-        ).toDF("violation", "source_relation", "record_id", "currency")
-        for violation, relation, rows in findings
+    records = _line_counts(lines).unionByName(
+        payments.selectExpr(
+            "'stg_payments' AS relation", "payment_id", "order_id", "currency", "1L AS count"
+        ),
+        allowMissingColumns=True,
+    )
+    joined = find_hot_keys(payments, ["order_id"]).lookup(records, _currencies(orders), "left")
+    found = _findings(joined, orders, "currency" in lines.columns).selectExpr(
+        "violation",
+        "relation AS source_relation",
+        "CAST(if(relation = 'stg_payments', payment_id, order_id) AS string) AS record_id",
+        "currency",
+        "count",
+    )
+    return repeat_rows(found, "count")
+
+
+def currency_failures(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Rows whose `failures` add up to the number of `currency_violations`, without listing them."""
+    paid = payments.groupBy(F.lit("stg_payments").alias("relation"), "order_id", "currency").count()
+    records = _line_counts(lines).unionByName(paid, allowMissingColumns=True)
+    joined = records.join(_currencies(orders), "order_id", "left")
+    return _findings(joined, orders, "currency" in lines.columns).selectExpr("count AS failures")
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """The lines of an order would be reported alike, so they meet it as one row."""
+    own = [name for name in ("order_id", "currency") if name in lines.columns]
+    return lines.groupBy(*own).count().withColumn("relation", F.lit("fct_order_items"))
+
+
+def _currencies(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr("order_id", "currency AS order_currency", "true AS has_order")
+
+
+def _findings(records: DataFrame, orders: DataFrame, lines_have_currency: bool) -> DataFrame:
+    """Each order, and each record beside its order, once for every `violation`."""
+    is_line = F.col("relation") == "fct_order_items"
+    if not lines_have_currency:
+        borne = F.when(is_line, F.col("order_currency")).otherwise(F.col("currency"))
+        records = records.where(~is_line | F.col("has_order")).withColumn("currency", borne)
+    own = orders.selectExpr("'fct_orders' AS relation", "order_id", "currency", "1L AS count")
+    mismatch = F.when(is_line, "item_order_currency_mismatch")
+    violations = F.array(
+        F.when(~is_currency_code("currency"), "invalid_currency_code"),
+        F.when(
+            F.expr("currency <> order_currency"),
+            mismatch.otherwise("payment_order_currency_mismatch"),
+        ),
+    )
+    return (
+        records.unionByName(own, allowMissingColumns=True)
+        .withColumn("violation", F.explode(violations))
+        .where(F.isnotnull("violation"))
     )
 
 

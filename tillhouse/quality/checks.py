@@ -1,21 +1,30 @@
 """The kinds of data check. A check is a query for violations, and passes when it finds none.
 
 `violations` lists what one check finds. `count_failures` gives the same numbers for many checks at
-a fraction of the cost, because checks of one family share their scans and a single shuffle.
+a fraction of the cost, because checks of one family share one scan per table and a single shuffle.
+`identify_failures` says in the same way which records or values failed.
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import in_parallel
+from tillhouse.operators.skew import rows_with_keys
+from tillhouse.session import in_parallel, small_frame
 from tillhouse.tables import Tables, union_all
 
+CHECK_NAMES = ("table_name", "kind", "column_name")
+
+# Fills the value columns that a key has no use for. Spark groups faster without nulls.
+_BLANKS = {"bigint": "0L", "int": "0", "string": "''"}
+_IDENTITIES = "table_name string, kind string, column_name string, identity string, failures bigint"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -29,15 +38,21 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """One row per failure."""
 
+    @property
     @abstractmethod
-    def family(self, tables: Tables) -> Hashable:
-        """Checks of the same class and family are counted by one job."""
+    def family(self) -> Hashable:
+        """Checks of the same family are counted by one job."""
 
     @classmethod
     @abstractmethod
     def failures(cls, tables: Tables, checks: Sequence["Check"]) -> DataFrame:
         """Rows of `position` in `checks` and `failures`, which add up to each check's count."""
 
+    @classmethod
+    def identified(cls, tables: Tables, checks: Sequence["Check"]) -> DataFrame:
+        """The `failures` of checks of this class, with the `identity` of what failed."""
+        return cls.failures(tables, checks)
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -48,24 +63,64 @@ class RowCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.offends)
 
-    def family(self, tables: Tables) -> Hashable:
-        return None
+    @property
+    def family(self) -> Hashable:
+        return RowCheck
 
     @classmethod
     def failures(cls, tables: Tables, checks: Sequence["RowCheck"]) -> DataFrame:
-        """One filtered scan per table."""
+        """One filtered scan per table, which Parquet statistics mostly spare on sound data."""
 
         def scan(table: str, own: list[RowCheck]) -> DataFrame:
             hits = ", ".join(f"if({check.offends}, {checks.index(check)}, NULL)" for check in own)
             offending = tables[table].where(" OR ".join(f"({check.offends})" for check in own))
-            return offending.selectExpr(f"explode(array({hits})) AS position", "1 AS failures")
+            return offending.selectExpr(
+                f"explode(array({hits})) AS position",
+                "1L AS failures",
+                f"{_identity(tables[table].columns[:1])} AS identity",
+            )
 
         by_table = _grouped(checks, lambda check: check.table)
         return union_all(scan(*group) for group in by_table.items()).where("position IS NOT NULL")
 
 
+class Keys(NamedTuple):
+    """The values of `columns` in those rows of a table that meet the SQL condition `among`."""
+
+    table: str
+    columns: tuple[str, ...]
+    among: str
+
+    @classmethod
+    def non_null(cls, table: str, column: str) -> "Keys":
+        return cls(table, (column,), f"{column} IS NOT NULL")
+
+
 @dataclass(frozen=True)
-class ValueCheck(Check):
+class KeyCheck(Check):
+    """A check that can be decided by counting how often each value occurs."""
+
+    @property
+    @abstractmethod
+    def counted(self) -> tuple[Keys, ...]:
+        """The keys that hold the values, followed by any that refer to them."""
+
+    @abstractmethod
+    def failing(self, *counts: str) -> str:
+        """SQL for the failures of one value, given its count in each of the counted keys."""
+
+    @property
+    def family(self) -> Hashable:
+        return KeyCheck
+
+    @classmethod
+    def failures(cls, tables: Tables, checks: Sequence["KeyCheck"]) -> DataFrame:
+        """One scan per table and no join. A hot value shrinks to one row per task."""
+        return _KeyCounts(tables, checks).failing_values()
+
+
+@dataclass(frozen=True)
+class ValueCheck(KeyCheck):
     """Fails once for each value of `columns` that more than `allowed` rows hold.
 
     Only rows that meet the SQL condition `among` take part.
@@ -84,91 +139,169 @@ class ValueCheck(Check):
             .where(f"occurrences > {self.allowed}")
         )
 
-    def family(self, tables: Tables) -> Hashable:
-        return tuple(tables[self.table].schema[name].dataType for name in self.columns)
+    @property
+    def counted(self) -> tuple[Keys, ...]:
+        return (Keys(self.table, self.columns, self.among),)
+
+    def failing(self, *counts: str) -> str:
+        return f"if({counts[0]} > {self.allowed}, 1L, 0L)"
 
     @classmethod
-    def failures(cls, tables: Tables, checks: Sequence["ValueCheck"]) -> DataFrame:
-        """One aggregation over the values of all checked columns of the same types."""
-        values = union_all(
-            tables[check.table]
-            .where(check.among)
-            .selectExpr(
-                f"{position} AS position",
-                f"{check.allowed} AS allowed",
-                *(f"{name} AS value_{part}" for part, name in enumerate(check.columns)),
-            )
-            for position, check in enumerate(checks)
-        )
-        offending = values.groupBy(*values.columns).count().where("count > allowed")
-        return offending.selectExpr("position", "1 AS failures")
+    def identified(cls, tables: Tables, checks: Sequence["ValueCheck"]) -> DataFrame:
+        counts = _KeyCounts(tables, checks)
+        identities = ", ".join(_identity(counts.slots[check.counted[0]]) for check in checks)
+        identity = f"elt(position + 1, {identities}) AS identity"
+        return counts.failing_values().selectExpr("position", "failures", identity)
 
 
 @dataclass(frozen=True)
-class ForeignKeyCheck(Check):
+class ForeignKeyCheck(KeyCheck):
     """Fails once for each row whose `column` is not null and not a `parent_key` of `parent`."""
 
     parent: str
     parent_key: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        return self.orphans(tables[self.table], tables[self.parent])
+        counts = _KeyCounts(tables, [self])
+        missing = counts.failing_values().select(*counts.slots[self.counted[0]])
+        return rows_with_keys(tables[self.table], missing.toDF(self.column))
 
     def orphans(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
-        """The violations among some of the table's rows."""
+        """The violations among some of the table's rows, as a plan that stores nothing."""
         keys = parents.selectExpr(f"{self.parent_key} AS {self.column}")
         return lookup(rows.where(f"{self.column} IS NOT NULL"), keys, self.column, "anti")
 
-    def family(self, tables: Tables) -> Hashable:
-        return tables[self.parent].schema[self.parent_key].dataType
+    @property
+    def counted(self) -> tuple[Keys, ...]:
+        return Keys.non_null(self.parent, self.parent_key), Keys.non_null(self.table, self.column)
+
+    def failing(self, *counts: str) -> str:
+        parents, children = counts
+        return f"if({parents} = 0, {children}, 0L)"
 
     @classmethod
-    def failures(cls, tables: Tables, checks: Sequence["ForeignKeyCheck"]) -> DataFrame:
-        """No join: parents and children are counted per key, and keys without a parent remain.
+    def orphan_records(cls, tables: Tables, checks: Sequence["ForeignKeyCheck"]) -> DataFrame:
+        """Each violation as its check's `position`, its `record_id` and its `missing_key`.
 
-        A hot key shrinks to one row per task before the shuffle.
+        The missing keys are found by counting, and only their rows are fetched.
         """
-        targets = _grouped(checks, lambda check: (check.parent, check.parent_key))
-        mentions, positions = [], []
-        for target, (parent, children) in enumerate(targets.items()):
-            # Role 0 is the parent, and roles from 1 are the columns that refer to it.
-            roles = [parent, *((check.table, check.column) for check in children)]
-            mentions += [
-                tables[table].selectExpr(f"{target} AS target", f"{role} AS role", f"{key} AS key")
-                for role, (table, key) in enumerate(roles)
-            ]
-            positions.append(F.lit([checks.index(check) for check in children]))
+        counts = _KeyCounts(tables, checks)
+        slots = ", ".join(slot for check in checks for slot in counts.slots[check.counted[0]])
+        key = f"array({slots})[position] AS missing_key"
+
+        def references(table: str, own: list[ForeignKeyCheck]) -> DataFrame:
+            pairs = ", ".join(f"{checks.index(check)}, {check.column}" for check in own)
+            return tables[table].selectExpr(
+                f"stack({len(own)}, {pairs}) AS (position, missing_key)",
+                f"{tables[table].columns[0]} AS record_id",
+            )
 
-        most_children = max(map(len, targets.values()))
-        counts = ", ".join(f"count_if(role = {role + 1})" for role in range(most_children))
-        return (
-            union_all(mentions)
-            .where("key IS NOT NULL")
-            .groupBy("target", "key")
-            .agg(F.expr("min(role) > 0 AS is_orphan"), F.expr(f"array({counts}) AS counts"))
-            .where("is_orphan")
-            .selectExpr("target", "posexplode(counts) AS (child, failures)")
-            .where("failures > 0")
-            .withColumn("position", F.array(*positions)[F.col("target")][F.col("child")])
+        by_table = _grouped(checks, lambda check: check.table)
+        return rows_with_keys(
+            union_all(references(*group) for group in by_table.items()),
+            counts.failing_values().selectExpr("position", key),
         )
 
+    @classmethod
+    def identified(cls, tables: Tables, checks: Sequence["ForeignKeyCheck"]) -> DataFrame:
+        identity = f"{_identity(['record_id'])} AS identity"
+        return cls.orphan_records(tables, checks).selectExpr("position", "1L AS failures", identity)
+
 
 @dataclass(frozen=True)
 class QueryCheck(Check):
-    """Fails once for each row of a query that may span tables."""
+    """Fails once for each row of a query that may span tables.
+
+    The columns `key`, or else all, identify a row. `tally` can offer a cheaper way to the number
+    of rows, as a column of `failures` to add up.
+    """
 
     query: Callable[[Tables], DataFrame]
+    key: tuple[str, ...] = ()
+    tally: Callable[[Tables], DataFrame] | None = None
 
     def violations(self, tables: Tables) -> DataFrame:
         return self.query(tables)
 
-    def family(self, tables: Tables) -> Hashable:
+    @property
+    def family(self) -> Hashable:
         return self
 
     @classmethod
     def failures(cls, tables: Tables, checks: Sequence["QueryCheck"]) -> DataFrame:
         (check,) = checks
-        return check.violations(tables).selectExpr("0 AS position", "1 AS failures")
+        if check.tally:
+            return check.tally(tables).selectExpr("0 AS position", "failures")
+        return cls.identified(tables, checks)
+
+    @classmethod
+    def identified(cls, tables: Tables, checks: Sequence["QueryCheck"]) -> DataFrame:
+        (check,) = checks
+        found = check.violations(tables)
+        identity = f"{_identity(check.key or found.columns)} AS identity"
+        return found.selectExpr("0 AS position", "1L AS failures", identity)
+
+
+class _KeyCounts:
+    """Counts the values of many checks in one aggregation.
+
+    Keys that hold values form a *space* together with those that refer to them, and each has a
+    *role* there. A primary key is thus counted once, for its uniqueness and for all its children.
+    Values of all spaces share a few typed columns, the *slots*.
+    """
+
+    def __init__(self, tables: Tables, checks: Sequence[KeyCheck]):
+        self.tables, self.checks = tables, checks
+        self.roles = {
+            space: list(dict.fromkeys(keys for check in own for keys in check.counted))
+            for space, own in _grouped(checks, lambda check: check.counted[0]).items()
+        }
+        self.numbers = {space: number for number, space in enumerate(self.roles)}
+        names: dict[tuple[str, int], str] = {}
+        self.slots: dict[Keys, list[str]] = defaultdict(list)
+        for space in self.roles:
+            kinds, taken = dict(tables[space.table].dtypes), Counter()
+            for kind in (kinds[column] for column in space.columns):
+                taken[kind] += 1
+                self.slots[space].append(names.setdefault((kind, taken[kind]), f"slot_{len(names)}"))
+        self.kinds = {slot: kind for (kind, _), slot in names.items()}
+
+    def failing_values(self) -> DataFrame:
+        """For each value and check that it fails, the `position`, the `failures` and the slots."""
+        mentions = [(space, keys) for space, roles in self.roles.items() for keys in roles]
+        by_table = _grouped(mentions, lambda mention: mention[1].table)
+        roles = range(max(map(len, self.roles.values())))
+        failures = []
+        for check in self.checks:
+            space = check.counted[0]
+            counts = (f"count_{self.roles[space].index(keys)}" for keys in check.counted)
+            failures.append(f"if(space = {self.numbers[space]}, {check.failing(*counts)}, 0L)")
+        return (
+            union_all(self._scan(*group) for group in by_table.items())
+            .where("space IS NOT NULL")
+            .groupBy("space", *self.kinds)
+            .agg(*(F.expr(f"count_if(role = {role}) AS count_{role}") for role in roles))
+            .where(f"greatest(0L, {', '.join(failures)}) > 0")
+            .selectExpr(
+                f"posexplode(array({', '.join(failures)})) AS (position, failures)",
+                *self.kinds,
+            )
+            .where("failures > 0")
+        )
+
+    def _scan(self, table: str, mentions: list[tuple[Keys, Keys]]) -> DataFrame:
+        fields = []
+        for space, keys in mentions:
+            values = dict(zip(self.slots[space], keys.columns))
+            fields += [f"if({keys.among}, {self.numbers[space]}, NULL)"]
+            fields += [str(self.roles[space].index(keys))]
+            fields += [
+                f"CAST({values.get(slot, _BLANKS.get(kind, 'NULL'))} AS {kind})"
+                for slot, kind in self.kinds.items()
+            ]
+        return self.tables[table].selectExpr(
+            f"stack({len(mentions)}, {', '.join(fields)}) AS (space, role, {', '.join(self.kinds)})"
+        )
 
 
 def not_null(table: str, column: str) -> RowCheck:
@@ -204,9 +337,14 @@ def relationship(table: str, column: str, parent: str, parent_key: str) -> Forei
     return ForeignKeyCheck(table, "relationship", column, parent, parent_key)
 
 
-def audit(name: str, query: Callable[[Tables], DataFrame]) -> QueryCheck:
+def audit(
+    name: str,
+    query: Callable[[Tables], DataFrame],
+    key: tuple[str, ...] = (),
+    tally: Callable[[Tables], DataFrame] | None = None,
+) -> QueryCheck:
     """A query over several tables must return no rows."""
-    return QueryCheck("", name, "", query)
+    return QueryCheck("", name, "", query, key, tally)
 
 
 def count_failures(
@@ -214,7 +352,7 @@ def count_failures(
 ) -> dict[Check, int]:
     """The number of violations of each check. Only these counts leave the executors."""
     counts = dict.fromkeys(checks, 0)
-    families = _grouped(counts, lambda check: (type(check), check.family(tables)))
+    families = _grouped(counts, lambda check: check.family)
 
     def count(members: tuple[Check, ...]) -> dict[Check, int]:
         totals = members[0].failures(tables, members).groupBy("position").sum("failures")
@@ -225,8 +363,37 @@ def count_failures(
     return counts
 
 
-def _grouped(checks: Iterable[Check], key: Callable[[Check], Hashable]) -> dict[Hashable, list]:
+def identify_failures(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Each check's `failures` by `identity`: the offending values, or the offending row's key."""
+
+    def identify(members: tuple[Check, ...]) -> DataFrame:
+        found = members[0].identified(tables, members)
+        return with_check_names(found, members).select(*CHECK_NAMES, "identity", "failures")
+
+    families = _grouped(checks, lambda check: (type(check), check.family))
+    found = in_parallel(spark, identify, map(tuple, families.values()))
+    return (
+        union_all([small_frame(spark, [], _IDENTITIES), *found.values()])
+        .groupBy(*CHECK_NAMES, "identity")
+        .agg(F.sum("failures").alias("failures"))
+    )
+
+
+def with_check_names(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add the names of the check at each row's `position`."""
+    names = zip(*((check.table, check.kind, check.column) for check in checks))
+    return rows.withColumns(
+        {column: F.lit(list(own))[F.col("position")] for column, own in zip(CHECK_NAMES, names)}
+    )
+
+
+def _identity(columns: Iterable[str]) -> str:
+    """SQL for a text that is equal exactly where all the columns are, with null equal to null."""
+    return f"to_json(array({', '.join(f'CAST({name} AS string)' for name in columns)}))"
+
+
+def _grouped(items: Iterable, key: Callable[..., Hashable]) -> dict[Hashable, list]:
     groups = defaultdict(list)
-    for check in checks:
-        groups[key(check)].append(check)
+    for item in items:
+        groups[key(item)].append(item)
     return groups

@@ -1,4 +1,4 @@
-"""Checks, reconciliations and audits, run straight on an export folder."""
+"""Checks, reconciliations and audits, run straight on an export folder or on stored data."""
 
 from collections import ChainMap
 from collections.abc import Callable
@@ -10,21 +10,21 @@ from tillhouse.models.gold import store_gold
 from tillhouse.models.silver import view_name
 from tillhouse.operators.profiles import row_counts
 from tillhouse.quality import audits, reconciliations, verification
-from tillhouse.quality.checks import Check, count_failures
+from tillhouse.quality.checks import Check, ForeignKeyCheck, count_failures, with_check_names
 from tillhouse.quality.report import check_layer, report_frame
 from tillhouse.quality.rules import GOLD_RULES, SILVER_CHECKS
 from tillhouse.schemas import GOLD, LINE_SOURCES, SOURCES, record_key
 from tillhouse.session import in_parallel, small_frame
-from tillhouse.shop import Shop, read_tables
+from tillhouse.shop import Origin, Shop, read_tables
 from tillhouse.sources.storage import materialize, new_folder, store
 from tillhouse.tables import Tables, union_all
 
 _ORDER_SOURCES = ("orders", "order_items", "payments", "shipments")
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, origin: Origin) -> DataFrame:
     """All 161 checks with their number of violations. Every layer is checked, whatever fails."""
-    shop = Shop.open(spark, data_dir, needs=SOURCES)
+    shop = Shop.open(spark, origin, needs=SOURCES)
     layers = {
         "bronze": lambda: shop.sources,
         "silver": lambda: shop.silver,
@@ -35,9 +35,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(report, new_folder(spark, "quality_report"))
 
 
-def check_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_gold_rules(spark: SparkSession, origin: Origin) -> DataFrame:
     """The 54 null, uniqueness and foreign-key rules of the star schema, with their violations."""
-    tables = _checkable_gold(spark, Shop.open(spark, data_dir, needs=GOLD))
+    tables = _checkable_gold(spark, Shop.open(spark, origin, needs=GOLD))
     counts = count_failures(spark, tables, GOLD_RULES)
     return small_frame(
         spark,
@@ -46,56 +46,55 @@ def check_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_required_values(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every null in a column that Silver requires."""
 
     def finding(check: Check) -> list[str]:
         return [f"'{check.column}' AS column_name", f"{record_key(check.table)} AS record_id"]
 
-    return _silver_findings(spark, data_dir, "not_null", finding)
+    return _silver_findings(spark, origin, "not_null", finding)
 
 
-def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_values(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every value that repeats in a column that Silver declares unique."""
 
     def finding(check: Check) -> list[str]:
         value = f"CAST({check.column} AS string) AS repeated_value"
         return [f"'{check.column}' AS column_name", value, "occurrences"]
 
-    return _silver_findings(spark, data_dir, "unique", finding)
+    return _silver_findings(spark, origin, "unique", finding)
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every row whose foreign key points to no parent."""
-
-    def finding(check: Check) -> list[str]:
-        record = f"{record_key(check.table)} AS record_id"
-        return [f"'{check.column}' AS column_name", record, f"{check.column} AS missing_key"]
-
-    return _silver_findings(spark, data_dir, "relationship", finding)
+    checks = [check for check in SILVER_CHECKS if isinstance(check, ForeignKeyCheck)]
+    orphans = ForeignKeyCheck.orphan_records(Shop.open(spark, origin, SOURCES).silver, checks)
+    return with_check_names(orphans, checks).select(
+        "table_name", "column_name", "record_id", "missing_key"
+    )
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, origin: Origin) -> DataFrame:
     """The statuses, providers and reasons that are not on their lists."""
 
     def finding(check: Check) -> list[str]:
         value = f"{check.column} AS rejected_value"
         return [f"'{check.column}' AS column_name", value, "occurrences"]
 
-    return _silver_findings(spark, data_dir, "accepted_values", finding)
+    return _silver_findings(spark, origin, "accepted_values", finding)
 
 
-def check_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_composite_keys(spark: SparkSession, origin: Origin) -> DataFrame:
     """The pairs that break the grain of cart lines, order lines and product images."""
 
     def finding(check: Check) -> list[str]:
         first, second = check.columns
         return [f"{first} AS first_key", f"CAST({second} AS bigint) AS second_key", "occurrences"]
 
-    return _silver_findings(spark, data_dir, "composite_key", finding)
+    return _silver_findings(spark, origin, "composite_key", finding)
 
 
-def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_row_rules(spark: SparkSession, origin: Origin) -> DataFrame:
     """The rows that break a rule on quantities, amounts, discounts or shipment times."""
 
     def finding(check: Check) -> list[str]:
@@ -103,46 +102,46 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         record = f"{record_key(check.table)} AS record_id"
         return [record, f"CAST({variant} AS bigint) AS variant_id"]
 
-    return _silver_findings(spark, data_dir, "row_rule", finding)
+    return _silver_findings(spark, origin, "row_rule", finding)
 
 
-def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_order_totals(spark: SparkSession, origin: Origin) -> DataFrame:
     """Orders whose grand total is not subtotal minus discount plus shipping."""
-    return reconciliations.order_total_mismatches(*read_tables(spark, data_dir, "orders"))
+    return reconciliations.order_total_mismatches(*read_tables(spark, origin, "orders"))
 
 
-def reconcile_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_item_totals(spark: SparkSession, origin: Origin) -> DataFrame:
     """Orders whose lines do not add up, allowing one cent of rounding per line."""
-    tables = read_tables(spark, data_dir, "orders", "order_items")
+    tables = read_tables(spark, origin, "orders", "order_items")
     return reconciliations.line_total_mismatches(*tables)
 
 
-def reconcile_captured_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_captured_revenue(spark: SparkSession, origin: Origin) -> DataFrame:
     """Currencies in which recognized revenue differs from the captured payments."""
-    tables = read_tables(spark, data_dir, "fct_orders", "payments")
+    tables = read_tables(spark, origin, "fct_orders", "payments")
     return reconciliations.captured_revenue_mismatches(*tables)
 
 
-def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_order_payments(spark: SparkSession, origin: Origin) -> DataFrame:
     """Orders whose captures add up to more or less than their grand total."""
-    return reconciliations.order_payment_mismatches(*read_tables(spark, data_dir, "fct_orders"))
+    return reconciliations.order_payment_mismatches(*read_tables(spark, origin, "fct_orders"))
 
 
-def reconcile_sales_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_sales_to_ledger(spark: SparkSession, origin: Origin) -> DataFrame:
     """Lost, doubled and unexplained sale postings in the stock ledger."""
     names = "orders", "order_items", "payments", "inventory_movements"
-    return reconciliations.sale_posting_mismatches(*read_tables(spark, data_dir, *names))
+    return reconciliations.sale_posting_mismatches(*read_tables(spark, origin, *names))
 
 
-def audit_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_currencies(spark: SparkSession, origin: Origin) -> DataFrame:
     """Malformed currency codes, and payments in another currency than their order's."""
-    tables = read_tables(spark, data_dir, "fct_orders", "fct_order_items", "payments")
+    tables = read_tables(spark, origin, "fct_orders", "audited_lines", "payments")
     return audits.currency_violations(*tables)
 
 
-def audit_pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_pii_columns(spark: SparkSession, origin: Origin) -> DataFrame:
     """Columns that look like personal data: Gold must have none, Silver shows where it is kept."""
-    shop = Shop.open(spark, data_dir, needs=SOURCES)
+    shop = Shop.open(spark, origin, needs=SOURCES)
     views = {view_name(source): rows for source, rows in shop.silver.items()}
     return union_all(
         audits.personal_data_columns(tables).select(F.lit(layer).alias("layer"), "*")
@@ -150,40 +149,40 @@ def audit_pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, origin: Origin) -> DataFrame:
     """The number of rows in each of the 16 sources, as a first look at a database or a load."""
-    return row_counts(Shop.open(spark, data_dir, needs=SOURCES).sources)
+    return row_counts(Shop.open(spark, origin, needs=SOURCES).sources)
 
 
-def source_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_verification_report(spark: SparkSession, origin: Origin) -> DataFrame:
     """The six integrity checks of the operational tables, with the rows that break each."""
     needs = *_ORDER_SOURCES, "inventory", "inventory_movements"
-    return verification.verify_sources(Shop.open(spark, data_dir, needs).sources)
+    return verification.verify_sources(Shop.open(spark, origin, needs).sources)
 
 
-def verify_inventory_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_inventory_ledger(spark: SparkSession, origin: Origin) -> DataFrame:
     """Variants whose stock on hand differs from the sum of their movements."""
-    tables = read_tables(spark, data_dir, "inventory", "inventory_movements")
+    tables = read_tables(spark, origin, "inventory", "inventory_movements")
     return reconciliations.stock_ledger_mismatches(*tables)
 
 
-def verify_order_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_order_completeness(spark: SparkSession, origin: Origin) -> DataFrame:
     """Orders that lack their lines, their full payment or their shipment."""
-    return verification.incomplete_orders(Shop.open(spark, data_dir, _ORDER_SOURCES).sources)
+    return verification.incomplete_orders(Shop.open(spark, origin, _ORDER_SOURCES).sources)
 
 
-def verify_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_status_history(spark: SparkSession, origin: Origin) -> DataFrame:
     """Orders whose current status is not the last one in their history."""
-    tables = read_tables(spark, data_dir, "orders", "order_status_history")
+    tables = read_tables(spark, origin, "orders", "order_status_history")
     return verification.status_history_mismatches(*tables)
 
 
 def _silver_findings(
-    spark: SparkSession, data_dir: str, kind: str, finding: Callable[[Check], list[str]]
+    spark: SparkSession, origin: Origin, kind: str, finding: Callable[[Check], list[str]]
 ) -> DataFrame:
     """The violations of all Silver checks of one kind, each described by SQL expressions."""
     checks = [check for check in SILVER_CHECKS if check.kind == kind]
-    silver = Shop.open(spark, data_dir, needs={check.table for check in checks}).silver
+    silver = Shop.open(spark, origin, needs={check.table for check in checks}).silver
     return union_all(
         check.violations(silver).selectExpr(f"'{check.table}' AS table_name", *finding(check))
         for check in checks
@@ -192,4 +191,6 @@ def _silver_findings(
 
 def _checkable_gold(spark: SparkSession, shop: Shop) -> Tables:
     """Gold beside Silver. Many checks read each Gold table, so its joins are run only once."""
+    if shop.has_stored_gold:
+        return ChainMap(shop.gold, shop.silver)
     return ChainMap(store_gold(spark, shop.silver, lambda _, rows: materialize(rows)), shop.silver)

@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality.checks import count_failures
-from tillhouse.quality.rules import CHECKS
+from tillhouse.quality.checks import count_failures, identify_failures
+from tillhouse.quality.rules import CHECKS, find_check
 from tillhouse.session import small_frame
 from tillhouse.tables import Tables
 
@@ -35,6 +35,16 @@ def check_layer(spark: SparkSession, layer: str, tables: Tables) -> list[CheckRe
     ]
 
 
+def failures_behind(spark: SparkSession, results: Iterable[CheckResult], tables: Tables) -> DataFrame:
+    """What made some of a layer's checks fail, by identity. Checks that passed are not run again."""
+    failed = [
+        find_check(result.layer, result.kind, result.table_name, result.column_name)
+        for result in results
+        if not result.passed
+    ]
+    return identify_failures(spark, tables, failed)
+
+
 def report_frame(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
     """Check results as a DataFrame that is written as a single file."""
     return small_frame(spark, results, REPORT_SCHEMA).coalesce(1)

@@ -47,6 +47,10 @@ def _must_refer(table: str, **parents: str) -> list[Check]:
     return _required(table, *parents) + _may_refer(table, **parents)
 
 
+def _money_tables(tables: Tables) -> list[DataFrame]:
+    return [tables[name] for name in ("fct_orders", "fct_order_items", "payments")]
+
+
 def _gold_personal_data(tables: Tables) -> DataFrame:
     return audits.personal_data_columns({name: tables[name] for name in GOLD})
 
@@ -126,24 +130,26 @@ GOLD_AUDITS = (
     audit(
         "reconcile_order_totals",
         lambda tables: reconciliations.order_total_mismatches(tables["fct_orders"]),
+        key=("order_id",),
     ),
     audit(
         "reconcile_item_totals",
         lambda tables: reconciliations.line_total_mismatches(
             tables["fct_orders"], tables["fct_order_items"]
         ),
+        key=("order_id",),
     ),
     audit(
         "reconcile_captured_revenue",
         lambda tables: reconciliations.captured_revenue_mismatches(
             tables["fct_orders"], tables["payments"]
         ),
+        key=("currency",),
     ),
     audit(
         "audit_currencies",
-        lambda tables: audits.currency_violations(
-            tables["fct_orders"], tables["fct_order_items"], tables["payments"]
-        ),
+        lambda tables: audits.currency_violations(*_money_tables(tables)),
+        tally=lambda tables: audits.currency_failures(*_money_tables(tables)),
     ),
     audit("audit_pii_columns", _gold_personal_data),
 )

@@ -21,6 +21,14 @@ SECRET_COLUMNS = {"users": ("password_hash",)}
 # Columns that the operational database generates. The lake omits them; Silver does without.
 GENERATED_COLUMNS = {"products": ("search",)}
 
+# The last column of these tables of an export holds another, small source.
+NESTED_COLUMNS = {
+    "users": "addresses",
+    "products": "product_images",
+    "product_variants": "inventory",
+    "shipments": "carrier",
+}
+
 # Sources whose first column is not a key by itself, but only together with the variant.
 LINE_SOURCES = ("cart_items", "order_items")
 

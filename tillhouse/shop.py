@@ -1,42 +1,75 @@
-"""One shop's data in all three shapes, without building a warehouse first."""
+"""One shop's data in all three shapes, wherever it is stored."""
 
+from collections import ChainMap
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.gold import GOLD_INPUTS, gold_tables
 from tillhouse.models.silver import silver_tables
+from tillhouse.models.summaries import SUMMARY_INPUTS, summaries_of_gold, summaries_of_silver
 from tillhouse.session import in_parallel
 from tillhouse.sources.export import read_export
-from tillhouse.tables import Tables
+from tillhouse.sources.lake import Lake, with_exact_money
+from tillhouse.sources.warehouse import ReleaseError, Warehouse
+from tillhouse.tables import LazyTables, Tables
 
 
 class Shop:
-    """The operational `sources`, with `silver` and `gold` declared lazily on top of them.
+    """The operational `sources`, with `silver`, `gold` and its `summaries` on top of them.
 
-    Nothing is stored or checked: a query over `gold` compiles down to scans of just the source
-    columns it needs. `sources` and `silver` are both keyed by source name.
+    Unless `stored_gold` is given, nothing is stored or checked: a query over `gold` compiles down
+    to scans of just the source columns it needs. `sources` and `silver` are keyed by source name.
     """
 
-    def __init__(self, sources: Tables):
+    def __init__(self, sources: Tables, stored_gold: Tables | None = None):
         self.sources = sources
         self.silver = silver_tables(sources)
-        self.gold = gold_tables(self.silver)
+        self.has_stored_gold = stored_gold is not None
+        if stored_gold is None:
+            self.gold, self.summaries = gold_tables(self.silver), summaries_of_silver(self.silver)
+        else:
+            self.gold, self.summaries = stored_gold, summaries_of_gold(stored_gold)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, needs: Iterable[str] = ()) -> "Shop":
-        """The shop whose Parquet export lies in `data_dir`.
+    def open(cls, spark: SparkSession, origin: "Origin", needs: Iterable[str] = ()) -> "Shop":
+        """The shop whose Parquet export lies in the folder `origin`, or the shop that is given.
 
-        Opening a table lists its files and reads a footer. For the sources and Gold tables in
-        `needs` that is done now and side by side, and for any other on first use.
+        Opening a table of an export lists its files and reads a footer. For the tables in `needs`
+        that is done now and side by side, and for any other on first use.
         """
-        shop = cls(read_export(spark, data_dir))
-        sources = {source for name in needs for source in GOLD_INPUTS.get(name, [name])}
+        if isinstance(origin, Shop):
+            return origin
+        shop, inputs = cls(read_export(spark, origin)), GOLD_INPUTS | SUMMARY_INPUTS
+        sources = {source for name in needs for source in inputs.get(name, [name])}
         in_parallel(spark, shop.sources.__getitem__, sources)
         return shop
 
+    @classmethod
+    def in_warehouse(cls, warehouse: Warehouse) -> "Shop":
+        """The published Gold, beside the Bronze that it was built from. Nothing is rebuilt.
+
+        A release that does not name its sources stands beside the latest load.
+        """
+        if not warehouse.latest_release():
+            raise ReleaseError(f"{warehouse.root} has published no Gold")
+        sources = warehouse.read_bronze(warehouse.release_record().get("sources"))
+        return cls(sources, warehouse.published("gold"))
+
+    @classmethod
+    def in_lake(cls, lake: Lake, day: date | None = None) -> "Shop":
+        """One day of a lake, by default the latest, read in place."""
+        snapshot = lake.read_snapshot(day)
+        return cls(LazyTables(snapshot, lambda name: with_exact_money(name, snapshot[name])))
+
+
+# What a named query runs on: the folder of an export, or any shop.
+Origin = str | Shop
+
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """The named sources and Gold tables of an export, in the order given."""
-    shop = Shop.open(spark, data_dir, needs=names)
-    return [shop.gold[name] if name in shop.gold else shop.sources[name] for name in names]
+def read_tables(spark: SparkSession, origin: Origin, *names: str) -> list[DataFrame]:
+    """The named sources, Gold tables and summaries, in the order given."""
+    shop = Shop.open(spark, origin, needs=names)
+    tables = ChainMap(shop.gold, shop.summaries, shop.sources)
+    return [tables[name] for name in names]

@@ -8,24 +8,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import SECRET_COLUMNS, SOURCES
+from tillhouse.schemas import NESTED_COLUMNS, SECRET_COLUMNS, SOURCES
+from tillhouse.sources.changes import read_changes
 from tillhouse.tables import LazyTables, Tables
 
 _FILE_NAMES = {"orders": "shop_orders"}
 
-_NESTED_COLUMNS = {
-    "users": "addresses",
-    "products": "product_images",
-    "product_variants": "inventory",
-    "shipments": "carrier",
-}
 
+def read_export(spark: SparkSession, data_dir: str, export_number: int = 1) -> Tables:
+    """The sources as flat tables, with the columns and types found in the files.
 
-def read_export(spark: SparkSession, data_dir: str) -> Tables:
-    """The sources as flat tables, with the columns and types found in the files."""
-    files = LazyTables(
-        SOURCES, lambda name: spark.read.parquet(f"{data_dir}/{export_file(name)}")
-    )
+    The tables themselves are export 1. A later export is what the folder's change logs make of it.
+    """
+    changes = [read_changes(spark, data_dir, number) for number in range(2, export_number + 1)]
+
+    def read(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{data_dir}/{export_file(name)}")
+        for change in (day[name] for day in changes if name in day):
+            rows = change.applied_to(rows)
+        return rows
+
+    files = LazyTables(SOURCES, read)
 
     def flat(name: str) -> DataFrame:
         match name:
@@ -37,12 +40,22 @@ def read_export(spark: SparkSession, data_dir: str) -> Tables:
                 return _fields(files["product_variants"], "inventory", key="variant_id")
             case "carriers":
                 return _fields(files["shipments"], "carrier", key="carrier_id").distinct()
-            case _ if name in _NESTED_COLUMNS:
-                return files[name].drop(_NESTED_COLUMNS[name])
+            case _ if name in NESTED_COLUMNS:
+                return files[name].drop(NESTED_COLUMNS[name])
             case _:
                 return files[name]
 
-    return LazyTables(SOURCES, flat)
+    return LazyTables(SOURCES, lambda name: with_instants(flat(name)))
+
+
+def with_instants(rows: DataFrame) -> DataFrame:
+    """Take timestamps without a zone to be UTC. A plain cast would use the session's zone."""
+    instants = {
+        name: F.concat(F.col(name).cast("string"), F.lit("Z")).cast("timestamp")
+        for name, kind in rows.dtypes
+        if kind == "timestamp_ntz"
+    }
+    return rows.withColumns(instants) if instants else rows
 
 
 def export_file(source: str) -> str:

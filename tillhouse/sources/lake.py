@@ -1,29 +1,42 @@
-"""The lake: a full Parquet snapshot of each source per day, at `bronze/<source>/dt=<day>/`."""
+"""The lake: a full Parquet snapshot of each source per day, at `bronze/<source>/dt=<day>/`.
+
+A day is written under `drafts/` and moved into place once it is whole, so a write that fails leaves
+the stored day as it was. The day that it replaces is kept under `replaced/`. A day counts as
+finished by its `_SUCCESS` file, which comes last; reading any other raises.
+"""
 
 from collections.abc import Iterable
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.contracts import require_columns
-from tillhouse.schemas import LAKE, ddl
+from tillhouse.schemas import LAKE, SOURCES, ddl
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.catalog import create_namespace, register_table
-from tillhouse.sources.storage import list_names, plain_name, qualified
+from tillhouse.sources.export import with_instants
+from tillhouse.sources.storage import exists, list_names, move, plain_name, qualified, write_file
 from tillhouse.tables import LazyTables, Tables
 
+_FINISHED = "_SUCCESS"
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class UnfinishedDayError(FileNotFoundError):
+    """A day was asked for that has not been written to its end."""
+
 
 def conform_to_lake(source: str, rows: DataFrame) -> DataFrame:
     """Exactly the lake's columns and types, which leaves out secret and generated columns."""
     require_columns(source, rows, list(LAKE[source]))
-    found = dict(rows.dtypes)
+    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in LAKE[source].items())
+    return with_instants(rows).selectExpr(*casts)
 
-    def conformed(name: str, kind: str) -> str:
-        # A timestamp without a zone is taken to be UTC; a plain cast would use the session's.
-        value = f"concat({name}, 'Z')" if found[name] == "timestamp_ntz" else name
-        return f"CAST({value} AS {kind}) AS {name}"
 
-    return rows.selectExpr(*(conformed(name, kind) for name, kind in LAKE[source].items()))
+def with_exact_money(source: str, rows: DataFrame) -> DataFrame:
+    """A lake table with its source's types again: each double becomes the nearest decimal."""
+    return rows.select(*(rows[name].cast(SOURCES[source][name]) for name in LAKE[source]))
 
 
 class Lake:
@@ -34,21 +47,38 @@ class Lake:
         self.root = qualified(spark, root)
 
     def write(self, source: str, rows: DataFrame, day: date) -> None:
-        """Replace one day of one source, and no other.
-
-        The day's own folder is overwritten. A dynamic partition overwrite would leave the old rows
-        in place when the new snapshot is empty.
-        """
-        conform_to_lake(source, rows).write.mode("overwrite").parquet(self._folder(source, day))
+        """Replace one day of one source, and no other. No rows make an empty day."""
+        self.write_snapshot({source: rows}, day)
 
     def write_snapshot(self, sources: Tables, day: date) -> None:
-        """Replace one day of all given sources."""
-        in_parallel(self.spark, lambda source: self.write(source, sources[source], day), sources)
+        """Replace one day of all given sources, or of none if one cannot be written."""
+        attempt = uuid4().hex
+
+        def draft(source: str) -> str:
+            folder = f"{self._folder(source, day, 'drafts')}_{attempt}"
+            writer = conform_to_lake(source, sources[source]).write
+            writer.option(_MARKS_SUCCESS, "false").parquet(folder)
+            return folder
+
+        def switch(source: str) -> None:
+            # An object store moves a folder file by file, so the mark goes first and comes last.
+            folder = self._folder(source, day)
+            replaced = f"{self._folder(source, day, 'replaced')}/{attempt}"
+            if self._is_finished(source, day):
+                move(self.spark, f"{folder}/{_FINISHED}", f"{replaced}{_FINISHED}")
+            if exists(self.spark, folder):
+                move(self.spark, folder, replaced)
+            move(self.spark, drafts[source], folder)
+            write_file(self.spark, f"{folder}/{_FINISHED}", b"")
+
+        drafts = in_parallel(self.spark, draft, sources)
+        in_parallel(self.spark, switch, sources)
 
     def days(self, source: str) -> list[date]:
-        """The days for which a source has a folder, ascending."""
-        names = list_names(self.spark, self._table_folder(source))
-        return [date.fromisoformat(name[3:]) for name in names if name.startswith("dt=")]
+        """The days that a source has, or had until a replacement was cut short; ascending."""
+        folders = (self._table_folder(source, area) for area in ("bronze", "replaced"))
+        names = {name for folder in folders for name in list_names(self.spark, folder)}
+        return sorted(date.fromisoformat(name[3:]) for name in names if name.startswith("dt="))
 
     def latest_day(self, sources: Iterable[str] = LAKE) -> date:
         """The last day for which every one of the sources was written to its end."""
@@ -61,7 +91,7 @@ class Lake:
 
     def read(self, source: str, day: date) -> DataFrame:
         """One day of one source, without `dt`. Files that lack a declared column are refused."""
-        folder = self._folder(source, day)
+        folder = self._finished_folder(source, day)
         # A declared schema alone would fill a missing column with nulls.
         require_columns(source, self.spark.read.parquet(folder), list(LAKE[source]))
         return self.spark.read.schema(ddl(LAKE[source])).parquet(folder)
@@ -75,7 +105,8 @@ class Lake:
     def read_range(self, source: str, first: date, last: date) -> DataFrame:
         """The snapshots from `first` to `last` inclusive, with their day as the text `dt`."""
         schema = ddl({**LAKE[source], "dt": "string"})
-        folders = [self._folder(source, day) for day in self.days(source) if first <= day <= last]
+        days = [day for day in self.days(source) if first <= day <= last]
+        folders = [self._finished_folder(source, day) for day in days]
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self._table_folder(source))
@@ -86,18 +117,24 @@ class Lake:
         create_namespace(self.spark, plain_name(namespace), f"{self.root}/bronze")
 
         def register(source: str) -> DataFrame:
+            for day in self.days(source):
+                self._finished_folder(source, day)
             table, columns = f"{namespace}.{source}", {**LAKE[source], "dt": "string"}
             register_table(self.spark, table, columns, self._table_folder(source), "dt")
             return self.spark.table(table)
 
         return in_parallel(self.spark, register, sources)
 
-    def _table_folder(self, source: str) -> str:
-        return f"{self.root}/bronze/{plain_name(source)}"
+    def _table_folder(self, source: str, area: str = "bronze") -> str:
+        return f"{self.root}/{area}/{plain_name(source)}"
 
-    def _folder(self, source: str, day: date) -> str:
-        return f"{self._table_folder(source)}/dt={day:%Y-%m-%d}"
+    def _folder(self, source: str, day: date, area: str = "bronze") -> str:
+        return f"{self._table_folder(source, area)}/dt={day:%Y-%m-%d}"
 
     def _is_finished(self, source: str, day: date) -> bool:
-        names = list_names(self.spark, self._folder(source, day))
-        return bool(names) and "_temporary" not in names
+        return exists(self.spark, f"{self._folder(source, day)}/{_FINISHED}")
+
+    def _finished_folder(self, source: str, day: date) -> str:
+        if not self._is_finished(source, day):
+            raise UnfinishedDayError(f"{self._folder(source, day)} is missing or unfinished")
+        return self._folder(source, day)

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.orders import order_totals
 from tillhouse.session import in_parallel
-from tillhouse.sources.export import read_export
+from tillhouse.shop import Origin, Shop
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.results import FORMATS, ResultStore
 from tillhouse.sources.storage import materialize, new_folder
 from tillhouse.tables import union_all
 
 
-def lake_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_query_export(spark: SparkSession, origin: Origin) -> DataFrame:
     """Snapshot the orders, total them by destination and currency, and export that report.
 
     Returns the report as read back from each `file_format`.
     """
     lake, today = Lake(spark, new_folder(spark, "lake")), datetime.now(UTC).date()
-    lake.write("orders", read_export(spark, data_dir)["orders"], today)
+    lake.write("orders", Shop.open(spark, origin).sources["orders"], today)
     report = materialize(
         order_totals(lake.read("orders", today), by=["ship_country_code", "ship_city"])
     )

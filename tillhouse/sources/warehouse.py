@@ -1,13 +1,15 @@
 """The warehouse: the three layers, and the evidence of every run, under one root folder.
 
-    layers/bronze/<source>/          a full copy, replaced by each load
+    layers/bronze/<load>/<source>/   written once; readers see only finished loads
     layers/gold/<release>/<table>/   written once; readers see only published releases
-    releases/                        which folder holds each published Gold table
+    loads/                           which folder holds each Bronze table
+    releases/                        which folder holds each Gold table, and what it was built from
     runs/                            the log of what happened to each layer in each run
-    evidence/<kind>/...              check results and control totals
+    evidence/<kind>/...              check results, their failures and control totals
 
-Silver is views and holds no data. The catalog has the schemas `<name>_bronze`, `<name>_silver` and
-`<name>_gold`. One run writes to a warehouse at a time.
+Nothing is overwritten or deleted, so a job that fails cannot harm what readers see. Silver is views
+and holds no data. The catalog has the schemas `<name>_bronze`, `<name>_silver` and `<name>_gold`.
+One run writes to a warehouse at a time.
 """
 
 from datetime import UTC, datetime
@@ -20,10 +22,12 @@ from tillhouse.operators.contracts import enforce_contract
 from tillhouse.schemas import GOLD, SOURCES, ddl
 from tillhouse.session import in_parallel
 from tillhouse.sources.catalog import create_namespace, register_table
-from tillhouse.sources.export import drop_secrets
+from tillhouse.sources.export import drop_secrets, with_instants
 from tillhouse.sources.storage import (
     Journal,
     exists,
+    folder_bytes,
+    list_names,
     move,
     new_folder,
     plain_name,
@@ -40,6 +44,10 @@ COMPLETE = ("passed", "failed")
 _RUN_LOG_SCHEMA = "run int, layer string, status string, logged_at timestamp, error string"
 
 
+class ReleaseError(RuntimeError):
+    """A Gold release was needed that is not there, or not fit for the purpose."""
+
+
 class Warehouse:
     """Stores and publishes layers. What to build, and when to stop, is up to `plans.build`."""
 
@@ -48,6 +56,7 @@ class Warehouse:
         self.root = qualified(spark, root)
         self.name = plain_name(name)
         self._runs = Journal(spark, f"{self.root}/runs")
+        self._loads = Journal(spark, f"{self.root}/loads")
         self._releases = Journal(spark, f"{self.root}/releases")
 
     @classmethod
@@ -70,17 +79,49 @@ class Warehouse:
     def load_bronze(self, sources: Tables) -> Tables:
         """Replace the rows and schema of each given source, without its secret columns.
 
-        Tables that are not among the 16 sources are ignored.
+        All are replaced, or none. Tables that are not among the 16 sources are ignored.
         """
-        self._create_namespace("bronze")
+        folders = self.stage_bronze(sources)
+        stored = {
+            name: self.spark.read.schema(drop_secrets(name, sources[name]).schema).parquet(
+                f"{self.root}/{folder}"
+            )
+            for name, folder in folders.items()
+        }
+        self._loads.add(self.latest_load(), self.bronze_folders() | folders)
+        self._register_bronze(stored)
+        return stored
+
+    def stage_bronze(self, sources: Tables) -> dict[str, str]:
+        """Copy sources to new folders, which no reader sees yet, and return those."""
+        load = _new_version("bronze")
+        folders = {name: f"{load}/{name}" for name in SOURCES if name in sources}
+
+        def copy(name: str) -> None:
+            drop_secrets(name, sources[name]).write.parquet(f"{self.root}/{folders[name]}")
+
+        in_parallel(self.spark, copy, folders)
+        return folders
+
+    def align_bronze(self) -> None:
+        """Switch Bronze to the sources of the latest release, if that announces them as a `load`."""
+        record = self.release_record()
+        if record.get("load") == self.latest_load() + 1:
+            self._loads.add(self.latest_load(), record["sources"])
+            self._register_bronze(self._read_stored(record["sources"]))
 
-        def load(name: str) -> DataFrame:
-            rows = drop_secrets(name, sources[name])
-            stored = store(rows, self._bronze_folder(name), replace=True)
-            self._register_bronze(name, stored)
-            return stored
+    def latest_load(self) -> int:
+        """The number of the last finished Bronze load, or 0 before the first."""
+        return len(self._loads)
 
-        return in_parallel(self.spark, load, [name for name in SOURCES if name in sources])
+    def bronze_folders(self) -> dict[str, str]:
+        """Where each current Bronze table lies, relative to the root."""
+        return self._loads.last() or {}
+
+    def read_bronze(self, folders: dict[str, str] | None = None) -> Tables:
+        """Bronze tables as sources, by default the current ones. The catalog is not needed."""
+        stored = self._read_stored(folders or self.bronze_folders())
+        return LazyTables(stored, lambda name: with_instants(stored[name]))
 
     def publish_silver(self) -> Tables:
         """Create or replace the 16 views over the stored Bronze tables."""
@@ -98,35 +139,79 @@ class Warehouse:
         """Begin a set of Gold tables that will be published together, or not at all."""
         return Release(self)
 
-    def publish_gold(self, folders: dict[str, str]) -> int:
-        """Switch the named tables to new folders in one step, and return the release's number."""
-        previous = self.latest_release()
-        self._releases.add(previous, {**self._gold_folders(previous), **folders})
+    def publish_gold(self, folders: dict[str, str], **notes) -> int:
+        """Switch the named tables to new folders in one step, and return the release's number.
+
+        `notes` are kept in its record, such as the Bronze folders that were its `sources`.
+        """
+        folders = self._gold_folders() | folders
+        sizes = {name: folder_bytes(self.spark, f"{self.root}/{folders[name]}") for name in folders}
+        return self._add_release({**folders, "bytes": sizes, **notes})
+
+    def roll_back(self, release: int) -> None:
+        """Make an earlier release the current one again. No table is written or removed.
+
+        Bronze, Silver and all evidence stay as they are. It is refused unless all five tables are
+        still as they were published, and does nothing if the release is current already.
+        """
+        if not 1 <= release <= self.latest_release():
+            raise ReleaseError(f"release {release} was never published")
+        record = self.release_record(release)
+        for name in GOLD:
+            folder = f"{self.root}/{record.get(name)}"
+            is_there = name in record and exists(self.spark, folder)
+            if not is_there or folder_bytes(self.spark, folder) != record["bytes"][name]:
+                raise ReleaseError(f"release {release} is incomplete: {name} is not whole")
+        restored = record.get("restores", release)
+        if restored != self.current_release():
+            self._add_release({**record, "restores": restored, "load": None})
+            self.log(self.next_run(), "gold", "rolled_back")
         self._register_gold()
-        return previous + 1
 
     def latest_release(self) -> int:
-        """The number of the published Gold release, or 0 before the first."""
+        """The number of the last release, or 0 before the first. A rollback counts as one."""
         return len(self._releases)
 
+    def current_release(self) -> int:
+        """The number of the release that built what readers see."""
+        return self.release_record().get("restores", self.latest_release())
+
+    def release_record(self, number: int | None = None) -> dict:
+        """The folders and notes of a release, by default the latest; empty before the first."""
+        number = self.latest_release() if number is None else number
+        return self._releases[number - 1] if number else {}
+
     def gold_release(self, number: int | None = None) -> Tables:
         """The Gold tables of a release, by default the latest."""
-        folders = self._gold_folders(self.latest_release() if number is None else number)
+        folders = self._gold_folders(number)
 
         def read(name: str) -> DataFrame:
             return self.spark.read.schema(ddl(GOLD[name])).parquet(f"{self.root}/{folders[name]}")
 
-        return LazyTables([name for name in GOLD if name in folders], read)
+        return LazyTables(folders, read)
+
+    def unused_folders(self, keep_releases: int = 1) -> list[str]:
+        """Table folders that neither Bronze nor the last releases need, for a retention job."""
+        used = set(self.bronze_folders().values())
+        for number in range(self.latest_release(), 0, -1)[: max(keep_releases, 1)]:
+            used |= set(self._gold_folders(number).values())
+            used |= set(self.release_record(number).get("sources", {}).values())
+
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in list_names(self.spark, f"{self.root}/{folder}")]
+
+        versions = [*inside("layers/bronze"), *inside("layers/gold")]
+        stored = [folder for version in versions for folder in inside(version)]
+        return [f"{self.root}/{folder}" for folder in stored if folder not in used]
 
     def attach(self) -> None:
-        """Name all that is published in this session's catalog, which may have started empty."""
-        statuses = self.layer_statuses()
-        if statuses.get("bronze") in COMPLETE:
-            self._create_namespace("bronze")
-            for name in SOURCES:
-                if not self._is_registered("bronze", name):
-                    self._register_bronze(name, self.spark.read.parquet(self._bronze_folder(name)))
-        if statuses.get("silver") in COMPLETE and len(self.published("silver")) < len(SOURCES):
+        """Name all that is published in this session's catalog, which may be empty or behind."""
+        self._register_bronze(self._read_stored(self.bronze_folders()))
+        has_silver = any(
+            entry["layer"] == "silver" and entry["status"] in COMPLETE
+            for entry in reversed(self._runs)
+        )
+        if has_silver and len(self.published("silver")) < len(SOURCES):
             self.publish_silver()
         self._register_gold()
 
@@ -171,11 +256,23 @@ class Warehouse:
         """All stored evidence of one kind, with its labels as columns."""
         return self.spark.read.parquet(f"{self.root}/evidence/{plain_name(kind)}")
 
-    def _bronze_folder(self, name: str) -> str:
-        return f"{self.root}/layers/bronze/{name}"
+    def runs_with_evidence(self, kind: str) -> list[int]:
+        """The runs that have stored evidence of one kind, even if it is empty; ascending."""
+        names = list_names(self.spark, f"{self.root}/evidence/{plain_name(kind)}")
+        return sorted(int(name.removeprefix("run=")) for name in names)
+
+    def _read_stored(self, folders: dict[str, str]) -> Tables:
+        return LazyTables(folders, lambda name: self.spark.read.parquet(f"{self.root}/{folders[name]}"))
 
-    def _gold_folders(self, release: int) -> dict[str, str]:
-        return self._releases[release - 1] if release else {}
+    def _gold_folders(self, release: int | None = None) -> dict[str, str]:
+        record = self.release_record(release)
+        return {name: record[name] for name in GOLD if name in record}
+
+    def _add_release(self, record: dict) -> int:
+        previous = self.latest_release()
+        self._releases.add(previous, record)
+        self._register_gold()
+        return previous + 1
 
     def _is_registered(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(self.relation(layer, name))
@@ -183,13 +280,19 @@ class Warehouse:
     def _create_namespace(self, layer: str) -> None:
         create_namespace(self.spark, f"{self.name}_{layer}", f"{self.root}/layers/{layer}")
 
-    def _register_bronze(self, name: str, stored: DataFrame) -> None:
-        table = self.relation("bronze", name)
-        register_table(self.spark, table, dict(stored.dtypes), self._bronze_folder(name))
+    def _register_bronze(self, stored: Tables) -> None:
+        self._create_namespace("bronze")
+        folders = self.bronze_folders()
+
+        def register(name: str) -> None:
+            table, folder = self.relation("bronze", name), f"{self.root}/{folders[name]}"
+            register_table(self.spark, table, dict(stored[name].dtypes), folder)
+
+        in_parallel(self.spark, register, stored)
 
     def _register_gold(self) -> None:
         self._create_namespace("gold")
-        for name, folder in self._gold_folders(self.latest_release()).items():
+        for name, folder in self._gold_folders().items():
             table = self.relation("gold", name)
             register_table(self.spark, table, GOLD[name], f"{self.root}/{folder}")
 
@@ -199,7 +302,7 @@ class Release:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._folder = f"layers/gold/{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid4().hex[:8]}"
+        self._folder = _new_version("gold")
         self._staged: dict[str, str] = {}
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
@@ -210,6 +313,10 @@ class Release:
         self._staged[name] = folder
         return stored
 
-    def publish(self) -> int:
+    def publish(self, **notes) -> int:
         """Replace the published tables by the staged ones; the others stay as they are."""
-        return self._warehouse.publish_gold(self._staged)
+        return self._warehouse.publish_gold(self._staged, **notes)
+
+
+def _new_version(layer: str) -> str:
+    return f"layers/{layer}/{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid4().hex[:8]}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.export import read_export
+from tillhouse.shop import Origin, Shop
 from tillhouse.sources.storage import new_folder
 from tillhouse.streaming.carts import CartSessions
 from tillhouse.streaming.orders import LatestOrderStatus, OrderLineValidation
@@ -11,49 +11,49 @@ from tillhouse.streaming.replay import replay
 from tillhouse.streaming.stock import MovementIngest, StockLevels
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every stock movement, landed once in the lake with its day."""
     job = MovementIngest(spark, new_folder(spark, "movement_ingest"))
     # In time order each file touches only a few days, as it does in live use.
     landing = new_folder(spark, "landing")
-    return replay(job, read_export(spark, data_dir), landing, order_by="created_at")
+    return replay(job, Shop.open(spark, origin).sources, landing, order_by="created_at")
 
 
-def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_levels(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each variant's live stock, and whether anything is left to sell."""
-    sources = read_export(spark, data_dir)
+    sources = Shop.open(spark, origin).sources
     job = StockLevels(spark, new_folder(spark, "stock_levels"), sources["inventory"])
     return replay(job, sources, new_folder(spark, "landing"))
 
 
-def stream_captured_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_captured_revenue(spark: SparkSession, origin: Origin) -> DataFrame:
     """Captured and refunded totals by payment day and currency, with redeliveries counted once."""
     job = CapturedRevenue(spark, new_folder(spark, "captured_revenue"))
-    return replay(job, read_export(spark, data_dir), new_folder(spark, "landing"))
+    return replay(job, Shop.open(spark, origin).sources, new_folder(spark, "landing"))
 
 
-def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_payment_match(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each order with its captures of the first three days, or with none."""
     job = OrderPaymentMatch(spark, new_folder(spark, "order_payment_match"))
-    return replay(job, read_export(spark, data_dir), new_folder(spark, "landing"))
+    return replay(job, Shop.open(spark, origin).sources, new_folder(spark, "landing"))
 
 
-def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_status_upsert(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each order's latest status, from changes that arrive out of order."""
     job = LatestOrderStatus(spark, new_folder(spark, "order_status"))
-    return replay(job, read_export(spark, data_dir), new_folder(spark, "landing"))
+    return replay(job, Shop.open(spark, origin).sources, new_folder(spark, "landing"))
 
 
-def stream_order_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_line_validation(spark: SparkSession, origin: Origin) -> DataFrame:
     """The order lines that were accepted or quarantined, counted by outcome."""
-    sources = read_export(spark, data_dir)
+    sources = Shop.open(spark, origin).sources
     target = new_folder(spark, "line_validation")
     job = OrderLineValidation(spark, target, sources["orders"], sources["product_variants"])
     replay(job, sources, new_folder(spark, "landing"))
     return job.summary()
 
 
-def stream_cart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cart_sessions(spark: SparkSession, origin: Origin) -> DataFrame:
     """The shopping sessions of each cart."""
     job = CartSessions(spark, new_folder(spark, "cart_sessions"))
-    return replay(job, read_export(spark, data_dir), new_folder(spark, "landing"))
+    return replay(job, Shop.open(spark, origin).sources, new_folder(spark, "landing"))
