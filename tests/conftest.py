@@ -24,6 +24,11 @@ def spark(tmp_path_factory):
     return session
 
 
+class _Exports(dict):
+    def __missing__(self, name: str) -> str:
+        return {"sample": sample_dir("sf0.01")}[name]
+
+
 @pytest.fixture(scope="session")
 def exports(tmp_path_factory) -> dict[str, str]:
     """Export folders by name: a sample shop, and made-up ones from sound to badly damaged."""
@@ -37,4 +42,4 @@ def exports(tmp_path_factory) -> dict[str, str]:
     folders = {
         name: write_export(shop, tmp_path_factory.mktemp(name)) for name, shop in made_up.items()
     }
-    return {**folders, "sample": sample_dir("sf0.01")}
+    return _Exports(folders)

@@ -8,7 +8,9 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.made_up_shop import EXPORTED
 from tillhouse.plain_sql import with_dependencies
@@ -18,7 +20,9 @@ from tillhouse.sources.export import export_file
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of one of the sample shops."""
+    """The folder of one of the sample shops. A test that needs it is skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -74,9 +78,11 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """A result has the column names and rows of a complete statement."""
+    """A result has the column names, types and rows of a complete statement."""
     expected = run_sql(data_dir, sql)
     assert actual.columns == expected.column_names
+    stated = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in stated]
     assert_rows(actual, tuples(expected))
 
 
