@@ -14,6 +14,7 @@ _CHECKPOINT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 _SAMPLE_STEPS = 1 << 52
+_SPREAD_BYTES_PER_CORE = 32 << 20
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -34,9 +35,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Give every core work when a small table lies in one or two files; leave others alone."""
+    """Give every core work when a small table lies in a few files; leave others alone."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(documents.inputFiles()) >= cores:
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(size) > cores * _SPREAD_BYTES_PER_CORE or 2 * len(documents.inputFiles()) >= cores:
         return documents
     return documents.repartition(cores, "doc_id", "text")
 
@@ -64,7 +66,7 @@ def with_group_totals(
 
 
 def bounded_sample(rows: DataFrame, size: int, key: Column, even_in: str = "") -> DataFrame:
-    """At most `size` rows, drawn by the hash `key`, so that the draw can be repeated.
+    """At most `size` distinct rows, drawn by the hash `key`, so that the draw can be repeated.
 
     The values of the column `even_in`, which must be few and not null, get equal shares.
     """
@@ -77,4 +79,5 @@ def bounded_sample(rows: DataFrame, size: int, key: Column, even_in: str = "") -
     population = F.create_map(*(F.lit(part) for pair in counts.items() for part in pair))[stratum]
     # About the place that a row would have in its shuffled stratum. Few rows pass the filter.
     place = F.pmod(key, F.lit(_SAMPLE_STEPS)) / _SAMPLE_STEPS * population
-    return rows.where(place < size / len(counts)).orderBy(place).limit(size)
+    # Copies are drawn together, and a flood of them would crowd out everything else.
+    return rows.where(place < size / len(counts)).distinct().orderBy(place).limit(size)

@@ -34,10 +34,14 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row per feature, most of them zero, and a column per language."""
+    """A feature has the weights `weights[rows[feature]]`, one for each language.
+
+    Only features with a weight have a row of their own. All others share row 0, which is zero.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    rows: np.ndarray
     weights: np.ndarray
     temperature: float
 
@@ -46,7 +50,7 @@ class LanguageModel:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         text, feature, value = _tf_idf(texts, self.idf)
-        terms = self.weights[feature] * value[:, None]
+        terms = self.weights.take(self.rows[feature], axis=0) * value[:, None]
         logits = np.stack([np.bincount(text, term, len(texts)) for term in terms.T], axis=1)
         chances = softmax(logits / self.temperature)
         has_letter = pc.match_substring_regex(texts.fill_null(""), r"\pL").to_numpy(False)
@@ -62,8 +66,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or a letter are left out.
 
-    At most `max_examples` whole texts, drawn evenly from the languages, fit the weights and the
-    temperature. A repeated row counts each time. An empty table gives a model without languages.
+    At most `max_examples` distinct whole texts, drawn evenly from the languages, fit the weights
+    and the temperature. An empty table gives a model without languages.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").where(
@@ -103,8 +107,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _fit(examples: pa.Table, idf: np.ndarray, optimizer: Ftrl) -> LanguageModel:
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+    in_sample = pc.unique(pc.list_flatten(examples["features"])).sort().to_numpy()
     vectors = [
-        (features.values.to_numpy(), values.values.to_numpy())
+        (in_sample.searchsorted(features.values), values.values.to_numpy())
         for features, values in zip(examples["features"], examples["values"])
     ]
     # Copies of a text have one draw, so none is on both sides.
@@ -112,10 +117,15 @@ def _fit(examples: pa.Table, idf: np.ndarray, optimizer: Ftrl) -> LanguageModel:
     is_unseen &= np.isin(labels, labels[~is_unseen])
     seen, unseen = np.flatnonzero(~is_unseen), np.flatnonzero(is_unseen)
 
-    weights = optimizer.fit([vectors[at] for at in seen], labels[seen], FEATURES, len(languages))
+    shape = len(in_sample), len(languages)
+    weights = optimizer.fit([vectors[at] for at in seen], labels[seen], *shape)
     logits = np.array([vectors[at][1] @ weights[vectors[at][0]] for at in unseen])
     temperature = fit_temperature(logits, labels[unseen])
-    return LanguageModel(tuple(languages), idf, weights.astype(np.float32), temperature)
+
+    has_weight, rows = weights.any(axis=1), np.zeros(FEATURES, np.int32)
+    rows[in_sample[has_weight]] = 1 + np.arange(has_weight.sum())
+    weights = np.pad(weights[has_weight], [(1, 0), (0, 0)]).astype(np.float32)
+    return LanguageModel(tuple(languages), idf, rows, weights, temperature)
 
 
 def _inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
