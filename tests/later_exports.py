@@ -19,12 +19,12 @@ def write_later_exports(data_dir: str, target: Path) -> dict[int, str]:
         for source in EXPORTED:
             rows = f"FROM '{folders[number - 1]}/{export_file(source)}' AS earlier"
             if source in CHANGE_LOGS:
-                log, is_own = CHANGE_LOGS[source]
+                (log, is_own), keys = CHANGE_LOGS[source], identity(source)
                 last = f"""
                     FROM '{data_dir}/{log}.parquet' WHERE export_number = {number} AND {is_own}
-                    QUALIFY change_id = max(change_id) OVER (PARTITION BY {", ".join(identity(source))})
+                    QUALIFY change_id = max(change_id) OVER (PARTITION BY {", ".join(keys)})
                 """
-                same = (f"earlier.{key} IS NOT DISTINCT FROM change.{key}" for key in identity(source))
+                same = (f"earlier.{key} IS NOT DISTINCT FROM change.{key}" for key in keys)
                 rows += f"""
                     ANTI JOIN ({last}) AS change ON {" AND ".join(same)} UNION ALL
                     SELECT {", ".join(duckdb.sql(rows).columns)} FROM ({last}) WHERE NOT is_removal

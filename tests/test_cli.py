@@ -56,10 +56,12 @@ def test_revenue_is_read_from_published_gold_before_and_after_a_merge(spark, exp
     assert before == sum(row["amount"] for row in captures)
 
     late = empty_shop() | {"payments": [captures[0] | {"payment_id": 10**6}]}
-    assert main(["merge-orders", "--export", write_export(late, tmp_path / "late"), *warehouse]) == 0
+    export = write_export(late, tmp_path / "late")
+    assert main(["merge-orders", "--export", export, *warehouse]) == 0
     assert revenue() == before + captures[0]["amount"]
     assert main(["drift", *warehouse, *results]) == 1
-    assert spark.read.parquet(f"{tmp_path}/out/drift/parquet").first().measure == "recognized_revenue"
+    (moved,) = spark.read.parquet(f"{tmp_path}/out/drift/parquet").collect()
+    assert moved.measure == "recognized_revenue"
 
     assert main(["roll-back", "1", *warehouse]) == 0
     assert revenue() == before

@@ -175,7 +175,9 @@ def test_every_product_of_a_long_history_finds_the_shelf_that_it_was_bought_with
     rows += [(product % 2, product) for product in range(2, 1200)]
     purchases = small_frame(spark, rows, "customer_key long, product_id long")
     model = recommendations.train(purchases, str(tmp_path), shelves=2)
-    assert_rows(model.products.select("product_id", "shelf"), [(at, 1 + at % 2) for at in range(1200)])
+    assert_rows(
+        model.products.select("product_id", "shelf"), [(at, 1 + at % 2) for at in range(1200)]
+    )
     advised = recommendations.recommend(model, purchases.where("customer_key = 7"), count=600)
     assert_rows(advised.select("product_id"), zip([0, *range(3, 1200, 2)]))
 
@@ -223,7 +225,9 @@ def test_the_forecast_repeats_a_yearly_peak_and_ignores_the_future(spark):
 
 def forecast_of(spark, units):
     """The first forecast week of one category whose last weeks had these units."""
-    rows = [(1, NOVEMBER + timedelta(weeks=week), sold) for week, sold in enumerate(units, -len(units))]
+    rows = [
+        (1, NOVEMBER + timedelta(weeks=week), sold) for week, sold in enumerate(units, -len(units))
+    ]
     history = small_frame(spark, rows, "category_id bigint, week_start date, units bigint")
     return min(tuples(demand.forecast(history, NOVEMBER)))[2]
 

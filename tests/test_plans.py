@@ -19,7 +19,9 @@ from tillhouse.session import settings, small_frame
 
 @pytest.fixture
 def without_broadcasts(spark):
-    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+    }
     with settings(spark, values):
         yield
 
@@ -31,19 +33,27 @@ def scans(plan):
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "query, summed",
-    [(analytics.units_sold_by_period, "qty"), (analytics.merchandise_revenue_by_period, "line_total")],
+    [
+        (analytics.units_sold_by_period, "qty"),
+        (analytics.merchandise_revenue_by_period, "line_total"),
+    ],
 )
-def test_lines_are_summed_before_they_meet_only_the_captured_payments(spark, exports, query, summed):
+def test_lines_are_summed_before_they_meet_only_the_captured_payments(
+    spark, exports, query, summed
+):
     plan = plan_of(query(spark, exports["sound"]))
     assert "EqualTo(status,captured)" in plan
-    assert re.search(rf"Keys \[1\]: \[order_id#\w+\]\nFunctions \[1\]: \[partial_sum\({summed}", plan)
+    assert re.search(
+        rf"Keys \[1\]: \[order_id#\w+\]\nFunctions \[1\]: \[partial_sum\({summed}", plan
+    )
     assert scans(plan) == {"order_items": 1, "shop_orders": 1, "payments": 1}
     assert plan.count("hashpartitioning(order_id") == 3
 
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_the_rollup_reads_every_table_once(spark, exports):
-    assert list(scans(plan_of(analytics.star_sales_rollup(spark, exports["sound"]))).values()) == [1] * 6
+    plan = plan_of(analytics.star_sales_rollup(spark, exports["sound"]))
+    assert list(scans(plan).values()) == [1] * 6
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -55,7 +65,9 @@ def test_all_key_checks_share_one_scan_per_source_and_one_shuffle(spark, exports
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", ["check_relationships", "audit_currencies", "order_quarantine_build"])
+@pytest.mark.parametrize(
+    "name", ["check_relationships", "audit_currencies", "order_quarantine_build"]
+)
 def test_hot_keys_bypass_the_shuffle_and_change_no_row(spark, exports, monkeypatch, name):
     routed, route = [], skew.HotKeys.lookup
 

@@ -52,7 +52,9 @@ def test_refreshes_equal_a_full_build_despite_stops_and_replays(spark, tmp_path,
 
     for table in GOLD:
         assert_matches_sql(warehouse.gold_release(2)[table], exports[2], statement(table))
-        assert_matches_sql(spark.table(warehouse.relation("gold", table)), exports[3], statement(table))
+        assert_matches_sql(
+            spark.table(warehouse.relation("gold", table)), exports[3], statement(table)
+        )
     bronze = Shop(warehouse.published("bronze"))
     assert "password_hash" not in bronze.sources["users"].columns
     assert_matches_sql(bronze.silver["payments"], exports[3], statement("stg_payments"))
@@ -135,7 +137,9 @@ def test_failures_are_known_only_from_the_run_just_before(spark):
             results.append((run, "silver", check.table, check.kind, check.column, failures))
         labels = {"run": F.lit(run), "layer": F.lit("silver")}
         identities.append(checks.identify_failures(spark, tables, rules).withColumns(labels))
-    schema = "run int, layer string, table_name string, kind string, column_name string, failures long"
+    schema = (
+        "run int, layer string, table_name string, kind string, column_name string, failures long"
+    )
     trend = failure_trend(small_frame(spark, results, schema), union_all(identities))
     assert_rows(
         trend.select("kind", "run_number", "new_failures", "known_failures", "resolved_failures"),

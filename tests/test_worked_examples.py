@@ -97,7 +97,9 @@ MONTH_END = {
     ),
     "payments": captures([(1, 40), (1, 60), (2, 0), (4, 1)])
     + table(
-        "order_id status amount", (1, "refunded", D(10)), (1, "refunded", D(5)), (3, "Captured", D(8))
+        "order_id status amount", (
+            1, "refunded", D(10)
+        ), (1, "refunded", D(5)), (3, "Captured", D(8))
     ),
     "order_items": table(
         "order_id qty line_total",
@@ -229,7 +231,9 @@ def test_value_scores_count_only_those_who_are_strictly_worse(run):
 
 def test_a_cart_is_recovered_after_more_than_no_time_and_at_most_168_hours(run):
     week = NOON + 168 * HOUR
-    orders = [(10, 1, NOON), (20, 2, NOON + TICK), (31, 3, week), (30, 3, week), (40, 4, week + TICK)]
+    orders = [
+        (10, 1, NOON), (20, 2, NOON + TICK), (31, 3, week), (30, 3, week), (40, 4, week + TICK)
+    ]
     result = run(
         analytics.abandoned_cart_recovery,
         carts=table(
@@ -240,7 +244,9 @@ def test_a_cart_is_recovered_after_more_than_no_time_and_at_most_168_hours(run):
         ),
         cart_items=table("cart_id variant_id", *((at, x) for at in range(7) for x in (7, 7, 8))),
         orders=table("order_id user_id ordered_at", *orders, (29, 3, NOON + HOUR)),
-        order_items=table("order_id variant_id", *((row[0], 7) for row in orders), (20, 8), (29, 9)),
+        order_items=table(
+            "order_id variant_id", *((row[0], 7) for row in orders), (20, 8), (29, 9)
+        ),
     )
     assert_answer(
         result,

@@ -106,8 +106,8 @@ def trend(spark: SparkSession, args: Namespace) -> bool:
     warehouse = Warehouse(spark, args.warehouse, args.name)
     if not (runs := warehouse.runs_with_evidence("failures")):
         raise SystemExit("trend needs a build that ran with --keep-failures")
-    results = warehouse.evidence("checks")
-    changed = failure_trend(results.where(results["run"].isin(runs)), warehouse.evidence("failures"))
+    results, identities = map(warehouse.evidence, ("checks", "failures"))
+    changed = failure_trend(results.where(results["run"].isin(runs)), identities)
     changed = materialize(changed.where("failures > 0 OR resolved_failures > 0"))
     _deliver(spark, args, "trend", changed.orderBy("run_number", "new_failures", ascending=False))
     return changed.where(f"run_number = {runs[-1]} AND new_failures > 0").isEmpty()
@@ -156,7 +156,7 @@ def publish_sound(spark: SparkSession, args: Namespace) -> bool:
 
 
 def merge_orders(spark: SparkSession, args: Namespace) -> bool:
-    """Merge sources that hold only new or changed orders, lines and payments into published Gold."""
+    """Merge sources that hold only new or changed orders, lines and payments into Gold."""
     sources = _sources(spark, args)
     changed = {name: Change.upsert(name, sources[name]) for name in GOLD_INPUTS["fct_order_items"]}
     print(f"release {refresh_gold(Warehouse(spark, args.warehouse, args.name), changed)}")
@@ -290,7 +290,7 @@ def _origins(with_warehouse: bool) -> ArgumentParser:
     origin.add_argument("--lake", help="root of a lake")
     origin.add_argument("--database", type=Path, help="JSON file with url, schema and properties")
     if with_warehouse:
-        origin.add_argument("--warehouse", help="root of a warehouse, to read what it has published")
+        origin.add_argument("--warehouse", help="root of a warehouse with published Gold")
     parser.add_argument("--day", type=date.fromisoformat, help="lake day, as yyyy-mm-dd")
     return parser
 
@@ -324,7 +324,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     command.add_argument("--advisory", action="store_true", help="let failed checks only warn")
     command.add_argument("--repair-into", help="first repair the sources into this new folder")
-    command.add_argument("--keep-failures", action="store_true", help="store what failed, for trend")
+    command.add_argument("--keep-failures", action="store_true", help="store what failed, too")
 
     command = add(violations, stored, delivers)
     command.add_argument("layer", choices=LAYERS)

@@ -94,7 +94,8 @@ def _publish_changes(
         others = lookup(published[table], touched[key].toDF(column), column, "anti")
         return release.stage(table, others.unionByName(fresh[table]))
 
-    in_parallel(spark, stage, [name for name, feeds in GOLD_INPUTS.items() if pinned.keys() & feeds])
+    reached = [table for table, sources in GOLD_INPUTS.items() if pinned.keys() & sources]
+    in_parallel(spark, stage, reached)
     release.publish(sources=folders, export_number=export_number, load=warehouse.latest_load() + 1)
 
 

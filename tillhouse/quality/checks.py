@@ -263,7 +263,8 @@ class _KeyCounts:
             kinds, taken = dict(tables[space.table].dtypes), Counter()
             for kind in (kinds[column] for column in space.columns):
                 taken[kind] += 1
-                self.slots[space].append(names.setdefault((kind, taken[kind]), f"slot_{len(names)}"))
+                slot = names.setdefault((kind, taken[kind]), f"slot_{len(names)}")
+                self.slots[space].append(slot)
         self.kinds = {slot: kind for (kind, _), slot in names.items()}
 
     def failing_values(self) -> DataFrame:

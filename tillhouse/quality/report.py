@@ -35,8 +35,10 @@ def check_layer(spark: SparkSession, layer: str, tables: Tables) -> list[CheckRe
     ]
 
 
-def failures_behind(spark: SparkSession, results: Iterable[CheckResult], tables: Tables) -> DataFrame:
-    """What made some of a layer's checks fail, by identity. Checks that passed are not run again."""
+def failures_behind(
+    spark: SparkSession, results: Iterable[CheckResult], tables: Tables
+) -> DataFrame:
+    """What made a layer's checks fail, by identity. Those that passed are not run again."""
     failed = [
         find_check(result.layer, result.kind, result.table_name, result.column_name)
         for result in results

@@ -104,7 +104,7 @@ class Warehouse:
         return folders
 
     def align_bronze(self) -> None:
-        """Switch Bronze to the sources of the latest release, if that announces them as a `load`."""
+        """Switch Bronze to the sources of the latest release, if it names them as the next load."""
         record = self.release_record()
         if record.get("load") == self.latest_load() + 1:
             self._loads.add(self.latest_load(), record["sources"])
@@ -262,7 +262,8 @@ class Warehouse:
         return sorted(int(name.removeprefix("run=")) for name in names)
 
     def _read_stored(self, folders: dict[str, str]) -> Tables:
-        return LazyTables(folders, lambda name: self.spark.read.parquet(f"{self.root}/{folders[name]}"))
+        paths = {name: f"{self.root}/{folder}" for name, folder in folders.items()}
+        return LazyTables(paths, lambda name: self.spark.read.parquet(paths[name]))
 
     def _gold_folders(self, release: int | None = None) -> dict[str, str]:
         record = self.release_record(release)

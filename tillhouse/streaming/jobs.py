@@ -57,7 +57,7 @@ def upsert_changes(
 def for_each_kept_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """`foreachBatch` for a function that reads its rows several times; their files are read once."""
+    """`foreachBatch` for a function that reads its rows often. Their files are read once."""
 
     def handle_kept(rows: DataFrame, batch: int) -> None:
         rows.persist()
