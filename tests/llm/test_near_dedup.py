@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.made_up_corpus import LONG_TEXT, ODD_ROWS, documents, words
 from tests.support import assert_rows
-from tillhouse.llm.near_dedup import BLOCK_SHINGLES, mark_near_duplicates
+from tillhouse.llm.near_dedup import BLOCK_SHINGLES, mark_near_duplicates, without_near_duplicates
 from tillhouse.llm.superminhash import signatures
 from tillhouse.llm.texts import bounds_of, mix
 from tillhouse.llm.union_find import group_linked
@@ -66,6 +66,7 @@ def test_exactly_three_quarters_link(spark):
         mark_near_duplicates(documents(spark, rows)).drop("text"),
         [(1, 100, 1, True), (2, 75, 1, False), (3, 100, 3, True), (4, 74, 4, True)],
     )
+    assert_rows(without_near_duplicates(documents(spark, rows + rows))[["doc_id"]], zip([1, 3, 4]))
 
 
 def test_stopping_early_changes_no_signature():
@@ -88,14 +89,17 @@ def test_estimates_are_unbiased_and_vary_less_than_plain_minhash():
     trials, size = 500, 128
     unions = np.random.default_rng(0).integers(1 << 62, size=(trials, 40)).astype(np.uint64)
     bounds = bounds_of(np.full(trials, 30))
-    one, other = (signatures(part.ravel(), bounds, size) for part in (unions[:, :30], unions[:, 10:]))
+    one, other = (
+        signatures(part.ravel(), bounds, size) for part in (unions[:, :30], unions[:, 10:])
+    )
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
     assert estimates.var() < 0.7 * 0.5 * 0.5 / size
 
 
 def test_union_find_joins_what_its_parts_leave_apart(spark):
-    links = [(at, at + 1) for at in range(300)] + [(-1, 1000 + at) for at in range(100)] + [(-5, -6)]
+    links = [(at, at + 1) for at in range(300)] + [(-1, 1000 + at) for at in range(100)]
+    links.append((-5, -6))
     members = defaultdict(set)
     for node, root in group_linked(small_frame(spark, links, "a long, b long"), 80).collect():
         members[root].add(node)

@@ -54,7 +54,7 @@ def with_group_totals(
     """
     lane = unused_name(rows, "lane")
     lanes = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn(lane, F.pmod(F.xxhash64(row_id), F.lit(4 * lanes)))
+    dealt = rows.withColumn(lane, F.pmod(F.xxhash64(row_id), F.lit(lanes)))
     by_lane = dealt.groupBy(*keys, lane).agg(
         *(fold(value).alias(name) for name, (fold, value) in totals.items())
     )

@@ -9,7 +9,8 @@
    shingles that occur in two components can make one, which rules out most of its documents, such
    as those that share no more than boilerplate. The rest are compared tile by tile.
 
-So a link is lost only if no band agrees, and no bucket is ever capped.
+So a link is lost only if no band agrees, and no bucket is ever capped. Only the texts of
+candidates are shuffled.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import checkpoint, unused_name, with_group_totals
+from tillhouse.llm.numbered import Numbered
 from tillhouse.llm.overlaps import link_within_blocks
 from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures
 from tillhouse.llm.tasks import BLOCK_BYTES, annotate_texts
@@ -67,28 +69,42 @@ def mark_near_duplicates(
     used whole. An empty table gives an empty result, and the added columns replace any of their
     names. `block_shingles` bounds a task's memory and changes no result.
     """
-    row, buckets, first = (unused_name(documents, stem) for stem in ("row", "buckets", "first"))
-    signed = _with_buckets(documents, buckets, similarity)
-    signed = checkpoint(signed.withColumn(row, F.monotonically_increasing_id()))
-    nodes = signed.select(
-        F.col(row).alias("node"), "doc_id", "text", "n_shingles", F.col(buckets).alias("buckets")
-    )
-
-    roots = _Search(nodes, similarity, block_shingles).components()
-    precedence = F.struct(F.isnull("doc_id"), "doc_id", "node")
-    linked = roots.join(nodes.select("node", "doc_id"), "node")
-    firsts = with_group_totals(linked, ["root"], "node", first=(F.min, precedence))
+    corpus, buckets, firsts = _find_firsts(documents, similarity, block_shingles)
+    first = unused_name(documents, "first")
     verdict = {
         "component_id": F.coalesce(F.col(first)["doc_id"], "doc_id"),
-        "kept": F.coalesce(F.col(first)["node"] == F.col(row), F.lit(True)),
+        "kept": F.coalesce(F.col(first)["node"] == F.col(corpus.number), F.lit(True)),
     }
     return (
-        signed.join(firsts.select("node", "first").toDF(row, first), row, "left")
+        corpus.rows.join(firsts.toDF(corpus.number, first), corpus.number, "left")
         .withColumns(verdict)
-        .drop(row, buckets, first)
+        .drop(corpus.number, buckets, first)
     )
 
 
+def without_near_duplicates(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The rows that `mark_near_duplicates` keeps, with `n_shingles`. They are not shuffled."""
+    corpus, buckets, firsts = _find_firsts(documents, similarity, block_shingles)
+    return corpus.without(firsts.where("node <> first.node").select("node")).drop(buckets)
+
+
+def _find_firsts(
+    documents: DataFrame, similarity: Similarity, block_shingles: int
+) -> tuple[Numbered, str, DataFrame]:
+    """The signed corpus, its column of buckets, and the `first` row of each linked `node`."""
+    buckets = unused_name(documents, "buckets")
+    corpus = Numbered.store(_with_buckets(documents, buckets, similarity))
+    roots = _Search(corpus, buckets, similarity, block_shingles).components()
+    linked = roots.join(corpus.rows.select(F.col(corpus.number).alias("node"), "doc_id"), "node")
+    precedence = F.struct(F.isnull("doc_id"), "doc_id", "node")
+    firsts = with_group_totals(linked, ["root"], "node", first=(F.min, precedence))
+    return corpus, buckets, firsts.select("node", "first")
+
+
 def _with_buckets(documents: DataFrame, buckets: str, similarity: Similarity) -> DataFrame:
     def sign(texts: pa.Array) -> dict:
         shingles, bounds = shingle_sets(texts, similarity.shingle_words)
@@ -102,34 +118,51 @@ def _with_buckets(documents: DataFrame, buckets: str, similarity: Similarity) ->
 
 @dataclass(frozen=True)
 class _Search:
-    """From stored `nodes` with their texts and buckets to the components that they form."""
+    """From a corpus and its buckets to components. A document's number is its `node`."""
 
-    nodes: DataFrame
+    corpus: Numbered
+    buckets: str
     similarity: Similarity
     block_shingles: int
 
     def components(self) -> DataFrame:
         """The `root` of every `node` that has a link."""
-        members = checkpoint(self._with_block_counts(self._neighbourhoods(), "leader"))
-        roots = group_linked(self._links_within_blocks(members))
+        candidates = checkpoint(self._candidates())
+        roots = group_linked(self._links_within_blocks(candidates))
 
-        divided = members.where(F.col("blocks") > 1)
+        divided = candidates.withColumn("seats", F.filter("seats", lambda seat: seat.blocks > 1))
+        divided = divided.where(F.size("seats") > 0)
         if divided.isEmpty():
             return roots
-        merges = group_linked(self._links_between_blocks(self._unsettled(divided, roots)))
+        unsettled = checkpoint(self._unsettled(divided, roots))
+        if unsettled.where("NOT is_main").isEmpty():
+            return roots
+        merges = group_linked(self._links_between_blocks(unsettled))
         return checkpoint(follow(roots, "root", merges).union(merges).distinct())
 
+    def _candidates(self) -> DataFrame:
+        """The documents that share a bucket, with their `seats`: at most one for each band."""
+        members = with_group_totals(
+            self._neighbourhoods(), ["leader"], "node", weight=(F.sum, self._weight())
+        )
+        blocks_needed = F.ceil(F.col("weight") / self.block_shingles).alias("blocks")
+        seat = F.struct("leader", "fewest_shingles", blocks_needed)
+        seated = checkpoint(members.groupBy("node").agg(F.collect_list(seat).alias("seats")))
+        texts = self.corpus.only(seated.select("node"), "n_shingles", "text")
+        return seated.join(texts.toDF("node", "n_shingles", "text"), "node")
+
     def _neighbourhoods(self) -> DataFrame:
-        entries = self.nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+        entries = self.corpus.rows.select(self.corpus.number, "n_shingles", F.explode(self.buckets))
+        entries = entries.toDF("node", "n_shingles", "bucket")
         shared = (
             entries.groupBy("bucket")
             .agg(F.min(F.struct("n_shingles", "node")).alias("least"), F.count("*").alias("size"))
             .where(F.col("size") > 1)
             .selectExpr("bucket", "least.node AS leader", "least.n_shingles AS fewest_shingles")
         )
-        return lookup(entries, shared, "bucket").drop("bucket").distinct()
+        return checkpoint(lookup(entries, shared, "bucket").drop("bucket").distinct())
 
-    def _links_within_blocks(self, members: DataFrame) -> DataFrame:
+    def _links_within_blocks(self, candidates: DataFrame) -> DataFrame:
         width = self.similarity.shingle_words
 
         def sets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -141,7 +174,7 @@ class _Search:
         visits = _draw("visits", F.lit(self.block_shingles)) < _SHARED_PER_BLOCK * self._weight()
         home, away = _draw("home", F.col("blocks")), _draw("away", F.col("blocks"))
         own_blocks = F.array_distinct(F.array(home, F.when(visits, away).otherwise(home)))
-        placed = members.join(self.nodes.select("node", "text"), "node").select(
+        placed = candidates.select("*", F.inline("seats")).select(
             "leader", F.explode(own_blocks).alias("block"), "node", "n_shingles", "text"
         )
         return link_within_blocks(placed, ["leader", "block"], sets_of, self.similarity.percent)
@@ -152,7 +185,8 @@ class _Search:
         Each stands for its component as `node`, and keeps only the `shingles` that occur in others.
         Members that are then alike count once. `is_main` marks a neighbourhood's largest component.
         """
-        members = follow(divided.withColumn("root", F.col("node")), "root", roots)
+        members = divided.selectExpr("node", "node AS root", "n_shingles", "inline(seats)")
+        members = follow(members, "root", roots)
         mixed = (
             members.groupBy("leader", "root")
             .count()
@@ -161,6 +195,7 @@ class _Search:
             .where(F.col("components") > 1)
         )
         members = checkpoint(lookup(members, mixed, "leader"))
+        texts = members.select("node", "root").distinct().join(divided, "node")
 
         # To link, two sets need percent / (100 + percent) of the sum of their sizes in common.
         percent, size = self.similarity.percent, F.col("n_shingles")
@@ -169,7 +204,7 @@ class _Search:
             (100 + percent) * common >= percent * (size + F.col("fewest_shingles"))
         )
         return (
-            members.join(self._spanning_shingles(members), "node")
+            members.join(self._spanning_shingles(texts.select("node", "root", "text")), "node")
             .where(can_link)
             .selectExpr(
                 "leader", "root AS node", "root = main.root AS is_main", "n_shingles", "shingles"
@@ -177,7 +212,7 @@ class _Search:
             .distinct()
         )
 
-    def _spanning_shingles(self, members: DataFrame) -> DataFrame:
+    def _spanning_shingles(self, texts: DataFrame) -> DataFrame:
         """For each `node`, those of its `shingles` that occur in more than one component."""
         width = self.similarity.shingle_words
 
@@ -185,8 +220,6 @@ class _Search:
             shingles, bounds = shingle_sets(texts, width)
             return {"shingles": lists(bounds, shingles.view(np.int64))}
 
-        texts = self.nodes.select("node", "text")
-        texts = members.select("node", "root").distinct().join(texts, "node")
         sets = checkpoint(annotate_texts(texts, shingle, "shingles array<long>").drop("text"))
         entries = sets.select("node", "root", F.explode("shingles").alias("shingle"))
         spanning = (
@@ -204,7 +237,7 @@ class _Search:
         """Compare in tiles of two strips each, but never two strips of the main component."""
         lot, weight, is_main = F.xxhash64("node", "shingles"), self._weight(), F.col("is_main")
         counted = with_group_totals(
-            checkpoint(unsettled),
+            unsettled,
             ["leader"],
             lot,
             main_weight=(F.sum, F.when(is_main, weight).otherwise(0)),
@@ -235,14 +268,10 @@ class _Search:
             self.similarity.percent,
         )
 
-    def _with_block_counts(self, members: DataFrame, key: str) -> DataFrame:
-        weighed = with_group_totals(members, [key], "node", weight=(F.sum, self._weight()))
-        blocks_needed = F.ceil(F.col("weight") / self.block_shingles)
-        return weighed.withColumn("blocks", blocks_needed).drop("weight")
-
     def _weight(self) -> Column:
         """How much of a block a document takes."""
-        least, most = (max(1, self.block_shingles // n) for n in (_MOST_PER_BLOCK, _FEWEST_PER_BLOCK))
+        least = max(1, self.block_shingles // _MOST_PER_BLOCK)
+        most = max(1, self.block_shingles // _FEWEST_PER_BLOCK)
         return F.least(F.greatest("n_shingles", F.lit(least)), F.lit(most))
 
 
