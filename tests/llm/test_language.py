@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.made_up_corpus import ODD_ROWS, SYLLABLES, documents, prose
+from tests.llm.made_up_corpus import ODD_ROWS, SYLLABLES, documents, prose, words
 from tillhouse.llm.ftrl import Ftrl, fit_temperature, softmax
 from tillhouse.llm.language import identify_languages, train_language_model
 from tillhouse.session import small_frame
@@ -31,6 +31,12 @@ def test_unseen_texts_of_common_and_rare_languages_are_recognised(spark, model):
     assert all(0.5 < row.score <= 1 for row in found)
 
 
+def test_a_few_words_are_enough_for_confidence(model):
+    random, languages = Random(4), list(SYLLABLES) * 50
+    found = model.predict(pa.array([" ".join(words(random, 3, lang)) for lang in languages]))
+    assert np.mean((found["lang_pred"] == languages) & (found["score"] > 0.5)) > 0.95
+
+
 def test_document_frequencies_cover_all_rows_although_the_fit_is_bounded(model):
     assert model.idf.max() == pytest.approx(1 + np.log(1 + 690))
     assert model.idf.min() == pytest.approx(1)
@@ -45,7 +51,9 @@ def test_the_whole_text_decides_and_its_neighbours_do_not(model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    found = {row.doc_id: row for row in identify_languages(documents(spark, ODD_ROWS), model).collect()}
+    found = {
+        row.doc_id: row for row in identify_languages(documents(spark, ODD_ROWS), model).collect()
+    }
     assert {(found[at].lang_pred, found[at].score) for at in (901, 902, 903, 904)} == {("und", 0)}
     assert found[905].lang_pred in model.languages
     assert found[906].lang_pred == "en"

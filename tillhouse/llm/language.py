@@ -27,6 +27,7 @@ FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 
 _CALIBRATE_ON_EVERY = 5
+_EXCERPT_WORDS = 8
 # Few enough texts that their numbers fit beside a feature in 32 bits, and fit in a CPU cache.
 _BLOCK_BYTES = 1 << 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -83,10 +84,11 @@ def train_language_model(
 
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
     sample = bounded_sample(drawn, max_examples, F.col("draw"), even_in="lang")
-    sample = sample.repartition(spark.sparkContext.defaultParallelism)
+    sample = _with_excerpts(sample.repartition(spark.sparkContext.defaultParallelism))
     schema = "features array<int>, values array<float>"
     examples = annotate_texts(sample, vectorize, schema, _BLOCK_BYTES).drop("text").toArrow()
-    return _fit(examples.sort_by([("draw", "ascending"), ("lang", "ascending")]), idf, optimizer)
+    in_order = [(name, "ascending") for name in ("draw", "lang", "is_excerpt")]
+    return _fit(examples.sort_by(in_order), idf, optimizer)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,6 +107,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_excerpts(sample: DataFrame) -> DataFrame:
+    """Each text, and a few words from it. Without those, short texts get too little confidence."""
+    words = F.split("text", r"\s+")
+    length = 1 + F.pmod(F.hash("draw"), _EXCERPT_WORDS)
+    first = 1 + F.pmod(F.hash("draw", length), F.size(words))
+    both = F.array("text", F.array_join(F.slice(words, first, length), " "))
+    return sample.select("draw", "lang", F.posexplode(both).alias("is_excerpt", "text"))
+
+
 def _fit(examples: pa.Table, idf: np.ndarray, optimizer: Ftrl) -> LanguageModel:
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     in_sample = pc.unique(pc.list_flatten(examples["features"])).sort().to_numpy()
@@ -112,7 +123,7 @@ def _fit(examples: pa.Table, idf: np.ndarray, optimizer: Ftrl) -> LanguageModel:
         (in_sample.searchsorted(features.values), values.values.to_numpy())
         for features, values in zip(examples["features"], examples["values"])
     ]
-    # Copies of a text have one draw, so none is on both sides.
+    # A text and its excerpt have one draw, so they are on the same side.
     is_unseen = examples["draw"].to_numpy() % _CALIBRATE_ON_EVERY == 0
     is_unseen &= np.isin(labels, labels[~is_unseen])
     seen, unseen = np.flatnonzero(~is_unseen), np.flatnonzero(is_unseen)
