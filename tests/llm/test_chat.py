@@ -47,9 +47,16 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     parts = [*CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "\n", "$1", "é", "<\\/s>"]
     roles = ["user", "assistant", "assistant", "system", "[TEXT]x", "", None]
     rows = [
-        (conv_id, turn, random.choice(roles), "".join(random.choices(parts, k=random.randint(0, 6))))
+        (
+            conv_id,
+            turn,
+            random.choice(roles),
+            "".join(random.choices(parts, k=random.randint(0, 6))),
+        )
         for conv_id in [None, *range(150)]
-        for turn in random.choices([None, *range(9)], k=120 if conv_id == 7 else random.randint(1, 6))
+        for turn in random.choices(
+            [None, *range(9)], k=120 if conv_id == 7 else random.randint(1, 6)
+        )
     ]
     rows += [rows[0], (200, 0, "user", None), (201, 0, "assistant", LONG_TEXT)]
 

@@ -17,7 +17,8 @@ def test_marginals_and_best_paths_equal_enumeration():
         paths = np.array(list(product(range(3), repeat=len(chain))))
         odds = np.exp(
             [
-                model.weights[chain.T, path].sum() + sum(map(model.transitions.item, pairwise(path)))
+                model.weights[chain.T, path].sum()
+                + sum(map(model.transitions.item, pairwise(path)))
                 for path in paths
             ]
         )
@@ -29,7 +30,9 @@ def test_marginals_and_best_paths_equal_enumeration():
 
 def test_transitions_are_learned_where_features_say_nothing():
     features, labels = np.array([[1]] + [[0]] * 5), np.array([0, 1] * 3)
-    model = ChainModel.fit(np.tile(features, (20, 1)), np.full(20, 6), np.tile(labels, 20), (2, 2), 0.1)
+    model = ChainModel.fit(
+        np.tile(features, (20, 1)), np.full(20, 6), np.tile(labels, 20), (2, 2), 0.1
+    )
     longer = np.array([[1]] + [[0]] * 4999)
     assert model.decode(longer, np.array([5000])).tolist() == [0, 1] * 2500
     assert model.marginals(longer, np.array([5000])).sum(axis=1) == pytest.approx(1)

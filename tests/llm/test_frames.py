@@ -9,7 +9,9 @@ from tillhouse.llm.frames import bounded_sample, spread, with_group_totals
 
 
 def test_group_totals_equal_a_window(spark):
-    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 600, F.col("id") % 70).otherwise(-1))
+    rows = spark.range(900).withColumn(
+        "key", F.when(F.col("id") < 600, F.col("id") % 70).otherwise(-1)
+    )
     group = Window.partitionBy("key")
     assert_rows(
         with_group_totals(rows, ["key"], "id", first=(F.min, "id"), size=(F.sum, F.lit(1))),
@@ -18,7 +20,9 @@ def test_group_totals_equal_a_window(spark):
 
 
 def test_a_sample_is_bounded_even_and_not_crowded_by_copies(spark):
-    rows = spark.range(9000).selectExpr("if(id < 6000, id, 0) AS id", "if(id % 60 = 1, 'b', 'a') AS kind")
+    rows = spark.range(9000).selectExpr(
+        "if(id < 6000, id, 0) AS id", "if(id % 60 = 1, 'b', 'a') AS kind"
+    )
     copies_first = F.when(F.col("id") > 0, F.xxhash64("id")).otherwise(0)
     drawn = tuples(bounded_sample(rows, 100, copies_first, even_in="kind"))
     assert len(set(drawn)) == len(drawn) <= 100

@@ -38,7 +38,9 @@ ADDED = {
 @pytest.fixture(scope="module")
 def operators(spark):
     row = [(1, 1, prose(Random(1)), "en", 1)]
-    one = small_frame(spark, row, "doc_id long, item_id long, text string, lang string, quality int")
+    one = small_frame(
+        spark, row, "doc_id long, item_id long, text string, lang string, quality int"
+    )
     language, quality = train_language_model(one), train_quality_model(one, one)
     tagger = train_pii_tagger(labelled_examples(spark, 50))
     return {

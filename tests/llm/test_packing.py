@@ -29,7 +29,9 @@ def test_every_id_lies_in_exactly_one_piece(spark):
     assert "Exchange" not in plan_of(packed)
 
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    ids = {at: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for at, text in rows}
+    ids = {
+        at: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for at, text in rows
+    }
     covered, sequences = {at: np.zeros(len(own)) for at, own in ids.items()}, defaultdict(list)
     for piece in packed.collect():
         stretch = slice(piece.start, piece.start + piece.length)
@@ -51,7 +53,9 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(sizes, shortest_cut)
     placed = place_pieces(sizes, packing)
     for _, _, length, sequence, offset in placed:
         with_room = [at for at, own in held.items() if sum(own) + length <= 64]
-        cheapest = min(with_room, key=lambda at: sum(map(packing.cost, held[at])), default=len(held))
+        cheapest = min(
+            with_room, key=lambda at: sum(map(packing.cost, held[at])), default=len(held)
+        )
         assert (sequence, offset) == (cheapest, sum(held.setdefault(cheapest, [])))
         held[sequence].append(length)
     assert sum(piece[2] for piece in placed) == sum(sizes)

@@ -44,7 +44,9 @@ def brute_force(text):
 
 def test_patterns_equal_brute_force(spark, tagger):
     random = Random(1)
-    parts = ["a", "@b.c", "_", ".", "1.", "255.", "256", ".007", "+", " ", "-", "(", "4111", "90210"]
+    parts = [
+        "a", "@b.c", "_", ".", "1.", "255.", "256", ".007", "+", " ", "-", "(", "4111", "90210"
+    ]
     rows = [(at, "😀٣" + "".join(random.choices(parts, k=60))) for at in range(900)] + ODD_ROWS
     kinds = set()
     for row in find_personal_data(documents(spark, rows), tagger).collect():
@@ -91,8 +93,11 @@ def test_context_reveals_what_patterns_miss(spark, tagger):
 def test_clean_text_is_left_alone(spark, tagger):
     random = Random(2)
     texts = [prose(random, 30, lang) for lang in list(SYLLABLES) * 30]
-    texts += ["Under the Apache License, Version 2.0.", "On 2024-05-17 at noon, 1,200 met in New York."]
-    assert find_personal_data(documents(spark, enumerate(texts)), tagger).where("size(spans) > 0").isEmpty()
+    texts += [
+        "Under the Apache License, Version 2.0.", "On 2024-05-17 at noon, 1,200 met in New York."
+    ]
+    found = find_personal_data(documents(spark, enumerate(texts)), tagger)
+    assert found.where("size(spans) > 0").isEmpty()
 
 
 def test_a_tagger_without_examples_adds_nothing(spark):

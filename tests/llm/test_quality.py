@@ -11,7 +11,11 @@ from tillhouse.session import small_frame
 def junk(random, lines=3):
     """Text that is corrupted on purpose: shouted, littered or stuck on a word."""
     spoil = random.choice(
-        [lambda word: f"{word.upper()}?!", lambda word: f"{word} ~~ >>", lambda word: f"{word} " * 9]
+        [
+            lambda word: f"{word.upper()}?!",
+            lambda word: f"{word} ~~ >>",
+            lambda word: f"{word} " * 9,
+        ]
     )
     return "\n".join(" ".join(map(spoil, words(random, 12))) for _ in range(lines))
 

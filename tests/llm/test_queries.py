@@ -1,12 +1,28 @@
 """The reports on the sample corpus, against their SQL or against labels they have not seen."""
 
+from collections import Counter
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.made_up_corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_rows, sample_dir, tuples
 from tillhouse.llm import queries
 from tillhouse.plain_sql import statement
+from tillhouse.session import in_parallel
+
+REPORTS = (
+    queries.document_languages,
+    queries.benchmark_overlap,
+    queries.document_shards,
+    queries.secret_findings,
+    queries.exact_duplicates,
+    queries.document_quality,
+    queries.personal_data_findings,
+    queries.near_duplicates,
+    queries.packed_pieces,
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +68,21 @@ def test_counts_agree_with_the_listed_spans(spark, corpus, query):
         kinds = [span.split(":")[0] for span in row.spans.split(",")]
         counts = {name[2:]: count for name, count in row.asDict().items() if name[:2] == "n_"}
         assert counts == {kind: kinds.count(kind) for kind in counts}
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_every_report_covers_all_of_an_odd_or_empty_corpus(spark, tmp_path, rows):
+    table = with_clashing_columns(documents(spark, rows)).withColumns(
+        {"lang": F.lit("en"), "quality": F.col("doc_id") % 2, "item_id": F.col("doc_id")}
+    )
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        table.where("doc_id IS DISTINCT FROM 906").write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def reported_ids(query):
+        report = query(spark.newSession(), str(tmp_path))
+        report = report.where("start = 0") if query is queries.packed_pieces else report
+        return Counter(row.doc_id for row in report.collect())
+
+    for ids in in_parallel(spark, reported_ids, REPORTS).values():
+        assert ids == Counter(doc_id for doc_id, _ in rows)

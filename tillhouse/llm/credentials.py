@@ -102,5 +102,6 @@ def _is_placeholder(value: str, segments: list[Segment]) -> bool:
     parts = [part for part in parts if any(map(str.isalnum, part))]
     telling = [part for part in parts if part not in _NAMES]
     # A value of names alone, like `password`, is a real if terrible choice.
-    is_names_alone = bool(parts) and not telling
-    return not is_names_alone and all(part in PLACEHOLDERS or set(part) == {"x"} for part in telling)
+    if parts and not telling:
+        return False
+    return all(part in PLACEHOLDERS or set(part) == {"x"} for part in telling)

@@ -68,8 +68,8 @@ def find_contamination(
     found = searched(documents, next(item_blocks))
     for items in item_blocks:
         earlier = unused_name(found, "earlier")
-        found = searched(checkpoint(found.withColumn(earlier, F.struct("item_ids", "spans"))), items)
-        found = _combined(found, earlier)
+        so_far = checkpoint(found.withColumn(earlier, F.struct("item_ids", "spans")))
+        found = _combined(searched(so_far, items), earlier)
 
     hit = F.aggregate("spans", F.lit(0), lambda words, run: words + run.end_word - run.first_word)
     return found.withColumn("n_hit", hit.cast("long"))

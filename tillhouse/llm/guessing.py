@@ -79,7 +79,7 @@ class Guesser:
             ending_at[segment.end].append(segment)
         per_character = brute_force_bits(value)
 
-        # `costs[end]` is the least cost of `value[:end]`, and `lasts[end]` the segment that ends it.
+        # `costs[end]` is the least cost of `value[:end]`, and `lasts[end]` its last segment.
         costs, lasts = [0.0], [None]
         brute_start, brute_cost = 0, inf
         for end in range(1, len(value) + 1):
@@ -87,7 +87,8 @@ class Guesser:
                 brute_start, brute_cost = end - 1, costs[-1]
             brute_cost += per_character
             brute = Segment("brute", brute_start, end, (end - brute_start) * per_character)
-            last = min([*ending_at.get(end, ()), brute], key=lambda one: costs[one.start] + one.bits)
+            options = [*ending_at.get(end, ()), brute]
+            last = min(options, key=lambda one: costs[one.start] + one.bits)
             costs.append(costs[last.start] + last.bits + SEGMENT_BITS)
             lasts.append(last)
 

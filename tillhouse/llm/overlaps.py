@@ -32,7 +32,7 @@ def link_within_blocks(
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            *keys, nodes, sizes = (batch[name].to_pylist() for name in (*block, "node", "n_shingles"))
+            *keys, nodes, sizes = batch.select([*block, "node", "n_shingles"]).to_pydict().values()
             yield from zip(zip(*keys), nodes, sizes, sets_of(batch))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,7 +91,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """One row per `sequence_id`, with its `token_ids` and the `doc_ids` and `lengths` of its pieces.
+    """Each `sequence_id` with its `token_ids`, and the `doc_ids` and `lengths` of its pieces.
 
     A sequence is padded to `capacity`, unless its length is already a power of two.
     """

@@ -139,7 +139,8 @@ def train_pii_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> P
     numbers = {value: number for number, value in enumerate(seen, _NO_WORD + 1)}
     features = words.features(numbers)
     shape = (features.shape[1] * (len(numbers) + _NO_WORD + 1), 2 * len(kinds) + 1)
-    return PiiTagger(kinds, numbers, ChainModel.fit(features, words.line_lengths, labels, shape, 0.1))
+    field = ChainModel.fit(features, words.line_lengths, labels, shape, l2=0.1)
+    return PiiTagger(kinds, numbers, field)
 
 
 def find_personal_data(documents: DataFrame, tagger: PiiTagger) -> DataFrame:

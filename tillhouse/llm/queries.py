@@ -185,9 +185,12 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def _span_report(found: DataFrame, pattern_kinds: tuple[str, ...]) -> DataFrame:
+    def count(kind: str) -> Column:
+        return F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *(F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind}") for kind in pattern_kinds),
+        *map(count, pattern_kinds),
         F.sha2(listed(of_kinds("spans", *pattern_kinds)), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )

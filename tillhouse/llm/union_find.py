@@ -33,7 +33,7 @@ def find_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def group_linked(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
-    """From links between the long ids `a` and `b`, each linked `node` with its component's `root`."""
+    """From links between the ids `a` and `b`, each linked `node` with its component's `root`."""
     ship_library(links.sparkSession)
     links, passes = checkpoint(links.select("a", "b")), []
     while True:
