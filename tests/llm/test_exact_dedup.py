@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.made_up_corpus import LONG_TEXT, ODD_ROWS, documents
 from tests.support import assert_rows
-from tillhouse.llm.exact_dedup import mark_exact_duplicates
+from tillhouse.llm.exact_dedup import mark_exact_duplicates, without_exact_duplicates
 
 
 def brute_force(rows):
@@ -37,3 +37,4 @@ def test_code_points_decide_before_ids(spark):
         mark_exact_duplicates(documents(spark, rows)).drop("text"),
         [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True)],
     )
+    assert_rows(without_exact_duplicates(documents(spark, rows + rows)), rows[2:])

@@ -4,14 +4,15 @@ A text's key is its length followed by its bytes. Every pass splits each group b
 the keys, and lets go of the groups that are down to one row. A group whose keys have ended holds
 equal texts. Bytes are compared, never a digest, so no collision can drop a document.
 
-Most texts stand alone after the first digit, which is found from a few bytes per row. Digits then
-grow geometrically, so that copies of a long text take few passes.
+Most texts stand alone after the first digit, which is found from a few bytes per row, and are
+never shuffled. Digits then grow geometrically, so that copies of a long text take few passes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import checkpoint, unused_name, with_group_totals
+from tillhouse.llm.numbered import Numbered
 from tillhouse.llm.texts import WHITE_SPACE
 from tillhouse.tables import union_all
 
@@ -36,48 +37,49 @@ def mark_exact_duplicates(documents: DataFrame, first_digit: int = FIRST_DIGIT_B
     Null, empty and blank texts form one group. Texts of any length are compared to their last
     byte. An empty table gives an empty result, and the added columns replace any of their names.
     """
-    row, size, digit = (unused_name(documents, stem) for stem in ("row", "size", "digit"))
-    key = without_white_space(F.col("text")).cast("binary")
-    numbered = checkpoint(
-        documents.withColumns(
-            {
-                row: F.monotonically_increasing_id(),
-                size: F.length(key),
-                digit: F.substring(key, 1, first_digit),
-            }
-        )
+    corpus, head, copies = _find_copies(documents, first_digit)
+    verdict = unused_name(documents, "verdict")
+    verdicts = copies.select(
+        F.col("row").alias(corpus.number),
+        _verdict(F.col("best.doc_id"), F.col("members"), F.expr("best.row = row")).alias(verdict),
     )
+    found = F.coalesce(verdict, _verdict(F.col("doc_id"), F.lit(1), F.lit(True)))
+    return (
+        corpus.rows.join(verdicts, corpus.number, "left")
+        .withColumns({name: found[name] for name in ("keep_id", "group_size", "kept")})
+        .drop(corpus.number, head, verdict)
+    )
+
+
+def without_exact_duplicates(
+    documents: DataFrame, first_digit: int = FIRST_DIGIT_BYTES
+) -> DataFrame:
+    """The rows that `mark_exact_duplicates` keeps, as they came. They are not shuffled."""
+    corpus, head, copies = _find_copies(documents, first_digit)
+    return corpus.without(copies.where("best.row <> row").select("row")).drop(head)
 
-    heads = numbered.select(row, size, digit).toDF("row", "group", "digit")
-    texts = numbered.select(F.col(row).alias("row"), "doc_id", "text")
-    unended = (
-        _split(heads)
-        .join(texts, "row")
-        .select(
-            "row",
-            "group",
-            "doc_id",
-            F.coalesce(F.length("text"), F.lit(0)).alias("code_points"),
-            F.substr(key, F.lit(first_digit + 1)).alias("rest"),
-        )
+
+def _find_copies(documents: DataFrame, first_digit: int) -> tuple[Numbered, str, DataFrame]:
+    """The corpus, its column of first digits, and the `best` and `members` of each copied `row`."""
+    head = unused_name(documents, "head")
+    key = without_white_space(F.col("text")).cast("binary")
+    first = F.struct(F.length(key).alias("group"), F.substring(key, 1, first_digit).alias("digit"))
+    corpus = Numbered.store(documents.withColumn(head, first))
+
+    shared = checkpoint(_split(corpus.rows.select(F.col(corpus.number).alias("row"), f"{head}.*")))
+    texts = corpus.only(shared.select("row"), "doc_id", "text").select(
+        F.col(corpus.number).alias("row"),
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).alias("code_points"),
+        F.substr(key, F.lit(first_digit + 1)).alias("rest"),
     )
-    copies = _split_until_ended(unended, first_digit)
+    copies = _split_until_ended(shared.join(texts, "row"), first_digit)
 
     precedence = F.struct(-F.col("code_points"), F.isnull("doc_id"), "doc_id", "row")
     ranked = with_group_totals(
         copies, ["group"], "row", best=(F.min, precedence), members=(F.sum, F.lit(1))
     )
-    verdict = unused_name(documents, "verdict")
-    verdicts = ranked.select(
-        F.col("row").alias(row),
-        _verdict(F.col("best.doc_id"), F.col("members"), F.expr("best.row = row")).alias(verdict),
-    )
-    found = F.coalesce(verdict, _verdict(F.col("doc_id"), F.lit(1), F.lit(True)))
-    return (
-        numbered.join(verdicts, row, "left")
-        .withColumns({name: found[name] for name in ("keep_id", "group_size", "kept")})
-        .drop(row, size, digit, verdict)
-    )
+    return corpus, head, ranked
 
 
 def _split(rows: DataFrame) -> DataFrame:
