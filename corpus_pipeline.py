@@ -10,15 +10,15 @@ the columns they came with; the last returns pieces of sequences.
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import build_session
 from tillhouse.llm.decontamination import find_contamination
-from tillhouse.llm.exact_dedup import mark_exact_duplicates
+from tillhouse.llm.exact_dedup import without_exact_duplicates
 from tillhouse.llm.frames import checkpoint, spread
 from tillhouse.llm.language import UNDETERMINED, identify_languages, train_language_model
-from tillhouse.llm.near_dedup import mark_near_duplicates
+from tillhouse.llm.near_dedup import without_near_duplicates
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.queries import PACKING, default_tokenizer_file, read_table
 
@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     docs = spread(docs)
     model = train_language_model(docs)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _keep(docs, lambda rows: identify_languages(rows, model), is_known)
+    return _keep(docs, lambda rows: identify_languages(rows, model).where(is_known))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     One of repeated rows stays, and one of all null, empty and blank texts. Null ids come last. Long
     texts are compared whole, and an empty table stays empty.
     """
-    return _keep(spread(docs), mark_exact_duplicates, F.col("kept"))
+    return _keep(spread(docs), without_exact_duplicates)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     One of repeated rows stays, and null ids come last. Null and empty texts resemble nothing and
     stay. Long texts are compared whole, and an empty table stays empty.
     """
-    return _keep(spread(docs), mark_near_duplicates, F.col("kept"))
+    return _keep(spread(docs), without_near_duplicates)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,16 +65,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
     is_clean = F.col("n_hit") == 0
-    return _keep(spread(docs), lambda rows: find_contamination(rows, benchmark), is_clean)
+    return _keep(spread(docs), lambda rows: find_contamination(rows, benchmark).where(is_clean))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its pieces in cost-balanced sequences of 2048 tokens.
+    """Tokenize every row and return its checksummed pieces in sequences of 2048 tokens.
 
     A null or empty text is the end id alone, and a long one is cut. Repeated rows and null ids are
     packed like others, further columns are left behind, and an empty table gives no pieces.
     """
-    return pack_documents(spread(docs), default_tokenizer_file(), PACKING)
+    pieces = pack_documents(spread(docs), default_tokenizer_file(), PACKING)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
@@ -94,13 +95,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
-    """The rows that pass an operator, unchanged even where a column has a name that it adds."""
+def _keep(docs: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that pass a filter, unchanged even where a column has a name that it adds."""
     aliases = [
         name if name in ("doc_id", "text") else f"carried_{at}"
         for at, name in enumerate(docs.columns)
     ]
-    return operator(docs.toDF(*aliases)).where(passes).select(*aliases).toDF(*docs.columns)
+    return passing(docs.toDF(*aliases)).select(*aliases).toDF(*docs.columns)
 
 
 def main() -> None:
