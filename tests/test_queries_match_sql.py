@@ -17,28 +17,28 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 
 @pytest.fixture(scope="module")
-def sessions(spark):
-    return {shop: spark.newSession() for shop in SHOPS}
+def comparisons(request, spark, exports) -> dict[tuple[str, str], Future]:
+    """Every selected comparison. They mostly wait for Spark, so several run at a time."""
 
-
-@pytest.fixture(scope="module", params=STATED)
-def comparisons(request, sessions, exports) -> dict[str, Future]:
-    """One query's comparison on every shop. They mostly wait for Spark, so they run together."""
-    query, sql = named_queries()[request.param], statement(request.param)
-
-    def compare(shop: str) -> None:
-        result = query(sessions[shop], exports[shop])
+    def compare(name: str, shop: str) -> None:
+        result = named_queries()[name](spark.newSession(), exports[shop])
         plan = plan_of(result)
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-        assert_matches_sql(result, exports[shop], sql)
+        assert_matches_sql(result, exports[shop], statement(name))
 
-    with ThreadPoolExecutor() as pool:
-        return {shop: pool.submit(compare, shop) for shop in SHOPS}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["shop"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        return {case: pool.submit(compare, *case) for case in selected}
 
 
 @pytest.mark.parametrize("shop", SHOPS)
-def test_query_matches_its_sql(comparisons, shop):
-    comparisons[shop].result()
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name, shop):
+    comparisons[name, shop].result()
 
 
 @pytest.mark.parametrize(

@@ -18,6 +18,7 @@ from tillhouse.functions.dates import utc_midnight
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows_per_group
 from tillhouse.operators.sequences import Sequences
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.storage import materialize, store
 
 RECOMMENDATIONS = 10
@@ -78,7 +79,9 @@ def train(purchases: DataFrame, target: str, shelves: int = SHELVES) -> Model:
     )
 
     seeds = popularity.where(F.col("place") <= shelves).selectExpr("product_id", "place AS shelf")
+    # Without the best sellers no product is hot, so the rest spreads evenly over the tasks.
     movers = lookup(purchases, seeds, "product_id", "anti")
+    movers = materialize(movers.repartition(shuffle_partitions(movers.sparkSession), "product_id"))
     placed = seeds
     for _ in range(PASSES):
         placed = materialize(seeds.unionByName(_best_shelves(purchases, movers, placed)))

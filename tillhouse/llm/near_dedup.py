@@ -149,7 +149,9 @@ class _Search:
         seat = F.struct("leader", "fewest_shingles", blocks_needed)
         seated = checkpoint(members.groupBy("node").agg(F.collect_list(seat).alias("seats")))
         texts = self.corpus.only(seated.select("node"), "n_shingles", "text")
-        return seated.join(texts.toDF("node", "n_shingles", "text"), "node")
+        # A hash join spares sorting the texts. Seats also compress so well that Spark, going by the
+        # size of their files, would broadcast twenty times its limit.
+        return seated.hint("shuffle_hash").join(texts.toDF("node", "n_shingles", "text"), "node")
 
     def _neighbourhoods(self) -> DataFrame:
         entries = self.corpus.rows.select(self.corpus.number, "n_shingles", F.explode(self.buckets))

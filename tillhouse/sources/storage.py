@@ -38,9 +38,9 @@ def _single_machine_folder() -> str:
     return f"file:{tempfile.mkdtemp(prefix='tillhouse-')}"
 
 
-def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Write rows as a Parquet table and return it as stored. Without `replace`, it must be new."""
-    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a new Parquet table and return it as stored."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

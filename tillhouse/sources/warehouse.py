@@ -108,6 +108,7 @@ class Warehouse:
         record = self.release_record()
         if record.get("load") == self.latest_load() + 1:
             self._loads.add(self.latest_load(), record["sources"])
+        if record.get("load") == self.latest_load():
             self._register_bronze(self._read_stored(record["sources"]))
 
     def latest_load(self) -> int:
