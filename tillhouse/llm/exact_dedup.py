@@ -73,7 +73,8 @@ def _find_copies(documents: DataFrame, first_digit: int) -> tuple[Numbered, str,
         F.coalesce(F.length("text"), F.lit(0)).alias("code_points"),
         F.substr(key, F.lit(first_digit + 1)).alias("rest"),
     )
-    copies = _split_until_ended(shared.join(texts, "row"), first_digit)
+    # A hash join spares sorting the texts, and is the same plan for a corpus of any size.
+    copies = _split_until_ended(shared.hint("shuffle_hash").join(texts, "row"), first_digit)
 
     precedence = F.struct(-F.col("code_points"), F.isnull("doc_id"), "doc_id", "row")
     ranked = with_group_totals(
