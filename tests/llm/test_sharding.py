@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import ODD_ROWS, documents
 from tests.support import plan_of
-from tillhouse.llm.sharding import Ring, assign_shards
+from tillhouse.llm import sharding
+from tillhouse.llm.sharding import Ring, assign_shards, write_shards
 from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.session import settings
 
@@ -55,6 +57,32 @@ def test_counts_are_one_apart_with_copies_together_and_floods_divided(spark):
     assert len({(row.text, row.shard) for row in placed if "copy" in (row.text or "")}) == 20
 
 
+def test_a_large_group_shares_a_shard_but_is_ranked_in_small_cells(spark, monkeypatch):
+    cell_rows, walk = [], sharding._walk
+
+    def watched(cells, *arguments):
+        cell_rows.extend(cell.rows for cell in cells.collect())
+        return walk(cells, *arguments)
+
+    monkeypatch.setattr(sharding, "_walk", watched)
+    ring = Ring(2, virtual_nodes=8, bits=7)
+    rows = spark.range(6400).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id) AS content")
+    placed = assign_shards(rows, ring, together="content").collect()
+    assert loads(placed) == {0: 3200, 1: 3200}
+    assert len({row.shard for row in placed if row.content == -1}) == 1
+    assert max(cell_rows) < 2 * 6400 / ring.positions and len(cell_rows) <= 3 * ring.positions
+
+
+def test_the_files_of_a_shard_hold_its_rows_by_slot(spark, tmp_path):
+    placed = spark.range(900).selectExpr("int(id % 3) AS shard", "299 - id DIV 3 AS slot")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, f"{tmp_path}/shards")
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(300))
+
+
 def test_fewer_rows_than_shards(spark):
     placed = assign_shards(documents(spark, ODD_ROWS), Ring(12)).collect()
     assert list(loads(placed).values()) == [1] * len(ODD_ROWS)

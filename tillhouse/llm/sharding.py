@@ -2,8 +2,8 @@
 
 Rows and the virtual nodes of every shard are hashed onto a ring. A row belongs to the next node
 clockwise; if that node's shard is full, it walks on. Rows at one position of the ring walk the same
-way, so they are counted once and travel as a *parcel*. The walk then works on a table whose size
-depends on the ring alone, and the rows look up their parcel at the end.
+way, so they are counted by *cell* and travel as a *parcel*. The walk then works on a table whose
+size depends on the ring alone, and the rows look up their parcel at the end.
 
 Everything here is DataFrame code: no row leaves the JVM.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import checkpoint, unused_name, with_group_totals
 from tillhouse.operators.skew import find_hot_keys
 
-# Bounds the table of parcels, which is broadcast: two per position and one per shard at most.
+# Bounds the table of parcels, which is broadcast: three per position and one per shard at most.
 MAX_RING_BITS = 20
 _STEPS_PER_CHECKPOINT = 4
 
@@ -43,6 +43,11 @@ class Ring:
         if not 1 <= self.bits <= MAX_RING_BITS:
             raise ValueError(f"bits must be from 1 to {MAX_RING_BITS}")
 
+    @property
+    def positions(self) -> int:
+        """The number of positions in one turn."""
+        return 1 << self.bits
+
     def position(self, point: Column) -> Column:
         """The position in which a 64-bit hash lies."""
         return F.shiftrightunsigned(point, 64 - self.bits)
@@ -81,7 +86,7 @@ def assign_shards(
         unused_name(rows, stem) for stem in ("point", "cell", "rank", "parcel")
     )
     hashed = _with_points(rows, point, key)
-    placed = _with_cells(hashed, cell, ring, F.col(point), together, total // ring.shards)
+    placed = _with_cells(hashed, cell, ring, F.col(point), together, total)
 
     cells = placed.groupBy(F.col(cell).alias("cell")).agg(F.count("*").alias("rows"))
     parcels = _walk(cells, ring, total).select(F.struct("*").alias(parcel))
@@ -98,6 +103,16 @@ def assign_shards(
     )
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write what `assign_shards` returned to a new folder, as Parquet under `shard=<number>/`.
+
+    Many tasks write one shard. Taken by name, its files hold the rows in the order of their slots.
+    """
+    # Range bounds take a pass of their own, which must see the same slots as the write.
+    in_order = checkpoint(placed).orderBy("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def _with_points(rows: DataFrame, point: str, key: Sequence[str]) -> DataFrame:
     """Add the hash of each row's key, salted where the key has too many rows for one task."""
     hashed = rows.withColumn(point, F.xxhash64(*key))
@@ -109,25 +124,35 @@ def _with_points(rows: DataFrame, point: str, key: Sequence[str]) -> DataFrame:
 
 
 def _with_cells(
-    rows: DataFrame, cell: str, ring: Ring, point: Column, together: str, shard_rows: int
+    rows: DataFrame, cell: str, ring: Ring, point: Column, together: str, total: int
 ) -> DataFrame:
-    """Add each row's cell: its position, plus a whole turn unless it is admitted with a group."""
-    alone = ring.position(point) + (1 << ring.bits)
+    """Add each row's cell. One task ranks the rows of a cell, so a group is dealt into several.
+
+    These lanes are no larger than the mean position, and so add at most a cell per position.
+    """
+    alone = _cell(ring, ring.position(point), F.lit(0), is_alone=True)
     if not together:
         return rows.withColumn(cell, alone)
     group, members = unused_name(rows, "group"), unused_name(rows, "members")
     sized = with_group_totals(
         rows.withColumn(group, F.xxhash64(together)), [group], point, **{members: (F.sum, F.lit(1))}
     )
-    placed = F.when(F.col(members).between(2, shard_rows), ring.position(F.col(group)))
-    return sized.withColumn(cell, placed.otherwise(alone)).drop(group, members)
+    lanes = F.ceil(F.col(members) / (total // ring.positions + 1))
+    in_group = _cell(ring, ring.position(F.col(group)), F.pmod(point, lanes), is_alone=False)
+    placed = F.when(F.col(members).between(2, total // ring.shards), in_group).otherwise(alone)
+    return sized.withColumn(cell, placed).drop(group, members)
+
+
+def _cell(ring: Ring, position: Column, lane: Column, is_alone: bool) -> Column:
+    """Cells are numbered in the order in which a shard admits them: groups first."""
+    return (position.cast("long") + is_alone * ring.positions) * ring.positions + lane
 
 
 def _walk(cells: DataFrame, ring: Ring, total: int) -> DataFrame:
     """Parcels of `rows` rows of a `cell`, from `first_rank` on, with `shard` and `first_slot`."""
     parcels = cells.withColumns(
         {
-            "position": F.col("cell") % (1 << ring.bits),
+            "position": F.shiftright("cell", ring.bits) % ring.positions,
             "first_rank": F.lit(0).cast("long"),
             "first_slot": F.lit(None).cast("long"),
         }
