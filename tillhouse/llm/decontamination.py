@@ -23,7 +23,7 @@ from tillhouse.llm.tasks import annotate_texts
 from tillhouse.llm.texts import Words, bounds_of, counted, lists, owners, ranges
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 1 << 20
+MIN_SHARD_BYTES = 1 << 20
 BENCHMARK_BLOCK_BYTES = 1 << 24
 
 # Every ASCII character but letters and digits ends a word.
@@ -39,7 +39,7 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     benchmark_block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """Add what each document shares with the `item_id` and `text` rows of a benchmark.
@@ -54,7 +54,9 @@ def find_contamination(
     Null and empty texts have no words. A very long text is a shard of its own. Repeated documents
     get equal results, and a repeated item counts once. An empty benchmark hits nothing, and an
     empty corpus gives an empty result. The benchmark is broadcast in blocks of about
-    `benchmark_block_bytes`; each further block takes another pass over the corpus.
+    `benchmark_block_bytes`; each further block takes another pass over the corpus. Unless
+    `shard_bytes` is given, a shard is as large as the block, so that searching it costs about as
+    much as indexing it. Neither size changes a result.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -62,7 +64,8 @@ def find_contamination(
 
     def searched(rows: DataFrame, items: pa.Table) -> DataFrame:
         windows = context.broadcast(_Windows.of(items, window_words))
-        return annotate_texts(rows, lambda texts: windows.value.find(texts), _FINDINGS, shard_bytes)
+        size = shard_bytes or max(MIN_SHARD_BYTES, items["text"].nbytes)
+        return annotate_texts(rows, lambda texts: windows.value.find(texts), _FINDINGS, size)
 
     item_blocks = _item_blocks(benchmark, benchmark_block_bytes)
     found = searched(documents, next(item_blocks))
