@@ -65,6 +65,18 @@ def test_rows_and_clashing_columns_pass_through(spark, operators, name):
         assert (columns[column] == ["mine"] * len(ODD_ROWS)) == (column not in ADDED[name])
 
 
+@pytest.mark.parametrize("name", [name for name in ADDED if name not in ("shards", "exact")])
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, operators, name):
+    # Corrupted on purpose for the test: a stray byte, and a character that is cut off.
+    broken = b"Mail caf\xff a@b.example, pwd=madeup1 or \xe2\x82"
+    contents = [broken, broken.decode(errors="replace").encode()]
+    rows = small_frame(spark, [(1, content) for content in contents], "doc_id long, text binary")
+    result = operators[name](rows.withColumn("text", rows["text"].cast("string"))).drop("kept")
+    one, other = result.withColumn("text", result["text"].cast("binary")).collect()
+    assert sorted([one.text, other.text]) == sorted(contents)
+    assert one[2:] == other[2:]
+
+
 @pytest.mark.parametrize("name", ADDED)
 def test_an_empty_table_gives_an_empty_result(spark, operators, name):
     result = operators[name](documents(spark, []))

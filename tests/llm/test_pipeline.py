@@ -49,6 +49,16 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     assert sum(piece.length for piece in pieces) == sum(tokens.values())
 
 
+def test_a_text_that_is_not_utf8_is_learned_from_and_packed(spark, folder):
+    # Corrupted on purpose for the test.
+    rows = small_frame(spark, [(1, b"the caf\xff", "en")], "doc_id long, text binary, lang string")
+    docs = rows.withColumn("text", rows["text"].cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    (piece,) = corpus_pipeline.pack_sequences(spark, kept, folder).collect()
+    mended = corpus(spark, [(1, "the caf\ufffd", "en")])
+    assert piece.token_ids == corpus_pipeline.pack_sequences(spark, mended, folder).head().token_ids
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     store(corpus(spark, []), f"{folder}/documents.parquet")
     pieces = corpus_pipeline.run(spark, folder)

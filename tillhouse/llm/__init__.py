@@ -3,7 +3,8 @@
 Documents are rows with a `text` and, where an operator says so, an integer `doc_id`. Unless it
 states otherwise, an operator returns every input row, repeated ones too, with all of its columns,
 and adds its own. An input column that has the name of an added one is replaced by it; no other
-name is reserved.
+name is reserved. Where a text is split into letters or words, bytes that are not valid UTF-8 are
+read as U+FFFD; the text itself is passed on as it came.
 
 Nothing else in the library depends on this package.
 """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import bounded_sample
 from tillhouse.llm.ftrl import Ftrl, fit_temperature, softmax
-from tillhouse.llm.tasks import annotate_texts, ship_library
+from tillhouse.llm.tasks import annotate_texts, decodable_text, ship_library
 from tillhouse.llm.texts import blocks, code_points, counted, in_categories, lists
 
 UNDETERMINED = "und"
@@ -153,7 +153,7 @@ def _inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
 
     ship_library(documents.sparkSession)
     totals = (
-        documents.select("text")
+        documents.select(decodable_text())
         .mapInArrow(count, "feature long, documents long")
         .groupBy("feature")
         .agg(F.sum("documents").alias("documents"))

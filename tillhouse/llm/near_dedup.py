@@ -25,7 +25,7 @@ from tillhouse.llm.frames import checkpoint, unused_name, with_group_totals
 from tillhouse.llm.numbered import Numbered
 from tillhouse.llm.overlaps import link_within_blocks
 from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures
-from tillhouse.llm.tasks import BLOCK_BYTES, annotate_texts
+from tillhouse.llm.tasks import BLOCK_BYTES, annotate_texts, decodable_text
 from tillhouse.llm.texts import blocks, bounds_of, lists
 from tillhouse.llm.union_find import follow, group_linked
 from tillhouse.operators.joins import lookup
@@ -177,7 +177,7 @@ class _Search:
         home, away = _draw("home", F.col("blocks")), _draw("away", F.col("blocks"))
         own_blocks = F.array_distinct(F.array(home, F.when(visits, away).otherwise(home)))
         placed = candidates.select("*", F.inline("seats")).select(
-            "leader", F.explode(own_blocks).alias("block"), "node", "n_shingles", "text"
+            "leader", F.explode(own_blocks).alias("block"), "node", "n_shingles", decodable_text()
         )
         return link_within_blocks(placed, ["leader", "block"], sets_of, self.similarity.percent)
 

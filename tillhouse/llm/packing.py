@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import ship_library
+from tillhouse.llm.tasks import decodable_text, ship_library
 from tillhouse.llm.texts import blocks, bounds_of, byte_strings
 from tillhouse.llm.tokenizing import Encoder
 
@@ -82,7 +82,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing)
     return (
         documents.select(
             F.col("doc_id").cast("long"),
-            F.col("text").cast("string"),
+            decodable_text(),
             F.spark_partition_id().alias("task"),
         )
         .sortWithinPartitions("doc_id", "text")

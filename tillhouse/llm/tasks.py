@@ -8,7 +8,7 @@ from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -40,6 +40,11 @@ def ship_library(spark: SparkSession) -> None:
         _equipped_contexts.add(context)
 
 
+def decodable_text() -> Column:
+    """`text` as Python can read it. Spark's strings may hold any bytes; bad ones become U+FFFD."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def annotate_texts(
     documents: DataFrame,
     annotate: Callable[[pa.Array], dict],
@@ -66,7 +71,7 @@ def annotate_texts(
         return pa.concat_arrays(parts or [pa.array([], row_type)])
 
     # Spark would copy a deterministic function into a later filter, and so run it twice.
-    found = annotations.asNondeterministic()(F.col("text").cast("string"))
+    found = annotations.asNondeterministic()(decodable_text())
     held = unused_name(documents, "annotations")
     added = {name: F.col(held)[name] for name in fields.names}
     return documents.withColumn(held, found).withColumns(added).drop(held)
