@@ -71,7 +71,7 @@ def test_cost_decides_and_not_length():
 def test_remembered_words_change_no_id(name, by_word):
     file, random = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), Random(2)
     encoder, tokenizer = Encoder(file, cache_bytes=20_000), Tokenizer.from_file(file)
-    parts = [*" \n\t\x1c\x85 ́​'sΣİe7.😀\x00", "The", "'ll", "<|endoftext|>"]
+    parts = [*" \n\t\x1c\x85 ́​'sΣİe7.😀\x00", "The", "'ll", "<|endoftext|>", ", ", ". "]
     assert encoder.is_word_by_word == by_word
     for _ in range(10):
         texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(100)]

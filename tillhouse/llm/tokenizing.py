@@ -1,7 +1,7 @@
 """Token ids for blocks of texts, from a tokenizer file of the `tokenizers` library."""
 
 import os
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,17 @@ CACHE_BYTES = 64 << 20
 
 # The library keeps some hundred bytes per token, so it gets little text at a time.
 _CALL_BYTES = 1 << 14
-_PROBE = " It's  2 o'clock,\tsaid\r\nZoë:\n\n\v42 !? \f'll (a b) "
+_PROBE = " It's  2 o'clock,\tsaid\r\nZoë:\n\n\v42 !? \f'll (a b) abcdefghijklmnopqrstuvwxyz. e.g. "
+_CLOSING_MARK = r"([a-z])([.,])$"
+_PLAIN_WORD = r"^[a-z]+$"
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens, truncation or padding.
 
-    A tokenizer that drops white space encodes each word on its own. Words repeat, so each distinct
-    one is then encoded once and remembered, in at most `cache_bytes`. That is several times faster
-    than encoding whole texts, as is done for all other tokenizers.
+    Some tokenizers drop white space, and encode each word and its closing mark on their own. Words
+    repeat, so each distinct one is then encoded once and remembered, in at most `cache_bytes`. That
+    is several times faster than encoding whole texts, as is done if a probe text comes out wrong.
     """
 
     def __init__(self, tokenizer_file: str, cache_bytes: int = CACHE_BYTES):
@@ -30,24 +32,29 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cache_bytes = cache_bytes
-        whole, *words = (
-            self.tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_PROBE, *_PROBE.split())
-        )
-        self.is_word_by_word = whole == list(chain(*words))
         no_words = pa.array([], pa.large_string())
         self.known = pa.table({"word": no_words, "ids": self._by_tokenizer(no_words)})
         self.uses = np.zeros(0, np.int32)
+        probe = pa.array([_PROBE], pa.large_string())
+        self.is_word_by_word = _in_parts(probe, self._by_words) == self._by_tokenizer(probe)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is empty."""
         texts = texts.fill_null("").cast(pa.large_string())
         if not self.is_word_by_word:
             return self._by_tokenizer(texts)
-        words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        ids = self._by_cache(numbered.dictionary).take(numbered.indices)
-        return lists(ids.offsets.take(words.offsets), ids.values)
+        return _in_parts(texts, self._by_words)
+
+    def _by_words(self, words: pa.Array) -> pa.ListArray:
+        return _in_parts(pc.replace_substring_regex(words, _CLOSING_MARK, r"\1 \2"), self._by_cache)
+
+    def _by_model(self, words: pa.Array) -> pa.ListArray:
+        """Words of small letters skip normalizing and splitting, which take most of the time."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+        tokens = map(self.tokenizer.model.tokenize, words.filter(is_plain).to_pylist())
+        others = self._by_tokenizer(words.filter(~is_plain))
+        plain = pa.array([[token.id for token in own] for own in tokens], others.type)
+        return pa.concat_arrays([others, plain]).take(is_plain.argsort(stable=True).argsort())
 
     def _by_tokenizer(self, texts: pa.Array) -> pa.ListArray:
         # Spark runs a task per core already.
@@ -70,7 +77,7 @@ class Encoder:
         places[is_new] = len(self.known) + bounds_of(is_new)[:-1][is_new]
 
         new_words = words.filter(is_new)
-        learned = pa.table({"word": new_words, "ids": self._by_tokenizer(new_words)})
+        learned = pa.table({"word": new_words, "ids": self._by_model(new_words)})
         known = pa.concat_tables([self.known, learned]).combine_chunks()
         uses = np.append(self.uses + (asked_as >= 0), np.ones(len(new_words), np.int32))
         ids = known["ids"].take(places).combine_chunks()
@@ -79,3 +86,11 @@ class Encoder:
             known, uses = known.take(most_used), uses[most_used] // 2
         self.known, self.uses = known, uses
         return ids
+
+
+def _in_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Split texts at white space, encode each distinct part once, and join the ids again."""
+    parts = pc.ascii_split_whitespace(texts)
+    numbered = parts.flatten().dictionary_encode()
+    ids = encode(numbered.dictionary).take(numbered.indices)
+    return lists(ids.offsets.take(parts.offsets), ids.values)
