@@ -3,10 +3,12 @@
 from hashlib import sha256
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import LONG_TEXT, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
+from tillhouse.llm import chat
 from tillhouse.llm.chat import CONTROL_STRINGS, escape, expand_prefix_targets, text_under_mask
 from tillhouse.llm.queries import chat_report
 from tillhouse.session import small_frame
@@ -31,8 +33,8 @@ def test_every_reply_is_an_example_with_all_that_came_before(spark):
     assert_rows(
         expand_prefix_targets(with_clashing_columns(turns(spark, CHAT))),
         [
-            (1, 0, f"{first}😀 a[0] < b</s>", len(first), len(first) + 10, False),
-            (1, 1, f"{second}</s>", len(second), len(second), False),
+            (1, 0, f"{first}😀 a[0] < b</s>", len(first), len(first) + 10, False, 0),
+            (1, 1, f"{second}</s>", len(second), len(second), False, 0),
         ],
     )
 
@@ -42,7 +44,8 @@ def test_the_mask_can_take_in_the_stop_marker(spark):
     assert_rows(examples.select(text_under_mask()), [("😀 a[0] < b</s>",), ("</s>",)])
 
 
-def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
+@pytest.mark.parametrize("lane_bytes", [chat.LANE_BYTES, 1])
+def test_hostile_and_odd_conversations_are_read_back_exactly(spark, lane_bytes):
     random = Random(1)
     parts = [*CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "\n", "$1", "é", "<\\/s>"]
     roles = ["user", "assistant", "assistant", "system", "[TEXT]x", "", None]
@@ -68,11 +71,32 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
         digests = [sha256(text.encode()).hexdigest() for text in (said, replies)]
         return conv_id, len(own), digests[0], len(replies), digests[1]
 
-    report = chat_report(expand_prefix_targets(turns(spark, rows), keep_unanswered=True))
+    report = chat_report(expand_prefix_targets(turns(spark, rows), True, lane_bytes=lane_bytes))
     assert_rows(report.select(report.columns[:5]), map(expected, {row[0] for row in rows}))
     for (text,) in turns(spark, rows).dropna().select(escape(F.col("text"))).collect():
         assert not [control for control in CONTROL_STRINGS if control in text]
 
 
+@pytest.mark.parametrize("broadcast_keys", [chat.BROADCAST_KEYS, 0])
+def test_lanes_divide_long_conversations_and_change_no_example(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(chat, "BROADCAST_KEYS", broadcast_keys)
+    long_chats = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], f"turn {turn}")
+        for conv_id, length in ((None, 101), (2, 66))
+        for turn in range(length)
+    ]
+    rows = turns(spark, CHAT + long_chats)
+    divided = expand_prefix_targets(rows, keep_unanswered=True, lane_bytes=1)
+    undivided = expand_prefix_targets(rows, keep_unanswered=True)
+    lanes = divided.groupBy("conv_id").agg(F.count_distinct("lane"))
+    assert_rows(lanes, [(None, 4), (1, 1), (2, 3)])
+    assert_rows(divided.drop("lane"), map(tuple, undivided.drop("lane").collect()))
+
+
+def test_turns_are_shuffled_once(spark):
+    plan = plan_of(expand_prefix_targets(turns(spark, CHAT)))
+    assert plan.count("Arguments: hashpartitioning") == 1
+
+
 def test_an_empty_table_has_no_examples(spark):
     assert chat_report(expand_prefix_targets(turns(spark, []), True)).collect() == []

@@ -15,6 +15,10 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import checkpoint
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import BROADCAST_KEYS
+
 ASSISTANT = "assistant"
 BEGIN, STOP = "<s>", "</s>"
 # The strings that open and close a turn. Any other role is spelled out between the last three.
@@ -26,7 +30,10 @@ MARKERS = {
 OTHER_ROLE = ("[ROLE]", "[TEXT]", "[/ROLE]")
 CONTROL_STRINGS = (BEGIN, *(marker for pair in MARKERS.values() for marker in pair), *OTHER_ROLE)
 
-EXAMPLES_PER_LANE = 16
+# A lane holds about this much of one conversation's examples, unless they would be too few.
+LANE_BYTES = 1 << 24
+FEWEST_EXAMPLES_PER_LANE = 16
+_MARKER_BYTES = len("".join(OTHER_ROLE))
 
 
 def escape(text: Column) -> Column:
@@ -40,7 +47,10 @@ def unescape(text: Column) -> Column:
 
 
 def expand_prefix_targets(
-    turns: DataFrame, keep_unanswered: bool = False, train_stop: bool = False
+    turns: DataFrame,
+    keep_unanswered: bool = False,
+    train_stop: bool = False,
+    lane_bytes: int = LANE_BYTES,
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, one example per assistant turn.
 
@@ -51,10 +61,13 @@ def expand_prefix_targets(
 
     A null text or role is empty, and a null `conv_id` is one more conversation. Null turns come
     last; ties are ordered by role and text, and a repeated row is a further turn. Nothing is
-    truncated, so a conversation must fit in a row, but the examples of a long one are written by
-    many tasks. Other columns are ignored, and an empty table gives no examples.
+    truncated, so a conversation must fit in a row. Other columns are ignored, and an empty table
+    gives no examples.
+
+    The turns are shuffled once. Examples grow with the square of a conversation's length, so those
+    of a long one are written by many tasks, a consecutive `lane` of about `lane_bytes` each.
     """
-    conversations = _format_conversations(turns, train_stop)
+    conversations = _format_conversations(_in_lanes(turns, lane_bytes), train_stop)
     size, targets = F.length("text").cast("long"), F.col("targets")
     if keep_unanswered:
         is_answered = F.try_element_at(targets, F.lit(-1))["end"].eqNullSafe(size)
@@ -63,13 +76,10 @@ def expand_prefix_targets(
             "targets", F.when(is_answered, targets).otherwise(completed)
         )
 
-    firsts = F.sequence(F.lit(0), F.size(targets) - 1, F.lit(EXAMPLES_PER_LANE))
-    lanes = (
-        conversations.where(F.size(targets) > 0)
-        .select("*", size.alias("size"), F.explode(firsts).alias("first"))
-        .withColumn("targets", F.slice(targets, F.col("first") + 1, EXAMPLES_PER_LANE))
-        .withColumn("text", F.left("text", F.element_at(targets, -1)["end"].cast("int")))
-        .repartition("conv_id", "first")
+    per_lane = F.ceil(F.size(targets) / F.col("lanes")).cast("int")
+    first = F.col("lane") * per_lane
+    lanes = conversations.withColumns(
+        {"size": size, "first": first, "targets": F.slice(targets, first + 1, per_lane)}
     )
     target = F.col("target")
     return lanes.select("*", F.posexplode(targets).alias("place", "target")).select(
@@ -79,6 +89,7 @@ def expand_prefix_targets(
         target["loss_start"].cast("int").alias("loss_start"),
         target["loss_end"].cast("int").alias("loss_end"),
         (target["end"] == F.col("size")).alias("is_whole"),
+        "lane",
     )
 
 
@@ -104,11 +115,33 @@ def read_turns(formatted: Column) -> Column:
     return F.zip_with(*(F.regexp_extract_all(formatted, turn, part) for part in (1, 2)), read)
 
 
+def _in_lanes(turns: DataFrame, lane_bytes: int) -> DataFrame:
+    """Every turn, once for each `lane` of its conversation's `lanes`. Most have a single one."""
+    turns = turns.select(
+        "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    )
+    replies = F.count_if(F.col("role") == ASSISTANT)
+    # On average, an example holds half of its conversation.
+    example_bytes = F.sum(F.octet_length("text") + _MARKER_BYTES) / 2
+    per_lane = F.greatest(lane_bytes / example_bytes, F.lit(FEWEST_EXAMPLES_PER_LANE))
+    divided = checkpoint(
+        turns.groupBy("conv_id")
+        .agg(F.ceil(replies / per_lane).cast("int").alias("lanes"))
+        .where(F.col("lanes") > 1)
+    )
+    divided = divided.hint("broadcast" if divided.count() <= BROADCAST_KEYS else "shuffle_hash")
+    return (
+        lookup(turns, divided, "conv_id", "left", nulls_match=True)
+        .fillna({"lanes": 1})
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    )
+
+
 def _format_conversations(turns: DataFrame, train_stop: bool) -> DataFrame:
-    """Per `conv_id`, the whole formatted `text` and the `targets` of its replies, in order."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    """Per lane, its conversation's whole formatted `text` and the `targets` of all its replies."""
+    role, text = F.col("role"), F.col("text")
     so_far = (
-        Window.partitionBy("conv_id")
+        Window.partitionBy("conv_id", "lane")
         .orderBy(F.asc_nulls_last("turn"), role, text)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -120,11 +153,10 @@ def _format_conversations(turns: DataFrame, train_stop: bool) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("end", "marked")))["marked"]
     return (
-        turns.select("conv_id", "turn", "role", "text")
-        .repartition("conv_id")
+        turns.repartition("conv_id", "lane")
         .withColumn("marked", _marked(role, text))
         .withColumn("end", len(BEGIN) + F.sum(F.length("marked")).over(so_far))
-        .groupBy("conv_id")
+        .groupBy("conv_id", "lane", "lanes")
         .agg(
             F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("text"),
             F.sort_array(F.collect_list(F.when(role == ASSISTANT, reply))).alias("targets"),

@@ -146,33 +146,46 @@ def chat_report(examples: DataFrame) -> DataFrame:
     """
     turns = F.when(F.col("is_whole"), read_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    replies = F.sort_array(F.collect_list(F.struct("example", "reply")))["reply"]
-    return (
+    lanes = (
         examples.select(
             "conv_id",
+            "lane",
             "example",
             turns.alias("turns"),
             text_under_mask().alias("reply"),
             F.length("text").alias("characters"),
         )
-        .groupBy("conv_id")
+        .groupBy("conv_id", "lane")
         .agg(
-            F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+            F.max(F.array_size("turns")).alias("n_turns"),
             F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-            F.array_join(replies, "").alias("trained"),
-            F.sum("characters").alias("formatted_chars"),
-            F.count("*").alias("n_examples"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            "turns_sha256",
-            F.length("trained").cast("long").alias("loss_chars"),
-            F.sha2("trained", 256).alias("loss_sha256"),
-            "formatted_chars",
-            "n_examples",
+            _joined_in_order("reply", "example").alias("trained"),
+            F.sum("characters").alias("characters"),
+            F.count("*").alias("examples"),
         )
     )
+    # A conversation of one lane is digested where it lies. Only the replies of others are shuffled.
+    is_only_lane = (F.col("lane") == 0) & F.isnotnull("turns_sha256")
+    digested = lanes.withColumns(
+        {
+            "loss_chars": F.length("trained"),
+            "digest": F.when(is_only_lane, F.sha2("trained", 256)),
+            "trained": F.when(~is_only_lane, F.col("trained")),
+        }
+    )
+    digest_of_lanes = F.sha2(_joined_in_order("trained", "lane"), 256)
+    return digested.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        F.coalesce(F.max("digest"), digest_of_lanes).alias("loss_sha256"),
+        F.sum("characters").alias("formatted_chars"),
+        F.sum("examples").alias("n_examples"),
+    )
+
+
+def _joined_in_order(text: str, order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
