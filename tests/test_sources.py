@@ -13,7 +13,6 @@ from tillhouse.analytics.queries import cart_conversion_funnel, stockout_interva
 from tillhouse.operators.contracts import ContractError
 from tillhouse.operators.joins import touched_by
 from tillhouse.session import small_frame
-from tillhouse.sources import lake as lake_module
 from tillhouse.sources import storage
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.sources.database import Database
@@ -123,7 +122,7 @@ def test_a_day_whose_switch_was_cut_short_raises_until_it_is_written_again(
     lake, day, allowed = Lake(spark, str(tmp_path)), date(2026, 1, 1), [storage.move] * moves
     lake.write("carriers", carriers(spark, 1), day)
     with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr(lake_module, "move", lambda *paths: allowed.pop()(*paths))
+        patch.setattr(storage, "move", lambda *paths: allowed.pop()(*paths))
         lake.write("carriers", carriers(spark, 2), day)
     for read in (lambda: lake.read("carriers", day), lambda: lake.read_range("carriers", day, day)):
         with pytest.raises(UnfinishedDayError):
@@ -156,6 +155,26 @@ def test_exports_replace_the_last_one_and_read_back_exactly(spark, tmp_path, fil
     assert_rows(results.read("report", frame.schema, file_format), rows)
 
 
+def test_an_export_replaces_the_earlier_one_only_when_it_is_whole(spark, tmp_path):
+    results = ResultStore(spark, str(tmp_path))
+    results.export("report", spark.range(2))
+    with pytest.raises(Exception, match="made-up failure"):
+        results.export("report", spark.range(1).where(F.isnull(F.raise_error("made-up failure"))))
+    earlier = results.read("report", "id long")
+    assert_rows(earlier, [(0,), (1,)])
+
+    results.export("report", earlier.selectExpr("id + 10 AS id"))
+    assert_rows(results.read("report", "id long"), [(10,), (11,)])
+    (kept,) = (path for path in (tmp_path / "report/_replaced").iterdir() if path.is_dir())
+    assert_rows(spark.read.parquet(str(kept)), [(0,), (1,)])
+
+
+def test_an_export_whose_switch_was_cut_short_is_not_read(spark, tmp_path):
+    spark.range(2).write.options(**storage.DRAFT_OPTIONS).parquet(f"{tmp_path}/report/parquet")
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        ResultStore(spark, str(tmp_path)).read("report", "id long")
+
+
 def test_no_payment_line_is_lost(spark, tmp_path):
     # Made-up lines, most of them damaged on purpose.
     sound = '{"payment_id":1,"order_id":2,"amount":0.10,"currency":" ","status":"captured"}'

@@ -16,12 +16,16 @@ from tillhouse.schemas import LAKE, SOURCES, ddl
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.catalog import create_namespace, register_table
 from tillhouse.sources.export import with_instants
-from tillhouse.sources.storage import exists, list_names, move, plain_name, qualified, write_file
+from tillhouse.sources.storage import (
+    DRAFT_OPTIONS,
+    is_finished,
+    list_names,
+    plain_name,
+    qualified,
+    switch_in,
+)
 from tillhouse.tables import LazyTables, Tables
 
-_FINISHED = "_SUCCESS"
-_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 
 class UnfinishedDayError(FileNotFoundError):
     """A day was asked for that has not been written to its end."""
@@ -56,20 +60,12 @@ class Lake:
 
         def draft(source: str) -> str:
             folder = f"{self._folder(source, day, 'drafts')}_{attempt}"
-            writer = conform_to_lake(source, sources[source]).write
-            writer.option(_MARKS_SUCCESS, "false").parquet(folder)
+            conform_to_lake(source, sources[source]).write.options(**DRAFT_OPTIONS).parquet(folder)
             return folder
 
         def switch(source: str) -> None:
-            # An object store moves a folder file by file, so the mark goes first and comes last.
-            folder = self._folder(source, day)
             replaced = f"{self._folder(source, day, 'replaced')}/{attempt}"
-            if self._is_finished(source, day):
-                move(self.spark, f"{folder}/{_FINISHED}", f"{replaced}{_FINISHED}")
-            if exists(self.spark, folder):
-                move(self.spark, folder, replaced)
-            move(self.spark, drafts[source], folder)
-            write_file(self.spark, f"{folder}/{_FINISHED}", b"")
+            switch_in(self.spark, drafts[source], self._folder(source, day), replaced)
 
         drafts = in_parallel(self.spark, draft, sources)
         in_parallel(self.spark, switch, sources)
@@ -132,7 +128,7 @@ class Lake:
         return f"{self._table_folder(source, area)}/dt={day:%Y-%m-%d}"
 
     def _is_finished(self, source: str, day: date) -> bool:
-        return exists(self.spark, f"{self._folder(source, day)}/{_FINISHED}")
+        return is_finished(self.spark, self._folder(source, day))
 
     def _finished_folder(self, source: str, day: date) -> str:
         if not self._is_finished(source, day):

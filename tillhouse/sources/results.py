@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.storage import plain_name
+from tillhouse.sources.storage import DRAFT_OPTIONS, is_finished, plain_name, switch_in
 
 # By default the text formats cut timestamps to milliseconds and write them in the session's zone.
 EXACT_TIMESTAMPS = {
@@ -30,7 +30,11 @@ FORMATS = {
 
 
 class ResultStore:
-    """Named results in a folder of their own, at `<name>/<format>/`."""
+    """Named results in a folder of their own, at `<name>/<format>/`.
+
+    A result is written under `<name>/_drafts/` and moved into place once it is whole, so an export
+    that fails leaves the earlier one as it was. That one is then kept under `<name>/_replaced/`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,12 +43,17 @@ class ResultStore:
     def export(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         """Write a result in parallel, replacing an earlier export of it. Returns its folder."""
         folder = self._folder(name, file_format)
-        rows.write.save(folder, file_format, mode="overwrite", **FORMATS[file_format])
+        own, attempt = f"{self.root}/{name}", f"{file_format}_{uuid4().hex}"
+        draft = f"{own}/_drafts/{attempt}"
+        rows.write.save(draft, file_format, **DRAFT_OPTIONS, **FORMATS[file_format])
+        switch_in(self.spark, draft, folder, f"{own}/_replaced/{attempt}")
         return folder
 
     def read(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-        """Read an export back. A row that does not fit the schema is an error."""
+        """Read a finished export back. A row that does not fit the schema is an error."""
         folder = self._folder(name, file_format)
+        if not is_finished(self.spark, folder):
+            raise FileNotFoundError(f"{folder} is missing or unfinished")
         options = {**FORMATS[file_format], "mode": "FAILFAST"}
         if file_format == "csv":
             # The reader turns empty fields into `nullValue`, and then any text equal to that into

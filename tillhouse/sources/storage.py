@@ -10,6 +10,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The file that marks a folder as whole, and the writer option that keeps it out of a draft.
+FINISHED = "_SUCCESS"
+DRAFT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
@@ -112,6 +116,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was written to its end."""
+    return exists(spark, f"{folder}/{FINISHED}")
+
+
+def switch_in(spark: SparkSession, draft: str, folder: str, replaced: str) -> None:
+    """Put a whole draft in the place of `folder`. What was there is kept as `replaced`."""
+    # An object store moves a folder file by file, so the mark goes first and comes last.
+    if is_finished(spark, folder):
+        move(spark, f"{folder}/{FINISHED}", f"{replaced}{FINISHED}")
+    if exists(spark, folder):
+        move(spark, folder, replaced)
+    move(spark, draft, folder)
+    write_file(spark, f"{folder}/{FINISHED}", b"")
+
+
 class Journal:
     """JSON records in a folder, numbered from 0. A record appears whole and never changes.
 
