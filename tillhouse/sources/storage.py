@@ -105,6 +105,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Nothing that exists is ever replaced."""
     file_system, source_path = _locate(spark, source)
@@ -155,9 +162,7 @@ class Journal:
         return bisect_left(range(high), True, lo=low, key=is_free)
 
     def __getitem__(self, number: int) -> dict:
-        file_system, hadoop_path = _locate(self.spark, self._path(number))
-        with closing(file_system.open(hadoop_path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_file(self.spark, self._path(number)))
 
     def last(self) -> dict | None:
         """The newest record, if there is one."""
