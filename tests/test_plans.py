@@ -64,6 +64,19 @@ def test_all_key_checks_share_one_scan_per_source_and_one_shuffle(spark, exports
     assert plan.count("hashpartitioning(space") == 1 and "Join" not in plan
 
 
+def test_keys_of_one_shape_are_counted_together_and_shuffled_without_blanks(spark, exports):
+    silver = Shop.open(spark, exports["sound"], SOURCES).silver
+    checks = [check for check in SILVER_CHECKS if isinstance(check, KeyCheck)]
+    jobs = list(KeyCheck.jobs(silver, checks))
+    assert len(jobs) == 5
+    assert Counter(check for job in jobs for check in job) == Counter(checks)
+    for job in jobs:
+        plan = plan_of(KeyCheck.failures(silver, job))
+        tables = {keys.table for check in job for keys in check.counted}
+        assert sum(scans(plan).values()) == len(tables)
+        assert len(set(re.findall(r"slot_\d+", plan))) == len(job[0].counted[0].columns)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "name", ["check_relationships", "audit_currencies", "order_quarantine_build"]

@@ -1,7 +1,7 @@
 """The kinds of data check. A check is a query for violations, and passes when it finds none.
 
 `violations` lists what one check finds. `count_failures` gives the same numbers for many checks at
-a fraction of the cost, because checks of one family share one scan per table and a single shuffle.
+a fraction of the cost, because the checks of one job share one scan per table and a single shuffle.
 `identify_failures` says in the same way which records or values failed.
 """
 
@@ -41,7 +41,12 @@ class Check(ABC):
     @property
     @abstractmethod
     def family(self) -> Hashable:
-        """Checks of the same family are counted by one job."""
+        """Checks of the same family can be counted by one job."""
+
+    @classmethod
+    def jobs(cls, tables: Tables, checks: Sequence["Check"]) -> Iterable[Sequence["Check"]]:
+        """The checks of a family, in the groups that are cheapest to count together."""
+        return [checks]
 
     @classmethod
     @abstractmethod
@@ -113,6 +118,22 @@ class KeyCheck(Check):
     def family(self) -> Hashable:
         return KeyCheck
 
+    @classmethod
+    def jobs(cls, tables: Tables, checks: Sequence["KeyCheck"]) -> Iterable[Sequence["KeyCheck"]]:
+        """One job for each shape of key, which reads only its own columns.
+
+        An id is then not shuffled with blanks for text keys, nor a value that nothing refers to
+        with a count for each child table of another.
+        """
+        referred_to = {check.counted[0] for check in checks if len(check.counted) > 1}
+
+        def shape(check: KeyCheck) -> Hashable:
+            keys = check.counted[0]
+            kinds = dict(tables[keys.table].dtypes)
+            return keys in referred_to, *(kinds[column] for column in keys.columns)
+
+        return _grouped(checks, shape).values()
+
     @classmethod
     def failures(cls, tables: Tables, checks: Sequence["KeyCheck"]) -> DataFrame:
         """One scan per table and no join. A hot value shrinks to one row per task."""
@@ -353,13 +374,14 @@ def count_failures(
 ) -> dict[Check, int]:
     """The number of violations of each check. Only these counts leave the executors."""
     counts = dict.fromkeys(checks, 0)
-    families = _grouped(counts, lambda check: check.family)
+    families = _grouped(counts, lambda check: check.family).values()
+    jobs = [tuple(job) for family in families for job in family[0].jobs(tables, family)]
 
     def count(members: tuple[Check, ...]) -> dict[Check, int]:
         totals = members[0].failures(tables, members).groupBy("position").sum("failures")
         return {members[position]: failures for position, failures in totals.collect()}
 
-    for found in in_parallel(spark, count, map(tuple, families.values())).values():
+    for found in in_parallel(spark, count, jobs).values():
         counts.update(found)
     return counts
 
