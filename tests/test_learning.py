@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from math import isfinite
+from math import ceil, isfinite
 
 import numpy as np
 import pytest
@@ -147,10 +147,26 @@ def test_recommendations_beat_the_best_sellers(spark, large, tmp_path):
     assert tuple(quality(spark, tmp_path)) == (len(hits), pytest.approx(np.mean(hits)))
 
 
-def test_recommendations_are_the_best_scores_over_the_whole_catalog(spark, exports, tmp_path):
-    tables = read_tables(spark, exports["wrecked"], "order_items", "orders", "product_variants")
+def affinities_of(histories):
+    """From the shelf of each product in each history, how far one shelf leads to another."""
+    whole, damping = recommendations.POINTS, recommendations.DAMPING_PURCHASES
+    points, affinities = defaultdict(Counter), defaultdict(dict)
+    for shelves in histories:
+        for shelf in shelves:
+            for related, others in (Counter(shelves) - Counter([shelf])).items():
+                points[shelf][related] += ceil(others * whole / (len(shelves) + damping))
+    for shelf, row in points.items():
+        affinities[shelf] = {at: ceil(row[at] / row.total() * whole) / whole for at in row}
+    return affinities
+
+
+@pytest.mark.parametrize("shop, shelves", [("wrecked", 3), ("sample", 60)])
+def test_recommendations_are_the_best_scores_over_the_whole_catalog(
+    spark, exports, tmp_path, shop, shelves
+):
+    tables = read_tables(spark, exports[shop], "order_items", "orders", "product_variants")
     purchases = recommendations.first_purchases(*tables)
-    result = recommendations.run(purchases, OCTOBER, str(tmp_path), shelves=3)
+    result = recommendations.run(purchases, OCTOBER, str(tmp_path), shelves=shelves)
     found = defaultdict(list)
     for customer, _, product, score in sorted(tuples(result)):
         found[customer].append((product, score))
@@ -158,10 +174,15 @@ def test_recommendations_are_the_best_scores_over_the_whole_catalog(spark, expor
     model = recommendations.Model.load(spark, f"{tmp_path}/model")
     products = {row.product_id: row for row in model.products.collect()}
     prior = recommendations.PRIOR_PURCHASES
-    for customer, owned in purchases_by_customer(exports["wrecked"])[0].items():
-        bought = Counter(products[product].shelf for product in owned)
+    histories = purchases_by_customer(exports[shop])[0]
+    affinities = affinities_of([products[at].shelf for at in owned] for owned in histories.values())
+    for customer, owned in histories.items():
+        pull = Counter(products[product].shelf for product in owned)
+        for product in owned:
+            pull.update(affinities[products[product].shelf])
+        weight = prior + 2 * len(owned)
         scores = {
-            other: row.share * (prior + bought[row.shelf] / row.shelf_share) / (prior + len(owned))
+            other: row.share * (prior + pull[row.shelf] / row.shelf_share) / weight
             for other, row in products.items()
             if other not in owned
         }
@@ -182,6 +203,23 @@ def test_every_product_of_a_long_history_finds_the_shelf_that_it_was_bought_with
     assert_rows(advised.select("product_id"), zip([0, *range(3, 1200, 2)]))
 
 
+def purchases_of(spark, histories):
+    rows = [(customer, product) for customer, owned in enumerate(histories) for product in owned]
+    return small_frame(spark, rows, "customer_key long, product_id long")
+
+
+@pytest.mark.parametrize("catalog", [100, recommendations.SHELVES + 100])
+def test_best_sellers_that_are_bought_together_recommend_each_other(spark, tmp_path, catalog):
+    histories = [[20], [21], *[[20, 21]] * 10]
+    histories += [[product] for product in range(20)] * 15
+    histories += [[product] for product in range(22, catalog)]
+    purchases = purchases_of(spark, histories)
+    model = recommendations.train(purchases, str(tmp_path))
+    advised = recommendations.recommend(model, purchases.where("customer_key < 2"))
+    best = advised.where("recommendation_rank = 1").select("customer_key", "product_id")
+    assert_rows(best, [(0, 21), (1, 20)])
+
+
 def test_recommendations_do_not_depend_on_the_lanes(spark, exports, monkeypatch):
     in_one_lane = tuples(queries.product_recommendations(spark, exports["wrecked"]))
     monkeypatch.setattr(recommendations, "PURCHASES_PER_LANE", 3)

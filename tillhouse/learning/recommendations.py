@@ -1,8 +1,9 @@
 """Products that each customer is likely to buy for the first time.
 
 Products that the same customers buy are clustered onto shelves. A customer's taste is how their
-purchases spread over the shelves, and a product's score is the chance that they turn to its shelf
-and pick it there. Every purchase counts and every product is placed; like the rank of a
+purchases spread over the shelves. Each purchase pulls them to its own shelf, and as strongly to the
+shelves that are bought from together with it. A product's score is the chance that they turn to its
+shelf and pick it there. Every purchase counts and every product is placed; like the rank of a
 factorisation, the number of shelves only sets how fine the model is. Work grows in line with
 purchases, also for an account that buys everything, and the recommendations are exactly the best
 scores over the whole catalog.
@@ -45,14 +46,18 @@ PURCHASES_PER_LANE = 1_000
 class Model(NamedTuple):
     """Each product's `share` of all purchases, its `shelf` and that shelf's `shelf_share`, and its
     `place` by popularity in the catalog and its `shelf_place` on the shelf.
+
+    The `affinity` of a `shelf` to a `related` one, which may be itself, is the part of its buyers'
+    other purchases that lies there, out of `POINTS`.
     """
 
     products: DataFrame
+    affinities: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         """The model that `train` stored in a folder."""
-        return cls(spark.read.parquet(f"{folder}/products"))
+        return cls(*(spark.read.parquet(f"{folder}/{table}") for table in cls._fields))
 
 
 def first_purchases(lines: DataFrame, orders: DataFrame, variants: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def first_purchases(lines: DataFrame, orders: DataFrame, variants: DataFrame) ->
 
 
 def train(purchases: DataFrame, target: str, shelves: int = SHELVES) -> Model:
-    """Learn popularity and shelves from stored first purchases, into the new folder `target`."""
+    """Learn a model from stored first purchases, into the new folder `target`."""
     buyers = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
     catalog = buyers.withColumns({"catalog": F.lit(0), "negated": -F.col("buyers")})
     popularity = materialize(
@@ -102,7 +107,8 @@ def train(purchases: DataFrame, target: str, shelves: int = SHELVES) -> Model:
             "shelf_place",
         )
     )
-    return Model(store(products, f"{target}/products"))
+    products = store(products, f"{target}/products")
+    return Model(products, store(_affinities(purchases, products), f"{target}/affinities"))
 
 
 def recommend(model: Model, purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -110,13 +116,13 @@ def recommend(model: Model, purchases: DataFrame, count: int = RECOMMENDATIONS)
     # A customer's candidates meet in one task, where they are also cut down to the best. Those of
     # a long history are spread over several lanes.
     lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("history") / PURCHASES_PER_LANE))
-    odds = (PRIOR_PURCHASES + F.max("liking")) / (PRIOR_PURCHASES + F.max("history"))
+    score = _score(F.max("share"), F.max("liking"), F.max("history"))
     scored = (
         _candidates(model, purchases, count)
         .withColumn("lane", lane)
         .repartition("customer_key", "lane")
         .groupBy("customer_key", "lane", "product_id")
-        .agg((F.max("share") * odds).alias("score"), F.bool_or(F.isnull("share")).alias("is_owned"))
+        .agg(score.alias("score"), F.bool_or(F.isnull("share")).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
     best_first = [F.desc("score"), F.asc("product_id")]
@@ -161,6 +167,11 @@ def _tastes(purchases: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
+def _points(others: Column) -> Column:
+    """The evidence that so many `others` in a customer's `history` give about one purchase."""
+    return F.ceil(others * POINTS / (F.col("history") + DAMPING_PURCHASES))
+
+
 def _best_shelves(purchases: DataFrame, movers: DataFrame, placed: DataFrame) -> DataFrame:
     """For each product of the purchases `movers`, the shelf that its buyers favour most clearly.
 
@@ -169,12 +180,11 @@ def _best_shelves(purchases: DataFrame, movers: DataFrame, placed: DataFrame) ->
     tastes = _tastes(purchases, placed).where(F.isnotnull("shelf"))
     movers = lookup(movers, placed.withColumnRenamed("shelf", "own_shelf"), "product_id", "left")
     others = F.col("bought") - F.expr("shelf <=> own_shelf").cast("int")
-    points = F.ceil(others * POINTS / (F.col("history") + DAMPING_PURCHASES))
     evidence = materialize(
         lookup(movers, tastes, "customer_key")
         .where(others > 0)
         .groupBy("product_id", "shelf")
-        .agg(F.sum(points).alias("points"))
+        .agg(F.sum(_points(others)).alias("points"))
     )
 
     # One row per shelf.
@@ -190,6 +200,72 @@ def _best_shelves(purchases: DataFrame, movers: DataFrame, placed: DataFrame) ->
     )
 
 
+def _affinities(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The model's affinities, from all purchases. A customer's shelves are paired, not products."""
+    tastes = materialize(_tastes(purchases, products))
+    related = tastes.selectExpr("customer_key", "shelf AS related", "bought AS bought_there")
+    others = F.col("bought_there") - F.expr("shelf = related").cast("int")
+    part = F.col("points") / F.sum("points").over(Window.partitionBy("shelf"))
+    return (
+        tastes.join(related, "customer_key")
+        .where(others > 0)
+        .groupBy("shelf", "related")
+        .agg(F.sum(F.col("bought") * _points(others)).alias("points"))
+        .select("shelf", "related", F.ceil(part * POINTS).alias("affinity"))
+    )
+
+
+def _score(share: Column, liking: Column, history: Column) -> Column:
+    """A purchase weighs twice: once on its own shelf, and once spread by affinity."""
+    return share * ((PRIOR_PURCHASES + liking) / (PRIOR_PURCHASES + 2 * history))
+
+
+def _liking() -> Column:
+    return F.col("pull") / POINTS / F.col("shelf_share")
+
+
+def _pulls(model: Model, tastes: DataFrame, count: int) -> DataFrame:
+    """The `pull` of a whole history to each `shelf` that can hold one of its best `count` products.
+
+    Those are the shelves that the customer `bought` from, and the `count` others whose leading
+    products score best. These leaders are not owned, and beat everything on the remaining shelves.
+    """
+    customer = ["customer_key", "history"]
+    is_own = F.col("shelf") == F.col("related")
+    within = model.affinities.where(is_own).selectExpr("shelf", "affinity AS within")
+    # Only the best sellers' shelves lead to others, so these two do not grow with the shop.
+    across = (
+        model.affinities.where(~is_own)
+        .groupBy("shelf")
+        .agg(F.collect_list(F.struct("related", "affinity")).alias("links"))
+    )
+    leaders = model.products.where("shelf_place = 1").join(across, "shelf", "semi")
+
+    own_link = F.expr(f"struct(shelf AS related, {POINTS} + coalesce(within, 0) AS affinity)")
+    links = F.coalesce(F.array_append("links", own_link), F.array(own_link))
+    leading_score = _score(F.col("share"), _liking(), F.col("history"))
+    best_new_first = Window.partitionBy("customer_key").orderBy(
+        "bought", leading_score.desc(), "product_id"
+    )
+    # A customer's links are summed and ranked within one task, so they are never shuffled.
+    return (
+        lookup(tastes, within, "shelf", "left")
+        .repartition(shuffle_partitions(tastes.sparkSession), "customer_key")
+        .join(F.broadcast(across), "shelf", "left")
+        .select(*customer, "shelf", "bought", F.inline(links))
+        .groupBy(*customer, "related")
+        .agg(
+            F.sum(F.col("bought") * F.col("affinity")).alias("pull"),
+            F.sum(F.col("bought") * is_own.cast("int")).alias("bought"),
+        )
+        .withColumnRenamed("related", "shelf")
+        .join(F.broadcast(leaders), "shelf", "left")
+        .withColumn("turn", F.row_number().over(best_new_first))
+        .where((F.col("bought") > 0) | (F.col("turn") <= count))
+        .select(*customer, "shelf", "bought", "pull")
+    )
+
+
 def _candidates(model: Model, purchases: DataFrame, count: int) -> DataFrame:
     """One row per reason to consider a product for a customer; without a `share` if it is owned.
 
@@ -205,10 +281,10 @@ def _candidates(model: Model, purchases: DataFrame, count: int) -> DataFrame:
         return F.explode(F.sequence(F.lit(1), F.col(owned) + count))
 
     liked = lookup(
-        tastes.withColumn("shelf_place", first_places("bought")),
+        _pulls(model, tastes, count).withColumn("shelf_place", first_places("bought")),
         model.products,
         ["shelf", "shelf_place"],
-    ).selectExpr(*customer, "product_id", "share", "bought / shelf_share AS liking")
+    ).select(*customer, "product_id", "share", _liking().alias("liking"))
     popular = lookup(
         histories.withColumn("place", first_places("history")), model.products, "place"
     ).selectExpr(*customer, "product_id", "share", "0D AS liking")
