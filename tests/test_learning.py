@@ -220,6 +220,20 @@ def test_best_sellers_that_are_bought_together_recommend_each_other(spark, tmp_p
     assert_rows(best, [(0, 21), (1, 20)])
 
 
+def test_only_products_bought_with_no_other_are_left_on_shelf_zero(spark, tmp_path):
+    niches = [[10], [10, 11], [11, 12], [20, 21], [20, 21]]
+    chain = [[product, product + 1] for product in range(5)]
+    purchases = purchases_of(spark, [*niches, *chain, [0], [0], [30]])
+    model = recommendations.train(purchases, str(tmp_path), shelves=1)
+    shelves = defaultdict(list)
+    for product, shelf in sorted(tuples(model.products.select("product_id", "shelf"))):
+        shelves[shelf].append(product)
+    assert shelves.pop(0) == [30]
+    assert sorted(shelves.values()) == [[0, 1, 2, 3, 4, 5], [10, 11, 12], [20, 21]]
+    advised = recommendations.recommend(model, purchases.where("customer_key = 0"), count=1)
+    assert_rows(advised.select("product_id"), [(11,)])
+
+
 def test_recommendations_do_not_depend_on_the_lanes(spark, exports, monkeypatch):
     in_one_lane = tuples(queries.product_recommendations(spark, exports["wrecked"]))
     monkeypatch.setattr(recommendations, "PURCHASES_PER_LANE", 3)

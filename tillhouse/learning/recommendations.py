@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_midnight
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows_per_group
 from tillhouse.operators.sequences import Sequences
@@ -25,6 +26,7 @@ from tillhouse.sources.storage import materialize, store
 RECOMMENDATIONS = 10
 
 # Each of the best sellers starts a shelf, and every pass moves each other product to its best one.
+# After the first `PASSES`, passes go on for as long as they place further products.
 SHELVES = 512
 PASSES = 3
 
@@ -87,9 +89,13 @@ def train(purchases: DataFrame, target: str, shelves: int = SHELVES) -> Model:
     # Without the best sellers no product is hot, so the rest spreads evenly over the tasks.
     movers = lookup(purchases, seeds, "product_id", "anti")
     movers = materialize(movers.repartition(shuffle_partitions(movers.sparkSession), "product_id"))
-    placed = seeds
-    for _ in range(PASSES):
+    placed, sizes = seeds, [seeds.count()]
+    while len(sizes) <= PASSES or sizes[-1] > sizes[-2]:
         placed = materialize(seeds.unionByName(_best_shelves(purchases, movers, placed)))
+        sizes.append(placed.count())
+    unreached = lookup(movers, placed, "product_id", "anti")
+    if not unreached.isEmpty():
+        placed = placed.unionByName(_niche_shelves(unreached, popularity))
 
     # Products that nobody bought with any other share shelf 0.
     shelved = materialize(popularity.join(placed, "product_id", "left").fillna(0, "shelf"))
@@ -200,6 +206,18 @@ def _best_shelves(purchases: DataFrame, movers: DataFrame, placed: DataFrame) ->
     )
 
 
+def _niche_shelves(unreached: DataFrame, popularity: DataFrame) -> DataFrame:
+    """A new shelf for each group of products that buyers link to each other, but to no best seller.
+
+    Like any shelf, it is numbered by the `place` of one of its products.
+    """
+    firsts = unreached.groupBy("customer_key").agg(F.min("product_id").alias("a"))
+    links = lookup(unreached, firsts, "customer_key").selectExpr("a", "product_id AS b")
+    niches = connected_components(links.where("a != b"))
+    numbers = popularity.selectExpr("product_id AS component", "place AS shelf")
+    return lookup(niches, numbers, "component").selectExpr("node AS product_id", "shelf")
+
+
 def _affinities(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The model's affinities, from all purchases. A customer's shelves are paired, not products."""
     tastes = materialize(_tastes(purchases, products))
