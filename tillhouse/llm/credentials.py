@@ -59,7 +59,8 @@ def find_secrets(
     `weak` and `strong` are credential values that cost less than, or at least, `strong_bits` to
     guess for an attacker who tries `words` in order; only they have `guess_bits`.
 
-    Null and empty texts have no spans. Very long texts and values are read whole, in linear time.
+    Null and empty texts have no spans. Very long texts and values are read whole. Time is linear in
+    the text and about n log n in a value, plus the same again for each distinct unit it repeats.
     Repeated rows get equal results, an empty table gives an empty one, and `spans` replaces a
     column of that name.
     """

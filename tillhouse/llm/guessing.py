@@ -39,7 +39,8 @@ _DIRECTIONS = ((0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0))
 # Choosing one of five kinds of segment is part of the guess.
 SEGMENT_BITS = log2(5)
 SHORTEST_WALK, LONGEST_WALK = 3, 26
-LONGEST_REPEATED_UNIT = 16
+# Repeats of a unit up to this length are found by a scan per length, others by a period search.
+SHORT_UNIT = 16
 
 _YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
 # Date formats, each with the number of dates that it can spell.
@@ -73,9 +74,16 @@ class Guesser:
         self.beginnings = {word[:end] for word in plain for end in range(1, len(word) + 1)}
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
-        """The bits and segments of the cheapest way to guess a value, in linear time."""
+        """The bits and segments of the cheapest way to guess a value."""
+        return self._cheapest(value, {})
+
+    def candidates(self, value: str) -> Iterator[Segment]:
+        """Every word, date, repeat and keyboard walk in a value; they may overlap."""
+        return self._candidates(value, {})
+
+    def _cheapest(self, value: str, unit_bits: dict[str, float]) -> tuple[float, list[Segment]]:
         ending_at = defaultdict(list)
-        for segment in self.candidates(value):
+        for segment in self._candidates(value, unit_bits):
             ending_at[segment.end].append(segment)
         per_character = brute_force_bits(value)
 
@@ -98,11 +106,10 @@ class Guesser:
             end = lasts[end].start
         return costs[-1], segments[::-1]
 
-    def candidates(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat and keyboard walk in a value; they may overlap."""
+    def _candidates(self, value: str, unit_bits: dict[str, float]) -> Iterator[Segment]:
         yield from self._words(value)
         yield from _dates(value)
-        yield from self._repeats(value)
+        yield from self._repeats(value, unit_bits)
         yield from _walks(value)
 
     def _words(self, value: str) -> Iterator[Segment]:
@@ -115,11 +122,12 @@ class Guesser:
                     yield Segment("word", start, end, bits)
                 end += 1
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for width in range(1, min(LONGEST_REPEATED_UNIT, len(value) // 2) + 1):
-            for run in re.finditer(rf"(.{{{width}}})\1+", value, re.DOTALL):
-                unit_bits = self.cheapest(run[1])[0] - SEGMENT_BITS
-                yield Segment("repeat", *run.span(), unit_bits + log2(len(run[0]) // width))
+    def _repeats(self, value: str, unit_bits: dict[str, float]) -> Iterator[Segment]:
+        """Units have repeats of their own, so `unit_bits` keeps the cost of each for reuse."""
+        for start, unit, times in _repeated_units(value):
+            if unit not in unit_bits:
+                unit_bits[unit] = self._cheapest(unit, unit_bits)[0] - SEGMENT_BITS
+            yield Segment("repeat", start, start + times * len(unit), unit_bits[unit] + log2(times))
 
 
 def brute_force_bits(value: str) -> float:
@@ -142,6 +150,58 @@ def _dates(value: str) -> Iterator[Segment]:
             yield Segment("date", *found.span(1), log2(dates))
 
 
+def _repeated_units(value: str) -> Iterator[tuple[int, str, int]]:
+    """The start, the unit and the number of copies of repeats, for units of any length."""
+    for width in range(1, min(SHORT_UNIT, len(value) // 2) + 1):
+        for run in re.finditer(rf"(.{{{width}}})\1+", value, re.DOTALL):
+            yield run.start(), run[1], len(run[0]) // width
+    for (start, end), width in _periodic_stretches(value, 0, len(value)).items():
+        # An incomplete copy may come after the whole ones or before them.
+        most, spare = divmod(end - start, width)
+        for first in sorted({start, start + spare}):
+            unit = value[first : first + width]
+            yield from ((first, unit, times) for times in range(2, most + 1))
+
+
+def _periodic_stretches(value: str, low: int, high: int) -> dict[tuple[int, int], int]:
+    """The least period of each span in `low:high` that holds it twice and cannot be extended.
+
+    Only spans longer than two short units are listed. Each lies in one half or touches the middle,
+    so the search takes n log n steps (Main and Lorentz, Journal of Algorithms 1984).
+    """
+    if high - low <= 2 * SHORT_UNIT:
+        return {}
+    middle = (low + high) // 2
+    found = _periodic_stretches(value, low, middle) | _periodic_stretches(value, middle, high)
+    left, right = value[low:middle], value[middle:high]
+    ahead = _agreements(right, left + right)
+    behind = _agreements(left[::-1], (left + right)[::-1])[::-1]
+    for other, back, forth in zip(range(low, high + 1), behind, ahead):
+        width = abs(other - middle)
+        if not 0 < width <= back + forth:
+            continue
+        start, end = min(other, middle) - back, max(other, middle) + forth
+        starts_earlier = start > 0 and value[start - 1] == value[start - 1 + width]
+        ends_later = end < len(value) and value[end] == value[end - width]
+        if end - start > 2 * SHORT_UNIT and not (starts_earlier or ends_later):
+            found[start, end] = min(width, found.get((start, end), width))
+    return found
+
+
+def _agreements(pattern: str, text: str) -> list[int]:
+    """For each place in a text and its end, how far it reads like `pattern` from there."""
+    joined = [*pattern, None, *text, ""]
+    lengths, start, end = [0] * len(joined), 0, 0
+    for at in range(1, len(joined)):
+        length = min(end - at, lengths[at - start]) if at < end else 0
+        while joined[length] == joined[at + length]:
+            length += 1
+        lengths[at] = length
+        if at + length > end:
+            start, end = at, at + length
+    return lengths[len(pattern) + 1 :]
+
+
 def _walks(value: str) -> Iterator[Segment]:
     """A walk costs its first key, its length, each change of direction and each use of shift."""
     for keys, moves in _keyboard_moves():
