@@ -31,6 +31,14 @@ def test_a_sample_is_bounded_even_and_not_crowded_by_copies(spark):
         bounded_sample(rows, 100, copies_first, even_in="id")
 
 
+def test_copies_do_not_change_a_sample(spark):
+    rows = spark.range(9000).selectExpr("if(id < 6000, id, 0) AS id")
+    rows = rows.withColumn("kind", F.expr("if(id < 30, 'rare', 'common')"))
+    drawn = bounded_sample(rows, 100, F.xxhash64("id"), even_in="kind")
+    assert_rows(drawn.where("kind = 'rare'"), [(at, "rare") for at in range(30)])
+    assert_rows(drawn, tuples(bounded_sample(rows.distinct(), 100, F.xxhash64("id"), "kind")))
+
+
 def test_only_a_small_table_is_spread(spark):
     small, large = (spark.range(n).selectExpr("id AS doc_id", "'' AS text") for n in (10, 10**12))
     assert spread(large) is large and spread(small) is not small

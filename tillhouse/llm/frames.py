@@ -68,10 +68,11 @@ def with_group_totals(
 def bounded_sample(rows: DataFrame, size: int, key: Column, even_in: str = "") -> DataFrame:
     """At most `size` distinct rows, drawn by the hash `key`, so that the draw can be repeated.
 
-    The values of the column `even_in`, which must be few and not null, get equal shares.
+    The values of the column `even_in`, which must be few and not null, get equal shares. Copies
+    have one key and count once, so they do not lower the share of their value.
     """
     stratum = F.col(even_in) if even_in else F.lit("")
-    counts = dict(rows.groupBy(stratum).count().limit(size + 1).collect())
+    counts = dict(rows.groupBy(stratum).agg(F.count_distinct(key)).limit(size + 1).collect())
     if len(counts) > size:
         raise ValueError(f"{even_in} has more values than a sample of {size} rows can hold")
     if not counts:
