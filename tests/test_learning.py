@@ -14,6 +14,7 @@ from tillhouse.functions.dates import utc_midnight
 from tillhouse.learning import conversion, demand, queries, recommendations, segments, transit
 from tillhouse.session import small_frame
 from tillhouse.shop import read_tables
+from tillhouse.sources.storage import new_folder
 
 JULY, OCTOBER, NOVEMBER = date(2026, 7, 1), date(2026, 10, 1), date(2026, 11, 2)
 
@@ -234,6 +235,28 @@ def test_only_products_bought_with_no_other_are_left_on_shelf_zero(spark, tmp_pa
     assert_rows(advised.select("product_id"), [(11,)])
 
 
+def test_few_more_products_are_scored_than_a_customer_owns_or_is_advised(spark, tmp_path):
+    random, odds = np.random.default_rng(0), 1 / np.arange(1, 601)
+    histories = [set(random.choice(600, 15, p=odds / odds.sum()).tolist()) for _ in range(300)]
+    purchases = purchases_of(spark, histories)
+    model = recommendations.train(purchases, str(tmp_path), shelves=40)
+    scored = recommendations._candidates(model, purchases, 10).where("share IS NOT NULL")
+    assert scored.count() < 2 * sum(len(owned) + 10 for owned in histories)
+
+
+def test_recommendations_do_not_depend_on_what_one_task_holds(spark, exports, monkeypatch):
+    tables = read_tables(spark, exports["wrecked"], "order_items", "orders", "product_variants")
+    purchases = recommendations.first_purchases(*tables)
+
+    def advice():
+        return tuples(recommendations.run(purchases, OCTOBER, new_folder(spark, "run"), shelves=3))
+
+    at_once = advice()
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 2)
+    monkeypatch.setattr(recommendations, "KNOWN_PLACES", 0)
+    assert sorted(advice()) == sorted(at_once)
+
+
 def test_recommendations_do_not_depend_on_the_lanes(spark, exports, monkeypatch):
     in_one_lane = tuples(queries.product_recommendations(spark, exports["wrecked"]))
     monkeypatch.setattr(recommendations, "PURCHASES_PER_LANE", 3)

@@ -12,17 +12,22 @@ scores over the whole catalog.
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_midnight
+from tillhouse.learning import shelf_matrices
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows_per_group
 from tillhouse.operators.sequences import Sequences
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.storage import materialize, store
 
+# Tasks get this code along with their work, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(shelf_matrices)
+
 RECOMMENDATIONS = 10
 
 # Each of the best sellers starts a shelf, and every pass moves each other product to its best one.
@@ -44,6 +49,16 @@ POINTS = 10**6
 # A longer history is worked on by several tasks.
 PURCHASES_PER_LANE = 1_000
 
+# A task weighs the evidence for about so many products at a time.
+PRODUCTS_PER_BLOCK = 1_000
+
+# Tasks know so many more of each shelf's leading products than they are to recommend. Those
+# further down are scored whenever the known ones cannot rule them out.
+KNOWN_PLACES = 64
+
+# Stands for the whole catalog where a shelf is expected.
+_CATALOG = -1
+
 
 class Model(NamedTuple):
     """Each product's `share` of all purchases, its `shelf` and that shelf's `shelf_share`, and its
@@ -86,12 +101,15 @@ def train(purchases: DataFrame, target: str, shelves: int = SHELVES) -> Model:
     )
 
     seeds = popularity.where(F.col("place") <= shelves).selectExpr("product_id", "place AS shelf")
-    # Without the best sellers no product is hot, so the rest spreads evenly over the tasks.
-    movers = lookup(purchases, seeds, "product_id", "anti")
-    movers = materialize(movers.repartition(shuffle_partitions(movers.sparkSession), "product_id"))
+    # Without the best sellers no product is hot, so the rest spreads evenly over the blocks.
+    movers = lookup(purchases, F.broadcast(seeds), "product_id", "anti")
+    block = F.pmod(F.xxhash64("product_id"), F.lit(popularity.count() // PRODUCTS_PER_BLOCK + 1))
+    by_buyer = movers.withColumn("block", block).groupBy("block", "customer_key")
+    baskets = materialize(by_buyer.agg(F.collect_list("product_id").alias("products")))
     placed, sizes = seeds, [seeds.count()]
     while len(sizes) <= PASSES or sizes[-1] > sizes[-2]:
-        placed = materialize(seeds.unionByName(_best_shelves(purchases, movers, placed)))
+        moved = _best_shelves(purchases, baskets, seeds, placed.withColumn("block", block))
+        placed = materialize(seeds.unionByName(moved))
         sizes.append(placed.count())
     unreached = lookup(movers, placed, "product_id", "anti")
     if not unreached.isEmpty():
@@ -160,16 +178,30 @@ def run(purchases: DataFrame, cutoff: date, target: str, shelves: int = SHELVES)
     return recommendations
 
 
-def _tastes(purchases: DataFrame, placed: DataFrame) -> DataFrame:
-    """How many products each customer `bought` from each `shelf`, out of their whole `history`.
+def _tastes(purchases: DataFrame, placed: DataFrame, *measures: Column) -> DataFrame:
+    """One row per customer, with the size of their whole `history` and their `taste`.
 
-    Products without a shelf count under a null one. The window holds a row per shelf at most.
+    That lists how many products they `bought` from each `shelf`, with any further `measures`.
+    Products without a shelf count in the history alone.
     """
-    return (
+    by_shelf = (
         lookup(purchases, placed.select("product_id", "shelf"), "product_id", "left")
         .groupBy("customer_key", "shelf")
-        .agg(F.count("*").alias("bought"))
-        .withColumn("history", F.sum("bought").over(Window.partitionBy("customer_key")))
+        .agg(F.count("*").alias("bought"), *measures)
+    )
+    entry = F.when(F.isnotnull("shelf"), F.struct(*by_shelf.columns[1:]))
+    return by_shelf.groupBy("customer_key").agg(
+        F.sum("bought").alias("history"), F.collect_list(entry).alias("taste")
+    )
+
+
+def _as_lists(tastes: DataFrame) -> DataFrame:
+    """Tastes on the best sellers' shelves, in the compact form that `shelf_matrices` reads."""
+    return tastes.selectExpr(
+        "customer_key",
+        "history",
+        "CAST(taste.shelf AS array<int>) AS shelves",
+        "CAST(taste.bought AS array<int>) AS bought",
     )
 
 
@@ -178,34 +210,45 @@ def _points(others: Column) -> Column:
     return F.ceil(others * POINTS / (F.col("history") + DAMPING_PURCHASES))
 
 
-def _best_shelves(purchases: DataFrame, movers: DataFrame, placed: DataFrame) -> DataFrame:
-    """For each product of the purchases `movers`, the shelf that its buyers favour most clearly.
+def _best_shelves(
+    purchases: DataFrame, baskets: DataFrame, seeds: DataFrame, placed: DataFrame
+) -> DataFrame:
+    """For each product in the `baskets`, the shelf that its buyers favour most clearly.
 
     That is the one whose evidence exceeds by the most standard deviations what popularity explains.
+    A taste travels once to each `block` of products that the customer bought from, and the evidence
+    for every product and shelf never leaves that block's task.
     """
-    tastes = _tastes(purchases, placed).where(F.isnotnull("shelf"))
-    movers = lookup(movers, placed.withColumnRenamed("shelf", "own_shelf"), "product_id", "left")
-    others = F.col("bought") - F.expr("shelf <=> own_shelf").cast("int")
-    evidence = materialize(
-        lookup(movers, tastes, "customer_key")
-        .where(others > 0)
-        .groupBy("product_id", "shelf")
-        .agg(F.sum(_points(others)).alias("points"))
+    marks = F.broadcast(seeds.selectExpr("product_id", "true AS is_seed"))
+    marked = lookup(purchases, marks, "product_id", "left")
+    tastes = materialize(_tastes(marked, placed, F.count("is_seed").alias("seeds")))
+    placement = shelf_matrices.Placement(
+        _usual_evidence(tastes), POINTS, DAMPING_PURCHASES, PRIOR_EXPECTATION
     )
-
-    # One row per shelf.
-    usual = evidence.groupBy("shelf").agg(F.sum("points").alias("usual"))
-    usual = usual.withColumn("usual", F.col("usual") / evidence.select(F.sum("points")).scalar())
-    expected = F.sum("points").over(Window.partitionBy("product_id")) * F.col("usual")
-    surplus = (F.col("points") - expected) / F.sqrt(expected + PRIOR_EXPECTATION * POINTS)
     return (
-        evidence.join(F.broadcast(usual), "shelf")
-        .withColumn("surplus", surplus)
-        .groupBy("product_id")
-        .agg(F.max(F.struct("surplus", "shelf"))["shelf"].alias("shelf"))
+        lookup(baskets, _as_lists(tastes), "customer_key")
+        .groupBy("block")
+        .cogroup(placed.groupBy("block"))
+        .applyInArrow(
+            lambda bought, so_far: placement.best_shelves(bought, so_far),
+            "product_id bigint, shelf bigint",
+        )
+        .withColumn("product_id", F.col("product_id").cast(seeds.schema["product_id"].dataType))
     )
 
 
+def _usual_evidence(tastes: DataFrame) -> np.ndarray:
+    """Each shelf's part of the evidence about all products other than `seeds`, by its number."""
+    movers = F.expr("history - aggregate(taste.seeds, 0L, (total, seeds) -> total + seeds)")
+    bought, here = F.col("bought"), F.col("bought") - F.col("seeds")
+    points = (F.col("movers") - here) * _points(bought) + here * _points(bought - 1)
+    entries = tastes.withColumn("movers", movers).select("history", "movers", F.inline("taste"))
+    # One row per shelf.
+    totals = dict(entries.groupBy("shelf").agg(F.sum(points)).collect())
+    usual = np.array([totals.get(shelf, 0) for shelf in range(max(totals, default=0) + 1)])
+    return usual / max(usual.sum(), 1)
+
+
 def _niche_shelves(unreached: DataFrame, popularity: DataFrame) -> DataFrame:
     """A new shelf for each group of products that buyers link to each other, but to no best seller.
 
@@ -220,12 +263,12 @@ def _niche_shelves(unreached: DataFrame, popularity: DataFrame) -> DataFrame:
 
 def _affinities(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The model's affinities, from all purchases. A customer's shelves are paired, not products."""
-    tastes = materialize(_tastes(purchases, products))
-    related = tastes.selectExpr("customer_key", "shelf AS related", "bought AS bought_there")
     others = F.col("bought_there") - F.expr("shelf = related").cast("int")
     part = F.col("points") / F.sum("points").over(Window.partitionBy("shelf"))
     return (
-        tastes.join(related, "customer_key")
+        _tastes(purchases, products)
+        .selectExpr("history", "taste", "inline(taste)")
+        .selectExpr("history", "shelf", "bought", "inline(taste) AS (related, bought_there)")
         .where(others > 0)
         .groupBy("shelf", "related")
         .agg(F.sum(F.col("bought") * _points(others)).alias("points"))
@@ -242,69 +285,72 @@ def _liking() -> Column:
     return F.col("pull") / POINTS / F.col("shelf_share")
 
 
+def _listings(model: Model) -> DataFrame:
+    """Each product at its place on its shelf, and once more at its place in the catalog."""
+    on_shelf = model.products.select("product_id", "share", "shelf", "shelf_place", "shelf_share")
+    in_catalog = model.products.selectExpr("product_id", "share", f"{_CATALOG}L", "place", "1D")
+    return on_shelf.union(in_catalog)
+
+
+def _shortlist(model: Model, count: int) -> shelf_matrices.Shortlist:
+    """The shelves that lead to others. Only the best sellers' do, however large the shop is."""
+    linked = model.affinities.where("shelf != related").select("shelf").distinct().collect()
+    shelves = np.array([_CATALOG, *sorted(row.shelf for row in linked)])
+    is_listed = _is_among("shelf", shelves)
+    links = model.affinities.where(is_listed).toArrow()
+    known = count + KNOWN_PLACES
+    leading = _listings(model).where(f"{is_listed} AND shelf_place <= {known}").toArrow()
+
+    pulls = np.diag(np.where(shelves == _CATALOG, 0.0, POINTS))
+    ends = tuple(np.searchsorted(shelves, links[end].to_numpy()) for end in ("shelf", "related"))
+    pulls[ends] += links["affinity"].to_numpy()
+    shelf = np.searchsorted(shelves, leading["shelf"].to_numpy())
+    shares, heads = np.ones(len(shelves)), np.zeros((len(shelves), known + 1))
+    shares[shelf] = leading["shelf_share"].to_numpy()
+    heads[shelf, leading["shelf_place"].to_numpy() - 1] = leading["share"].to_numpy()
+    return shelf_matrices.Shortlist(shelves, shares, pulls, heads, count, POINTS, PRIOR_PURCHASES)
+
+
+def _is_among(column: str, shelves: np.ndarray) -> str:
+    return f"{column} IN ({', '.join(map(str, shelves))})"
+
+
 def _pulls(model: Model, tastes: DataFrame, count: int) -> DataFrame:
     """The `pull` of a whole history to each `shelf` that can hold one of its best `count` products.
 
-    Those are the shelves that the customer `bought` from, and the `count` others whose leading
-    products score best. These leaders are not owned, and beat everything on the remaining shelves.
+    None of those stands further down than `depth`. On one shelf only popularity tells products
+    apart, and a customer who has n of them cannot own all of the n + `count` most popular. Most of
+    these are ruled out too, by a score that `count` new products are sure to reach.
     """
-    customer = ["customer_key", "history"]
-    is_own = F.col("shelf") == F.col("related")
-    within = model.affinities.where(is_own).selectExpr("shelf", "affinity AS within")
-    # Only the best sellers' shelves lead to others, so these two do not grow with the shop.
-    across = (
-        model.affinities.where(~is_own)
-        .groupBy("shelf")
-        .agg(F.collect_list(F.struct("related", "affinity")).alias("links"))
-    )
-    leaders = model.products.where("shelf_place = 1").join(across, "shelf", "semi")
-
-    own_link = F.expr(f"struct(shelf AS related, {POINTS} + coalesce(within, 0) AS affinity)")
-    links = F.coalesce(F.array_append("links", own_link), F.array(own_link))
-    leading_score = _score(F.col("share"), _liking(), F.col("history"))
-    best_new_first = Window.partitionBy("customer_key").orderBy(
-        "bought", leading_score.desc(), "product_id"
-    )
-    # A customer's links are summed and ranked within one task, so they are never shuffled.
-    return (
-        lookup(tastes, within, "shelf", "left")
-        .repartition(shuffle_partitions(tastes.sparkSession), "customer_key")
-        .join(F.broadcast(across), "shelf", "left")
-        .select(*customer, "shelf", "bought", F.inline(links))
-        .groupBy(*customer, "related")
-        .agg(
-            F.sum(F.col("bought") * F.col("affinity")).alias("pull"),
-            F.sum(F.col("bought") * is_own.cast("int")).alias("bought"),
-        )
-        .withColumnRenamed("related", "shelf")
-        .join(F.broadcast(leaders), "shelf", "left")
-        .withColumn("turn", F.row_number().over(best_new_first))
-        .where((F.col("bought") > 0) | (F.col("turn") <= count))
-        .select(*customer, "shelf", "bought", "pull")
+    shortlist = _shortlist(model, count)
+    within = model.affinities.where("shelf = related").selectExpr("shelf", "affinity AS within")
+    entries = tastes.selectExpr("customer_key", "history", "inline(taste)")
+    unlinked = entries.where(f"NOT {_is_among('shelf', shortlist.shelves)}")
+    apart = lookup(unlinked, within, "shelf", "left").selectExpr(
+        "customer_key",
+        "history",
+        "shelf",
+        f"bought * ({POINTS} + coalesce(within, 0)) AS pull",
+        f"bought + {count} AS depth",
     )
+    linked = F.expr(f"filter(taste, entry -> {_is_among('entry.shelf', shortlist.shelves)})")
+    customers = _as_lists(tastes.withColumn("taste", linked))
+    return customers.mapInArrow(shortlist.depths, apart.schema).unionByName(apart)
 
 
 def _candidates(model: Model, purchases: DataFrame, count: int) -> DataFrame:
     """One row per reason to consider a product for a customer; without a `share` if it is owned.
 
-    On one shelf only popularity tells products apart, and a customer who has n of them cannot own
-    all of the n + `count` most popular. The same holds for the catalog, so no other product needs
-    to be scored.
+    The catalog counts as one more shelf, for the products to which nothing pulls a customer.
     """
     customer = ["customer_key", "history"]
     tastes = materialize(_tastes(purchases, model.products))
-    histories = tastes.select(*customer).distinct()
-
-    def first_places(owned: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.col(owned) + count))
-
-    liked = lookup(
-        _pulls(model, tastes, count).withColumn("shelf_place", first_places("bought")),
-        model.products,
+    places = F.explode(F.sequence(F.lit(1), "depth"))
+    offered = lookup(
+        _pulls(model, tastes, count).withColumn("shelf_place", places),
+        _listings(model),
         ["shelf", "shelf_place"],
     ).select(*customer, "product_id", "share", _liking().alias("liking"))
-    popular = lookup(
-        histories.withColumn("place", first_places("history")), model.products, "place"
-    ).selectExpr(*customer, "product_id", "share", "0D AS liking")
+    histories = tastes.select(*customer)
     owned = lookup(purchases.select("customer_key", "product_id"), histories, "customer_key")
-    return liked.unionByName(popular).unionByName(owned, allowMissingColumns=True)
+    return offered.unionByName(owned, allowMissingColumns=True)
