@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models.gold import store_gold
 from tillhouse.models.silver import silver_tables
 from tillhouse.operators.profiles import total_rows
-from tillhouse.quality.report import CheckResult, check_layer, failures_behind, report_frame
+from tillhouse.quality.report import (
+    CheckResult,
+    check_layer,
+    layer_failures,
+    report_frame,
+    results_of,
+)
 from tillhouse.schemas import SOURCES
 from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import COMPLETE, LAYERS, Warehouse
@@ -161,10 +167,11 @@ def _checked(
     *upstream: Tables,
 ) -> LayerResult:
     visible = ChainMap(tables, *upstream)
-    checks = check_layer(warehouse.spark, layer, visible)
     if keep_failures:
-        failures = failures_behind(warehouse.spark, checks, visible)
-        warehouse.keep_evidence("failures", failures, run=run, layer=layer)
+        found = layer_failures(warehouse.spark, layer, visible)
+        checks = results_of(layer, warehouse.keep_evidence("failures", found, run=run, layer=layer))
+    else:
+        checks = check_layer(warehouse.spark, layer, visible)
     report = report_frame(warehouse.spark, checks).drop("layer")
     warehouse.keep_evidence("checks", report, run=run, layer=layer)
     status = "passed" if all(check.passed for check in checks) else "failed"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.skew import rows_with_keys
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.tables import Tables, union_all
@@ -225,8 +226,23 @@ class ForeignKeyCheck(KeyCheck):
 
     @classmethod
     def identified(cls, tables: Tables, checks: Sequence["ForeignKeyCheck"]) -> DataFrame:
-        identity = f"{_identity(['record_id'])} AS identity"
-        return cls.orphan_records(tables, checks).selectExpr("position", "1L AS failures", identity)
+        """One scan per table and no shuffle of its rows, if the parents' keys fit in the tasks."""
+        parents = in_parallel(
+            tables[checks[0].table].sparkSession,
+            lambda keys: KeySet(tables[keys.table].select(*keys.columns)),
+            {check.counted[0] for check in checks},
+        )
+        if not all(keys.in_place for keys in parents.values()):
+            identity = f"{_identity(['record_id'])} AS identity"
+            orphans = cls.orphan_records(tables, checks)
+            return orphans.selectExpr("position", "1L AS failures", identity)
+
+        flagged, rules = {check.table: tables[check.table] for check in checks}, []
+        for position, check in enumerate(checks):
+            known, flag = parents[check.counted[0]], f"_has_parent_{position}"
+            flagged[check.table] = known.flag(flagged[check.table], flag, [check.column])
+            rules.append(row_rule(check.table, f"{check.column} IS NOT NULL AND NOT {flag}"))
+        return RowCheck.failures(flagged, rules)
 
 
 @dataclass(frozen=True)
@@ -393,8 +409,9 @@ def identify_failures(spark: SparkSession, tables: Tables, checks: Sequence[Chec
         found = members[0].identified(tables, members)
         return with_check_names(found, members).select(*CHECK_NAMES, "identity", "failures")
 
-    families = _grouped(checks, lambda check: (type(check), check.family))
-    found = in_parallel(spark, identify, map(tuple, families.values()))
+    families = _grouped(checks, lambda check: (type(check), check.family)).values()
+    jobs = [tuple(job) for family in families for job in family[0].jobs(tables, family)]
+    found = in_parallel(spark, identify, jobs)
     return (
         union_all([small_frame(spark, [], _IDENTITIES), *found.values()])
         .groupBy(*CHECK_NAMES, "identity")

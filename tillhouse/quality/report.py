@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality.checks import count_failures, identify_failures
-from tillhouse.quality.rules import CHECKS, find_check
+from tillhouse.quality.checks import CHECK_NAMES, count_failures, identify_failures
+from tillhouse.quality.rules import CHECKS
 from tillhouse.session import small_frame
 from tillhouse.tables import Tables
 
@@ -35,16 +35,17 @@ def check_layer(spark: SparkSession, layer: str, tables: Tables) -> list[CheckRe
     ]
 
 
-def failures_behind(
-    spark: SparkSession, results: Iterable[CheckResult], tables: Tables
-) -> DataFrame:
-    """What made a layer's checks fail, by identity. Those that passed are not run again."""
-    failed = [
-        find_check(result.layer, result.kind, result.table_name, result.column_name)
-        for result in results
-        if not result.passed
-    ]
-    return identify_failures(spark, tables, failed)
+def layer_failures(spark: SparkSession, layer: str, tables: Tables) -> DataFrame:
+    """Run all checks of a layer like `check_layer`, and list what fails them by identity."""
+    return identify_failures(spark, tables, CHECKS[layer])
+
+
+def results_of(layer: str, failures: DataFrame) -> list[CheckResult]:
+    """What `check_layer` gives, added up from stored `layer_failures` without checking again."""
+    totals = failures.groupBy(*CHECK_NAMES).sum("failures").collect()
+    counts = {(check.table, check.kind, check.column): 0 for check in CHECKS[layer]}
+    counts |= {tuple(names): total for *names, total in totals}
+    return [CheckResult(layer, *names, total, total == 0) for names, total in counts.items()]
 
 
 def report_frame(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
