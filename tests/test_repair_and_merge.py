@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up_shop import damaged, sound_shop, write_export
-from tests.support import assert_matches_sql, assert_rows, instant, source_frame, tuples
+from tests.support import assert_matches_sql, assert_rows, instant, plan_of, source_frame, tuples
 from tillhouse import Shop
 from tillhouse.models.silver import conform
+from tillhouse.operators import key_sets
 from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.plain_sql import statement
 from tillhouse.plans.incremental import IncrementalOrderFact, upsert_customers, write_change_feed
@@ -16,6 +17,7 @@ from tillhouse.plans.repair import repair_sources
 from tillhouse.session import settings
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.screened import store_screened
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -43,6 +45,30 @@ def test_floods_of_copies_bypass_the_joins_and_change_no_verdict(spark, tmp_path
     assert_matches_sql(repair.summary(), export, statement("source_repair_cascade"))
 
 
+def test_repair_writes_rows_without_shuffling_them(spark, flawed, tmp_path, monkeypatch):
+    plans = []
+
+    def watched(rows, *arguments):
+        plans.append(plan_of(rows))
+        return store_screened(rows, *arguments)
+
+    monkeypatch.setattr("tillhouse.plans.repair.store_screened", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        repair_sources(spark, flawed.sources, str(tmp_path))
+    assert len(plans) == 16
+    assert not [plan for plan in plans if "SortMergeJoin" in plan or "ShuffledHashJoin" in plan]
+
+
+def test_keys_too_many_for_the_tasks_change_no_verdict(spark, tmp_path, monkeypatch):
+    shop = damaged(sound_shop(seed=5), rate=0.02)
+    shop["order_items"] += [shop["order_items"][40]] * 200
+    export = write_export(shop, tmp_path / "export")
+    monkeypatch.setattr(key_sets, "BROADCAST_KEYS", 0)
+    with settings(spark, {HOT_KEY_ROWS: "50"}):
+        repair = repair_sources(spark, Shop.open(spark, export).sources, f"{tmp_path}/repair")
+    assert_matches_sql(repair.summary(), export, statement("source_repair_cascade"))
+
+
 def test_quarantine_takes_whole_orders_and_strays(spark, flawed, tmp_path):
     warehouse = Warehouse.fresh(spark)
     held = publish_sound_orders(warehouse, flawed.silver, str(tmp_path))

@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.skew import rows_with_keys
 from tillhouse.session import in_parallel, small_frame
@@ -188,11 +187,6 @@ class ForeignKeyCheck(KeyCheck):
         missing = counts.failing_values().select(*counts.slots[self.counted[0]])
         return rows_with_keys(tables[self.table], missing.toDF(self.column))
 
-    def orphans(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
-        """The violations among some of the table's rows, as a plan that stores nothing."""
-        keys = parents.selectExpr(f"{self.parent_key} AS {self.column}")
-        return lookup(rows.where(f"{self.column} IS NOT NULL"), keys, self.column, "anti")
-
     @property
     def counted(self) -> tuple[Keys, ...]:
         return Keys.non_null(self.parent, self.parent_key), Keys.non_null(self.table, self.column)
