@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.storage import COMPRESSION
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -31,5 +33,5 @@ def store_screened(rows: DataFrame, held: Column, folder: str, notes: Sequence[s
     `folder` must be new. One job commits both, so every row is judged once and lands in one.
     """
     placed = rows.withColumn("area", F.when(held, "quarantine").otherwise("kept"))
-    placed.write.partitionBy("area").parquet(folder)
+    placed.write.partitionBy("area").parquet(folder, compression=COMPRESSION)
     return Screened(rows.sparkSession.read.schema(placed.schema).parquet(folder), notes)
