@@ -1,9 +1,11 @@
 """The daily job: its gates, what readers see when it fails, and restarts."""
 
 from decimal import Decimal as D
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def built(spark, sound):
     return warehouse
 
 
+def test_bronze_is_stored_with_the_compact_codec(built):
+    file = max(built.read_bronze()["orders"].inputFiles())
+    assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_every_layer_is_readable_by_name(spark, built):
     kinds = {
         layer: [table.tableType for table in spark.catalog.listTables(f"{built.name}_{layer}")]
